@@ -15,7 +15,7 @@ from doorstep.operators.roc import confusion_at_cutoff, roc_areas, roc_points, r
 from doorstep.operators.sampling import add_side, holdout
 from doorstep.sources import files
 from doorstep.sources.inputs import read_labelled
-from doorstep.sources.tables import save_table, save_tables
+from doorstep.sources.tables import save_table, save_tables, small_table
 
 COMPARISON = "comparison"
 CLASS_REPORT = "comparison_class_report"
@@ -36,11 +36,12 @@ def compare_candidates(spark: SparkSession, config: JobConfig) -> DataFrame:
     """
     models = load_models(spark, config.candidates, config.candidate_model)
     steps = roc_steps(score_each(models, holdout(add_side(_labelled_features(spark, config), seed=config.seed))))
-    counts = confusion_at_cutoff(steps)
+    names = small_table(spark, zip(models), "model string")
+    counts = names.join(confusion_at_cutoff(steps), "model", "left").fillna(0)
     inputs = top_inputs(spark, models)
     summary = (
         add_metrics(counts)
-        .join(roc_areas(steps).select("model", "auc"), "model")
+        .join(roc_areas(steps).select("model", "auc"), "model", "left")
         .join(inputs.where(F.col("place") == 1).select("model", F.col("slot_name").alias("top_input")), "model")
     )
     reports = {

@@ -36,7 +36,7 @@ class JobConfig:
         output_dir: Receives the tables, the reports and the progress of this run.
         job: Which job ``tasks`` belong to.
         tasks: The tasks to run in order; all of the job's if empty.
-        mode: RESUME skips the tasks that an earlier start finished; RERUN repeats them.
+        mode: RESUME skips the tasks that an earlier start finished on the same inputs; RERUN repeats them.
         candidates: The classifiers to train.
         tune: Whether each candidate is chosen by grid search.
         grids: Grids by classifier, in place of the default ones.

@@ -6,9 +6,10 @@ from pyspark.sql.types import StructType
 
 from doorstep.jobs.config import JobConfig
 from doorstep.operators.audits import count_nulls
-from doorstep.operators.extraction import extract_measurements
+from doorstep.operators.extraction import extract_traces
 from doorstep.operators.labelled import STRATUM_RATES, export_form, prepare_labelled, rebalance, two_labels
 from doorstep.operators.sampling import replicate
+from doorstep.operators.slices import Traces
 from doorstep.sources import files, layouts
 from doorstep.sources.inputs import Telemetry, read_tables, stack_labelled
 from doorstep.sources.schemas import load_schema, require_columns, require_schema, save_schema, schema_path
@@ -33,15 +34,20 @@ def _read_inputs(spark: SparkSession, config: JobConfig, needed: dict[str, str])
     return {name: require_columns(rows, StructType.fromDDL(needed[name]), name) for name, rows in tables.items()}
 
 
-def _check_and_save(rows: DataFrame, config: JobConfig, table: str) -> DataFrame:
-    stored = load_schema(rows.sparkSession, config.schema_dir, table)
-    return save_table(require_schema(rows, stored, table), config.output_dir, table)
+def _checked(rows: DataFrame, config: JobConfig, table: str) -> DataFrame:
+    return require_schema(rows, load_schema(rows.sparkSession, config.schema_dir, table), table)
+
+
+def checked_traces(spark: SparkSession, config: JobConfig) -> Traces:
+    """The located measurements, for a job that goes straight on to their features. They must fit the stored schema."""
+    traces = extract_traces(Telemetry(**_read_inputs(spark, config, layouts.TELEMETRY)), config.rules)
+    _checked(traces.rows(), config, MEASUREMENTS)
+    return traces
 
 
 def save_measurements(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Extract the located measurements and save them. Nothing is written unless they fit the stored schema."""
-    raw = Telemetry(**_read_inputs(spark, config, layouts.TELEMETRY))
-    return _check_and_save(extract_measurements(raw, config.rules), config, MEASUREMENTS)
+    return save_table(checked_traces(spark, config).rows(), config.output_dir, MEASUREMENTS)
 
 
 def save_training_set(spark: SparkSession, config: JobConfig) -> DataFrame:
@@ -50,7 +56,7 @@ def save_training_set(spark: SparkSession, config: JobConfig) -> DataFrame:
     rows = rebalance(prepare_labelled(stack_labelled(tables)), {**STRATUM_RATES, **config.rates}, config.seed)
     if config.copies:
         rows = replicate(rows, config.copies).drop("copy_no")
-    return _check_and_save(rows, config, TRAINING_SET)
+    return save_table(_checked(rows, config, TRAINING_SET), config.output_dir, TRAINING_SET)
 
 
 def export_training_table(spark: SparkSession, config: JobConfig) -> DataFrame:

@@ -9,6 +9,7 @@ from doorstep.ml.encoder import InputEncoder, InputEncoderModel
 from doorstep.ml.store import load_model, save_model
 from doorstep.operators.features import add_labelled_features, add_measurement_features
 from doorstep.operators.sampling import add_side, train_side
+from doorstep.operators.slices import Traces
 from doorstep.sources import files
 from doorstep.sources.tables import read_table, save_table
 
@@ -25,7 +26,7 @@ def encoder_folder(config: JobConfig, table: str) -> str:
     return files.child(config.output_dir, f"{table}.encoder")
 
 
-def _featured(spark: SparkSession, config: JobConfig, measurements: DataFrame | None) -> DataFrame:
+def _featured(spark: SparkSession, config: JobConfig, measurements: DataFrame | Traces | None) -> DataFrame:
     rows = read_table(spark, config.output_dir, MEASUREMENTS) if measurements is None else measurements
     return add_measurement_features(rows, config.rules)
 
@@ -35,7 +36,9 @@ def _featured_labelled(spark: SparkSession, config: JobConfig, labelled: DataFra
     return add_labelled_features(rows, config.rules)
 
 
-def save_measurement_features(spark: SparkSession, config: JobConfig, measurements: DataFrame | None = None) -> DataFrame:
+def save_measurement_features(
+    spark: SparkSession, config: JobConfig, measurements: DataFrame | Traces | None = None
+) -> DataFrame:
     """Save extracted measurements with their unencoded features."""
     return save_table(_featured(spark, config, measurements), config.output_dir, MEASUREMENT_FEATURES)
 
@@ -51,7 +54,7 @@ def save_labelled_features(spark: SparkSession, config: JobConfig, labelled: Dat
 def save_scoring_features(
     spark: SparkSession,
     config: JobConfig,
-    measurements: DataFrame | None = None,
+    measurements: DataFrame | Traces | None = None,
     encoder: InputEncoderModel | None = None,
 ) -> DataFrame:
     """Encode extracted measurements with -1 in every gap, and save them.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from doorstep.columns import MODEL_INPUTS
 from doorstep.jobs.config import JobConfig
-from doorstep.jobs.extraction import save_measurements
+from doorstep.jobs.extraction import checked_traces
 from doorstep.jobs.features import MEASUREMENT_FEATURES
 from doorstep.jobs.training import distinct_forest_folder
 from doorstep.ml.classifiers import score
@@ -28,7 +28,7 @@ VERDICT = layouts.column_names(layouts.VERDICTS)
 def run_scoring(spark: SparkSession, config: JobConfig) -> DataFrame:
     """From the raw tables and the published model to a table of measurements, features and scores."""
     model = load_model(spark, config.published_model)
-    features = add_measurement_features(save_measurements(spark, config), config.rules)
+    features = add_measurement_features(checked_traces(spark, config), config.rules)
     return save_table(score(model, features), config.output_dir, PREDICTIONS)
 
 

@@ -126,8 +126,9 @@ class StagedRun:
         for name in due:
             log.info("start %d: running %s", start, name)
             self._write(name, None)
+            basis = self._basis(name)
             figures = self._tasks[name].run(self._spark, self._config)
-            self._write(name, {"finished_in": start, **figures, "settings": self._settings})
+            self._write(name, {"finished_in": start, **figures, "basis": basis})
         return self.progress()
 
     def progress(self) -> DataFrame:
@@ -141,17 +142,15 @@ class StagedRun:
     def _suppliers(self, name: str) -> list[str]:
         return [other for other, task in self._tasks.items() if set(task.writes) & set(self._tasks[name].reads)]
 
+    def _basis(self, name: str) -> Figures:
+        """All that a task's output depends on."""
+        inputs = {path: files.version_of(self._spark, path) for path in self._tasks[name].reads}
+        return {"settings": self._settings, "inputs": inputs}
+
     def _finished(self, name: str) -> Figures | None:
-        """The task's record, unless the settings have changed or something that it read has been redone since."""
+        """The task's record, unless the settings or something that it read have changed since."""
         record = self._read(name)
-        if not record or record["settings"] != self._settings:
-            return None
-        for supplier in self._suppliers(name):
-            if files.exists(self._spark, self._path(supplier)):
-                supplied = self._finished(supplier)
-                if not supplied or supplied["finished_in"] > record["finished_in"]:
-                    return None
-        return record
+        return record if record and record["basis"] == self._basis(name) else None
 
     def _due(self, chosen: list[str]) -> list[str]:
         due = []
@@ -170,7 +169,7 @@ class StagedRun:
             for supplier in self._suppliers(name):
                 stopped = files.exists(self._spark, self._path(supplier)) and not self._read(supplier)
                 if stopped and supplier not in due:
-                    raise RuntimeError(f"{name} reads the output of {supplier}, which was stopped before it finished")
+                    raise ValueError(f"{name} reads the output of {supplier}, which was stopped before it finished")
 
     @staticmethod
     def _require_known(names: list[str], known: list[str]) -> None:

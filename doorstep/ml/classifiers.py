@@ -6,13 +6,14 @@ from typing import Any
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.columns import NUMERIC_INPUTS
 from doorstep.concurrency import map_concurrently
 from doorstep.functions.draws import SEED
-from doorstep.ml.encoder import FEATURES, InputEncoder
+from doorstep.ml.encoder import ENCODED_INPUTS, FEATURES, InputEncoder, InputEncoderModel
 from doorstep.operators.metrics import predicted_class
 from doorstep.sources.workspace import materialize
 
@@ -59,25 +60,27 @@ def new_classifier(name: str, settings: Mapping[str, Any] | None = None, seed: i
     return _ESTIMATORS[name](labelCol="y", featuresCol=FEATURES, seed=seed, **params)
 
 
-def training_matrix(encoded: DataFrame, *extra: Column) -> DataFrame:
-    """``y``, FEATURES and ``extra`` columns as a saved table of even parts in a fixed order.
+def training_matrix(encoder: InputEncoderModel, encoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``y``, the ``keep`` columns and FEATURES of encoded rows, from a saved table of even parts in a fixed order.
 
-    Fitting reads it several times, and samples it by position. A lost executor therefore costs one
-    part to be read again, and the recomputed sample is the same.
+    Fitting reads it several times, and samples it by position. A lost executor therefore costs one part to
+    be read again, and the recomputed sample is the same. Flat columns are saved, as vectors are slow to store.
     """
-    finite = F.transform(vector_to_array(FEATURES), lambda slot: F.greatest(F.least(slot, F.lit(_HUGE)), F.lit(-_HUGE)))
-    slots = encoded.select("y", finite.alias("slots"), *extra)
-    saved = materialize(slots.hint("rebalance").sortWithinPartitions(F.xxhash64(*slots.columns)))
+    inputs = (
+        f"greatest(least({name}, {_HUGE}), -{_HUGE}) AS {name}" if name in NUMERIC_INPUTS else name
+        for name in ENCODED_INPUTS
+    )
+    hashed = encoded.selectExpr("y", *keep, *inputs).selectExpr("*", "xxhash64(*) AS _hash")
+    saved = materialize(hashed.hint("rebalance", "_hash").sortWithinPartitions("_hash").drop("_hash"))
     if saved.isEmpty():
         raise ValueError("there are no rows to train on")
-    vector = array_to_vector("slots").alias(FEATURES, metadata=encoded.schema[FEATURES].metadata)
-    return saved.select("*", vector).drop("slots").withMetadata("y", _TWO_CLASSES)
+    return encoder.assemble(saved).select("y", *keep, FEATURES).withMetadata("y", _TWO_CLASSES)
 
 
 def fit_models(rows: DataFrame, names: Sequence[str], seed: int = SEED) -> dict[str, PipelineModel]:
     """Fit one encoder and, side by side, the named classifiers on featured, labelled rows."""
     encoder = InputEncoder().fit(rows)
-    matrix = training_matrix(encoder.transform(rows))
+    matrix = training_matrix(encoder, encoder.encode(rows, ["y"]))
     fitted = map_concurrently(rows.sparkSession, lambda name: new_classifier(name, seed=seed).fit(matrix), names)
     return {name: PipelineModel([encoder, classifier]) for name, classifier in zip(names, fitted, strict=True)}
 

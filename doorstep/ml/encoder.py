@@ -23,6 +23,9 @@ from doorstep.operators.medians import RANK_ERROR, estimate_medians, exact_media
 
 FEATURES = "features"
 
+# The filled numbers and the index of each category.
+ENCODED_INPUTS = (*NUMERIC_INPUTS, *(f"{name}_index" for name in CATEGORIES))
+
 
 class InputEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """Adds FEATURES to featured rows and leaves their other columns as they are.
@@ -48,9 +51,13 @@ class InputEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return list(self._slots())
 
     def encode(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The ``keep`` columns, the filled numbers, an ``<category>_index`` per category, and FEATURES."""
+        """The ``keep`` columns of featured rows, their ENCODED_INPUTS and their FEATURES."""
         inputs = (f"{expression} AS {name}" for name, expression in self._inputs().items())
-        return rows.selectExpr(*keep, *inputs).select("*", self._vector())
+        return self.assemble(rows.selectExpr(*keep, *inputs))
+
+    def assemble(self, encoded: DataFrame) -> DataFrame:
+        """Add FEATURES to rows that have the ENCODED_INPUTS."""
+        return encoded.select("*", self._vector())
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         inputs = (f"{expression} AS _{name}" for name, expression in self._inputs().items())

@@ -30,6 +30,8 @@ _KINDS = {
 def save_model(spark: SparkSession, model: Model, folder: str, card: Mapping[str, Any] | None = None) -> None:
     """Save a model, replacing an earlier one. The card is written last, so it marks the folder as complete."""
     card_path = files.child(folder, _CARD)
+    if files.matching(spark, files.child(folder, "*")) and not files.exists(spark, files.child(folder, "metadata")):
+        raise FileExistsError(f"{folder} holds something other than a model")
     model.write().session(spark).overwrite().save(folder)
     files.write_json(spark, card_path, dict(card or {}))
 

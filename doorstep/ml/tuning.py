@@ -28,6 +28,7 @@ from doorstep.ml.classifiers import (
     score,
     training_matrix,
 )
+from doorstep.ml.encoder import InputEncoderModel
 from doorstep.operators.metrics import CUTOFF, auc_hard, confusion_counts, predicted_class
 from doorstep.sources import files
 from doorstep.sources.workspace import scratch_folder
@@ -167,6 +168,7 @@ _FAMILIES = {GBT: ({"min_leaf_rows"}, boosted_scores), RANDOM_FOREST: ({"max_dep
 
 def search(
     name: str,
+    encoder: InputEncoderModel,
     encoded: DataFrame,
     grid: Grid | None = None,
     folds: int = FOLDS,
@@ -186,7 +188,7 @@ def search(
     for at, point in enumerate(points):
         families[tuple(value for setting, value in point.items() if setting not in varying)].append(at)
 
-    matrix = training_matrix(encoded, fold_number(folds, seed=seed).alias("fold"))
+    matrix = training_matrix(encoder, encoded.withColumn("fold", fold_number(folds, seed=seed)), ["fold"])
     splits = [Fold(matrix.where(f"fold != {no}"), matrix.where(f"fold = {no}"), seed) for no in range(folds)]
 
     def run(task: tuple[list[int], Fold]) -> dict[int, float | None]:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from doorstep.columns import INDOOR, MEASUREMENT_KEY, OUTDOOR, VOCABULARIES
 from doorstep.functions.categories import label_class
 from doorstep.functions.geo import is_valid_position
-from doorstep.operators.extraction import SENSOR_JOINS, keyed_tables, stacked_keys
+from doorstep.operators.extraction import OPTIONAL_SENSORS, SENSORS, keyed_tables
 from doorstep.operators.ordering import running_totals
+from doorstep.operators.slices import stacked_keys
 from doorstep.sources import layouts
 from doorstep.sources.inputs import Telemetry
 from doorstep.sources.tables import small_table
@@ -26,7 +27,7 @@ def count_nulls(rows: DataFrame) -> DataFrame:
 def label_balance(labelled: DataFrame, by: tuple[str, ...] = ("origin",)) -> DataFrame:
     """Rows per group and label, rarest first, with the group's ``class_rows`` of the same class.
 
-    Labels are free text, so a group can have any number of them and is ranked in slices.
+    Labels are free text, so a group can have any number of them and is ranked range by range.
     """
     n_rows, y = F.col("n_rows"), F.col("y")
     counts = (
@@ -73,7 +74,7 @@ def funnel(raw: Telemetry) -> DataFrame:
     """
     tables = keyed_tables(raw)
     tables["valid_fixes"] = tables["state_gps"].where(is_valid_position(F.col("lat"), F.col("lon")))
-    optional = [F.greatest(name, F.lit(1)) for name, how in SENSOR_JOINS.items() if how == "left"]
+    optional = [F.greatest(name, F.lit(1)) for name in OPTIONAL_SENSORS]
     by_fix = F.when(F.col("state_gps") == 0, "no_fix").when(F.col("valid_fixes") == 0, "invalid_position")
     per_file = (
         _rows_per_measurement(tables)
@@ -123,7 +124,7 @@ def sensor_key_health(raw: Telemetry) -> DataFrame:
     )
     findings = [name for name in stacked.columns if name not in MEASUREMENT_KEY]
     side_by_side = stacked.groupBy(*MEASUREMENT_KEY).agg(*(F.max(name).alias(name) for name in findings))
-    return side_by_side.selectExpr(f"array({', '.join(map(health, SENSOR_JOINS))}) AS tables").select(F.inline("tables"))
+    return side_by_side.selectExpr(f"array({', '.join(map(health, SENSORS))}) AS tables").select(F.inline("tables"))
 
 
 def unlisted_values(raw: Telemetry) -> DataFrame:

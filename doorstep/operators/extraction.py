@@ -1,8 +1,7 @@
 """Join the raw telemetry tables into one row per located measurement."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +10,10 @@ from doorstep.columns import MAGNET_AXES, MEASUREMENT_KEY
 from doorstep.functions.geo import is_valid_position
 from doorstep.functions.readings import without_spikes
 from doorstep.functions.times import round_to_seconds
-from doorstep.operators.skew import SALT, Salting, crowded_keys, is_among, semi_join
+from doorstep.operators.skew import SALT, Salting, join_by_file
+from doorstep.operators.slices import BORROWED, SLICE, Slices, Traces, crowded_files, plan_slices
 from doorstep.rules import DEFAULT_RULES, FeatureRules
+from doorstep.session import let_joins_share_partitions
 from doorstep.sources import layouts
 from doorstep.sources.inputs import Telemetry
 from doorstep.sources.workspace import materialize
@@ -20,7 +21,9 @@ from doorstep.sources.workspace import materialize
 PRIMARY_SLOT = 0
 
 # A measurement needs a position. All other sensors are optional.
-SENSOR_JOINS = {"state_gps": "inner", "state_cell": "left", "state_wifi": "left", "state_sens": "left", "state_batt": "left"}
+REQUIRED_TABLES = ("states", "state_gps")
+OPTIONAL_SENSORS = ("state_cell", "state_wifi", "state_sens", "state_batt")
+SENSORS = ("state_gps", *OPTIONAL_SENSORS)
 
 # A million bigint ids make a hash table of some tens of megabytes.
 MAX_BROADCAST_FILES = 1_000_000
@@ -30,19 +33,13 @@ def keyed_tables(raw: Telemetry) -> dict[str, DataFrame]:
     """``states`` and the sensor tables under one key name, with their declared columns and the primary cell only."""
     tables = {
         name: getattr(raw, name).selectExpr(*layouts.column_names(layouts.TELEMETRY[name]))
-        for name in ("states", *SENSOR_JOINS)
+        for name in ("states", *SENSORS)
     }
     tables["states"] = tables["states"].withColumnRenamed("id", "id_state")
-    tables["state_cell"] = tables["state_cell"].where(F.col("slot") == PRIMARY_SLOT)
+    tables["state_cell"] = tables["state_cell"].where(f"slot = {PRIMARY_SLOT}")
     return tables
 
 
-def stacked_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """The measurement key of every row of the tables, with its ``table_name``."""
-    keys = (rows.select(*MEASUREMENT_KEY, F.lit(name).alias("table_name")) for name, rows in tables.items())
-    return reduce(DataFrame.unionByName, keys)
-
-
 def _joinable_tables(raw: Telemetry) -> dict[str, DataFrame]:
     tables = keyed_tables(raw)
     tables["state_gps"] = tables["state_gps"].where(is_valid_position(F.col("lat"), F.col("lon")))
@@ -50,53 +47,63 @@ def _joinable_tables(raw: Telemetry) -> dict[str, DataFrame]:
     return tables
 
 
-def crowded_files(raw: Telemetry) -> list[int]:
-    """The files with too many rows for one task in any table. It reads key columns only and joins nothing."""
-    found = crowded_keys(stacked_keys(keyed_tables(raw)), ["id_file", "table_name"])
-    return sorted({key.id_file for key in found})
+def _join_sensors(states: DataFrame, sensors: Mapping[str, DataFrame], key: Sequence[str]) -> DataFrame:
+    for name in SENSORS:
+        states = states.join(sensors[name], list(key), "left" if name in OPTIONAL_SENSORS else "inner")
+    return states
 
 
-def _salting(tables: dict[str, DataFrame], crowded: Sequence[int]) -> Salting | None:
-    """A salting for measurements that are crowded on their own. Those can lie only in crowded files."""
-    if not crowded:
-        return None
-    keys = stacked_keys(tables).where(is_among("id_file", crowded))
-    smallest_first = reversed(crowded_keys(keys, keys.columns))
-    owners = {(key.id_file, key.id_state): key.table_name for key in smallest_first}
-    return Salting(keys.sparkSession, keys.select(*MEASUREMENT_KEY).schema, owners) if owners else None
+def _join_in_slices(tables: Mapping[str, DataFrame], register: DataFrame, slices: Slices) -> DataFrame:
+    """Every table grows with the data, so none is broadcast. Merging also leaves the rows in the order of measuring."""
+    let_joins_share_partitions(register.sparkSession)
+    sensors = {name: slices.deal(tables[name]).drop(BORROWED).hint("merge") for name in SENSORS}
+    joined = _join_sensors(slices.deal(tables["states"]), sensors, [*slices.key, "id_state"])
+    return joined.join(slices.deal_files(register).hint("merge"), slices.key, "left_semi")
 
 
-def extract_measurements(
-    raw: Telemetry, rules: FeatureRules = DEFAULT_RULES, crowded: Sequence[int] | None = None
-) -> DataFrame:
-    """Measurements of registered files that have a valid position, with all their sensor readings.
+def _join_lumpy_files(tables: Mapping[str, DataFrame], register: DataFrame, slices: Slices) -> DataFrame:
+    salting = Salting(register.sparkSession, slices.owners)
+    salted = {name: salting.salted(name, slices.of_lumpy_files(rows)) for name, rows in tables.items()}
+    one_row_per_lumpy_file = F.broadcast(slices.of_lumpy_files(register).select("id_file").distinct())
+    states = salted["states"].join(one_row_per_lumpy_file, "id_file", "left_semi")
+    return salting.unsalted(_join_sensors(states, salted, [*MEASUREMENT_KEY, SALT]), list(tables))
 
-    Nothing is deduplicated: repeated rows and keys multiply, as in any join. The five joins share
-    one shuffle by measurement, which also spreads a huge file evenly. ``states`` and ``state_gps``
-    may be streams. ``crowded`` is the result of ``crowded_files``, for callers that have it already.
-    """
-    if crowded is None:
-        crowded = [] if raw.states.isStreaming or raw.state_gps.isStreaming else crowded_files(raw)
-    tables = _joinable_tables(raw)
-    key = list(MEASUREMENT_KEY)
-    salting = _salting(tables, crowded)
-    if salting:
-        tables = {name: salting.salted(name, rows) for name, rows in tables.items()}
-        key.append(SALT)
-
-    joined = semi_join(tables["states"], raw.upload_files, "id_file", crowded)
-    for name, how in SENSOR_JOINS.items():
-        joined = joined.join(tables[name], key, how)
-    if salting:
-        joined = salting.unsalted(joined, list(tables))
 
+def _as_measurements(joined: DataFrame, rules: FeatureRules) -> DataFrame:
     derived = {
         "stime_sec": round_to_seconds(F.col("stime")),
         "ltime_sec": round_to_seconds(F.col("ltime")),
         "wifi_connected_int": F.zeroifnull("wifi_connected_int"),
         **{axis: without_spikes(F.col("magnet_x" if rules.copy_magnet_x else axis)) for axis in MAGNET_AXES},
     }
-    return joined.withColumns(derived).selectExpr(*layouts.column_names(layouts.MEASUREMENTS))
+    placement = [name for name in (SLICE, BORROWED) if name in joined.columns]
+    return joined.withColumns(derived).selectExpr(*layouts.column_names(layouts.MEASUREMENTS), *placement)
+
+
+def extract_traces(raw: Telemetry, rules: FeatureRules = DEFAULT_RULES) -> Traces:
+    """The rows of ``extract_measurements``, still arranged as the joins left them.
+
+    Each table is shuffled once, and deriving neighbour features from the result needs no further shuffle.
+    """
+    tables = _joinable_tables(raw)
+    slices = plan_slices(tables, REQUIRED_TABLES)
+    dealt = _as_measurements(_join_in_slices(tables, raw.upload_files, slices), rules)
+    lumpy = _as_measurements(_join_lumpy_files(tables, raw.upload_files, slices), rules) if slices.lumpy else None
+    return Traces(slices, dealt, lumpy)
+
+
+def extract_measurements(raw: Telemetry, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
+    """Measurements of registered files that have a valid position, with all their sensor readings.
+
+    Nothing is deduplicated: repeated rows and keys multiply, as in any join. ``states`` and ``state_gps`` may be streams.
+    """
+    if not (raw.states.isStreaming or raw.state_gps.isStreaming):
+        return extract_traces(raw, rules).rows()
+    tables = _joinable_tables(raw)
+    # A stream cannot be sampled, but a file that crowds it crowds the other sensors' tables too.
+    crowded = crowded_files({name: tables[name] for name in OPTIONAL_SENSORS})
+    states = join_by_file(tables["states"], raw.upload_files.select("id_file"), crowded, "left_semi")
+    return _as_measurements(_join_sensors(states, tables, MEASUREMENT_KEY), rules)
 
 
 def only_files(raw: Telemetry, wanted: DataFrame, max_broadcast: int = MAX_BROADCAST_FILES) -> Telemetry:

@@ -1,15 +1,14 @@
 """Derive the unencoded features of telemetry and of labelled rows. Nothing is filled or cleaned here."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions import times
 from doorstep.functions.geo import haversine_metres
 from doorstep.functions.readings import dbm_to_mw
-from doorstep.operators.extraction import crowded_files, extract_measurements
+from doorstep.operators.extraction import extract_traces
 from doorstep.operators.neighbours import add_neighbour_features
+from doorstep.operators.slices import Traces
 from doorstep.rules import DEFAULT_RULES, FeatureRules
 from doorstep.sources import layouts
 from doorstep.sources.inputs import Telemetry
@@ -33,9 +32,7 @@ def _row_features(rules: FeatureRules) -> dict[str, Column]:
     return {**calendar_columns(F.col("stime_sec"), rules), "level_mw": dbm_to_mw(F.col("level"))}
 
 
-def add_measurement_features(
-    measurements: DataFrame, rules: FeatureRules = DEFAULT_RULES, crowded: Sequence[int] | None = None
-) -> DataFrame:
+def add_measurement_features(measurements: DataFrame | Traces, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """Add the neighbour, distance, delay, calendar and signal features to extracted measurements."""
     positions = [F.col(name) for name in ("lat", "lon", "lag_lat", "lag_lon")]
     derived = {
@@ -43,14 +40,13 @@ def add_measurement_features(
         "gps_delay": times.gps_delay(F.col("stime_sec"), F.col("ltime_sec")),
         **_row_features(rules),
     }
-    featured = add_neighbour_features(measurements, rules, crowded).withColumns(derived)
+    featured = add_neighbour_features(measurements, rules).withColumns(derived)
     return featured.selectExpr(*layouts.column_names(layouts.MEASUREMENT_FEATURES))
 
 
 def featured_measurements(raw: Telemetry, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
-    """From raw tables to features in one plan. Crowded files are found in the raw tables, so the joins run once."""
-    crowded = crowded_files(raw)
-    return add_measurement_features(extract_measurements(raw, rules, crowded), rules, crowded)
+    """From raw tables to features, with a single shuffle of each table."""
+    return add_measurement_features(extract_traces(raw, rules), rules)
 
 
 def add_labelled_features(labelled: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:

@@ -1,7 +1,7 @@
 """Medians of many columns at once. A median is always a value that occurs; null and NaN are left out."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,28 +40,33 @@ def estimate_medians(rows: DataFrame, columns: Sequence[str], rank_error: float
     return _sketch(rows, columns, [0.5], rank_error).withColumn("median", F.col("quantiles")[0]).drop("quantiles")
 
 
-def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Each column's value at place ceil(n/2), or None if it has no value.
-
-    Spark's exact percentile gathers all distinct values in one task. Here a sketch first brackets the
-    median. A second pass merely counts what lies below the bracket, and orders only the sliver inside it.
-    """
-    sketches = _sketch(rows, columns, [0.5 - RANK_ERROR, 0.5 + RANK_ERROR], RANK_ERROR).collect()
-    one_bracket_per_column = small_table(
-        rows.sparkSession,
-        [(found.column_name, (found.n_values + 1) // 2, *found.quantiles) for found in sketches if found.n_values],
-        "column_name string, place bigint, low double, high double",
-    )
-    value = F.col("value")
+def _values_in_brackets(rows: DataFrame, brackets: Mapping[str, tuple[int, float, float]]) -> dict[str, float]:
+    """Each column's value at an ascending ``place``, if it lies from ``low`` to ``high``."""
+    if not brackets:
+        return {}
+    layout = "column_name string, place bigint, low double, high double"
+    one_row_per_column = small_table(rows.sparkSession, ((name, *three) for name, three in brackets.items()), layout)
     counts = (
-        melt_numbers(rows, columns)
-        .join(F.broadcast(one_bracket_per_column), "column_name")
-        .where(value <= F.col("high"))
-        .groupBy("column_name", "place", F.greatest(value, "low").alias("value"))
+        melt_numbers(rows, list(brackets))
+        .join(F.broadcast(one_row_per_column), "column_name")
+        .where("value <= high")
+        .groupBy("column_name", "place", F.expr("if(value < low, NULL, value) AS value"))
         .count()
     )
-    reached = F.col("count_so_far")
-    middle = running_totals(counts, ["column_name"], "value", ["count"]).where(
-        F.col("place").between(reached - F.col("count") + 1, reached)
-    )
-    return dict.fromkeys(columns) | dict(middle.select("column_name", "value").collect())
+    reached = running_totals(counts, ["column_name"], "value", ["count"])
+    found = reached.where("value IS NOT NULL AND place BETWEEN count_so_far - count + 1 AND count_so_far")
+    return dict(found.select("column_name", "value").collect())
+
+
+def exact_medians(rows: DataFrame, columns: Sequence[str], margin: float = RANK_ERROR) -> dict[str, float | None]:
+    """Each column's value at place ceil(n/2), or None if it has no value.
+
+    Spark's exact percentile gathers all distinct values in one task. Here a sketch first brackets the median,
+    with a share ``margin`` of the values to either side. A second pass merely counts what lies below the
+    bracket, and orders only the sliver inside it. Should a bracket miss, the whole column is ordered.
+    """
+    sketches = _sketch(rows, columns, [0.5 - margin, 0.5 + margin], RANK_ERROR).where("n_values > 0").collect()
+    brackets = {sketch.column_name: ((sketch.n_values + 1) // 2, *sketch.quantiles) for sketch in sketches}
+    found = _values_in_brackets(rows, brackets)
+    missed = {name: (place, -math.inf, math.inf) for name, (place, _, _) in brackets.items() if name not in found}
+    return dict.fromkeys(columns) | found | _values_in_brackets(rows, missed)

@@ -1,11 +1,10 @@
 """Features that a measurement takes from the rows directly before and after it in its file."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.operators.ordering import NEXT, PREVIOUS, with_adjacent_rows
+from doorstep.operators.ordering import NEXT, PREVIOUS
+from doorstep.operators.slices import Traces
 from doorstep.rules import DEFAULT_RULES, FeatureRules
 from doorstep.sources import layouts
 
@@ -14,13 +13,14 @@ LEAD_FEATURES = ("lead_ltime", "lead_speed", "lead_lat", "lead_lon", "lead_activ
 
 # Ids give the order of measuring; clocks can jump. All other columns break ties, so input order never matters.
 _LEADING_ORDER = ("id_state", "stime", "ltime")
-TRACE_ORDER = (*_LEADING_ORDER, *sorted({*layouts.column_names(layouts.MEASUREMENTS)} - {"id_file", *_LEADING_ORDER}))
+_SETTLED = {"id_file", *_LEADING_ORDER, "stime_sec", "ltime_sec"}
+TRACE_ORDER = (*_LEADING_ORDER, *sorted({*layouts.column_names(layouts.MEASUREMENTS)} - _SETTLED))
 
 _LENT_COLUMNS = ("stime_sec", "ltime_sec", "speed", "lat", "lon", "activity_state")
 
 
-def _with_neighbours(measurements: DataFrame, crowded: Sequence[int] | None) -> DataFrame:
-    return with_adjacent_rows(measurements, "id_file", TRACE_ORDER, _LENT_COLUMNS, crowded)
+def _with_neighbours(measurements: DataFrame | Traces) -> DataFrame:
+    return Traces.of(measurements).with_adjacent_rows(TRACE_ORDER, _LENT_COLUMNS)
 
 
 def _own_times() -> Column:
@@ -46,9 +46,7 @@ def _borrowed(neighbour: Column, earlier: Column, later: Column, max_gap: int, r
     ]
 
 
-def add_neighbour_features(
-    measurements: DataFrame, rules: FeatureRules = DEFAULT_RULES, crowded: Sequence[int] | None = None
-) -> DataFrame:
+def add_neighbour_features(measurements: DataFrame | Traces, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """Add LAG_FEATURES and LEAD_FEATURES to extracted measurements.
 
     Only the adjacent row counts. It lends its fix if both rows are fresh and close enough in time, and
@@ -58,12 +56,10 @@ def add_neighbour_features(
     lags = _borrowed(previous, previous, own, rules.max_lag_gap, rules)
     leads = _borrowed(following, own, following, rules.max_lead_gap, rules)
     features = dict(zip(LAG_FEATURES + LEAD_FEATURES, lags + leads, strict=True))
-    return _with_neighbours(measurements, crowded).withColumns(features).drop(PREVIOUS, NEXT)
+    return _with_neighbours(measurements).withColumns(features).drop(PREVIOUS, NEXT)
 
 
-def guard_coverage(
-    measurements: DataFrame, rules: FeatureRules = DEFAULT_RULES, crowded: Sequence[int] | None = None
-) -> DataFrame:
+def guard_coverage(measurements: DataFrame | Traces, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """Per file, how many rows can use the previous fix, and the first reason that rules out each of the others."""
     previous, own = F.col(PREVIOUS), _own_times()
     gap = _gap(previous, own)
@@ -77,7 +73,7 @@ def guard_coverage(
     outcome = F.coalesce(*(F.when(applies, name) for name, applies in obstacles.items()), F.lit("n_usable"))
     counts = (F.count_if(F.col("outcome") == name).alias(name) for name in (*obstacles, "n_usable"))
     return (
-        _with_neighbours(measurements, crowded)
+        _with_neighbours(measurements)
         .select("id_file", outcome.alias("outcome"))
         .groupBy("id_file")
         .agg(F.count("*").alias("n_rows"), *counts)

@@ -1,7 +1,7 @@
 """Window computations over ordered groups of any size.
 
-A plain window hands a whole group to one task. Here a large group is cut into slices by range, each
-slice gets a window of its own, and one summary row per slice carries values across the cuts.
+A plain window hands a whole group to one task. Here a large group is cut into ranges, each
+range gets a window of its own, and one summary row per range carries values across the cuts.
 """
 
 from collections.abc import Sequence
@@ -9,25 +9,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.operators.skew import crowded_keys, is_among
 from doorstep.sources.workspace import materialize
 
 PREVIOUS, NEXT = "previous", "next"
 
-# A struct of the group's columns and the slice's number, so that joins on it match null groups too.
-_SLICE = "_slice"
+# A struct of the group's columns and the range's number, so that joins on it match null groups too.
+_RANGE = "_range"
 _NUMBER = "_number"
 
 
-def _in_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Label each row with its slice. Range bounds come from a sample, so the labels are saved to keep them fixed."""
+def _in_ranges(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Label each row with its range. The bounds come from a sample, so the labels are saved to keep them fixed."""
     ranged = rows.repartitionByRange(*groups, *order)
-    return materialize(ranged.withColumn(_SLICE, F.struct(*groups, F.spark_partition_id().alias(_NUMBER))))
+    return materialize(ranged.withColumn(_RANGE, F.struct(*groups, F.spark_partition_id().alias(_NUMBER))))
 
 
-def _across_slices(groups: Sequence[str]):
-    """A window over slice summaries. A group has at most one of those per shuffle partition."""
-    return Window.partitionBy(*(F.col(_SLICE)[name] for name in groups)).orderBy(F.col(_SLICE)[_NUMBER])
+def _across_ranges(groups: Sequence[str]):
+    """A window over summaries of ranges. A group has at most one of those per shuffle partition."""
+    return Window.partitionBy(*(F.col(_RANGE)[name] for name in groups)).orderBy(F.col(_RANGE)[_NUMBER])
 
 
 def running_totals(rows: DataFrame, groups: Sequence[str], order: Column | str, amounts: Sequence[str]) -> DataFrame:
@@ -35,59 +34,46 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: Column | str,
 
     ``order`` must not repeat within a group, so aggregate by it first.
     """
-    sliced = _in_slices(rows, groups, [order])
-    across = _across_slices(groups)
+    ranged = _in_ranges(rows, groups, [order])
+    across = _across_ranges(groups)
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
-        sliced.groupBy(_SLICE)
+        ranged.groupBy(_RANGE)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
-            _SLICE,
+            _RANGE,
             *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"{name}_so_far") for name in amounts),
             *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
         )
     )
-    inside = Window.partitionBy(_SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = Window.partitionBy(_RANGE).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(inside) for name in amounts}
-    return sliced.join(offsets, _SLICE).withColumns(so_far).drop(_SLICE)
+    return ranged.join(offsets, _RANGE).withColumns(so_far).drop(_RANGE)
 
 
-def with_adjacent_rows(
-    rows: DataFrame, group: str, order: Sequence[str], carried: Sequence[str], crowded: Sequence | None = None
-) -> DataFrame:
-    """Add the structs PREVIOUS and NEXT, with the ``carried`` columns of the adjacent rows of the group.
-
-    Each is null at its end of the group. ``crowded`` lists the groups to slice; if it is not given,
-    they are looked for in ``rows``, at the price of one more pass. All other groups take one shuffle.
-    """
-    if crowded is None:
-        crowded = [found[group] for found in crowded_keys(rows, [group])]
+def adjacent_columns(partition: Sequence[str], order: Sequence[str], carried: Sequence[str]) -> dict[str, Column]:
+    """The structs PREVIOUS and NEXT, with the ``carried`` columns of the adjacent rows. Each is null at its end."""
+    window = Window.partitionBy(*partition).orderBy(*order)
     payload = F.struct(*carried)
+    return {PREVIOUS: F.lag(payload).over(window), NEXT: F.lead(payload).over(window)}
 
-    def adjacent_within(partition: str) -> dict[str, Column]:
-        window = Window.partitionBy(partition).orderBy(*order)
-        return {PREVIOUS: F.lag(payload).over(window), NEXT: F.lead(payload).over(window)}
-
-    if not crowded:
-        return rows.withColumns(adjacent_within(group))
-    in_crowd = is_among(group, crowded)
 
+def with_adjacent_rows(rows: DataFrame, group: str, order: Sequence[str], carried: Sequence[str]) -> DataFrame:
+    """Add the ``adjacent_columns`` of each group, even of one that consists of copies of a single row."""
     # A position lets a cut fall between copies of one row. Sorting first makes a retried task number them alike.
-    numbered = rows.where(in_crowd).sortWithinPartitions(group, *order)
-    numbered = numbered.withColumn("_position", F.monotonically_increasing_id())
-    sliced = _in_slices(numbered, [group], [*order, "_position"]).drop("_position")
+    numbered = rows.sortWithinPartitions(group, *order).withColumn("_position", F.monotonically_increasing_id())
+    ranged = _in_ranges(numbered, [group], [*order, "_position"]).drop("_position")
 
-    rank = F.struct(*order)
-    across = _across_slices([group])
+    payload, rank = F.struct(*carried), F.struct(*order)
+    across = _across_ranges([group])
     seams = (
-        sliced.groupBy(_SLICE)
+        ranged.groupBy(_RANGE)
         .agg(F.min_by(payload, rank).alias("first"), F.max_by(payload, rank).alias("last"))
-        .select(_SLICE, F.lag("last").over(across).alias("_before"), F.lead("first").over(across).alias("_after"))
+        .select(_RANGE, F.lag("last").over(across).alias("_before"), F.lead("first").over(across).alias("_after"))
     )
-    stitched = (
-        sliced.withColumns(adjacent_within(_SLICE))
-        .join(seams, _SLICE)
+    return (
+        ranged.withColumns(adjacent_columns([_RANGE], order, carried))
+        .join(seams, _RANGE)
         .select(*rows.columns, F.coalesce(PREVIOUS, "_before").alias(PREVIOUS), F.coalesce(NEXT, "_after").alias(NEXT))
     )
-    return rows.where(~in_crowd).withColumns(adjacent_within(group)).unionByName(stitched)

@@ -1,6 +1,6 @@
 """Exact ROC curves and areas for any score, however many distinct values it takes.
 
-Rows are first counted per score, so ties cost nothing, and the counts are accumulated slice by slice.
+Rows are first counted per score, so ties cost nothing, and the counts are accumulated range by range.
 """
 
 from collections.abc import Sequence

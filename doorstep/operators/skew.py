@@ -1,76 +1,46 @@
-"""Find keys that hold too many rows for one task, and join such keys in many tasks.
+"""Join keys that hold too many rows for one task in many tasks."""
 
-Only the balance of the work depends on which keys are found crowded. The results never do.
-"""
+from collections.abc import Mapping, Sequence
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from doorstep.functions.draws import SEED
+from doorstep.columns import MEASUREMENT_KEY
 from doorstep.sources.tables import small_table
 
-CROWDED_ROWS_SETTING = "spark.doorstep.crowdedRows"
-DEFAULT_CROWDED_ROWS = 250_000
-
-# Keys beyond the largest 10,000 hold under 0.01% of the rows each and take the ordinary path.
-MAX_CROWDED_KEYS = 10_000
-
-# A key at the threshold shows up this often in the sample, which estimates its size to about 10%.
-_SAMPLED_AT_THRESHOLD = 100
-
 SALT = "_salt"
 _OWNER = "_owner"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
-def crowded_keys(rows: DataFrame, key: Sequence[str]) -> list[Row]:
-    """The keys with about ``spark.doorstep.crowdedRows`` rows or more, largest first, judged from a sample."""
-    threshold = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
-    fraction = min(1.0, _SAMPLED_AT_THRESHOLD / threshold)
-    sizes = rows.select(*key).sample(fraction=fraction, seed=SEED).groupBy(*key).count()
-    crowded = sizes.where(F.col("count") >= threshold * fraction)
-    return crowded.orderBy(F.desc("count"), *key).limit(MAX_CROWDED_KEYS).drop("count").collect()
 
-
-def is_among(key: str, values: Sequence) -> Column:
-    """Whether a key is one of ``values``. It is never null, so it and its negation split a table without loss."""
-    listed = F.col(key).isNotNull() & F.col(key).isin([value for value in values if value is not None])
-    return listed | F.col(key).isNull() if None in values else listed
-
-
-def semi_join(rows: DataFrame, lookup: DataFrame, key: str, crowded: Sequence) -> DataFrame:
-    """The rows whose key is in ``lookup``. Rows of crowded keys are matched where they lie, without a shuffle."""
-    keys = lookup.select(key)
+def join_by_file(rows: DataFrame, per_file: DataFrame, crowded: Sequence[int], how: str = "inner") -> DataFrame:
+    """Join measurements, in a table or a stream, to one row per file. A ``crowded`` file is spread by measurement."""
     if not crowded:
-        return rows.join(keys, key, "left_semi")
-    in_crowd = is_among(key, crowded)
-    one_row_per_crowded_key = F.broadcast(keys.where(in_crowd).distinct())
-    ordinary = rows.where(~in_crowd).join(keys, key, "left_semi")
-    return ordinary.unionByName(rows.where(in_crowd).join(one_row_per_crowded_key, key, "left_semi"))
+        return rows.join(per_file, "id_file", how)
+    salts = F.when(F.col("id_file").isin(*crowded), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    with_every_salt = per_file.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn(SALT, F.pmod(F.hash("id_state"), salts))
+    return salted.join(with_every_salt, ["id_file", SALT], how).drop(SALT)
 
 
 class Salting:
-    """Spreads the crowded keys of a join of several tables on one key.
+    """Spreads the crowded measurements of a join of several tables.
 
     Adaptive execution cannot split the right side of a left join, nor a chain of joins that share
     one shuffle. So the table with the most rows of a key, its owner, deals them out over the salts,
     and the other tables repeat their rows of that key for every salt. Ordinary keys get salt 0.
     """
 
-    def __init__(self, spark: SparkSession, key: StructType, owners: dict[tuple, str]):
-        """``owners`` maps each crowded key to the name of its owner; it comes from ``crowded_keys``."""
-        self.key = key.names
+    def __init__(self, spark: SparkSession, owners: Mapping[tuple[int, int], str]):
+        """``owners`` maps each crowded measurement to the name of its owner."""
         self._salts = shuffle_partitions(spark)
-        self._owners = small_table(
-            spark, [(*values, table) for values, table in owners.items()], StructType(list(key)).add(_OWNER, "string")
-        )
+        listed = ((*key, table) for key, table in owners.items())
+        self._owners = small_table(spark, listed, f"id_file bigint, id_state bigint, {_OWNER} string")
 
     def salted(self, table: str, rows: DataFrame) -> DataFrame:
         """Add SALT to a table. Copies differ only in their position, so pass a scan: a retry reads the same order."""
@@ -80,10 +50,11 @@ class Salting:
             .when(owner == table, F.array(F.pmod(F.hash("_position"), self._salts)))
             .otherwise(F.sequence(F.lit(0), F.lit(self._salts - 1)))
         )
+        unrepeated = (owner.isNull() | (owner == table)).alias(f"_in_{table}")
         return (
             rows.withColumn("_position", F.monotonically_increasing_id())
-            .join(F.broadcast(self._owners), self.key, "left")
-            .select(*rows.columns, F.explode(salts).alias(SALT), (owner.isNull() | (owner == table)).alias(f"_in_{table}"))
+            .join(F.broadcast(self._owners), list(MEASUREMENT_KEY), "left")
+            .select(*rows.columns, F.explode(salts).alias(SALT), unrepeated)
         )
 
     @staticmethod

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.operators import audits, drift
-from doorstep.operators.extraction import crowded_files, extract_measurements
+from doorstep.operators.extraction import extract_traces
 from doorstep.operators.neighbours import guard_coverage
 from doorstep.plans.common import labelled_features, telemetry_features
 from doorstep.sources.inputs import read_labelled, read_telemetry
@@ -46,9 +46,7 @@ def unlisted_category_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_guard_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, how often the previous fix is usable and what rules it out otherwise."""
-    raw = read_telemetry(spark, data_dir)
-    crowded = crowded_files(raw)
-    return guard_coverage(extract_measurements(raw, crowded=crowded), crowded=crowded)
+    return guard_coverage(extract_traces(read_telemetry(spark, data_dir)))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.columns import CATEGORIES, DELIVERED_CATEGORIES, IMPUTED_INPUTS, MEASUREMENT_KEY, READINGS
-from doorstep.jobs.extraction import save_measurements
+from doorstep.jobs.extraction import checked_traces, save_measurements
 from doorstep.jobs.features import save_labelled_features, save_scoring_features
 from doorstep.ml.dummies import to_dummies
 from doorstep.ml.encoder import FEATURES, InputEncoder, InputEncoderModel, learn_categories, nonzero_slots
@@ -60,7 +60,7 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 26 inputs of each located measurement, indexed as in the labelled data and saved with their vectors."""
     config = new_run(spark, data_dir)
     encoder = InputEncoderModel(categories=learn_categories(labelled_features(spark, data_dir)))
-    return save_scoring_features(spark, config, save_measurements(spark, config), encoder).drop(FEATURES)
+    return save_scoring_features(spark, config, checked_traces(spark, config), encoder).drop(FEATURES)
 
 
 def fixed_vocab_dummies(spark: SparkSession, data_dir: str) -> DataFrame:

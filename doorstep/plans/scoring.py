@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.columns import MEASUREMENT_KEY
 from doorstep.jobs.config import JobConfig, save_config
-from doorstep.jobs.extraction import save_measurements
+from doorstep.jobs.extraction import checked_traces
 from doorstep.jobs.features import save_measurement_features
 from doorstep.jobs.scoring import PREDICTIONS, VERDICT, agreement, classify_combinations, run_scoring
 from doorstep.jobs.staged import run_config_file
@@ -47,7 +47,7 @@ def forest_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     config = new_run(spark, data_dir, DISTINCT_ROWS)
     if model_card(spark, distinct_forest_folder(config)) is None:
         forest_training_job(spark, data_dir)
-    save_measurement_features(spark, config, save_measurements(spark, config))
+    save_measurement_features(spark, config, checked_traces(spark, config))
     return classify_combinations(spark, config)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from doorstep.columns import MAGNET_AXES, MEASUREMENT_KEY
 from doorstep.functions import readings, times
-from doorstep.jobs.extraction import save_measurements
+from doorstep.jobs.extraction import checked_traces, save_measurements
 from doorstep.jobs.features import save_measurement_features
 from doorstep.operators import extraction, insights
 from doorstep.operators.features import calendar_columns, featured_measurements
@@ -24,9 +24,7 @@ def _states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _neighbour_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_telemetry(spark, data_dir)
-    crowded = extraction.crowded_files(raw)
-    return add_neighbour_features(extraction.extract_measurements(raw, crowded=crowded), crowded=crowded)
+    return add_neighbour_features(extraction.extract_traces(read_telemetry(spark, data_dir)))
 
 
 def extract_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +35,7 @@ def extract_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 def measurement_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved table of measurements with their neighbour, distance, delay, calendar and signal features."""
     config = new_run(spark, data_dir)
-    return save_measurement_features(spark, config, save_measurements(spark, config))
+    return save_measurement_features(spark, config, checked_traces(spark, config))
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,37 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Unless this is false, Spark shuffles both sides of a join again although they are partitioned by part of its key.
+SHARED_PARTITIONS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
+
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every Column operation dominates the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_DEFAULTS = {
+    SHARED_PARTITIONS_SETTING: "false",
+    # The streams drop no late rows, so their state outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def _set_unless_chosen(spark: SparkSession, setting: str) -> None:
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, _DEFAULTS[setting])
+
+
+def let_joins_share_partitions(spark: SparkSession) -> None:
+    """Let joins on a measurement run on partitions by file, unless the session has decided otherwise."""
+    _set_unless_chosen(spark, SHARED_PARTITIONS_SETTING)
+
 
 def build_session(name: str = "doorstep", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. No result depends on these settings, so any other session works too."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """Start or join a session. No result depends on its settings, so any other session works too."""
+    spark = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for setting in _DEFAULTS:
+        _set_unless_chosen(spark, setting)
+    return spark

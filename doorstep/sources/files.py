@@ -30,10 +30,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def version_of(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The modification time and total size of a file or folder."""
+def version_of(spark: SparkSession, path: str) -> list[int] | None:
+    """Figures that change when a file, table or model is written again; None if it is absent.
+
+    Folders have no reliable modification time on object stores, so that of Spark's success marker stands in.
+    """
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getModificationTime(), system.getContentSummary(location).getLength()
+    if not system.exists(location):
+        return None
+    places = (path, child(path, "_SUCCESS"), child(path, "metadata", "_SUCCESS"))
+    found = (system.getFileStatus(_locate(spark, place)[1]) for place in places if exists(spark, place))
+    content = system.getContentSummary(location)
+    return [content.getFileCount(), content.getLength(), *(one.getModificationTime() for one in found if one.isFile())]
 
 
 def make_session_folder(spark: SparkSession, path: str) -> None:
@@ -49,7 +57,7 @@ def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file."""
     system, location = _locate(spark, path)
     if not system.exists(location):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"there is no file {path}")
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

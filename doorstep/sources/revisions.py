@@ -50,8 +50,10 @@ class RevisedTable:
         """The current rows: of each key, those of the latest revision that has it. Without a key, all rows."""
         rows = self.history()
         if self._key:
-            latest = rows.groupBy(*self._key).agg(F.max(REVISION).alias(REVISION))
-            rows = rows.join(latest, [*self._key, REVISION], "left_semi")
+            # Joining on a struct gives both sides a shuffle of their own, in which Spark can split a crowded key.
+            version = F.struct(*self._key, REVISION)
+            latest = rows.groupBy(*self._key).agg(F.max(REVISION).alias(REVISION)).select(version.alias("latest"))
+            rows = rows.join(latest, version == F.col("latest"), "left_semi")
         return rows.select(*self._schema.names[:-1])
 
     def _path(self, revision: int | str) -> str:

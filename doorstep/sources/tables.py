@@ -47,6 +47,11 @@ def save_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataF
     return dict(zip(tables, saved, strict=True))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the optimizer expects, which for a table is that of its files. No data is read."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows of metadata as a DataFrame. Going through Arrow gives Spark their true size and needs no task."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

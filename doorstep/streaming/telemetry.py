@@ -12,6 +12,8 @@ from doorstep.ml.classifiers import score
 from doorstep.ml.forests import StoredForests
 from doorstep.operators.extraction import extract_measurements
 from doorstep.operators.neighbours import add_neighbour_features
+from doorstep.operators.skew import join_by_file
+from doorstep.operators.slices import crowded_files
 from doorstep.rules import DEFAULT_RULES, FeatureRules
 from doorstep.sources import files, layouts
 from doorstep.sources.inputs import Telemetry
@@ -53,16 +55,16 @@ def revised_lags(arrived: DataFrame, new: DataFrame, rules: FeatureRules = DEFAU
     """
     id_state = F.col("id_state")
     spans = new.groupBy("id_file").agg(F.min(id_state).alias("first_new"), F.max(id_state).alias("last_new"))
+    crowded = crowded_files({"arrived": arrived})
     stretches = (
-        arrived.select(*MEASUREMENT_KEY)
-        .join(spans, "id_file")
+        join_by_file(arrived.select(*MEASUREMENT_KEY), spans, crowded)
         .groupBy(*spans.columns)
         .agg(
             F.coalesce(F.max(F.when(id_state < F.col("first_new"), id_state)), "first_new").alias("before"),
             F.coalesce(F.min(F.when(id_state > F.col("last_new"), id_state)), "last_new").alias("after"),
         )
     )
-    context = arrived.join(stretches, "id_file").where(id_state.between(F.col("before"), F.col("after")))
+    context = join_by_file(arrived, stretches, crowded).where(id_state.between(F.col("before"), F.col("after")))
     return add_neighbour_features(context, rules).where(id_state >= F.col("first_new"))
 
 
