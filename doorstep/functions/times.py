@@ -86,7 +86,8 @@ def weekend_flag(day: Column) -> Column:
 
 def time_of_day(hour: Column) -> Column:
     """MORNING from 6 to 11, AFTERNOON from 12 to 17, NIGHT for any other hour."""
-    return F.when(hour.between(6, 11), "MORNING").when(hour.between(12, 17), "AFTERNOON").when(hour.isNotNull(), "NIGHT")
+    daytime = F.when(hour.between(6, 11), "MORNING").when(hour.between(12, 17), "AFTERNOON")
+    return daytime.when(hour.isNotNull(), "NIGHT")
 
 
 def gps_delay(sampled_at: Column, fixed_at: Column) -> Column:

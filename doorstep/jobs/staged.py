@@ -135,7 +135,8 @@ class StagedRun:
         """One row per task. ``finished_in`` is the start that completed it, and null while it is unfinished."""
         figures = ("finished_in", "n_rows", "auc_hard")
         rows = (
-            (name, place, *map((self._finished(name) or {}).get, figures)) for place, name in enumerate(self.names, start=1)
+            (name, place, *map((self._finished(name) or {}).get, figures))
+            for place, name in enumerate(self.names, start=1)
         )
         return small_table(self._spark, rows, "task string, place int, finished_in int, n_rows bigint, auc_hard double")
 
@@ -187,6 +188,8 @@ class StagedRun:
         files.write_json(self._spark, self._path(name), content)
 
 
-def run_config_file(spark: SparkSession, path: str, only: str | None = None, stop_after: str | None = None) -> DataFrame:
+def run_config_file(
+    spark: SparkSession, path: str, only: str | None = None, stop_after: str | None = None
+) -> DataFrame:
     """Start, or start again, the tasks of a configuration file."""
     return StagedRun(spark, load_config(spark, path)).start(only, stop_after)

@@ -10,7 +10,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.columns import NUMERIC_INPUTS
 from doorstep.concurrency import map_concurrently
 from doorstep.functions.draws import SEED
 from doorstep.ml.encoder import ENCODED_INPUTS, FEATURES, InputEncoder, InputEncoderModel
@@ -36,9 +35,6 @@ MLLIB_PARAMS = {
     "impurity": "impurity",
 }
 
-# MLlib refuses infinite inputs when fitting. Trees only compare, so a huge finite number serves as well.
-_HUGE = 1e300
-
 # Declaring both classes saves MLlib a pass, and keeps two probabilities even if the rows lack a class.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -66,11 +62,7 @@ def training_matrix(encoder: InputEncoderModel, encoded: DataFrame, keep: Sequen
     Fitting reads it several times, and samples it by position. A lost executor therefore costs one part to
     be read again, and the recomputed sample is the same. Flat columns are saved, as vectors are slow to store.
     """
-    inputs = (
-        f"greatest(least({name}, {_HUGE}), -{_HUGE}) AS {name}" if name in NUMERIC_INPUTS else name
-        for name in ENCODED_INPUTS
-    )
-    hashed = encoded.selectExpr("y", *keep, *inputs).selectExpr("*", "xxhash64(*) AS _hash")
+    hashed = encoded.selectExpr("y", *keep, *ENCODED_INPUTS).selectExpr("*", "xxhash64(*) AS _hash")
     saved = materialize(hashed.hint("rebalance", "_hash").sortWithinPartitions("_hash").drop("_hash"))
     if saved.isEmpty():
         raise ValueError("there are no rows to train on")

@@ -16,7 +16,15 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.columns import CATEGORIES, IMPUTED_INPUTS, MISSING_NUMBER, MODEL_INPUTS, NUMERIC_INPUTS, UNKNOWN, VOCABULARIES
+from doorstep.columns import (
+    CATEGORIES,
+    IMPUTED_INPUTS,
+    MISSING_NUMBER,
+    MODEL_INPUTS,
+    NUMERIC_INPUTS,
+    UNKNOWN,
+    VOCABULARIES,
+)
 from doorstep.concurrency import map_concurrently
 from doorstep.operators.cleaning import index_categories
 from doorstep.operators.medians import RANK_ERROR, estimate_medians, exact_medians
@@ -26,6 +34,9 @@ FEATURES = "features"
 # The filled numbers and the index of each category.
 ENCODED_INPUTS = (*NUMERIC_INPUTS, *(f"{name}_index" for name in CATEGORIES))
 
+# MLlib refuses infinite inputs when fitting. Trees only compare, so a huge finite number serves as well.
+_HUGE = 1e300
+
 
 class InputEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """Adds FEATURES to featured rows and leaves their other columns as they are.
@@ -53,10 +64,10 @@ class InputEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     def encode(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The ``keep`` columns of featured rows, their ENCODED_INPUTS and their FEATURES."""
         inputs = (f"{expression} AS {name}" for name, expression in self._inputs().items())
-        return self.assemble(rows.selectExpr(*keep, *inputs))
+        return rows.selectExpr(*keep, *inputs).select("*", self._vector(finite=False))
 
     def assemble(self, encoded: DataFrame) -> DataFrame:
-        """Add FEATURES to rows that have the ENCODED_INPUTS."""
+        """Add FEATURES to rows that have the ENCODED_INPUTS, as ``transform`` does to featured rows."""
         return encoded.select("*", self._vector())
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -89,8 +100,10 @@ class InputEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
                 slots[name] = prefix + name
         return slots
 
-    def _vector(self, prefix: str = "") -> Column:
+    def _vector(self, prefix: str = "", finite: bool = True) -> Column:
         slots = self._slots(prefix)
+        if finite:
+            slots |= {name: f"greatest(least({slots[name]}, {_HUGE}), -{_HUGE})" for name in NUMERIC_INPUTS}
         named = [{"idx": at, "name": name} for at, name in enumerate(slots)]
         attributes = {"ml_attr": {"attrs": {"numeric": named}, "num_attrs": len(named)}}
         return array_to_vector(F.expr(f"array({', '.join(slots.values())})")).alias(FEATURES, metadata=attributes)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.readings import known
 from doorstep.ml.dummies import DUMMY_INPUTS
 from doorstep.operators.metrics import predicted_class
+from doorstep.sources import layouts
 from doorstep.sources.tables import read_table
 from doorstep.sources.workspace import materialize
 
@@ -56,7 +57,7 @@ class StoredForests:
     """The forests in a table of nodes."""
 
     def __init__(self, nodes: DataFrame, max_inlined_nodes: int = MAX_INLINED_NODES):
-        self.nodes = nodes.select("model", "tree", "node", "feature", "threshold", "outdoor_permille")
+        self.nodes = nodes.select(*layouts.column_names(layouts.FOREST_NODES))
         self._max_inlined_nodes = max_inlined_nodes
 
     @classmethod
@@ -142,7 +143,8 @@ class StoredForests:
         levels = (nodes.agg(F.max("node")).first()[0] or 0).bit_length()
 
         rows = materialize(features.withColumn("_row", F.monotonically_increasing_id()))
-        sizes = F.create_map(*(F.lit(part) for size in self.tree_counts.items() for part in size)).cast("map<string, int>")
+        names_and_sizes = (F.lit(part) for size in self.tree_counts.items() for part in size)
+        sizes = F.create_map(*names_and_sizes).cast("map<string, int>")
         walks = (
             rows.selectExpr("_row", f"array({', '.join(DUMMY_INPUTS.values())}) AS inputs")
             .select("*", F.explode(sizes).alias("model", "trees"))

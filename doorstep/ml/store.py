@@ -65,4 +65,5 @@ def save_models(spark: SparkSession, models: Mapping[str, Model], folder_of: Cal
 
 def load_models(spark: SparkSession, names: Sequence[str], folder_of: Callable[[str], str]) -> dict[str, Model]:
     """Load named models side by side."""
-    return dict(zip(names, map_concurrently(spark, lambda name: load_model(spark, folder_of(name)), names), strict=True))
+    models = map_concurrently(spark, lambda name: load_model(spark, folder_of(name)), names)
+    return dict(zip(names, models, strict=True))

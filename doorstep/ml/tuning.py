@@ -193,7 +193,8 @@ def search(
 
     def run(task: tuple[list[int], Fold]) -> dict[int, float | None]:
         members, fold = task
-        return dict(zip(members, score_family(fold, [DEFAULT_SETTINGS[name] | points[at] for at in members]), strict=True))
+        family = [DEFAULT_SETTINGS[name] | points[at] for at in members]
+        return dict(zip(members, score_family(fold, family), strict=True))
 
     results = map_concurrently(matrix.sparkSession, run, product(families.values(), splits), parallelism)
     per_point = [[result[at] for result in results if result.get(at) is not None] for at in range(len(points))]

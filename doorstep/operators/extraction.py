@@ -95,7 +95,8 @@ def extract_traces(raw: Telemetry, rules: FeatureRules = DEFAULT_RULES) -> Trace
 def extract_measurements(raw: Telemetry, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """Measurements of registered files that have a valid position, with all their sensor readings.
 
-    Nothing is deduplicated: repeated rows and keys multiply, as in any join. ``states`` and ``state_gps`` may be streams.
+    Nothing is deduplicated: repeated rows and keys multiply, as in any join.
+    ``states`` and ``state_gps`` may be streams.
     """
     if not (raw.states.isStreaming or raw.state_gps.isStreaming):
         return extract_traces(raw, rules).rows()

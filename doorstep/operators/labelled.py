@@ -40,13 +40,13 @@ def prepare_labelled(delivered: DataFrame) -> DataFrame:
 
 def _stratum() -> Column:
     origin, label = F.col("origin"), F.col("env_label")
-    from_maps = F.when(label.isin("i", "o"), "geo_io").when(label == "v", "geo_v").otherwise("geo_other")
-    by_hand = F.when(label.isin("METRO", "INDOOR"), "man_indoor").when(label.isNull(), "man_null").otherwise("man_other")
+    from_maps = F.when(label.isin("i", "o"), "geo_io").when(label == "v", "geo_v")
+    by_hand = F.when(label.isin("METRO", "INDOOR"), "man_indoor").when(label.isNull(), "man_null")
     return (
         F.when(origin == "env_indoor", "indoor")
         .when(origin == "env_outdoor", "outdoor")
-        .when(origin == "geo_labeled", from_maps)
-        .when(origin == "man_labeled", by_hand)
+        .when(origin == "geo_labeled", from_maps.otherwise("geo_other"))
+        .when(origin == "man_labeled", by_hand.otherwise("man_other"))
     )
 
 

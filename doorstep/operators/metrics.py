@@ -103,8 +103,9 @@ def class_report(counts: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame
 def confusion_by_slice(scored: DataFrame, categories: Sequence[str] = SLICE_CATEGORIES) -> DataFrame:
     """Confusion counts and accuracy per model, for each origin and each cleaned value of the categories."""
     dimensions = ["origin", *categories]
+    clean = scored.withColumns({name: cleaned(name) for name in categories})
     # Counting by all dimensions together first leaves a few thousand rows to unpivot instead of the table.
-    combined = confusion_counts(scored.withColumns({name: cleaned(name) for name in categories}), ["model", *dimensions])
+    combined = confusion_counts(clean, ["model", *dimensions])
     return (
         combined.unpivot(["model", *CELLS], dimensions, "dimension", "slice")
         .groupBy("model", "dimension", "slice")

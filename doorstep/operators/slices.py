@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import groupby, pairwise
+from operator import and_, attrgetter
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -115,14 +116,14 @@ def _stretches(keys: DataFrame, required: Sequence[str], slices: int) -> list[Ro
     measurements = sample.groupBy(*MEASUREMENT_KEY).agg(
         F.count_if("drawn").alias("weight"),
         F.mode("table_name").alias("owner"),
-        F.when(reduce(lambda both, other: both & other, in_required, F.lit(True)), F.col("id_state")).alias("end"),
+        F.when(reduce(and_, in_required, F.lit(True)), F.col("id_state")).alias("end"),
     )
+    # This window is over the sample, whose size MAX_SLICES bounds.
     trace = Window.partitionBy("id_file").orderBy("id_state")
-    placed = measurements.withColumns(
-        {"number": F.floor(F.sum("weight").over(trace) / full_weight), "reach": F.expr("lead(end) IGNORE NULLS").over(trace)}
-    )
+    number = F.floor(F.sum("weight").over(trace) / full_weight)
     return (
-        placed.where("number > 0")
+        measurements.withColumns({"number": number, "reach": F.expr("lead(end) IGNORE NULLS").over(trace)})
+        .where("number > 0")
         .groupBy("id_file", "number")
         .agg(
             F.min(F.when(F.col("end") < F.col("reach"), F.struct("end", "reach"))).alias("cut"),
@@ -133,7 +134,7 @@ def _stretches(keys: DataFrame, required: Sequence[str], slices: int) -> list[Ro
 
 
 def plan_slices(tables: Mapping[str, DataFrame], required: Sequence[str]) -> Slices:
-    """Find the crowded files of tables with measurement keys. A measurement exists if all ``required`` tables have it."""
+    """Choose the cuts for tables with measurement keys. A measurement exists if all ``required`` tables have it."""
     spark = next(iter(tables.values())).sparkSession
     min_bytes = int(spark.conf.get(MIN_SLICE_BYTES_SETTING, str(DEFAULT_MIN_SLICE_BYTES)))
     affordable = sum(map(estimated_bytes, tables.values())) // min_bytes
@@ -142,8 +143,8 @@ def plan_slices(tables: Mapping[str, DataFrame], required: Sequence[str]) -> Sli
     slices = min(affordable, SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
 
     cuts, lumpy, owners = {}, [], {}
-    in_order = sorted(_stretches(stacked_keys(tables), required, slices), key=lambda found: (found.id_file, found.number))
-    for file, of_file in groupby(in_order, key=lambda found: found.id_file):
+    in_order = sorted(_stretches(stacked_keys(tables), required, slices), key=attrgetter("id_file", "number"))
+    for file, of_file in groupby(in_order, key=attrgetter("id_file")):
         stretches = list(of_file)
         with_cut = [stretch for stretch in stretches if stretch.cut]
         bounds = [0, *(stretch.number for stretch in with_cut), stretches[-1].number + 1]
@@ -171,7 +172,7 @@ class Traces:
 
     @classmethod
     def of(cls, measurements: "DataFrame | Traces") -> "Traces":
-        """Arrange a table of measurements, unless that is done already. Its keys are read beforehand to plan the cuts."""
+        """Arrange a table of measurements, unless that is done already. Planning the cuts reads its keys twice."""
         if isinstance(measurements, Traces):
             return measurements
         slices = plan_slices({"measurements": measurements}, ["measurements"])

@@ -19,7 +19,9 @@ FROM (SELECT env_label, {CLASS} AS y, count(*) AS n_rows FROM ({DELIVERED_ROWS})
 
 _LABELLED_COLUMNS = ["id_state", "id_file", "env_label", "stime", "wifi_connected", *NUMBERS, *TEXTS]
 
-NULL_COUNTS = f"SELECT count(*) AS n_rows, {each('count(*) - count(#) AS #', _LABELLED_COLUMNS)} FROM ({DELIVERED_ROWS})"
+NULL_COUNTS = f"""
+SELECT count(*) AS n_rows, {each("count(*) - count(#) AS #", _LABELLED_COLUMNS)} FROM ({DELIVERED_ROWS})
+"""
 
 LABEL_CONFLICTS = f"""
 SELECT id_file, id_state, count(*) FILTER ({CLASS} = 0) AS n_indoor, count(*) FILTER ({CLASS} = 1) AS n_outdoor,
@@ -28,7 +30,7 @@ FROM ({DELIVERED_ROWS}) GROUP BY id_file, id_state HAVING n_indoor > 0 AND n_out
 """
 
 FUNNEL = f"""
-WITH judged AS (
+WITH sorted_out AS (
     SELECT id_file, CASE
         WHEN id_file NOT IN (SELECT id_file FROM upload_files) THEN 'unknown_file'
         WHEN NOT EXISTS (FROM state_gps g WHERE g.id_file = s.id_file AND g.id_state = s.id) THEN 'no_fix'
@@ -38,13 +40,16 @@ WITH judged AS (
     FROM states s)
 SELECT outcome, count(id_file) AS n_states, count(DISTINCT id_file) AS n_files,
        CASE WHEN outcome = 'kept' THEN (SELECT count(*) FROM ({MEASUREMENTS})) ELSE 0 END AS n_extracted
-FROM unnest(['unknown_file', 'no_fix', 'invalid_position', 'kept']) AS outcomes(outcome) LEFT JOIN judged USING (outcome)
+FROM unnest(['unknown_file', 'no_fix', 'invalid_position', 'kept']) AS outcomes(outcome)
+LEFT JOIN sorted_out USING (outcome)
 GROUP BY outcome
 """
 
 _KEY_HEALTH = """(
 WITH sensor AS (FROM #),
-keys AS (SELECT id_file, id_state, count(*) AS n, count(DISTINCT sensor) AS versions FROM sensor GROUP BY id_file, id_state),
+keys AS (
+    SELECT id_file, id_state, count(*) AS n, count(DISTINCT sensor) AS versions
+    FROM sensor GROUP BY id_file, id_state),
 measured AS (SELECT DISTINCT id_file, id AS id_state FROM states)
 SELECT split_part('#', ' ', 1) AS table_name, coalesce(sum(n), 0)::BIGINT AS n_rows, count(*) AS n_keys,
        count(*) FILTER (n > 1) AS repeated_keys, count(*) FILTER (versions > 1) AS conflicting_keys,
@@ -87,14 +92,15 @@ GROUP BY id_file
 
 MELTED_NUMBERS = f"unnest({NUMBERS}) AS column_name, unnest([{each(known('#'), NUMBERS)}]) AS reading"
 
+_SHARE_SO_FAR = """count(reading) FILTER (side = '#') OVER (PARTITION BY column_name ORDER BY reading)
+    / nullif(count(reading) FILTER (side = '#') OVER (PARTITION BY column_name), 0) AS #_share"""
+
 NUMERIC_DRIFT = f"""
 WITH readings AS (
     SELECT 'train' AS side, {MELTED_NUMBERS} FROM ({DELIVERED_ROWS})
     UNION ALL SELECT 'score', {MELTED_NUMBERS} FROM ({MEASUREMENT_FEATURES})),
 shares AS (
-    SELECT *, {each('''count(reading) FILTER (side = '#') OVER (PARTITION BY column_name ORDER BY reading)
-        / nullif(count(reading) FILTER (side = '#') OVER (PARTITION BY column_name), 0) AS #_share''', ["train", "score"])}
-    FROM readings)
+    SELECT *, {each(_SHARE_SO_FAR, ["train", "score"])} FROM readings)
 SELECT column_name, {each("count(reading) FILTER (side = '#') AS n_#", ["train", "score"])},
        {each("count(*) FILTER (side = '#' AND reading IS NULL) AS missing_#", ["train", "score"])},
        max(abs(train_share - score_share)) AS ks

@@ -40,6 +40,7 @@ def new_run(spark: SparkSession, data_dir: str, models: str | None = None, **set
         versions = [files.version_of(spark, table_path(data_dir, name)) for name in layouts.LABELLED_TABLES]
         digest = hashlib.sha256(repr((files.child(data_dir), versions)).encode()).hexdigest()[:16]
         model_dir = files.child(application_folder(spark), f"models-{digest}", models)
-    config = JobConfig(str(data_dir), files.child(folder, "schemas"), model_dir, files.child(folder, "output"), **settings)
+    schema_dir, output_dir = files.child(folder, "schemas"), files.child(folder, "output")
+    config = JobConfig(str(data_dir), schema_dir, model_dir, output_dir, **settings)
     store_schemas(spark, config)
     return config

@@ -48,7 +48,7 @@ def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature vector of each labelled row, as one row per named slot that is not 0."""
     rows = labelled_features(spark, data_dir)
-    return nonzero_slots(InputEncoder(rankError=0).fit(rows).transform(rows), _ROW)
+    return nonzero_slots(InputEncoder(rankError=0).fit(rows).encode(rows, _ROW), _ROW)
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:

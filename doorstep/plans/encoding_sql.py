@@ -13,7 +13,9 @@ _MEDIAN = f"(SELECT quantile_disc({known('#')}, 0.5) FROM labelled)"
 
 def category_index(rows: str) -> str:
     """The cleaned values of ``rows``, counted and numbered."""
-    values = " UNION ALL ".join(f"SELECT '{name}' AS column_name, {cleaned(name)} AS category FROM counted" for name in LISTED)
+    values = " UNION ALL ".join(
+        f"SELECT '{name}' AS column_name, {cleaned(name)} AS category FROM counted" for name in LISTED
+    )
     return f"""
     WITH counted AS ({rows})
     SELECT column_name, category, count(*) AS n_rows,
@@ -55,7 +57,8 @@ _INDEXES = ", ".join(
 )
 
 _TRAINING_NUMBERS = ", ".join(
-    each(f"coalesce({known('#')}, {_MEDIAN if name in _IMPUTED else 'NULL'}, -1) AS #", [name]) for name in _NUMERIC_INPUTS
+    each(f"coalesce({known('#')}, {_MEDIAN if name in _IMPUTED else 'NULL'}, -1) AS #", [name])
+    for name in _NUMERIC_INPUTS
 )
 
 TRAINING_INPUTS = f"""

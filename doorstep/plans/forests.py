@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.columns import MEASUREMENT_KEY, READINGS
+from doorstep.columns import READINGS
 from doorstep.jobs.comparison import publish_best_forest
+from doorstep.jobs.features import LABELLED_IDENTITY
 from doorstep.jobs.scoring import run_legacy_scoring
 from doorstep.ml.forests import StoredForests
 from doorstep.operators import insights, metrics, roc
@@ -40,7 +41,7 @@ def indoor_signal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled row scored by every stored forest."""
-    return _scored_labelled(spark, data_dir).select("model", "origin", *MEASUREMENT_KEY, "y", "probability", "prediction")
+    return _scored_labelled(spark, data_dir).select("model", *LABELLED_IDENTITY, "probability", "prediction")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

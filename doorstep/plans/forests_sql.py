@@ -57,7 +57,10 @@ SELECT floor(lat * 100)::INT AS tile_lat, floor(lon * 100)::INT AS tile_lon, {cl
 FROM ({_SCORED_TELEMETRY}) GROUP BY ALL
 """
 
-LEVELS_BY_CLASS = f"SELECT {cleaned('type')} AS type_cat, prediction, level FROM ({_SCORED_TELEMETRY}) WHERE level IS NOT NULL"
+LEVELS_BY_CLASS = f"""
+SELECT {cleaned("type")} AS type_cat, prediction, list(level) AS levels
+FROM ({_SCORED_TELEMETRY}) WHERE level IS NOT NULL GROUP BY ALL
+"""
 
 LABELLED_SCORES = f"SELECT model, origin, id_file, id_state, y, probability, prediction FROM ({_SCORED_LABELLED})"
 
@@ -95,7 +98,8 @@ FROM ({_CLASS_LINES}) GROUP BY model
 """
 
 RANKING = f"""
-SELECT metric, model, score, row_number() OVER (PARTITION BY metric ORDER BY score DESC NULLS LAST, model)::INT AS place,
+SELECT metric, model, score,
+       row_number() OVER (PARTITION BY metric ORDER BY score DESC NULLS LAST, model)::INT AS place,
        metric = 'auc_hard' AND place = 1 AS published
 FROM (SELECT model, unnest(['auc_hard', 'acc', 'f1', 'weighted_precision']) AS metric,
              unnest([auc_hard, acc, f1, weighted_precision]) AS score FROM ({METRICS}))

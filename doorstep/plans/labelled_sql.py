@@ -7,13 +7,15 @@ DELIVERED_ROWS = each(
 )
 
 _TIME_PARTS = r"""regexp_extract(
-    stime, '^ *(\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(?:\.\d+)?(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))? *$',
+    stime,
+    '^ *(\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(?:\.\d+)?(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))? *$',
     ['written', 'sign', 'hours', 'minutes'])"""
 
 LABELLED_ROWS = f"""
 SELECT origin, id_file, id_state, env_label, {CLASS} AS y,
        epoch(TRY_CAST(t.written AS TIMESTAMP))::BIGINT
-           - coalesce(TRY_CAST(t.sign || t.hours AS INT) * 3600 + TRY_CAST(t.sign || t.minutes AS INT) * 60, 0) AS stime_sec,
+           - coalesce(TRY_CAST(t.sign || t.hours AS INT) * 3600 + TRY_CAST(t.sign || t.minutes AS INT) * 60, 0)
+           AS stime_sec,
        wifi_connected::INT AS wifi_connected_int, {each("#", NUMBERS + TEXTS)}
 FROM (SELECT *, {_TIME_PARTS} AS t FROM ({DELIVERED_ROWS}))
 """

@@ -62,7 +62,8 @@ def gps_delay_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measurement's local hour, weekday and time of day, with the UTC offset of its own instant."""
-    return _states(spark, data_dir).select(*MEASUREMENT_KEY, "stime_sec").withColumns(calendar_columns(F.col("stime_sec")))
+    timed = _states(spark, data_dir).select(*MEASUREMENT_KEY, "stime_sec")
+    return timed.withColumns(calendar_columns(F.col("stime_sec")))
 
 
 def old_rule_features(spark: SparkSession, data_dir: str, utc_offset: int = 2) -> DataFrame:

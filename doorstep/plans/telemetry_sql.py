@@ -43,7 +43,8 @@ FROM (SELECT *,
       FROM ({TRACES}))
 """
 
-_CHORD = "pow(sin(radians(lag_lat - lat) / 2), 2) + cos(radians(lat)) * cos(radians(lag_lat)) * pow(sin(radians(lag_lon - lon) / 2), 2)"
+_CHORD = """pow(sin(radians(lag_lat - lat) / 2), 2)
+    + cos(radians(lat)) * cos(radians(lag_lat)) * pow(sin(radians(lag_lon - lon) / 2), 2)"""
 
 MEASUREMENT_FEATURES = f"""
 SELECT * EXCLUDE ({each("previous_#, next_#", _LENT)}, fresh, lag_usable, lead_usable, lead_lat, lead_lon),

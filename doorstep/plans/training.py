@@ -119,7 +119,9 @@ def training_job_multi(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_training(spark, new_run(spark, data_dir, "contest", candidates=BOTH))
 
 
-def training_job_gbt_tuned(spark: SparkSession, data_dir: str, grid: Grid | None = None, folds: int = FOLDS) -> DataFrame:
+def training_job_gbt_tuned(
+    spark: SparkSession, data_dir: str, grid: Grid | None = None, folds: int = FOLDS
+) -> DataFrame:
     """Tune boosted trees by grid search, publish the winner and report every grid point."""
     return _tune(spark, data_dir, GBT, grid, folds)
 

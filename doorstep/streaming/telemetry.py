@@ -18,6 +18,7 @@ from doorstep.rules import DEFAULT_RULES, FeatureRules
 from doorstep.sources import files, layouts
 from doorstep.sources.inputs import Telemetry
 from doorstep.sources.revisions import REVISION, RevisedTable
+from doorstep.sources.tables import save_table
 from doorstep.streaming.io import Sink
 
 LAGS = "lag_features"
@@ -31,7 +32,7 @@ _LAG_LAYOUT = """
 def stream_measurements(raw: Telemetry, sink: Sink, rules: FeatureRules = DEFAULT_RULES) -> StreamingQuery:
     """Append located measurements to the table MEASUREMENTS, from streams of ``states`` and ``state_gps``.
 
-    Spark keeps both sides in its state store, spread by measurement, so a row and its fix meet however far apart they come.
+    Spark keeps both sides in its state store, spread by measurement, so a row and its fix meet however late.
     """
     return sink.append(extract_measurements(raw, rules), MEASUREMENTS)
 
@@ -47,11 +48,11 @@ def lag_table(spark: SparkSession, sink: Sink) -> RevisedTable:
     return RevisedTable(spark, files.child(sink.folder, LAGS), _LAG_LAYOUT, MEASUREMENT_KEY)
 
 
-def revised_lags(arrived: DataFrame, new: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
-    """The neighbour features of the rows whose predecessor ``new``, a part of ``arrived``, may have changed.
+def disturbed_stretches(arrived: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows whose predecessor ``new``, a part of ``arrived``, may have changed, and the measurement before them.
 
-    In each file that is the stretch from the first new measurement to the one after the last. Only it, and
-    the measurement before it, are sorted again, so a huge file costs little while it arrives roughly in order.
+    In each file that is the stretch from the measurement before ``first_new`` to the one after the last new one.
+    Only it has to be sorted again, so a huge file costs little while it arrives roughly in order.
     """
     id_state = F.col("id_state")
     spans = new.groupBy("id_file").agg(F.min(id_state).alias("first_new"), F.max(id_state).alias("last_new"))
@@ -64,8 +65,7 @@ def revised_lags(arrived: DataFrame, new: DataFrame, rules: FeatureRules = DEFAU
             F.coalesce(F.min(F.when(id_state > F.col("last_new"), id_state)), "last_new").alias("after"),
         )
     )
-    context = join_by_file(arrived, stretches, crowded).where(id_state.between(F.col("before"), F.col("after")))
-    return add_neighbour_features(context, rules).where(id_state >= F.col("first_new"))
+    return join_by_file(arrived, stretches, crowded).where(id_state.between(F.col("before"), F.col("after")))
 
 
 def stream_lags(measurements: DataFrame, sink: Sink, rules: FeatureRules = DEFAULT_RULES) -> StreamingQuery:
@@ -80,6 +80,8 @@ def stream_lags(measurements: DataFrame, sink: Sink, rules: FeatureRules = DEFAU
         arrivals = RevisedTable(spark, files.child(sink.folder, f"{LAGS}.arrivals"), layouts.MEASUREMENTS)
         arrivals.commit(batch, number)
         arrived = arrivals.history()
-        lag_table(spark, sink).commit(revised_lags(arrived, arrived.where(F.col(REVISION) == number), rules), number)
+        stretches = disturbed_stretches(arrived, arrived.where(F.col(REVISION) == number))
+        features = add_neighbour_features(save_table(stretches, sink.folder, f"{LAGS}.stretches"), rules)
+        lag_table(spark, sink).commit(features.where("id_state >= first_new"), number)
 
     return sink.for_each_batch(measurements, LAGS, update)
