@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from doorstep.concurrency import DEFAULT_PARALLELISM
 from doorstep.functions.draws import SEED
-from doorstep.ml.classifiers import GBT
+from doorstep.ml.classifiers import GBT, require_settings
 from doorstep.ml.tuning import FOLDS, Grid, require_search
 from doorstep.operators.labelled import STRATUM_RATES
 from doorstep.operators.metrics import require_selection_metric
@@ -38,6 +38,7 @@ class JobConfig:
         tasks: The tasks to run in order; all of the job's if empty.
         mode: RESUME skips the tasks that an earlier start finished on the same inputs; RERUN repeats them.
         candidates: The classifiers to train.
+        settings: Settings by classifier, in place of the default ones, for training without a search.
         tune: Whether each candidate is chosen by grid search.
         grids: Grids by classifier, in place of the default ones.
         folds: Folds of the grid search.
@@ -57,6 +58,7 @@ class JobConfig:
     tasks: Sequence[str] = ()
     mode: str = RESUME
     candidates: Sequence[str] = (GBT,)
+    settings: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
     tune: bool = False
     grids: Mapping[str, Grid] = field(default_factory=dict)
     folds: int = FOLDS
@@ -77,6 +79,10 @@ class JobConfig:
             raise ValueError("candidates must name at least one classifier, and none twice")
         for name in (*self.candidates, *self.grids):
             require_search(name, self.grids.get(name, {}), self.folds)
+        for name, settings in self.settings.items():
+            require_settings(name, settings)
+        if self.tune and self.settings:
+            raise ValueError("a search takes its settings from the grids; list a single value there to fix one")
         require_selection_metric(self.metric)
         for stratum, rate in self.rates.items():
             if stratum not in STRATUM_RATES or not 0 <= rate <= 1:

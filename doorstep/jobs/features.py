@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.columns import MEASUREMENT_KEY
 from doorstep.jobs.config import JobConfig
 from doorstep.jobs.extraction import MEASUREMENTS, TRAINING_SET
-from doorstep.ml.encoder import InputEncoder, InputEncoderModel
+from doorstep.ml.encoder import FEATURES, InputEncoder, InputEncoderModel
 from doorstep.ml.store import load_model, save_model
 from doorstep.operators.features import add_labelled_features, add_measurement_features
 from doorstep.operators.sampling import add_side, train_side
@@ -69,9 +69,11 @@ def save_scoring_features(
 def save_training_features(spark: SparkSession, config: JobConfig, labelled: DataFrame | None = None) -> DataFrame:
     """Split labelled rows, encode both sides with what the train side alone teaches, and save rows and encoder.
 
-    The side is saved with each row, so every later task sees the same split.
+    The side is saved with each row, so every later task sees the same split. The inputs are saved as flat
+    columns, which the encoder's ``assemble`` turns into vectors faster than stored ones could be read.
     """
     rows = add_side(_featured_labelled(spark, config, labelled), seed=config.seed)
     encoder = InputEncoder().fit(train_side(rows))
     save_model(spark, encoder, encoder_folder(config, TRAINING_FEATURES))
-    return save_table(encoder.encode(rows, (*LABELLED_IDENTITY, "side")), config.output_dir, TRAINING_FEATURES)
+    encoded = encoder.encode(rows, (*LABELLED_IDENTITY, "side")).drop(FEATURES)
+    return save_table(encoded, config.output_dir, TRAINING_FEATURES)

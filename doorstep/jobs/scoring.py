@@ -10,6 +10,7 @@ from doorstep.jobs.extraction import checked_traces
 from doorstep.jobs.features import MEASUREMENT_FEATURES
 from doorstep.jobs.training import distinct_forest_folder
 from doorstep.ml.classifiers import score
+from doorstep.ml.encoder import FEATURES
 from doorstep.ml.forests import StoredForests
 from doorstep.ml.store import load_model
 from doorstep.operators.features import add_measurement_features, featured_measurements
@@ -25,17 +26,21 @@ COMBINATION_CLASSES = "combination_classes"
 VERDICT = layouts.column_names(layouts.VERDICTS)
 
 
+def _save_scores(model: Model, features: DataFrame, config: JobConfig) -> DataFrame:
+    # The vector would double the size of the table, and follows from the feature columns and the model.
+    return save_table(score(model, features).drop(FEATURES), config.output_dir, PREDICTIONS)
+
+
 def run_scoring(spark: SparkSession, config: JobConfig) -> DataFrame:
     """From the raw tables and the published model to a table of measurements, features and scores."""
     model = load_model(spark, config.published_model)
-    features = add_measurement_features(checked_traces(spark, config), config.rules)
-    return save_table(score(model, features), config.output_dir, PREDICTIONS)
+    return _save_scores(model, add_measurement_features(checked_traces(spark, config), config.rules), config)
 
 
 def save_predictions(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Score the saved features with the published model, which brings its own medians and category indexes."""
     features = read_table(spark, config.output_dir, MEASUREMENT_FEATURES)
-    return save_table(score(load_model(spark, config.published_model), features), config.output_dir, PREDICTIONS)
+    return _save_scores(load_model(spark, config.published_model), features, config)
 
 
 def run_legacy_scoring(spark: SparkSession, config: JobConfig) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.columns import MISSING_NUMBER, UNKNOWN, VOCABULARIES
-from doorstep.functions.categories import whitelisted
+from doorstep.functions.categories import cleaned, whitelisted
 from doorstep.functions.readings import known
 
 
@@ -41,14 +41,18 @@ def melt_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return numbers.unpivot(list(keep), list(columns), "column_name", "value")
 
 
-def index_categories(rows: DataFrame, vocabularies: Mapping[str, Sequence[str]] = VOCABULARIES) -> DataFrame:
+def index_categories(rows: DataFrame) -> DataFrame:
     """Count the cleaned values of each category and number them from 0 by falling frequency, ties by name."""
-    clean = rows.select(*(whitelisted(F.col(name), values).alias(name) for name, values in vocabularies.items()))
-    # Cleaning bounds each window by the size of a vocabulary.
+    clean = rows.select(*(cleaned(name).alias(name) for name in VOCABULARIES))
+    tallies = (
+        f"struct('{name}' AS column_name, '{value}' AS category, count_if({name} = '{value}') AS n_rows)"
+        for name, values in VOCABULARIES.items()
+        for value in dict.fromkeys([*values, UNKNOWN])
+    )
     by_frequency = Window.partitionBy("column_name").orderBy(F.desc("n_rows"), "category")
     return (
-        clean.unpivot([], list(vocabularies), "column_name", "category")
-        .groupBy("column_name", "category")
-        .agg(F.count("*").alias("n_rows"))
+        clean.selectExpr(f"array({', '.join(tallies)}) AS tallies")
+        .select(F.inline("tallies"))
+        .where("n_rows > 0")
         .withColumn("idx", F.row_number().over(by_frequency) - 1)
     )

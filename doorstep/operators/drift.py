@@ -15,14 +15,18 @@ _SIDES = ("train", "score")
 
 def numeric_drift(train: DataFrame, score: DataFrame, columns: Sequence[str] = READINGS) -> DataFrame:
     """Per column, each side's values and gaps and the exact two-sample Kolmogorov-Smirnov distance ``ks``."""
-    train_values, score_values = (
-        melt_numbers(rows, columns).withColumn("side", F.lit(side)) for side, rows in zip(_SIDES, (train, score))
+    train_rows, score_rows = (
+        rows.selectExpr(*columns, f"{side == 'train'} AS in_train") for side, rows in zip(_SIDES, (train, score))
     )
-    missing = F.col("value").isNull()
-    tallies = {f"n_{side}": (F.col("side") == side) & ~missing for side in _SIDES}
-    tallies |= {f"missing_{side}": (F.col("side") == side) & missing for side in _SIDES}
+    in_train, missing = F.col("in_train"), F.col("value").isNull()
+    tallies = {
+        "n_train": in_train & ~missing,
+        "n_score": ~in_train & ~missing,
+        "missing_train": in_train & missing,
+        "missing_score": ~in_train & missing,
+    }
     counts = (
-        train_values.unionByName(score_values)
+        melt_numbers(train_rows.unionByName(score_rows), columns, keep=["in_train"])
         .groupBy("column_name", "value")
         .agg(*(F.count_if(applies).alias(name) for name, applies in tallies.items()))
     )

@@ -58,7 +58,8 @@ def _join_in_slices(tables: Mapping[str, DataFrame], register: DataFrame, slices
     let_joins_share_partitions(register.sparkSession)
     sensors = {name: slices.deal(tables[name]).drop(BORROWED).hint("merge") for name in SENSORS}
     joined = _join_sensors(slices.deal(tables["states"]), sensors, [*slices.key, "id_state"])
-    return joined.join(slices.deal_files(register).hint("merge"), slices.key, "left_semi")
+    # A semi join would be pushed below the others, and have the states sorted twice.
+    return joined.join(slices.deal_files(register).hint("merge"), slices.key)
 
 
 def _join_lumpy_files(tables: Mapping[str, DataFrame], register: DataFrame, slices: Slices) -> DataFrame:

@@ -22,10 +22,10 @@ from doorstep.sources.tables import estimated_bytes, small_table
 
 # How much stored input a slice stands for at least. Inputs too small for SLICES_PER_TASK slices are not sampled.
 MIN_SLICE_BYTES_SETTING = "spark.doorstep.minSliceBytes"
-DEFAULT_MIN_SLICE_BYTES = 2**20
+DEFAULT_MIN_SLICE_BYTES = 256 * 1024
 
 # Slices reach their tasks by hash, so they even out only if each task gets many.
-SLICES_PER_TASK = 16
+SLICES_PER_TASK = 64
 
 # This bounds the sample, and the cuts that are fetched and broadcast, whatever the size of the tables.
 MAX_SLICES = 50_000
@@ -82,11 +82,11 @@ class Slices:
         )
 
     def deal_files(self, files: DataFrame) -> DataFrame:
-        """Partition the ``id_file`` column of a table of files, repeating a file for each of its slices."""
+        """The ``key`` of every slice of these files, once each, partitioned like dealt rows."""
         if self.cuts:
             every_slice = f"explode(sequence(0, zeroifnull(array_size(_ends)))) AS {SLICE}"
             files = self._with_cuts(files).selectExpr("id_file", every_slice)
-        return files.select(*self.key).repartition(*self.key)
+        return files.select(*self.key).repartition(*self.key).distinct()
 
     def of_lumpy_files(self, rows: DataFrame) -> DataFrame:
         """The rows that ``deal`` leaves out."""

@@ -14,6 +14,7 @@ from doorstep.jobs.training import evaluate_and_publish, run_training
 from doorstep.ml.classifiers import GBT, RANDOM_FOREST
 from doorstep.ml.encoder import FEATURES, slot_names
 from doorstep.ml.forests import StoredForests
+from doorstep.ml.inspection import settings_of
 from doorstep.ml.store import load_model, model_card
 from doorstep.operators.labelled import export_form, rebalance
 from doorstep.operators.sampling import add_side
@@ -145,7 +146,8 @@ def test_the_holdout_does_not_reach_the_encoder(spark, small_dir, tmp_path):
 
 def test_nothing_is_published_if_a_candidate_is_missing_or_outdated(spark, small_dir, tmp_path):
     config = job_config(spark, small_dir, tmp_path, candidates=[RANDOM_FOREST])
-    run_training(spark, config)
+    run_training(spark, replace(config, settings={RANDOM_FOREST: {"num_trees": 3}}))
+    assert settings_of(load_model(spark, config.published_model))["num_trees"] == 3
     card = model_card(spark, config.published_model)
     with pytest.raises(FileNotFoundError, match="no model"):
         evaluate_and_publish(spark, replace(config, candidates=[RANDOM_FOREST, GBT]))

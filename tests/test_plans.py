@@ -20,6 +20,7 @@ def features_plan(spark, small_dir, set_conf) -> str:
 def test_features_take_one_shuffle_per_table_and_one_window(features_plan):
     assert features_plan.count("Exchange") == features_plan.count("FileScan") == 7
     assert features_plan.count("Window [") == 1
+    assert features_plan.count("Sort [") == 8
     assert "Broadcast" not in features_plan and "Python" not in features_plan
 
 

@@ -39,6 +39,8 @@ def finished_in(spark, config: JobConfig, **part) -> list[int | None]:
         ({"candidates": []}, "at least one"),
         ({"grids": {"gbt": {"num_trees": [5]}}}, "no setting num_trees"),
         ({"grids": {"gbt": {"max_depth": 5}}}, "list of values"),
+        ({"settings": {"gbt": {"depth": 5}}}, "no setting depth"),
+        ({"settings": {"gbt": {"max_depth": 5}}, "tune": True}, "from the grids"),
         ({"folds": 1}, "at least 2 folds"),
         ({"rates": {"indoor": 2}}, "share from 0 to 1"),
         ({"tuning": True}, "unknown settings: tuning"),
