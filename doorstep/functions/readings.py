@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Microtesla. A reading of this size is a sensor fault.
 MAGNET_LIMIT = 100_000
 
 

@@ -11,6 +11,7 @@ FIRST_SECOND, LAST_SECOND = -2_208_988_800, 32_503_679_999
 # 1970-01-01 was a Thursday, which is day 4 when Sunday is 0.
 EPOCH_WEEKDAY = 4
 
+# The largest plausible age of a position fix in seconds, and the marker for any beyond it.
 MAX_GPS_DELAY = 32_000
 INVALID_GPS_DELAY = -32_000
 

@@ -100,22 +100,36 @@ class JobConfig:
     @classmethod
     def from_mapping(cls, settings: Mapping[str, Any]) -> "JobConfig":
         """Build a configuration from parsed text, refusing misspelt keys."""
+        _require_fields(settings, cls)
         rules = settings.get("rules", {})
-        for given, kind in ((settings, cls), (rules, FeatureRules)):
-            unknown = sorted(set(given) - {known.name for known in fields(kind)})
-            if unknown:
-                raise ValueError(f"unknown settings: {', '.join(unknown)}")
+        _require_fields(rules, FeatureRules)
         return cls(**{**settings, "rules": FeatureRules(**rules)})
 
 
+def _require_fields(given: Any, kind: type) -> None:
+    if not isinstance(given, Mapping):
+        raise ValueError(f"expected settings by name, but found {given!r}")
+    unknown = sorted(map(str, set(given) - {known.name for known in fields(kind)}))
+    if unknown:
+        raise ValueError(f"unknown settings: {', '.join(unknown)}")
+
+
+def _parse_yaml(text: str) -> Any:
+    if yaml is None:
+        raise ValueError("YAML configurations need PyYAML; install it or use JSON")
+    try:
+        return yaml.safe_load(text)
+    except yaml.YAMLError as fault:
+        raise ValueError(str(fault)) from fault
+
+
 def load_config(spark: SparkSession, path: str) -> JobConfig:
     """Read a ``.json``, ``.yaml`` or ``.yml`` file from any file system that Spark can reach."""
-    text = files.read_text(spark, path)
-    if not str(path).endswith((".yaml", ".yml")):
-        return JobConfig.from_mapping(json.loads(text))
-    if yaml is None:
-        raise RuntimeError("YAML configurations need PyYAML; install it or use JSON")
-    return JobConfig.from_mapping(yaml.safe_load(text))
+    parse = _parse_yaml if str(path).endswith((".yaml", ".yml")) else json.loads
+    try:
+        return JobConfig.from_mapping(parse(files.read_text(spark, path)))
+    except ValueError as fault:
+        raise ValueError(f"{path}: {fault}") from fault
 
 
 def save_config(spark: SparkSession, config: JobConfig, path: str) -> None:

@@ -38,6 +38,7 @@ Grid = Mapping[str, Sequence[Any]]
 
 FOLDS = 10
 
+# The values that a search tries for each setting, in every combination.
 DEFAULT_GRIDS = {
     GBT: {"max_depth": (1, 3, 5), "step_size": (0.05, 0.1, 0.2), "min_leaf_rows": (1, 2, 3)},
     RANDOM_FOREST: {

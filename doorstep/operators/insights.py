@@ -1,19 +1,19 @@
 """What featured and classified measurements say about movement and radio coverage."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.columns import INDOOR, MEASUREMENT_KEY, OUTDOOR
 from doorstep.functions.categories import cleaned
 from doorstep.functions.geo import tile
-from doorstep.operators.medians import RANK_ERROR, sketch_accuracy
+from doorstep.operators.ordering import running_totals
 
 _TIMES = ("stime_sec", "ltime_sec")
 _SPEEDS = ("speed", "lag_speed", "lead_speed")
 _STEP = ("lon", "lat", "lag_lon", "lag_lat", "distance")
 
-SIGNAL_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-
 
 def earliest_movements(features: DataFrame, count: int = 50) -> DataFrame:
     """The first ``count`` measurements at which a phone had moved, by sample time and then fix time."""
@@ -75,11 +75,20 @@ def coverage_grid(scored: DataFrame, tiles_per_degree: int = 100) -> DataFrame:
     )
 
 
-def signal_spread(scored: DataFrame, rank_error: float = RANK_ERROR) -> DataFrame:
-    """Estimated SIGNAL_QUANTILES of the level, per radio technology and predicted class."""
-    sketch = F.percentile_approx("level", list(SIGNAL_QUANTILES.values()), sketch_accuracy(rank_error))
-    return (
+def signal_spread(scored: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
+    """The level at place ceil(n * percent / 100), as ``p<percent>``, per radio technology and predicted class.
+
+    Levels are whole numbers and repeat, so counting them is cheaper than a sketch, and exact.
+    """
+    counts = (
         scored.where(F.col("level").isNotNull())
-        .groupBy(cleaned("type").alias("type_cat"), "prediction")
-        .agg(F.count("*").alias("n_rows"), *(sketch[at].alias(name) for at, name in enumerate(SIGNAL_QUANTILES)))
+        .groupBy(cleaned("type").alias("type_cat"), "prediction", "level")
+        .count()
+    )
+    groups = ["type_cat", "prediction"]
+    percentiles = (
+        F.expr(f"min(level) FILTER (WHERE 100 * count_so_far >= {percent} * count_total) AS p{percent}")
+        for percent in percents
     )
+    reached = running_totals(counts, groups, "level", ["count"])
+    return reached.groupBy(*groups).agg(F.sum("count").alias("n_rows"), *percentiles)

@@ -13,14 +13,14 @@ from doorstep.sources.tables import small_table
 
 RANK_ERROR = 0.001
 
-
-def sketch_accuracy(rank_error: float) -> int:
-    """The accuracy to ask of ``percentile_approx``, with room to spare for the merging of partial sketches."""
-    return math.ceil(4 / rank_error)
+# One task merges the sketches of all partitions, at some 100 kB per partition and column.
+MAX_PARTIAL_SKETCHES = 4_000
 
 
 def _sketch(rows: DataFrame, columns: Sequence[str], shares: list[float], rank_error: float) -> DataFrame:
     """One row per column with its counts and estimated ``quantiles``, from a single pass."""
+    # Four times the accuracy leaves room for the error that merging adds.
+    accuracy = math.ceil(4 / rank_error)
     summaries = []
     for name in columns:
         value = known(F.col(name))
@@ -29,10 +29,11 @@ def _sketch(rows: DataFrame, columns: Sequence[str], shares: list[float], rank_e
                 F.lit(name).alias("column_name"),
                 F.count(value).alias("n_values"),
                 (F.count("*") - F.count(value)).alias("n_missing"),
-                F.percentile_approx(value, shares, sketch_accuracy(rank_error)).alias("quantiles"),
+                F.percentile_approx(value, shares, accuracy).alias("quantiles"),
             )
         )
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    parts = rows.select(*columns).coalesce(MAX_PARTIAL_SKETCHES)
+    return parts.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
 def estimate_medians(rows: DataFrame, columns: Sequence[str], rank_error: float = RANK_ERROR) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The results of ``plans.forests`` in DuckDB's SQL. Estimates have no statement."""
+"""The results of ``plans.forests`` in DuckDB's SQL."""
 
 from doorstep.plans.audits_sql import MELTED_NUMBERS
 from doorstep.plans.common_sql import NUMBERS, cleaned, each, known
@@ -57,8 +57,9 @@ SELECT floor(lat * 100)::INT AS tile_lat, floor(lon * 100)::INT AS tile_lon, {cl
 FROM ({_SCORED_TELEMETRY}) GROUP BY ALL
 """
 
-LEVELS_BY_CLASS = f"""
-SELECT {cleaned("type")} AS type_cat, prediction, list(level) AS levels
+LEVEL_PERCENTILES = f"""
+SELECT {cleaned("type")} AS type_cat, prediction, count(*) AS n_rows,
+       {each("list(level ORDER BY level)[(# * count(*) + 99) // 100] AS p#", ["10", "50", "90"])}
 FROM ({_SCORED_TELEMETRY}) WHERE level IS NOT NULL GROUP BY ALL
 """
 

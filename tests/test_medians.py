@@ -1,4 +1,4 @@
-"""Exact and estimated medians and quantiles against sorted lists."""
+"""Exact and estimated medians against sorted lists."""
 
 import math
 import random
@@ -8,11 +8,11 @@ from statistics import median_low
 import pytest
 
 from doorstep.operators.medians import estimate_medians, exact_medians
-from doorstep.plans import encoding, forests, forests_sql
+from doorstep.plans import encoding
 from doorstep.plans.common import labelled_features
 from doorstep.sources.tables import small_table
 from doorstep.sources.workspace import materialize
-from tests.compare import assert_same_rows, connect
+from tests.compare import assert_same_rows
 
 
 def holds_a_place_near(value: float, values: list, share: float) -> bool:
@@ -63,13 +63,3 @@ def test_estimated_medians_of_the_labelled_rows(spark, awkward_dir):
         values = [row[name] for row in rows if row[name] is not None and not math.isnan(row[name])]
         assert (n_values, n_missing) == (len(values), len(rows) - len(values))
         assert holds_a_place_near(median, values, 0.5)
-
-
-def test_estimated_signal_quantiles(spark, awkward_dir):
-    with connect(awkward_dir) as connection:
-        grouped = connection.sql(forests_sql.LEVELS_BY_CLASS)
-        levels = {(kind, prediction): values for kind, prediction, values in grouped.fetchall()}
-    found = forests.indoor_signal_quantiles(spark, awkward_dir).collect()
-    assert {row[:2]: row.n_rows for row in found} == {group: len(values) for group, values in levels.items()}
-    for row in found:
-        assert all(holds_a_place_near(row[f"p{percent}"], levels[row[:2]], percent / 100) for percent in (10, 50, 90))

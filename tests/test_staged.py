@@ -52,6 +52,13 @@ def test_a_faulty_configuration_is_refused(fault, message):
         JobConfig.from_mapping({name: name for name in FOLDERS} | fault)
 
 
+@pytest.mark.parametrize("name, text", [("empty.yaml", ""), ("broken.yaml", "job: [scoring"), ("broken.json", "{")])
+def test_an_unreadable_file_is_named(spark, tmp_path, name, text):
+    (tmp_path / name).write_text(text)
+    with pytest.raises(ValueError, match=name):
+        load_config(spark, str(tmp_path / name))
+
+
 def test_a_saved_configuration_loads_unchanged(spark, config, tmp_path):
     unusual = replace(config, candidates=["gbt"], grids={"gbt": {"max_depth": [2]}}, rules=FeatureRules(zone="UTC"))
     save_config(spark, unusual, str(tmp_path / "job.json"))

@@ -63,6 +63,7 @@ STATEMENTS = {
     forests.legacy_scoring_job: forests_sql.VERDICTS,
     forests.prediction_counts: forests_sql.CLASS_SHARES,
     forests.indoor_coverage_grid: forests_sql.COVERAGE_GRID,
+    forests.indoor_signal_quantiles: forests_sql.LEVEL_PERCENTILES,
     forests.score_labelled: forests_sql.LABELLED_SCORES,
     forests.confusion_matrix: forests_sql.CONFUSION_COUNTS,
     forests.classification_metrics: forests_sql.METRICS,
