@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from doorstep.columns import MISSING_NUMBER, READINGS, VOCABULARIES
+from doorstep.functions.wide import in_own_stage
 
 
 def _indicator(column: str, literal: str) -> str:
@@ -28,4 +29,5 @@ DUMMY_INPUTS = {
 
 def to_dummies(features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns and the 63 inputs of featured rows. The layout is fixed, so nothing is fitted."""
-    return features.selectExpr(*keep, *(f"{expression} AS {name}" for name, expression in DUMMY_INPUTS.items()))
+    inputs = DUMMY_INPUTS | {"weekend_1": in_own_stage(DUMMY_INPUTS["weekend_1"])}
+    return features.selectExpr(*keep, *(f"{expression} AS {name}" for name, expression in inputs.items()))

@@ -26,6 +26,7 @@ from doorstep.columns import (
     VOCABULARIES,
 )
 from doorstep.concurrency import map_concurrently
+from doorstep.functions.wide import in_own_stage
 from doorstep.operators.cleaning import index_categories
 from doorstep.operators.medians import RANK_ERROR, estimate_medians, exact_medians
 
@@ -88,7 +89,7 @@ class InputEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
             rarest = len(index) - 1
             listed = " ".join(f"WHEN '{value}' THEN {index.get(value, rarest)}" for value in VOCABULARIES[name])
             inputs[f"{name}_index"] = f"CASE {name} {listed} ELSE {index.get(UNKNOWN, rarest)} END"
-        return inputs
+        return inputs | {"weekend": in_own_stage(inputs["weekend"])}
 
     def _slots(self, prefix: str = "") -> dict[str, str]:
         slots = {}
@@ -104,6 +105,7 @@ class InputEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         slots = self._slots(prefix)
         if finite:
             slots |= {name: f"greatest(least({slots[name]}, {_HUGE}), -{_HUGE})" for name in NUMERIC_INPUTS}
+        slots["weekend"] = in_own_stage(slots["weekend"])
         named = [{"idx": at, "name": name} for at, name in enumerate(slots)]
         attributes = {"ml_attr": {"attrs": {"numeric": named}, "num_attrs": len(named)}}
         return array_to_vector(F.expr(f"array({', '.join(slots.values())})")).alias(FEATURES, metadata=attributes)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.readings import known
+from doorstep.functions.wide import in_own_stage
 from doorstep.ml.dummies import DUMMY_INPUTS
 from doorstep.operators.metrics import predicted_class
 from doorstep.sources import layouts
@@ -27,10 +28,6 @@ PERMILLE = 1000
 # Up to this many nodes become part of the plan. Larger tables stay distributed and are walked by joins.
 MAX_INLINED_NODES = 20_000
 
-# Adds nothing, but keeps the votes out of whole-stage code generation. That would put all trees into one
-# method, too large for the JIT compiler; on their own they are split into small ones and run several times faster.
-_SEPARATE_METHODS = "aggregate(array(0L), 0L, (total, zero) -> total + zero)"
-
 Tree = dict[int, Row]
 
 
@@ -114,7 +111,7 @@ class StoredForests:
         inputs = (f"{expression} AS _{name}" for name, expression in DUMMY_INPUTS.items())
         models = F.lit(list(self._inlined)).cast("array<string>")
         mean_votes = " ".join(
-            f"WHEN {at} THEN {_sum_sql([*map(_vote_sql, trees), _SEPARATE_METHODS])} / {PERMILLE * len(trees)}D"
+            f"WHEN {at} THEN {in_own_stage(_sum_sql(list(map(_vote_sql, trees))))} / {PERMILLE * len(trees)}D"
             for at, trees in enumerate(self._inlined.values())
         )
         # With the votes above the explode, Catalyst does not copy them into every branch of a union below it.

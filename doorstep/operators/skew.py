@@ -25,7 +25,8 @@ def join_by_file(rows: DataFrame, per_file: DataFrame, crowded: Sequence[int], h
     salts = F.when(F.col("id_file").isin(*crowded), shuffle_partitions(rows.sparkSession)).otherwise(1)
     with_every_salt = per_file.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     salted = rows.withColumn(SALT, F.pmod(F.hash("id_state"), salts))
-    return salted.join(with_every_salt, ["id_file", SALT], how).drop(SALT)
+    # If ``per_file`` came partitioned by file, Spark might reuse that for both sides and so undo the salting.
+    return salted.join(with_every_salt.repartition("id_file", SALT), ["id_file", SALT], how).drop(SALT)
 
 
 class Salting:

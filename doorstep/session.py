@@ -11,6 +11,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every Column operation dominates the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job generates more classes than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _DEFAULTS = {

@@ -159,6 +159,7 @@ def test_a_join_by_file_spreads_the_crowded_one(spark, as_if_large, set_conf):
     crowded = crowded_files({"measurements": measurements})
     assert crowded == [CROWDED]
     per_file = small_table(spark, [(CROWDED, "probe"), (2500, "phone"), (9999, "idle")], "id_file bigint, kind string")
-    joined = join_by_file(measurements, per_file, crowded)
+    partitioned_by_file = per_file.groupBy("id_file").agg(F.max("kind").alias("kind"))
+    joined = join_by_file(measurements, partitioned_by_file, crowded)
     assert Counter(row.kind for row in joined.collect()) == {"probe": 2000, "phone": 1}
     assert largest_share(joined) < 0.45

@@ -1,11 +1,16 @@
 """The shapes of the plans that large runs depend on."""
 
 import re
+from functools import partial
 
 import pytest
 
+from doorstep.ml.classifiers import RANDOM_FOREST, fit_models, score
+from doorstep.ml.dummies import to_dummies
+from doorstep.ml.forests import StoredForests
+from doorstep.ml.inspection import encoder_of
 from doorstep.plans import audits, forests, labelled, telemetry
-from doorstep.plans.common import telemetry_features
+from doorstep.plans.common import labelled_features, telemetry_features
 from doorstep.session import SHARED_PARTITIONS_SETTING
 from tests.builders import physical_plan
 from tests.compare import assert_same_rows
@@ -47,6 +52,16 @@ def test_row_by_row_queries_scan_each_table_once_and_never_shuffle(spark, small_
     assert plan.count("FileScan") == 4 and "Exchange" not in plan
 
 
+def test_generated_methods_are_small_enough_to_be_compiled(spark, small_dir, set_conf, capsys):
+    model = fit_models(labelled_features(spark, small_dir), [RANDOM_FOREST])[RANDOM_FOREST]
+    set_conf("spark.sql.adaptive.enabled", False)
+    features = telemetry_features(spark, small_dir)
+    stored = StoredForests.read(spark, small_dir)
+    for widen in (partial(score, model), encoder_of(model).encode, to_dummies, stored.score):
+        widen(features).explain("codegen")
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_an_audit_reads_only_its_columns(spark, small_dir):
     schemas = re.findall(r"ReadSchema: struct<(.*?)>", physical_plan(audits.label_conflicts(spark, small_dir)))
     assert schemas == ["id_state:bigint,id_file:bigint,env_label:string"] * 4
