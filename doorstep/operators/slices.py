@@ -68,16 +68,16 @@ class Slices:
             rows = rows.where(~F.col("id_file").isin(*self.lumpy))
         if not self.cuts:
             return rows.selectExpr("*", f"false AS {BORROWED}").repartition(*self.key)
-        # A binary search for the number of cuts below the row. Written out in steps, it stays in generated code.
-        placed = self._with_cuts(rows).withColumn("_own", F.lit(0))
-        for power in reversed(range(max(map(len, self.cuts.values())).bit_length())):
-            further = f"_own + {2**power}"
-            placed = placed.withColumn("_own", F.expr(f"if(get(_ends, {further} - 1) < id_state, {further}, _own)"))
-        first = "if(id_state <= get(_reaches, _own - 1), _own - 1, _own)"
-        last = "if(id_state = get(_ends, _own), _own + 1, _own)"
+        search = _count_cuts_below(max(map(len, self.cuts.values())))
+        first = "if(id_state <= get(_reaches, _below_0 - 1), _below_0 - 1, _below_0)"
+        last = "if(id_state = get(_ends, _below_0), _below_0 + 1, _below_0)"
+        outside = f"(id_state <= get(_ends, {SLICE} - 1) OR id_state > get(_ends, {SLICE})) IS TRUE"
+        # No search column may pass the explode: a filter on one would be pushed down and triple in size at each step.
         return (
-            placed.selectExpr(*_quoted(rows), "_own", f"explode(sequence({first}, {last})) AS {SLICE}")
-            .selectExpr(*_quoted(rows), SLICE, f"{SLICE} != _own AS {BORROWED}")
+            self._with_cuts(rows)
+            .selectExpr("*", *search)
+            .selectExpr(*_quoted(rows), "_ends", f"explode(sequence({first}, {last})) AS {SLICE}")
+            .selectExpr(*_quoted(rows), SLICE, f"{outside} AS {BORROWED}")
             .repartition(*self.key)
         )
 
@@ -98,6 +98,19 @@ class Slices:
         return rows.join(F.broadcast(small_table(rows.sparkSession, per_file, layout)), "id_file", "left")
 
 
+def _count_cuts_below(most_cuts: int) -> list[str]:
+    """A binary search of ``_ends``, one bit per column. The last, ``_below_0``, is the number of the row's own slice.
+
+    Written out like this it stays in generated code, which a loop by ``aggregate`` would not.
+    """
+    bits = most_cuts.bit_length()
+    steps = [f"0 AS _below_{bits}"]
+    for bit in reversed(range(bits)):
+        so_far, further = f"_below_{bit + 1}", f"_below_{bit + 1} + {2**bit}"
+        steps.append(f"if(get(_ends, {further} - 1) < id_state, {further}, {so_far}) AS _below_{bit}")
+    return steps
+
+
 def _quoted(rows: DataFrame) -> list[str]:
     return [f"`{name}`" for name in rows.columns]
 

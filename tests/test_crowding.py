@@ -14,7 +14,7 @@ from doorstep.operators.extraction import extract_traces
 from doorstep.operators.features import add_measurement_features
 from doorstep.operators.ordering import running_totals, with_adjacent_rows
 from doorstep.operators.skew import join_by_file
-from doorstep.operators.slices import SLICE, Slices, Traces, crowded_files
+from doorstep.operators.slices import BORROWED, MAX_SLICES, SLICE, Slices, Traces, crowded_files
 from doorstep.plans import telemetry_sql
 from doorstep.sources.inputs import Telemetry
 from doorstep.sources.tables import save_tables, small_table
@@ -84,6 +84,12 @@ def test_any_cuts_at_existing_measurements_keep_the_neighbours(spark, every):
     assert_same_rows(flattened(traces.with_adjacent_rows(["id_state", "reading"], ["reading"])), adjacent_by_hand(rows))
 
 
+def test_the_largest_number_of_cuts_can_be_searched(spark):
+    slices = Slices(cuts={CROWDED: [(end, end + 1) for end in range(3, 4 * MAX_SLICES, 4)]})
+    dealt = slices.deal(materialize(spark.range(4 * MAX_SLICES).selectExpr(f"{CROWDED}L AS id_file", "id AS id_state")))
+    assert dealt.where(f"NOT {BORROWED} AND {SLICE} = id_state div 4").count() == 4 * MAX_SLICES
+
+
 def test_a_sample_cuts_unevenly_spaced_ids_evenly(spark, as_if_large):
     keys = [f"if(id % 3 = 0, {CROWDED}, 2 + id div 50) AS id_file", "id * id * id AS id_state"]
     rows = spark.range(300_000).selectExpr(*keys)
