@@ -1,10 +1,13 @@
 """Small control files (schemas, markers, configurations) on the cluster's file systems."""
 
 import json
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+POINTER_FILES = ("current-0.json", "current-1.json")
+
 
 def child(folder: str, *names: str) -> str:
     """The path of ``names`` below ``folder``. An empty folder is refused rather than read as the root."""
@@ -44,14 +47,23 @@ def version_of(spark: SparkSession, path: str) -> list[int] | None:
     return [content.getFileCount(), content.getLength(), *(one.getModificationTime() for one in found if one.isFile())]
 
 
-def make_session_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that goes away when the application ends. It must be new, so nothing else can go with it."""
+def make_session_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a folder that goes away when the application ends, or earlier by a call of the function returned.
+
+    It must be new, so nothing else can go with it.
+    """
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
 
+    def remove() -> None:
+        system.cancelDeleteOnExit(location)
+        system.delete(location, True)
+
+    return remove
+
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file."""
@@ -82,3 +94,22 @@ def read_marker(spark: SparkSession, path: str) -> Any:
         return json.loads(read_text(spark, path))
     except (FileNotFoundError, json.JSONDecodeError):
         return None
+
+
+def _latest_pointer(spark: SparkSession, folder: str) -> tuple[int, Any]:
+    copies = (read_marker(spark, child(folder, name)) for name in POINTER_FILES)
+    return max(((copy["number"], copy["content"]) for copy in copies if copy), default=(0, None))
+
+
+def read_pointer(spark: SparkSession, folder: str) -> Any:
+    """What ``switch_pointer`` last wrote completely in this folder, or None."""
+    return _latest_pointer(spark, folder)[1]
+
+
+def switch_pointer(spark: SparkSession, folder: str, content: Any) -> None:
+    """Replace the folder's statement of what is current. There may be one writer at a time.
+
+    Two files take turns, so a crash while one is written leaves the other. Unlike a rename, that holds on any store.
+    """
+    number = _latest_pointer(spark, folder)[0] + 1
+    write_json(spark, child(folder, POINTER_FILES[number % 2]), {"number": number, "content": content})

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.sources import files
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may go without one."""
@@ -31,18 +36,38 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder for intermediate data, removed when the application ends."""
+    """A new folder for intermediate data, removed when its ``scratch_scope`` ends, or else the application."""
     folder = new_folder(spark, purpose)
-    files.make_session_folder(spark, folder)
+    remove = files.make_session_folder(spark, folder)
+    if scope := _SCOPE.get():
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at the end the scratch folders that this thread makes inside, so that long jobs do not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
+def _saved(rows: DataFrame, folder: str) -> DataFrame:
+    path = files.child(folder, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     It cuts the lineage like a checkpoint, and later passes read only the columns that they need.
     """
-    spark = rows.sparkSession
-    path = files.child(scratch_folder(spark, "materialized"), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _saved(rows, scratch_folder(rows.sparkSession, "materialized"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and remove all scratch tables that it needed on the way."""
+    folder = scratch_folder(spark, "materialized")
+    with scratch_scope():
+        return _saved(compute(), folder)

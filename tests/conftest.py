@@ -40,16 +40,28 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The tables at their smallest."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Enough rows to assess a model or a random draw."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Enough rows to learn what is rare."""
+    return data_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
