@@ -28,41 +28,59 @@ _VOTES = 3
 _EM_STEPS = 200
 _PENALTY = 0.02
 
-# What is believed before any document is seen: how often a labeller votes BAD, GOOD and ABSTAIN on bad and on good
-# documents, in pseudo-documents. It decides which class is which, and keeps a clean corpus from being split in two.
-_PRIOR_VOTES = np.array([[1.0, 0.5, 0.5], [0.02, 1.5, 0.5]])
+# What is believed before any document is seen: how often a labeller votes BAD, GOOD and ABSTAIN on good documents and
+# on junk, in pseudo-documents.
+_PRIOR_ON_GOOD = (0.02, 1.5, 0.5)
+_PRIOR_ON_JUNK = (1.0, 0.5, 0.5)
+
+# A lone objection cannot be told from a labeller's error, so it takes this many to suspect junk.
+_MIN_OBJECTIONS = 2
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``class_shares[c]`` of the documents are of class c, and labeller j gives them vote v at ``rates[j, c, v]``."""
+    """``class_shares[c]`` of the documents are of class c, and labeller j gives them vote v at ``rates[j, c, v]``.
+
+    Class 0 is good. Junk comes in kinds that different labellers notice, and one class for all of it would explain only
+    the most common kind. So class j + 1 is the junk to which labeller j objects.
+    """
 
     class_shares: np.ndarray
     rates: np.ndarray
 
+    def memberships(self, votes: np.ndarray) -> np.ndarray:
+        """For each row of votes, the probability of each class."""
+        joint = self.class_shares * _possible_classes(votes)
+        for rates, vote in zip(self.rates, votes.T, strict=True):
+            joint *= rates.T[vote]
+        return joint / joint.sum(axis=1, keepdims=True)
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability of GOOD for each row of votes. An abstention says nothing."""
-        evidence = np.log(self.rates[:, GOOD] / self.rates[:, BAD])
-        evidence[:, ABSTAIN] = 0
-        prior = np.log(self.class_shares[GOOD] / self.class_shares[BAD])
-        return linear.sigmoid(prior + evidence[np.arange(len(evidence)), votes].sum(axis=1))
+        """For each row of votes, the probability that the document is good."""
+        return self.memberships(votes)[:, 0]
 
     def accuracies(self) -> np.ndarray:
         """For each labeller, the estimated share of its votes that are right."""
-        joint = self.rates[:, :, :ABSTAIN] * self.class_shares[:, None]
-        return np.trace(joint, axis1=1, axis2=2) / joint.sum(axis=(1, 2))
+        joint = self.rates * self.class_shares[:, None]
+        return (joint[:, 0, GOOD] + joint[:, 1:, BAD].sum(axis=1)) / (1 - joint[:, :, ABSTAIN].sum(axis=1))
+
+
+def _possible_classes(votes: np.ndarray) -> np.ndarray:
+    objects = votes == BAD
+    return np.insert(objects & (objects.sum(axis=1, keepdims=True) >= _MIN_OBJECTIONS), 0, True, axis=1)
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
     """Run expectation-maximisation on distinct rows of ``votes`` that occur ``counts`` times."""
-    cast = np.eye(_VOTES, dtype=bool)[votes]
-    good = linear.sigmoid(6 - 4.0 * (votes == BAD).sum(axis=1))
+    prior = np.array([_PRIOR_ON_GOOD, *[_PRIOR_ON_JUNK] * votes.shape[1]])
+    possible = _possible_classes(votes)
+    memberships = possible / possible.sum(axis=1, keepdims=True)
     for _ in range(_EM_STEPS):
-        weights = np.stack([1 - good, good]) * counts
-        tallies, sizes = np.einsum("cp,pjv->jcv", weights, cast) + _PRIOR_VOTES, weights.sum(axis=1) + 1
+        weights = memberships.T * counts
+        tallies, sizes = np.stack([weights @ np.eye(_VOTES)[vote] for vote in votes.T]) + prior, weights.sum(axis=1) + 1
         model = LabelModel(sizes / sizes.sum(), tallies / tallies.sum(axis=2, keepdims=True))
-        good, earlier = model.posterior(votes), good
-        if np.allclose(good, earlier, atol=1e-7):
+        memberships, earlier = model.memberships(votes), memberships
+        if np.allclose(memberships, earlier, atol=1e-6):
             break
     return model
 
@@ -91,8 +109,8 @@ def fit_quality_model(
 
     Texts without words teach nothing. With no other text, the scorer gives 0.5 to everything that has words.
     """
-    if not 1 <= len(labellers) <= MAX_LABELLERS:
-        raise ValueError(f"give 1 to {MAX_LABELLERS} labellers, not {len(labellers)}")
+    if not _MIN_OBJECTIONS <= len(labellers) <= MAX_LABELLERS:
+        raise ValueError(f"give {_MIN_OBJECTIONS} to {MAX_LABELLERS} labellers, not {len(labellers)}")
     digits = _VOTES ** np.arange(len(labellers))
 
     def votes(signals: TextSignals) -> np.ndarray:
