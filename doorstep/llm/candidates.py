@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.llm.arrays import as_binary, bounds_of, mix, ranges, raw_bytes, row_sums, runs
-from doorstep.llm.frames import Columns
+from doorstep.llm.frames import Columns, join_summary
 from doorstep.sources.workspace import materialize
 
 PARCEL_LAYOUT = "form int, bucket long, records binary"
@@ -111,12 +111,3 @@ def neighbourhoods(
     crowd_leaders = crowds.groupBy("name").agg(F.min("member").alias("leader"))
     quiet = found.where("NOT crowded").select(F.col("name").alias("leader"), "member")
     return quiet.union(join_summary(crowds, crowd_leaders, "name").select("leader", "member")).distinct()
-
-
-def join_summary(rows: DataFrame, summary: DataFrame, *keys: str) -> DataFrame:
-    """Join ``rows`` to an aggregate of them by ``keys``, one of which may hold most of the rows.
-
-    Joining on a struct gives the aggregate a shuffle of its own, without which Spark cannot split a skewed key.
-    """
-    keyed = summary.withColumn("summary_key", F.struct(*keys)).drop(*keys)
-    return rows.join(keyed, F.struct(*keys) == F.col("summary_key")).drop("summary_key")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.arrays import unite
-from doorstep.llm.frames import Columns, map_batches
+from doorstep.llm.frames import Columns, join_summary, map_batches
 from doorstep.sources.workspace import materialize
 
 _BATCHES_AT_ONCE = 100
@@ -32,8 +32,8 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang every node from the smallest parent of its parent."""
-    lowest = links.groupBy(F.col("node").alias("via")).agg(F.min("parent").alias("lowest"))
-    joined = links.join(lowest, F.col("parent") == F.col("via"), "left")
+    lowest = links.groupBy("node").agg(F.min("parent")).toDF("parent", "lowest")
+    joined = join_summary(links, lowest, "parent", how="left")
     return joined.select("node", F.coalesce("lowest", "parent").alias("parent")).distinct()
 
 
@@ -41,7 +41,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Hang every node, and all its parents, from the smallest of those parents."""
     lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    return links.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("parent"))
+    return join_summary(links, lowest, "node").select(moved.alias("node"), F.col("lowest").alias("parent"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

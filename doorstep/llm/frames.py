@@ -83,6 +83,15 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to an aggregate by ``keys``, one of which may hold most of the rows.
+
+    Joining on a struct gives the aggregate a shuffle of its own, without which Spark cannot split a skewed key.
+    """
+    keyed = summary.withColumn("summary_key", F.struct(*keys)).drop(*keys)
+    return rows.join(keyed, F.struct(*keys) == F.col("summary_key"), how).drop("summary_key")
+
+
 def possibly_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """All documents whose ``doc_id`` is in ``wanted`` and a few more, found without shuffling them.
 

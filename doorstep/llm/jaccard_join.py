@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from doorstep.llm import verification
 from doorstep.llm.arrays import as_binary, bounds_of, mix, owners_of, ranges, row_sums, runs, unite
-from doorstep.llm.candidates import PARCEL_LAYOUT, Sets, bucket_count, join_summary, neighbourhoods, parcels
+from doorstep.llm.candidates import PARCEL_LAYOUT, Sets, bucket_count, neighbourhoods, parcels
 from doorstep.llm.components import connected_components
-from doorstep.llm.frames import Columns, identified, map_texts, possibly_among
+from doorstep.llm.frames import Columns, identified, join_summary, map_texts, possibly_among
 from doorstep.llm.words import hash_strings, split_words
-from doorstep.sources.workspace import materialize
+from doorstep.sources.workspace import materialize, materialize_result
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -152,25 +152,36 @@ def _links(docs: DataFrame, cells: DataFrame, members: DataFrame, width: int, th
     return verification.find_partners(cells, sets, ["doc_id"], threshold, _smallest_reachable)
 
 
-def _with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
-    joined = rows.join(components, F.col(node) == F.col("node"), "left")
-    return joined.select(*rows.columns, F.coalesce("root", node).alias("component_id"))
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    joined = rows.join(components, F.col("doc_id") == F.col("node"), "left")
+    return joined.select(*rows.columns, F.coalesce("root", "doc_id").alias("component_id"))
 
 
-def _components(docs: DataFrame, members: DataFrame, width: int, threshold: Fraction, cell_sets: int) -> DataFrame:
-    components = connected_components(_links(docs, verification.overlapping_cells(members), members, width, threshold))
+def _outsiders(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members outside the largest component of their neighbourhood. Every link not yet implied has such an end."""
+    placed = _with_component(members, components)
+    sizes = placed.groupBy("leader", "component_id").count()
+    largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
+    return join_summary(placed, largest, "leader").where("component_id != largest").select(*members.columns)
+
+
+def _groups(docs: DataFrame, width: int, threshold: Fraction, cell_sets: int) -> DataFrame:
+    prints = materialize(_fingerprints(docs, width))
+    filled, same_set = prints.where("size > 0"), ("member", "checksum", "size")
+    originals = filled.groupBy(*same_set).agg(F.min("doc_id").alias("original"))
+    copies = join_summary(filled, originals, *same_set).select("doc_id", "original")
+
+    near = _neighbourhoods(docs, width, threshold, prints.agg(F.sum("size")).first()[0] or 0)
+    members = near.join(originals, "member").select("leader", "member", "size", F.col("original").alias("doc_id"))
+    members = materialize(verification.with_parts(members, cell_sets))
+    links = _links(docs, verification.overlapping_cells(members), members, width, threshold)
+    components = connected_components(links.union(copies))
+
     cut = members.where("parts > 1")
-    if cut.isEmpty():
-        return components
-    # A link that is still missing has an end outside the largest component of its neighbourhood.
-    placed = _with_component(cut, "doc_id", components)
-    largest = placed.groupBy("leader", "component_id").count().groupBy("leader")
-    largest = largest.agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
-    outside = materialize(join_summary(placed, largest, "leader").where("component_id != largest").select(*cut.columns))
-    if outside.isEmpty():
-        return components
-    further = _links(docs, verification.closing_cells(cut, outside, cell_sets), cut, width, threshold)
-    return connected_components(components.union(further))
+    if not cut.isEmpty():
+        cells = materialize(verification.closing_cells(cut, _outsiders(cut, components), cell_sets))
+        components = connected_components(components.union(_links(docs, cells, cells, width, threshold)))
+    return _with_component(prints.select("doc_id", F.col("size").alias("n_shingles")), components)
 
 
 def near_duplicate_groups(
@@ -191,19 +202,8 @@ def near_duplicate_groups(
     """
     if shingle_words < 1:
         raise ValueError(f"a shingle needs at least one word, not {shingle_words}")
-    fraction, docs = verification.exact_fraction(threshold), identified(docs)
-    prints = materialize(_fingerprints(docs, shingle_words))
-    filled = prints.where("size > 0")
-    originals = filled.groupBy("member", "checksum", "size").agg(F.min("doc_id").alias("original"))
-
-    near = _neighbourhoods(docs, shingle_words, fraction, prints.agg(F.sum("size")).first()[0] or 0)
-    members = near.join(originals, "member").select("leader", "member", "size", F.col("original").alias("doc_id"))
-    members = materialize(verification.with_parts(members, cell_sets))
-    components = _components(docs, members, shingle_words, fraction, cell_sets)
-
-    grouped = _with_component(join_summary(filled, originals, "member", "checksum", "size"), "original", components)
-    alone = prints.where("size = 0").select("doc_id", "size", "doc_id")
-    return grouped.select("doc_id", F.col("size").alias("n_shingles"), "component_id").union(alone)
+    fraction = verification.exact_fraction(threshold)
+    return materialize_result(docs.sparkSession, lambda: _groups(identified(docs), shingle_words, fraction, cell_sets))
 
 
 def drop_near_duplicates(

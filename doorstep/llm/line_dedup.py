@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from doorstep.llm import verification
 from doorstep.llm.arrays import as_binary, bounds_of, owners_of, ranges, runs
-from doorstep.llm.candidates import PARCEL_LAYOUT, Sets, bucket_count, join_summary, neighbourhoods
-from doorstep.llm.frames import Columns, identified, map_batches, map_texts, possibly_among
+from doorstep.llm.candidates import PARCEL_LAYOUT, Sets, bucket_count, neighbourhoods
+from doorstep.llm.frames import Columns, identified, join_summary, map_batches, map_texts, possibly_among
 from doorstep.llm.prefix_filter import prefix_parcels, record_type, screen
 from doorstep.llm.words import hash_strings, split_words
-from doorstep.sources.workspace import materialize
+from doorstep.sources.workspace import materialize, materialize_result
 
 THRESHOLD = 0.8
 
@@ -125,21 +125,13 @@ def _near_matches(docs: DataFrame, members: DataFrame, threshold: Fraction, cell
     return settled.union(matched(verification.closing_cells(cut, still_open, cell_sets), cut))
 
 
-def repeated_lines(
-    docs: DataFrame,
-    threshold: float = THRESHOLD,
-    counter_slots: int = COUNTER_SLOTS,
-    cell_sets: int = verification.CELL_SETS,
-) -> DataFrame:
-    """For each document that ``dedup_lines`` changes: ``doc_id``, ``text_hash`` and its sorted ``removed_lines``."""
-    if threshold < 0.5:
-        raise ValueError(f"lines that share less than half of their tokens are no duplicates; got {threshold}")
-    fraction = verification.exact_fraction(threshold)
+def _repeated_lines(docs: DataFrame, threshold: Fraction, counter_slots: int, cell_sets: int) -> DataFrame:
+    """For each document that loses lines: ``doc_id``, ``text_hash`` and the sorted ``removed_lines``."""
     docs = identified(docs).withColumn("text_hash", F.xxhash64("text"))
     stock = _take_stock(docs, counter_slots)
     lines = stock.where("page IS NULL").drop("page", "counts")
     counts = _token_counts(stock.where("page IS NOT NULL").select("page", "counts"), counter_slots)
-    near = _neighbourhoods(docs, counts, fraction)
+    near = _neighbourhoods(docs, counts, threshold)
 
     mentions = lines.select("member").union(near.select("member")).groupBy("member").count()
     involved = materialize(join_summary(lines, mentions.where("count > 1").drop("count"), "member"))
@@ -148,9 +140,9 @@ def repeated_lines(
 
     members = near.join(firsts, "member").select("leader", "member", "size", "first.*")
     members = materialize(verification.with_parts(members, cell_sets))
-    removed = copies.select(*_PLACE).union(_near_matches(docs, members, fraction, cell_sets))
+    removed = copies.select(*_PLACE).union(_near_matches(docs, members, threshold, cell_sets))
     numbers = F.sort_array(F.collect_set(F.col("line_no").cast("int")))
-    return materialize(removed.groupBy("doc_id", "text_hash").agg(numbers.alias("removed_lines")))
+    return removed.groupBy("doc_id", "text_hash").agg(numbers.alias("removed_lines"))
 
 
 def dedup_lines(
@@ -171,7 +163,10 @@ def dedup_lines(
     by a hash of their text. Rows with a null id take no part and stay as they are. Other columns are kept, except one
     named ``removed_lines``, and an empty table gives an empty result.
     """
-    repeated = repeated_lines(docs, threshold, counter_slots, cell_sets)
+    if threshold < 0.5:
+        raise ValueError(f"lines that share less than half of their tokens are no duplicates; got {threshold}")
+    fraction = verification.exact_fraction(threshold)
+    repeated = materialize_result(docs.sparkSession, lambda: _repeated_lines(docs, fraction, counter_slots, cell_sets))
     text = F.col("text").cast("string")
     docs = docs.drop("removed_lines")
     wrapped = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.struct("*").alias("row"))

@@ -86,7 +86,8 @@ def pack_profiles(profiles: np.ndarray) -> pa.Array:
 
 def linear_scores(profiles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The score of each profile under weights whose last entry is the bias."""
-    return (profiles @ weights[:-1].astype(np.float32)).astype(np.float64) + weights[-1]
+    # A matrix product would round a row differently depending on its place in the batch.
+    return np.einsum("rf,f->r", profiles, weights[:-1].astype(np.float32)).astype(np.float64) + weights[-1]
 
 
 def fit_linear_models(examples: DataFrame, loss: Loss, penalty: float) -> dict[int, np.ndarray]:
