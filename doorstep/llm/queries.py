@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from doorstep.llm import decontamination, jaccard_join, language, line_dedup, packing, quality, secret_scan, toxicity
 from doorstep.llm.tokenizing import token_pieces
 from doorstep.llm.top_k import top_k
-from doorstep.llm.toxic_tokens import label_tokens
 from doorstep.sources.tables import read_table
 
 
@@ -68,7 +67,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic every document is and where, by a model that has not seen the labels of the held-out ones."""
     docs = _documents(spark, data_dir)
     labels = read_table(spark, data_dir, "labels").where(~_held_out())
-    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(label_tokens(docs, labels)))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_on_documents(docs, labels))
     predicted = (F.col("score") >= toxicity.MIN_PROBABILITY).cast("int")
     return scored.select("doc_id", _held_out(), "score", predicted.alias("predicted"), "toxic_spans")
 

@@ -24,7 +24,7 @@ SEQUENCE_WORDS = 24
 MIN_EVIDENCE = 7.0
 MIN_LIFT = 15.0
 
-_STEM_LETTERS = (4, 5)
+_STEM_LETTERS = (4, 6, 8)
 _INDEPENDENT_COMPANIONS = 3
 
 
@@ -74,15 +74,21 @@ def _telling_cues(sample: DataFrame) -> np.ndarray:
     return np.array([row.cue for row in kept.collect()], np.int64)
 
 
-def label_tokens(docs: DataFrame, labels: DataFrame, docs_per_class: int = DOCS_PER_CLASS) -> DataFrame:
-    """Sequences of ``words`` with their ``toxic`` flags, from ``labels`` of ``doc_id`` and a 0/1 or boolean ``toxic``.
+def labelled_texts(docs: DataFrame, labels: DataFrame, docs_per_class: int = DOCS_PER_CLASS) -> DataFrame:
+    """The distinct ``text`` and boolean ``toxic`` of at most ``docs_per_class`` labelled ids of each class.
 
-    At most ``docs_per_class`` labelled ids of each class are used. Their distinct texts are cut, in full, into sequences
-    of SEQUENCE_WORDS. Rows with a null id, text or label are skipped. If a class is absent, no word is flagged.
+    ``labels`` has ``doc_id`` and a 0/1 or boolean ``toxic``. Rows with a null id, text or label are skipped.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
-    chosen = bounded_sample(known, docs_per_class, F.col("toxic"))
-    sample = materialize(identified(docs).dropna().join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct())
+    chosen = F.broadcast(bounded_sample(known, docs_per_class, F.col("toxic")))
+    return materialize(identified(docs).dropna().join(chosen, "doc_id").select("text", "toxic").distinct())
+
+
+def label_tokens(sample: DataFrame) -> DataFrame:
+    """The whole ``labelled_texts`` as sequences of SEQUENCE_WORDS ``words`` with their ``toxic`` flags.
+
+    If a class is absent, no word is flagged.
+    """
     cues = _telling_cues(sample)
 
     def cut(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

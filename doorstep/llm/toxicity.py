@@ -1,11 +1,11 @@
-"""Tag toxic spans with a linear-chain conditional random field, and score documents by their most toxic word.
+"""Tag toxic spans with a linear-chain conditional random field, and score documents from its marginals.
 
 The field learns from sequences of labelled tokens. Where only whole documents are labelled, ``toxic_tokens`` derives
 such sequences first. A token's features are the word and its first and last letters, so that unseen inflections of a
 known insult are found too.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,19 +13,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm import crf
+from doorstep.llm import crf, linear
 from doorstep.llm.arrays import as_lists, as_struct, bounds_of, mix, owners_of, row_maxima
 from doorstep.llm.frames import Columns, annotate, bounded_sample
-from doorstep.llm.words import ALPHANUMERIC, hash_strings, split_words
+from doorstep.llm.toxic_tokens import DOCS_PER_CLASS, label_tokens, labelled_texts
+from doorstep.llm.words import ALPHANUMERIC, Words, hash_strings, split_words
+from doorstep.sources.workspace import materialize
 
 FEATURES = 1 << 22
-TRAINING_SEQUENCES = 12_000
+TRAINING_SEQUENCES = 15_000
 MIN_PROBABILITY = 0.5
 
 # The parts of a word that are features, as start and stop in code points.
-_PARTS = ((0, None), (0, 4), (0, 5), (0, 6), (-4, None))
+_PARTS = ((0, None), (0, 4), (0, 6), (0, 8), (-4, None))
 _PENALTY = 0.05
 _UNTRAINED_BIAS = -10.0
+_DOUBTFUL = 0.01
+_SUMMARISED_MARGINALS = 3
 
 
 def word_features(vocabulary: pa.Array) -> np.ndarray:
@@ -36,21 +40,45 @@ def word_features(vocabulary: pa.Array) -> np.ndarray:
     return (np.stack(hashes, axis=1) % np.uint64(FEATURES)).view(np.int64)
 
 
+def _summaries(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per text its highest marginals, and the very highest once as a surprise and once scaled by the text's length."""
+    sizes, highest = np.diff(bounds), []
+    for _ in range(_SUMMARISED_MARGINALS):
+        highest.append(row_maxima(marginals, bounds))
+        tops = np.flatnonzero(marginals == highest[-1].repeat(sizes))
+        marginals = marginals.copy()
+        marginals[tops[tops.searchsorted(bounds[:-1][sizes > 0])]] = 0
+    return np.column_stack([*highest, -np.log10(1.0001 - highest[0]), highest[0] * np.log10(1 + sizes)])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``weights`` of the ``features`` seen in training, the ``bias`` of every token, and the ``transitions``."""
+    """The ``weights`` of the ``features`` seen in training, the ``bias`` of every token, and the ``transitions``.
+
+    ``document_weights`` turn a text's highest marginals into its score. Without them, the score is the very highest.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
     transitions: np.ndarray
+    document_weights: np.ndarray | None = None
 
-    def predict(self, texts: pa.Array, min_probability: float = MIN_PROBABILITY) -> Columns:
-        """For each text its highest marginal, and the runs of words whose marginals reach ``min_probability``."""
-        words, table = split_words(texts, ALPHANUMERIC), np.zeros(FEATURES, np.float32)
+    def marginals(self, words: Words) -> np.ndarray:
+        """The probability of each word being toxic."""
+        table = np.zeros(FEATURES, np.float32)
         table[self.features] = self.weights
         scores = table[word_features(words.vocabulary)].sum(axis=1, dtype=np.float64) + self.bias
-        marginals = crf.forward_backward(scores[words.codes], words.bounds, self.transitions).marginals()
+        return crf.forward_backward(scores[words.codes], words.bounds, self.transitions).marginals()
+
+    def predict(self, texts: pa.Array, min_probability: float = MIN_PROBABILITY) -> Columns:
+        """For each text its score, and the runs of words whose marginals reach ``min_probability``."""
+        words = split_words(texts, ALPHANUMERIC)
+        marginals = self.marginals(words)
+        summaries = _summaries(marginals, words.bounds)
+        scores = summaries[:, 0].copy()
+        if self.document_weights is not None:
+            scores = (scores > 0) * linear.sigmoid(linear.linear_scores(summaries, self.document_weights))
 
         firsts, lasts, bounds = words.stretches(marginals >= min_probability)
         docs = owners_of(bounds)
@@ -59,7 +87,7 @@ class ToxicityModel:
             end=words.characters(words.ends[lasts], docs),
             probability=np.maximum.reduceat(marginals, firsts),
         )
-        return row_maxima(marginals, words.bounds), as_lists(spans, bounds)
+        return scores, as_lists(spans, bounds)
 
 
 def _fit(sequences: pa.Table) -> pa.Table:
@@ -72,27 +100,52 @@ def _fit(sequences: pa.Table) -> pa.Table:
     return pa.table({"features": [features], "weights": [weights], "bias": [bias], "transitions": [transitions.ravel()]})
 
 
+def _trained(sample: DataFrame) -> ToxicityModel:
+    layout = "features array<long>, weights array<double>, bias double, transitions array<double>"
+    ordered = sample.select("words", "toxic", F.xxhash64("words", "toxic").alias("draw"))
+    fitted = ordered.groupBy(F.lit("sample")).applyInArrow(_fit, layout).collect()
+    features, weights, bias, transitions = fitted[0] if fitted else ([], [], _UNTRAINED_BIAS, [0.0] * 4)
+    return ToxicityModel(np.array(features, np.int64), np.array(weights), bias, np.reshape(transitions, (2, 2)))
+
+
 def fit_toxicity_model(tokens: DataFrame, training_sequences: int = TRAINING_SEQUENCES) -> ToxicityModel:
     """Train on rows with the arrays ``words`` and ``toxic``, one flag per word, each about a sentence long.
 
-    One task fits at most ``training_sequences`` distinct rows, half with and half without a toxic word. Rows whose
-    arrays are null, empty or of different lengths are skipped, and a null flag means harmless. With no row left, the
-    model finds nothing toxic.
+    One task fits at most ``training_sequences`` rows: a third with a toxic word, a third without, and a third of
+    harmless rows that a first fit has doubts about, as they hold words that merely resemble insults. Rows whose arrays
+    are null, empty or of different lengths are skipped, and a null flag means harmless. With no row left, the model
+    finds nothing toxic.
     """
-    usable = tokens.select("words", "toxic").where("size(words) > 0 AND size(words) = size(toxic)")
-    sample = bounded_sample(usable, training_sequences // 2, F.array_contains("toxic", True).eqNullSafe(True))
-    sample = sample.withColumn("draw", F.xxhash64("words", "toxic"))
-    layout = "features array<long>, weights array<double>, bias double, transitions array<double>"
-    fitted = sample.groupBy(F.lit("all")).applyInArrow(_fit, layout).collect()
-    features, weights, bias, transitions = fitted[0] if fitted else ([], [], _UNTRAINED_BIAS, [0.0] * 4)
-    return ToxicityModel(np.array(features, np.int64), np.array(weights), bias, np.reshape(transitions, (2, 2)))
+    usable = materialize(tokens.select("words", "toxic").where("size(words) > 0 AND size(words) = size(toxic)"))
+    has_toxic, third = F.array_contains("toxic", True).eqNullSafe(True), training_sequences // 3
+    sample = bounded_sample(usable, third, has_toxic)
+    harmless = usable.where(~has_toxic).withColumn("text", F.array_join("words", " "))
+    doubtful = score_toxicity(harmless, _trained(sample)).where(F.col("score") >= _DOUBTFUL).select(*usable.columns)
+    return _trained(sample.union(bounded_sample(materialize(doubtful), third)))
+
+
+def fit_on_documents(docs: DataFrame, labels: DataFrame, docs_per_class: int = DOCS_PER_CLASS) -> ToxicityModel:
+    """Train on the ``labelled_texts``, and also learn from them how marginals add up to a toxic document.
+
+    One doubtful word in a long text turns up by chance; two sure ones do not.
+    """
+    sample = labelled_texts(docs, labels, docs_per_class)
+    model = fit_toxicity_model(label_tokens(sample))
+
+    def summarise(texts: pa.Array) -> Columns:
+        words = split_words(texts, ALPHANUMERIC)
+        return [linear.pack_profiles(_summaries(model.marginals(words), words.bounds))]
+
+    examples = annotate(sample, summarise, "profile binary").selectExpr("0 AS problem", "profile", "toxic AS target")
+    return replace(model, document_weights=linear.fit_linear_models(examples, linear.logistic_loss, _PENALTY).get(0))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """Add to every row its ``score`` and its ``toxic_spans``, both from the whole ``text`` alone.
 
-    The score is the highest probability of any word being toxic, so length alone does not raise it. A span is a run of
-    words that reach ``min_probability``: its ``start`` and exclusive ``end`` in code points, and its ``probability``.
+    The score runs from 0 to 1. A span is a run of words that are toxic with ``min_probability`` or more: its ``start``
+    and exclusive ``end`` in code points, and its highest ``probability``.
+
     A null text or one without words scores 0 and has no spans. Repeated rows get the same result. Other columns are
     kept, except any named like the two new ones.
     """
