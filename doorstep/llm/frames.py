@@ -11,7 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from doorstep.llm.arrays import portions
-from doorstep.sources.tables import small_table
 from doorstep.sources.workspace import materialize
 
 # A task works on this much text at a time, which keeps its arrays small. A longer text is never cut.
@@ -117,9 +116,9 @@ def bounded_sample(rows: DataFrame, limit: int, stratum: Column | None = None) -
     sizes = keyed.groupBy("stratum").agg(F.approx_count_distinct("draw")).limit(MAX_STRATA + 1).collect()
     if len(sizes) > MAX_STRATA:
         raise ValueError(f"cannot sample more than {MAX_STRATA} classes")
-    rates = [(key, (1.5 * limit + 100) / size) for key, size in sizes]
-    rates = small_table(rows.sparkSession, rates, "stratum long, rate double")
-    thinned = keyed.join(F.broadcast(rates), "stratum").where("draw < rate").dropDuplicates(["stratum", "draw"])
+    rates = F.create_map(*(F.lit(part) for key, size in sizes for part in (key, (1.5 * limit + 100) / size)))
+    rate = rates.cast("map<long, double>")[F.col("stratum")]
+    thinned = keyed.where(F.col("draw") < rate).dropDuplicates(["stratum", "draw"])
     place = F.row_number().over(Window.partitionBy("stratum").orderBy("draw")).alias("place")
     sample = thinned.select("row.*", place).where(F.col("place") <= limit)
     return materialize(sample.repartition(_SAMPLE_FILES))
