@@ -1,7 +1,6 @@
 """Score rows with any Python model that has a ``predict`` method, such as one from scikit-learn."""
 
 from collections.abc import Callable
-from types import SimpleNamespace
 from typing import Protocol
 
 import numpy as np
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from doorstep.columns import INDOOR, OUTDOOR
 from doorstep.ml.dummies import DUMMY_INPUTS
 
 INPUT_ORDER = tuple(sorted(DUMMY_INPUTS))
@@ -26,11 +26,20 @@ def score_externally(features: DataFrame, load: Callable[[], Predictor], batch_s
     """Add the model's ``prediction`` to featured rows.
 
     ``load`` runs once in each Python worker, so a large model is read there and never shipped with the tasks.
+    Any output other than 0 and 1, such as a probability, fails the job.
     """
 
     def make_predict():
         model = load()
-        return lambda inputs: np.asarray(model.predict(inputs), dtype=np.int32)
+
+        def classify(inputs: np.ndarray) -> np.ndarray:
+            classes = np.asarray(model.predict(inputs))
+            others = classes[~np.isin(classes, (INDOOR, OUTDOOR))]
+            if others.size:
+                raise ValueError(f"a model must predict {INDOOR} or {OUTDOOR}, but this one gave {others[0]}")
+            return classes.astype(np.int32)
+
+        return classify
 
     predict = predict_batch_udf(
         make_predict, return_type=IntegerType(), batch_size=batch_size, input_tensor_shapes=[[len(INPUT_ORDER)]]
@@ -39,7 +48,6 @@ def score_externally(features: DataFrame, load: Callable[[], Predictor], batch_s
     return features.withColumn("prediction", predict(inputs))
 
 
-def wifi_rule() -> Callable[[], Predictor]:
-    """A loader of the baseline that every model has to beat: outdoor unless the phone is on Wi-Fi."""
-    on_wifi = INPUT_ORDER.index("wifi_connected_t")
-    return lambda: SimpleNamespace(predict=lambda inputs: 1 - inputs[:, on_wifi])
+def score_by_wifi(features: DataFrame) -> DataFrame:
+    """Add the ``prediction`` of the baseline that every model has to beat: outdoor unless the phone is on Wi-Fi."""
+    return features.withColumn("prediction", 1 - F.expr(DUMMY_INPUTS["wifi_connected_t"]))

@@ -6,56 +6,90 @@ starts at node 1 and goes from n to 2n if the input named by ``feature`` is at m
 permille is the tree's vote. Trees without node 1 do not count.
 """
 
-import math
-from collections import defaultdict
+from collections import Counter
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.readings import known
 from doorstep.functions.wide import in_own_stage
 from doorstep.ml.dummies import DUMMY_INPUTS
 from doorstep.operators.metrics import predicted_class
 from doorstep.sources import layouts
 from doorstep.sources.tables import read_table
-from doorstep.sources.workspace import materialize
 
 FOREST_TABLE = "legacy_trees"
 ROOT = 1
 PERMILLE = 1000
 
-# Up to this many nodes become part of the plan. Larger tables stay distributed and are walked by joins.
-MAX_INLINED_NODES = 20_000
-
-Tree = dict[int, Row]
-
-
-def _splits(node: Row) -> bool:
-    return node.feature in DUMMY_INPUTS and node.threshold is not None and not math.isnan(node.threshold)
-
-
-def _vote_sql(tree: Tree, number: int = ROOT) -> str:
-    node = tree[number]
-    own_vote = f"{node.outdoor_permille}L"
-    if not _splits(node):
-        return own_vote
-    left, right = (_vote_sql(tree, child) if child in tree else own_vote for child in (2 * number, 2 * number + 1))
-    return f"if(_{node.feature} <= double('{node.threshold!r}'), {left}, {right})"
-
-
-def _sum_sql(terms: list[str]) -> str:
-    """A balanced sum, so that a thousand trees do not make an expression a thousand levels deep."""
-    middle = len(terms) // 2
-    return f"({_sum_sql(terms[:middle])} + {_sum_sql(terms[middle:])})" if middle else terms[0]
+# Every worker holds the forests, at 24 bytes a node. This guards against a table that is no model at all.
+MAX_NODES = 20_000_000
+
+# So many pairs of row and tree take a step together.
+_WALKS_AT_ONCE = 1 << 16
+
+
+class _FlatForests(NamedTuple):
+    """All nodes as arrays. A node at which a walk stops is its own child."""
+
+    tree_counts: dict[str, int]
+    inputs: list[str]
+    roots: np.ndarray
+    depth: int
+    slots: np.ndarray
+    thresholds: np.ndarray
+    children: np.ndarray
+    votes: np.ndarray
+
+
+def _flatten(nodes: pd.DataFrame) -> _FlatForests:
+    nodes = nodes.sort_values(["model", "tree", "node"], ignore_index=True)
+    trees, numbers = nodes.groupby(["model", "tree"]).ngroup().to_numpy(), nodes["node"].to_numpy(np.uint64)
+    splits = (nodes["feature"].isin(list(DUMMY_INPUTS)) & nodes["threshold"].notna()).to_numpy()
+    slots, inputs = pd.factorize(nodes["feature"].where(splits))
+    index = pd.MultiIndex.from_arrays([trees, numbers])
+    found = np.stack([index.get_indexer(pd.MultiIndex.from_arrays([trees, 2 * numbers + side])) for side in (0, 1)])
+    return _FlatForests(
+        tree_counts=dict(Counter(nodes["model"][numbers == ROOT])),
+        inputs=list(inputs),
+        roots=np.flatnonzero(numbers == ROOT),
+        depth=int(numbers[splits].max(initial=0)).bit_length(),
+        slots=slots.clip(0).astype(np.int32),
+        thresholds=nodes["threshold"].to_numpy(np.float64),
+        children=np.where(splits & (found >= 0), found, nodes.index).T.astype(np.int32).ravel(),
+        votes=nodes["outdoor_permille"].to_numpy(np.int32),
+    )
+
+
+def _mean_votes(forests: _FlatForests) -> Column:
+    """The array of each forest's probability of outdoor. All trees take a step at once, for a batch of rows."""
+    tree_counts, inputs, roots, depth, slots, thresholds, children, votes = forests
+    sizes = np.array(list(tree_counts.values()))
+
+    @F.arrow_udf("array<double>")
+    def mean_votes(rows: pa.Array) -> pa.Array:
+        values, totals, step = rows.flatten().to_numpy(), [], max(1, _WALKS_AT_ONCE // len(roots))
+        for origins in np.split(np.arange(len(rows)) * (len(inputs) + 1), range(step, len(rows), step)):
+            at = np.tile(roots, (len(origins), 1))
+            for _ in range(depth):
+                at = children.take(2 * at + (values.take(origins[:, None] + slots.take(at)) > thresholds.take(at)))
+            totals.append(np.add.reduceat(votes.take(at), sizes.cumsum() - sizes, axis=1, dtype=np.int64))
+        means = np.concatenate(totals) / (PERMILLE * sizes)
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * len(sizes), means.ravel())
+
+    values = ", ".join([*(DUMMY_INPUTS[name] for name in inputs), in_own_stage("0D")])
+    return mean_votes(F.expr(f"array({values})"))
 
 
 class StoredForests:
     """The forests in a table of nodes."""
 
-    def __init__(self, nodes: DataFrame, max_inlined_nodes: int = MAX_INLINED_NODES):
+    def __init__(self, nodes: DataFrame):
         self.nodes = nodes.select(*layouts.column_names(layouts.FOREST_NODES))
-        self._max_inlined_nodes = max_inlined_nodes
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, table: str = FOREST_TABLE) -> "StoredForests":
@@ -63,32 +97,22 @@ class StoredForests:
         return cls(read_table(spark, folder, table))
 
     @cached_property
-    def _inlined(self) -> dict[str, list[Tree]] | None:
-        """The trees of each model, or None if there are too many nodes to fetch."""
-        fetched = self.nodes.limit(self._max_inlined_nodes + 1).collect()
-        if len(fetched) > self._max_inlined_nodes:
-            return None
-        trees = defaultdict(dict)
-        for node in fetched:
-            trees[node.model, node.tree][node.node] = node
-        forests = defaultdict(list)
-        for (model, _), tree in sorted(trees.items()):
-            if ROOT in tree:
-                forests[model].append(tree)
-        return dict(forests)
+    def _flat(self) -> _FlatForests:
+        fetched = self.nodes.where(F.col("node") >= ROOT).limit(MAX_NODES + 1).toArrow()
+        if len(fetched) > MAX_NODES:
+            raise ValueError(f"the forests have more than {MAX_NODES} nodes, which is more than a worker should hold")
+        return _flatten(fetched.to_pandas())
 
-    @cached_property
+    @property
     def tree_counts(self) -> dict[str, int]:
         """The number of trees of each model."""
-        if self._inlined is None:
-            return dict(self._roots().groupBy("model").count().collect())
-        return {model: len(trees) for model, trees in self._inlined.items()}
+        return self._flat.tree_counts
 
     def only(self, model: str) -> "StoredForests":
         """One of the forests."""
         if model not in self.tree_counts:
             raise ValueError(f"there is no stored forest named {model!r}")
-        return StoredForests(self.nodes.where(F.col("model") == model), self._max_inlined_nodes)
+        return StoredForests(self.nodes.where(F.col("model") == model))
 
     def newest(self) -> "StoredForests":
         """The forest whose name sorts last."""
@@ -99,60 +123,10 @@ class StoredForests:
     def score(self, features: DataFrame) -> DataFrame:
         """Each featured row once per forest, with ``model``, ``probability`` of outdoor and ``prediction``.
 
-        Inlined forests need no shuffle and work on streams too.
+        The plan is the same for forests of every size. It has no shuffle, and works on streams too.
         """
-        scored = self._score_by_joins(features) if self._inlined is None else self._score_in_place(features)
-        return scored.withColumn("prediction", predicted_class(F.col("probability")))
-
-    def _roots(self) -> DataFrame:
-        return self.nodes.where(F.col("node") == ROOT).select("model", "tree")
-
-    def _score_in_place(self, features: DataFrame) -> DataFrame:
-        inputs = (f"{expression} AS _{name}" for name, expression in DUMMY_INPUTS.items())
-        models = F.lit(list(self._inlined)).cast("array<string>")
-        mean_votes = " ".join(
-            f"WHEN {at} THEN {in_own_stage(_sum_sql(list(map(_vote_sql, trees))))} / {PERMILLE * len(trees)}D"
-            for at, trees in enumerate(self._inlined.values())
-        )
-        # With the votes above the explode, Catalyst does not copy them into every branch of a union below it.
-        return (
-            features.selectExpr("*", *inputs)
-            .select("*", F.posexplode(models).alias("_model_no", "model"))
-            .withColumn("probability", F.expr(f"CASE _model_no {mean_votes} END" if mean_votes else "double(NULL)"))
-            .select(*features.columns, "model", "probability")
-        )
-
-    def _score_by_joins(self, features: DataFrame) -> DataFrame:
-        """Walk all trees at once, one join with the nodes per level."""
-        if features.isStreaming:
-            raise ValueError(f"forests of more than {self._max_inlined_nodes} nodes must score a stream batch by batch")
-        tree_no = F.row_number().over(Window.partitionBy("model").orderBy("tree"))
-        nodes = materialize(
-            self.nodes.join(self._roots().withColumn("tree_no", tree_no), ["model", "tree"]).select(
-                "model",
-                "tree_no",
-                "node",
-                (F.array_position(F.lit(list(DUMMY_INPUTS)), F.col("feature")) - 1).cast("int").alias("slot"),
-                known(F.col("threshold")).alias("threshold"),
-                "outdoor_permille",
-            )
-        )
-        levels = (nodes.agg(F.max("node")).first()[0] or 0).bit_length()
-
-        rows = materialize(features.withColumn("_row", F.monotonically_increasing_id()))
-        names_and_sizes = (F.lit(part) for size in self.tree_counts.items() for part in size)
-        sizes = F.create_map(*names_and_sizes).cast("map<string, int>")
-        walks = (
-            rows.selectExpr("_row", f"array({', '.join(DUMMY_INPUTS.values())}) AS inputs")
-            .select("*", F.explode(sizes).alias("model", "trees"))
-            .withColumn("tree_no", F.explode(F.sequence(F.lit(1), "trees")))
-            .withColumns({"node": F.lit(ROOT).cast("long"), "vote": F.lit(0)})
-        )
-        goes_right = (F.get("inputs", "slot") > F.col("threshold")).cast("long")
-        child = F.try_add(F.try_multiply("node", F.lit(2)), goes_right)
-        # A walk that has stopped stays on its node, or on an absent one, and keeps its last vote.
-        step = {"node": F.coalesce(child, "node"), "vote": F.coalesce("outdoor_permille", "vote")}
-        for _ in range(levels):
-            walks = walks.join(nodes, ["model", "tree_no", "node"], "left").withColumns(step).select(*walks.columns)
-        verdicts = walks.groupBy("_row", "model").agg((F.sum("vote") / (PERMILLE * F.count("*"))).alias("probability"))
-        return rows.join(verdicts, "_row").drop("_row")
+        means = _mean_votes(self._flat) if self.tree_counts else F.array().cast("array<double>")
+        model = F.lit(list(self.tree_counts)).cast("array<string>")[F.col("_model_no")]
+        scored = features.select("*", F.posexplode(means).alias("_model_no", "probability"))
+        prediction = predicted_class(F.col("probability")).alias("prediction")
+        return scored.select(*features.columns, model.alias("model"), "probability", prediction)
