@@ -1,10 +1,10 @@
 """Grid search by cross-validation, scored by the mean of both classes' recalls.
 
-MLlib's CrossValidator fits every point on every fold. Many of those models contain each other, so here
-the points are grouped into families that share a fit, and all folds and families run side by side.
+Every point is scored by the model that MLlib fits for it on each fold. Unlike CrossValidator, which works through the
+folds in turn and validates each model in a pass of its own, this runs the fits of all folds side by side and validates
+a whole family of points in one pass.
 """
 
-import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.concurrency import DEFAULT_PARALLELISM, map_concurrently
@@ -25,13 +25,11 @@ from doorstep.ml.classifiers import (
     RANDOM_FOREST,
     new_classifier,
     require_settings,
-    score,
     training_matrix,
 )
 from doorstep.ml.encoder import InputEncoderModel
-from doorstep.operators.metrics import CUTOFF, auc_hard, confusion_counts, predicted_class
-from doorstep.sources import files
-from doorstep.sources.workspace import scratch_folder
+from doorstep.operators.metrics import auc_hard, confusion_counts
+from doorstep.sources.workspace import materialize
 
 Settings = dict[str, Any]
 Grid = Mapping[str, Sequence[Any]]
@@ -50,11 +48,6 @@ DEFAULT_GRIDS = {
     },
 }
 
-# A forest's leaves go into the plan that scores its smaller versions. Beyond this size each is fitted on its own.
-MAX_SHARED_NODES = 100_000
-
-_NODE_LAYOUT = "treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int, rightChild: int>"
-
 
 @dataclass(frozen=True)
 class Search:
@@ -78,9 +71,15 @@ class Fold:
         """A classifier fitted on the fitting rows."""
         return new_classifier(name, settings, self.seed).fit(self.fitting)
 
-    def validate(self, classifier: Model) -> float | None:
-        """Its score on the validation rows, or None if they lack a class."""
-        return confusion_counts(score(classifier, self.validation), by=()).select(auc_hard()).first()[0]
+    def validate(self, *classifiers: Model) -> list[float | None]:
+        """Their scores on the validation rows, from one pass. All are None if those rows lack a class."""
+        rows, names = self.validation, [f"prediction_{number}" for number in range(len(classifiers))]
+        for name, classifier in zip(names, classifiers, strict=True):
+            rows = classifier.transform(rows).selectExpr("* EXCEPT (rawPrediction, probability)")
+            rows = rows.withColumnRenamed("prediction", name)
+        predictions = rows.selectExpr("y", f"posexplode(array({', '.join(names)})) AS (point, prediction)")
+        scores = dict(confusion_counts(predictions, ["point"]).select("point", auc_hard()).collect())
+        return [scores.get(number) for number in range(len(classifiers))]
 
 
 def require_search(name: str, grid: Grid, folds: int) -> None:
@@ -109,7 +108,7 @@ def boosted_scores(fold: Fold, family: Sequence[Settings]) -> list[float | None]
     for minimum in minimums:
         if minimum > smallest_leaf:
             boosted = fold.fit(GBT, {**family[0], "min_leaf_rows": minimum})
-            latest = fold.validate(boosted)
+            (latest,) = fold.validate(boosted)
             if minimum < minimums[-1]:
                 sizes = _leaves(boosted, fold.fitting).select(F.posexplode("leaves")).groupBy("pos", "col").count()
                 smallest_leaf = sizes.agg(F.min("count")).first()[0]
@@ -117,54 +116,28 @@ def boosted_scores(fold: Fold, family: Sequence[Settings]) -> list[float | None]
     return [scores[point["min_leaf_rows"]] for point in family]
 
 
-def _trees(spark: SparkSession, forest: Model) -> list[dict[int, Row]]:
-    """Each tree's nodes by id. PySpark exposes them only through a saved model."""
-    folder = files.child(scratch_folder(spark, "forest"), "model")
-    forest.write().session(spark).save(folder)
-    trees = [{} for _ in range(forest.getNumTrees)]
-    for saved in spark.read.schema(_NODE_LAYOUT).parquet(files.child(folder, "data")).collect():
-        trees[saved.treeID][saved.nodeData.id] = saved.nodeData
-    return trees
+def forest_scores(fold: Fold, family: Sequence[Settings]) -> list[float | None]:
+    """Scores of forests. Their random draws depend on every setting, so each has a fit of its own."""
+    return fold.validate(*(fold.fit(RANDOM_FOREST, point) for point in family))
 
 
-def _leaf_shares(tree: dict[int, Row], depth: int, node_id: int = 0) -> list[float]:
-    """For each leaf from the left, the outdoor share that its rows get when the tree is cut at ``depth``."""
-    node = tree[node_id]
-    share = node.impurityStats[1] / (sum(node.impurityStats) or 1)
-    if node.leftChild < 0:
-        return [share]
-    below = _leaf_shares(tree, depth - 1, node.leftChild) + _leaf_shares(tree, depth - 1, node.rightChild)
-    # MLlib merges leaves that all predict one class into their parent.
-    unanimous = len({leaf > CUTOFF for leaf in below}) == 1
-    return [share] * len(below) if depth <= 0 or unanimous else below
+# Classifier -> the settings that may vary within a family, and how a family is scored on a fold.
+_FAMILIES = {GBT: ({"min_leaf_rows"}, boosted_scores), RANDOM_FOREST: ({"max_depth", "num_trees"}, forest_scores)}
 
+_BOOSTED_TIE_ORDER = ("max_depth", "step_size", "min_leaf_rows", "iterations")
 
-def forest_scores(fold: Fold, family: Sequence[Settings], max_nodes: int = MAX_SHARED_NODES) -> list[float | None]:
-    """Scores of forests that differ in ``max_depth`` and ``num_trees`` only.
 
-    Trees are independent and grow from the top, so the first trees of the largest forest, cut at a depth,
-    are a forest of that size. One fit and one pass over the validation rows score them all.
+def best_point(name: str, points: Sequence[Settings], scores: Sequence[float | None]) -> int:
+    """The number of the point with the highest score.
+
+    Among tied boosted models the smallest depth wins, then step size, then leaf size. Among forests, the first listed.
     """
-    largest = {setting: max(point[setting] for point in family) for setting in ("max_depth", "num_trees")}
-    forest = fold.fit(RANDOM_FOREST, {**family[0], **largest})
-    if forest.totalNumNodes > max_nodes:
-        return [fold.validate(fold.fit(RANDOM_FOREST, point)) for point in family]
-    trees = _trees(fold.fitting.sparkSession, forest)
-    shares = [[_leaf_shares(tree, point["max_depth"]) for tree in trees[: point["num_trees"]]] for point in family]
-    mean_share = """aggregate(
-        transform(forest, (tree, at) -> tree[leaves[at]]), 0D, (total, share) -> total + share) / size(forest)"""
-    forests = f"from_json('{json.dumps(shares)}', 'array<array<array<double>>>')"
-    scored = (
-        _leaves(forest, fold.validation)
-        .selectExpr("*", f"posexplode({forests}) AS (point, forest)")
-        .withColumn("prediction", predicted_class(F.expr(mean_share)))
-    )
-    scores = dict(confusion_counts(scored, ["point"]).select("point", auc_hard()).collect())
-    return [scores.get(at) for at in range(len(family))]
 
+    def standing(at: int) -> tuple:
+        simplicity = [points[at].get(setting, 0) for setting in _BOOSTED_TIE_ORDER] if name == GBT else []
+        return 1 if scores[at] is None else -scores[at], simplicity
 
-# Classifier -> the settings that may vary within a family, and how a family is scored on a fold.
-_FAMILIES = {GBT: ({"min_leaf_rows"}, boosted_scores), RANDOM_FOREST: ({"max_depth", "num_trees"}, forest_scores)}
+    return min(range(len(points)), key=standing)
 
 
 def search(
@@ -178,8 +151,7 @@ def search(
 ) -> Search:
     """Search the grid on encoded training rows, and refit the winner on all of them.
 
-    A measurement's rows share a fold. A fold that lacks a class is left out of the means. Ties go to the
-    values that the grid lists first.
+    A measurement's rows share a fold. A fold that lacks a class is left out of the means.
     """
     grid = DEFAULT_GRIDS[name] if grid is None else grid
     require_search(name, grid, folds)
@@ -189,7 +161,9 @@ def search(
     for at, point in enumerate(points):
         families[tuple(value for setting, value in point.items() if setting not in varying)].append(at)
 
-    matrix = training_matrix(encoder, encoded.withColumn("fold", fold_number(folds, seed=seed)), ["fold"])
+    # Hundreds of fits read these rows, so the vectors are built once and kept in memory.
+    folded = encoded.withColumn("fold", fold_number(folds, seed=seed))
+    matrix = materialize(training_matrix(encoder, folded, ["fold"])).persist()
     splits = [Fold(matrix.where(f"fold != {no}"), matrix.where(f"fold = {no}"), seed) for no in range(folds)]
 
     def run(task: tuple[list[int], Fold]) -> dict[int, float | None]:
@@ -197,8 +171,11 @@ def search(
         family = [DEFAULT_SETTINGS[name] | points[at] for at in members]
         return dict(zip(members, score_family(fold, family), strict=True))
 
-    results = map_concurrently(matrix.sparkSession, run, product(families.values(), splits), parallelism)
-    per_point = [[result[at] for result in results if result.get(at) is not None] for at in range(len(points))]
-    scores = [fmean(fold_scores) if fold_scores else None for fold_scores in per_point]
-    best = max(range(len(points)), key=lambda at: -1 if scores[at] is None else scores[at])
-    return Search(points, scores, best, new_classifier(name, points[best], seed).fit(matrix))
+    try:
+        results = map_concurrently(matrix.sparkSession, run, product(families.values(), splits), parallelism)
+        per_point = [[result[at] for result in results if result.get(at) is not None] for at in range(len(points))]
+        scores = [fmean(fold_scores) if fold_scores else None for fold_scores in per_point]
+        best = best_point(name, points, scores)
+        return Search(points, scores, best, new_classifier(name, points[best], seed).fit(matrix))
+    finally:
+        matrix.unpersist()

@@ -1,24 +1,21 @@
-"""Grid search. Scores from shared fits must equal those of models fitted one by one."""
+"""Grid search. Its scores must equal those of models fitted one by one."""
 
 from itertools import product
 
 import pytest
 
+from doorstep.columns import MEASUREMENT_KEY
 from doorstep.functions.draws import fold_number
 from doorstep.ml import tuning
-from doorstep.ml.classifiers import DEFAULT_SETTINGS, GBT, RANDOM_FOREST, new_classifier, training_matrix
+from doorstep.ml.classifiers import DEFAULT_SETTINGS, GBT, RANDOM_FOREST, new_classifier, score, training_matrix
 from doorstep.ml.encoder import InputEncoder
+from doorstep.ml.inspection import settings_of
+from doorstep.ml.store import load_model
 from doorstep.operators.labelled import rebalance
-from doorstep.plans import training
-from doorstep.plans.common import labelled_features, labelled_rows
-from tests.quality import wifi_rule_score
-
-
-class AllInputsFold(tuning.Fold):
-    """Its forests may split on any input, so their trees depend on the bootstrap sample alone."""
-
-    def fit(self, name, settings):
-        return new_classifier(name, settings).setFeatureSubsetStrategy("all").fit(self.fitting)
+from doorstep.plans import scoring, training
+from doorstep.plans.common import labelled_features, labelled_rows, new_run, telemetry_features
+from tests.compare import assert_same_rows
+from tests.quality import mean_recall, wifi_rule_score
 
 
 @pytest.fixture(scope="module")
@@ -33,19 +30,42 @@ def test_boosted_models_that_share_a_fit(halves):
     fold = tuning.Fold(*halves)
     base = DEFAULT_SETTINGS[GBT] | {"iterations": 3, "max_depth": 2}
     family = [base | {"min_leaf_rows": minimum} for minimum in (900, 1, 2)]
-    expected = [fold.validate(fold.fit(GBT, point)) for point in family]
+    expected = [fold.validate(fold.fit(GBT, point))[0] for point in family]
     assert len(set(expected)) > 1
     assert tuning.boosted_scores(fold, family) == expected
 
 
-@pytest.mark.parametrize("max_nodes", [tuning.MAX_SHARED_NODES, 0], ids=["shared", "too large to share"])
-def test_forests_that_share_a_fit(halves, max_nodes):
-    fold = AllInputsFold(*halves)
-    base = DEFAULT_SETTINGS[RANDOM_FOREST] | {"bootstrap": False}
-    family = [base | {"max_depth": depth, "num_trees": trees} for depth, trees in ((1, 3), (3, 2), (5, 2))]
-    expected = [fold.validate(fold.fit(RANDOM_FOREST, point)) for point in family]
-    assert len(set(expected)) == 3
-    assert tuning.forest_scores(fold, family, max_nodes) == expected
+def test_every_forest_is_scored_by_its_own_fits(spark, medium_dir):
+    rows = labelled_features(spark, medium_dir)
+    encoder = InputEncoder().fit(rows)
+    encoded = encoder.encode(rows, ["y", *MEASUREMENT_KEY])
+    found = tuning.search(RANDOM_FOREST, encoder, encoded, {"max_depth": [1, 3], "num_trees": [15, 25]}, folds=2)
+    matrix = training_matrix(encoder, encoded.withColumn("fold", fold_number(2)), ["fold"])
+
+    def alone(point: dict, fold: int) -> float:
+        classifier = new_classifier(RANDOM_FOREST, point)
+        assert classifier.getBootstrap() and classifier.getFeatureSubsetStrategy() == "auto"
+        scored = score(classifier.fit(matrix.where(f"fold != {fold}")), matrix.where(f"fold = {fold}"))
+        return mean_recall(scored.select("y", "prediction").collect())
+
+    assert len(set(found.scores)) == 4
+    assert found.scores == pytest.approx([(alone(point, 0) + alone(point, 1)) / 2 for point in found.points], abs=1e-12)
+
+
+def test_boosted_ties_go_to_the_smallest_values_and_forest_ties_to_the_first():
+    points = [{"min_leaf_rows": rows, "max_depth": depth} for rows, depth in ((3, 5), (3, 1), (2, 1), (1, 5), (1, 1))]
+    scores = [0.9, 0.9, 0.9, 0.9, None]
+    assert [tuning.best_point(name, points, scores) for name in (GBT, RANDOM_FOREST)] == [2, 0]
+
+
+def test_scoring_uses_the_tuned_winner(spark, small_dir):
+    report = training.training_job_gbt_tuned(spark, small_dir, {"max_depth": [1], "min_leaf_rows": [2, 1]}, folds=2)
+    assert report.select("mean_auc_hard").distinct().count() == 1
+    assert_same_rows(report.select("min_leaf_rows", "best"), [(2, False), (1, True)])
+    verdicts = scoring.scoring_job(spark, small_dir)
+    winner = load_model(spark, new_run(spark, small_dir, training.PRODUCTION).published_model)
+    assert settings_of(winner) == DEFAULT_SETTINGS[GBT] | {"max_depth": 1}
+    assert_same_rows(verdicts, score(winner, telemetry_features(spark, small_dir)).select(*verdicts.columns))
 
 
 @pytest.mark.parametrize(
