@@ -13,27 +13,43 @@ from doorstep.sources.tables import small_table
 
 RANK_ERROR = 0.001
 
-# One task merges the sketches of all partitions, at some 100 kB per partition and column.
-MAX_PARTIAL_SKETCHES = 4_000
+# A task merges the sketches of this many partitions, at some 100 kB per partition and column.
+SKETCHES_PER_MERGE = 512
+
+_SUMMARY_LAYOUT = "column_name string, n_values bigint, n_missing bigint, spaced array<double>"
 
 
 def _sketch(rows: DataFrame, columns: Sequence[str], shares: list[float], rank_error: float) -> DataFrame:
-    """One row per column with its counts and estimated ``quantiles``, from a single pass."""
-    # Four times the accuracy leaves room for the error that merging adds.
-    accuracy = math.ceil(4 / rank_error)
-    summaries = []
-    for name in columns:
-        value = known(F.col(name))
-        summaries.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count(value).alias("n_values"),
-                (F.count("*") - F.count(value)).alias("n_missing"),
-                F.percentile_approx(value, shares, accuracy).alias("quantiles"),
-            )
+    """One row per column with its counts and estimated ``quantiles``, from a single pass that keeps the scan's tasks.
+
+    Sketches are merged in groups, and each group is reduced to evenly spaced quantiles. Weighted by the values that
+    they stand for, those of all groups give the result. Half of the rank error goes to that spacing, and a quarter to
+    the sketches, which leaves room for what merging adds.
+    """
+    steps = 2 * math.ceil(1 / rank_error)
+    spaced = f"CAST(split('{' '.join(str(step / steps) for step in range(1, steps + 1))}', ' ') AS ARRAY<DOUBLE>)"
+    summaries = ", ".join(
+        f"""struct('{name}' AS column_name, count(`{name}`) AS n_values, count(*) - count(`{name}`) AS n_missing,
+            percentile_approx(`{name}`, {spaced}, {2 * steps}) AS spaced)"""
+        for name in columns
+    )
+    group = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("_group")
+    points = (
+        rows.select(group, *(known(F.col(name)).alias(name) for name in columns))
+        .groupBy("_group")
+        .agg(F.expr(f"array({summaries}) AS summaries"))
+        .selectExpr("inline(summaries)")
+        .union(small_table(rows.sparkSession, ((name, 0, 0, None) for name in columns), _SUMMARY_LAYOUT))
+        .selectExpr("* EXCEPT (spaced)", "posexplode_outer(spaced) AS (step, value)")
+        .selectExpr(
+            "*",
+            "sum(n_values) OVER (PARTITION BY column_name ORDER BY value) AS weight_so_far",
+            "sum(n_values) OVER (PARTITION BY column_name) AS weight",
         )
-    parts = rows.select(*columns).coalesce(MAX_PARTIAL_SKETCHES)
-    return parts.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    )
+    quantiles = (F.min(F.when(F.col("weight_so_far") >= share * F.col("weight"), F.col("value"))) for share in shares)
+    counts = (F.expr(f"sum(if(step > 0, 0, {name})) AS {name}") for name in ("n_values", "n_missing"))
+    return points.groupBy("column_name").agg(*counts, F.array(*quantiles).alias("quantiles"))
 
 
 def estimate_medians(rows: DataFrame, columns: Sequence[str], rank_error: float = RANK_ERROR) -> DataFrame:

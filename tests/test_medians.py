@@ -7,11 +7,13 @@ from statistics import median_low
 
 import pytest
 
+from doorstep.operators import medians
 from doorstep.operators.medians import estimate_medians, exact_medians
 from doorstep.plans import encoding
 from doorstep.plans.common import labelled_features
 from doorstep.sources.tables import small_table
 from doorstep.sources.workspace import materialize
+from tests.builders import physical_plan
 from tests.compare import assert_same_rows
 
 
@@ -42,6 +44,7 @@ def test_a_median_is_a_value_that_occurs(spark):
     assert exact_medians(rows, rows.columns) == {"even": 2, "empty": None, "huge": math.inf}
     estimates = [("even", 4, 1, 2), ("empty", 0, 5, None), ("huge", 3, 2, math.inf)]
     assert_same_rows(estimate_medians(rows, rows.columns), estimates)
+    assert_same_rows(estimate_medians(rows.limit(0), ["even"]), [("even", 0, 0, None)])
 
 
 @pytest.mark.parametrize("margin", [0.001, 0.0])
@@ -50,8 +53,13 @@ def test_medians_are_exact_even_if_the_bracket_is_too_narrow(many_rows, columns,
     assert exact_medians(many_rows, list(columns), margin) == expected
 
 
-def test_estimates_keep_their_rank_error(many_rows, columns):
-    estimates = estimate_medians(many_rows, list(columns)).collect()
+@pytest.mark.parametrize("per_merge", [medians.SKETCHES_PER_MERGE, 3], ids=["one merge", "many merges"])
+def test_estimates_keep_their_rank_error(many_rows, columns, monkeypatch, per_merge):
+    monkeypatch.setattr(medians, "SKETCHES_PER_MERGE", per_merge)
+    estimated = estimate_medians(many_rows.repartitionByRange(20, "spread"), list(columns))
+    assert "Coalesce " not in physical_plan(estimated) and "SinglePartition" not in physical_plan(estimated)
+    estimates = estimated.collect()
+    assert [row.n_values for row in estimates] == [60_000] * 2
     assert [holds_a_place_near(row.median, columns[row.column_name], 0.5) for row in estimates] == [True, True]
 
 
