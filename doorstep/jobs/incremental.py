@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from doorstep.ml.forests import StoredForests
 from doorstep.operators.extraction import only_files
 from doorstep.operators.features import featured_measurements
+from doorstep.operators.narrowing import neighbouring_files
 from doorstep.rules import DEFAULT_RULES, FeatureRules
 from doorstep.sources import files, layouts
 from doorstep.sources.inputs import Telemetry
-from doorstep.sources.revisions import REVISION, RevisedTable
+from doorstep.sources.revisions import RevisedTable
+from doorstep.sources.workspace import scratch_scope
 
 _PREDICTIONS = f"{layouts.VERDICTS}, delivery int"
 
@@ -31,18 +33,15 @@ def merge_delivery(
     """
     spark = raw.states.sparkSession
     predictions = merged_predictions(spark, folder)
-    merged = predictions.revisions()
-    if delivery in merged:
+    if predictions.has(delivery):
         return
-    if merged and delivery < merged[-1]:
-        raise ValueError(f"delivery {merged[-1]} is merged already, so this one needs a higher number than {delivery}")
-
-    delivered = RevisedTable(spark, files.child(folder, "states"), layouts.TELEMETRY["states"])
-    unfinished = [earlier for earlier in delivered.revisions() if earlier != delivery and earlier not in merged]
-    if unfinished:
-        raise ValueError(f"the merge of delivery {unfinished[0]} was stopped; run it again first")
+    layout = layouts.TELEMETRY["states"]
+    delivered = RevisedTable(spark, files.child(folder, "states"), layout, cluster=[neighbouring_files()])
+    if delivered.latest() not in (predictions.latest(), delivery):
+        raise ValueError(f"the merge of delivery {delivered.latest()} was stopped; run it again first")
     delivered.commit(raw.states, delivery)
-    so_far = delivered.history()
-    touched = only_files(replace(raw, states=so_far), so_far.where(F.col(REVISION) == delivery))
-    rescored = forest.score(featured_measurements(touched, rules))
-    predictions.commit(rescored.withColumn("delivery", F.lit(delivery).cast("int")), delivery)
+    new = delivered.revision(delivery)
+    with scratch_scope():
+        touched = only_files(replace(raw, states=delivered.history(near=new)), new)
+        rescored = forest.score(featured_measurements(touched, rules))
+        predictions.commit(rescored.withColumn("delivery", F.lit(delivery).cast("int")), delivery)

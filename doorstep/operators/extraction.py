@@ -10,10 +10,10 @@ from doorstep.columns import MAGNET_AXES, MEASUREMENT_KEY
 from doorstep.functions.geo import is_valid_position
 from doorstep.functions.readings import without_spikes
 from doorstep.functions.times import round_to_seconds
-from doorstep.operators.skew import SALT, Salting, join_by_file
-from doorstep.operators.slices import BORROWED, SLICE, Slices, Traces, crowded_files, plan_slices
+from doorstep.operators import narrowing
+from doorstep.operators.skew import SALT, Salting
+from doorstep.operators.slices import BORROWED, SLICE, Slices, Traces, plan_slices
 from doorstep.rules import DEFAULT_RULES, FeatureRules
-from doorstep.session import let_joins_share_partitions
 from doorstep.sources import layouts
 from doorstep.sources.inputs import Telemetry
 from doorstep.sources.workspace import materialize
@@ -25,9 +25,6 @@ REQUIRED_TABLES = ("states", "state_gps")
 OPTIONAL_SENSORS = ("state_cell", "state_wifi", "state_sens", "state_batt")
 SENSORS = ("state_gps", *OPTIONAL_SENSORS)
 
-# A million bigint ids make a hash table of some tens of megabytes.
-MAX_BROADCAST_FILES = 1_000_000
-
 
 def keyed_tables(raw: Telemetry) -> dict[str, DataFrame]:
     """``states`` and the sensor tables under one key name, with their declared columns and the primary cell only."""
@@ -49,14 +46,14 @@ def _joinable_tables(raw: Telemetry) -> dict[str, DataFrame]:
 
 def _join_sensors(states: DataFrame, sensors: Mapping[str, DataFrame], key: Sequence[str]) -> DataFrame:
     for name in SENSORS:
-        states = states.join(sensors[name], list(key), "left" if name in OPTIONAL_SENSORS else "inner")
+        if name in sensors:
+            states = states.join(sensors[name], list(key), "left" if name in OPTIONAL_SENSORS else "inner")
     return states
 
 
 def _join_in_slices(tables: Mapping[str, DataFrame], register: DataFrame, slices: Slices) -> DataFrame:
     """Every table grows with the data, so none is broadcast. Merging also leaves the rows in the order of measuring."""
-    let_joins_share_partitions(register.sparkSession)
-    sensors = {name: slices.deal(tables[name]).drop(BORROWED).hint("merge") for name in SENSORS}
+    sensors = {name: slices.deal(tables[name]).drop(BORROWED).hint("merge") for name in SENSORS if name in tables}
     joined = _join_sensors(slices.deal(tables["states"]), sensors, [*slices.key, "id_state"])
     # A semi join would be pushed below the others, and have the states sorted twice.
     return joined.join(slices.deal_files(register).hint("merge"), slices.key)
@@ -81,39 +78,47 @@ def _as_measurements(joined: DataFrame, rules: FeatureRules) -> DataFrame:
     return joined.withColumns(derived).selectExpr(*layouts.column_names(layouts.MEASUREMENTS), *placement)
 
 
+def _traces(tables: Mapping[str, DataFrame], register: DataFrame, rules: FeatureRules) -> Traces:
+    slices = plan_slices(tables, [name for name in REQUIRED_TABLES if name in tables])
+    dealt = _as_measurements(_join_in_slices(tables, register, slices), rules)
+    lumpy = _as_measurements(_join_lumpy_files(tables, register, slices), rules) if slices.lumpy else None
+    return Traces(slices, dealt, lumpy)
+
+
 def extract_traces(raw: Telemetry, rules: FeatureRules = DEFAULT_RULES) -> Traces:
     """The rows of ``extract_measurements``, still arranged as the joins left them.
 
-    Each table is shuffled once, and deriving neighbour features from the result needs no further shuffle.
+    In a session from ``build_session`` each table is shuffled once, and neighbour features need no further shuffle.
     """
-    tables = _joinable_tables(raw)
-    slices = plan_slices(tables, REQUIRED_TABLES)
-    dealt = _as_measurements(_join_in_slices(tables, raw.upload_files, slices), rules)
-    lumpy = _as_measurements(_join_lumpy_files(tables, raw.upload_files, slices), rules) if slices.lumpy else None
-    return Traces(slices, dealt, lumpy)
+    return _traces(_joinable_tables(raw), raw.upload_files, rules)
 
 
 def extract_measurements(raw: Telemetry, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """Measurements of registered files that have a valid position, with all their sensor readings.
 
     Nothing is deduplicated: repeated rows and keys multiply, as in any join.
-    ``states`` and ``state_gps`` may be streams.
     """
-    if not (raw.states.isStreaming or raw.state_gps.isStreaming):
-        return extract_traces(raw, rules).rows()
+    return extract_traces(raw, rules).rows()
+
+
+def located_states(raw: Telemetry) -> DataFrame:
+    """The first half of ``extract_measurements``: ``states`` with their valid positions. Both may be streams."""
     tables = _joinable_tables(raw)
-    # A stream cannot be sampled, but a file that crowds it crowds the other sensors' tables too.
-    crowded = crowded_files({name: tables[name] for name in OPTIONAL_SENSORS})
-    states = join_by_file(tables["states"], raw.upload_files.select("id_file"), crowded, "left_semi")
-    return _as_measurements(_join_sensors(states, tables, MEASUREMENT_KEY), rules)
+    return tables["states"].join(tables["state_gps"], list(MEASUREMENT_KEY))
 
 
-def only_files(raw: Telemetry, wanted: DataFrame, max_broadcast: int = MAX_BROADCAST_FILES) -> Telemetry:
-    """The telemetry of the files whose ``id_file`` occurs in ``wanted``.
+def complete_measurements(located: DataFrame, raw: Telemetry, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
+    """The second half, for a batch of ``located_states``. The other tables are thinned to it as they are read."""
+    located = materialize(located)
+    thin, tables = narrowing.to_measurements(located), _joinable_tables(raw)
+    register = narrowing.to_files(located)(raw.upload_files)
+    sensors = {name: thin(tables[name]) for name in OPTIONAL_SENSORS}
+    return _traces({"states": located, **sensors}, register, rules).rows()
 
-    Few enough ids are broadcast and thin every table before it is shuffled. More of them narrow only the register.
-    """
+
+def only_files(raw: Telemetry, wanted: DataFrame, max_broadcast: int = narrowing.MAX_BROADCAST_KEYS) -> Telemetry:
+    """Telemetry whose register has just the files in ``wanted``. Every table is thinned before it is shuffled."""
     ids = materialize(wanted.select("id_file").distinct())
-    if ids.count() > max_broadcast:
-        return replace(raw, upload_files=raw.upload_files.join(ids, "id_file", "left_semi"))
-    return Telemetry(**{name: rows.join(F.broadcast(ids), "id_file", "left_semi") for name, rows in vars(raw).items()})
+    thin = narrowing.to_files(ids, max_broadcast)
+    thinned = Telemetry(**{name: thin(rows) for name, rows in vars(raw).items()})
+    return replace(thinned, upload_files=thinned.upload_files.join(ids, "id_file", "left_semi"))

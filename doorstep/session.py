@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs work best under."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,28 +16,30 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_DEFAULTS = {
-    SHARED_PARTITIONS_SETTING: "false",
-    # The streams drop no late rows, so their state outgrows the heap.
+# The streams drop no late rows, so their state outgrows the heap.
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
 
 
-def _set_unless_chosen(spark: SparkSession, setting: str) -> None:
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, _DEFAULTS[setting])
-
-
-def let_joins_share_partitions(spark: SparkSession) -> None:
-    """Let joins on a measurement run on partitions by file, unless the session has decided otherwise."""
-    _set_unless_chosen(spark, SHARED_PARTITIONS_SETTING)
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a moment those ``defaults`` that the session has no value for, and leave it as it was."""
+    unchosen = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+    for setting in unchosen:
+        spark.conf.set(setting, defaults[setting])
+    try:
+        yield
+    finally:
+        for setting in unchosen:
+            spark.conf.unset(setting)
 
 
 def build_session(name: str = "doorstep", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. No result depends on its settings, so any other session works too."""
     spark = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for setting in _DEFAULTS:
-        _set_unless_chosen(spark, setting)
+    if spark.conf.get(SHARED_PARTITIONS_SETTING, None) is None:
+        spark.conf.set(SHARED_PARTITIONS_SETTING, "false")
     return spark

@@ -1,60 +1,134 @@
 """A Parquet table that grows by numbered revisions, for jobs that replace some of their earlier rows.
 
-A revision is a folder of its own and counts once its marker is written. Nothing committed is ever rewritten,
-so an update costs only its own rows, readers never see half of one, and repeating one changes nothing.
+A revision is written to a new folder and counts once the table's pointer lists it. So an update costs only its own
+rows, readers never see half of one, and repeating one changes nothing. Whenever FAN_IN folders of one generation have
+gathered, they are merged into one of the next. The folders that a read opens, and the times that a row is rewritten,
+thus grow only with the logarithm of the revisions.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorstep.sources import files
+from doorstep.sources.tables import small_table
 
 REVISION = "revision"
+FAN_IN = 8
+BUCKETS = 1024
 
-_MARKER = "_committed"
+_BUCKET = "bucket"
+
+
+@dataclass(frozen=True)
+class _Segment:
+    """A folder with the revisions from ``first`` to ``last``, and the buckets that have a subfolder in it."""
+
+    name: str
+    first: int
+    last: int
+    generation: int
+    buckets: list[int]
 
 
 class RevisedTable:
-    """The revisions in a folder. A revision's rows replace all earlier rows with the same ``key``."""
+    """The revisions in a folder. A revision's rows replace all earlier rows with the same ``key``.
+
+    Rows that agree in the ``cluster`` expressions share one of BUCKETS subfolders, so a reader can skip the others.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, layout: str, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, folder: str, layout: str, key: Sequence[str] = (), cluster: Sequence[Column] = ()
+    ):
         self._spark, self._folder, self._key = spark, folder, list(key)
         self._schema = StructType.fromDDL(f"{layout}, {REVISION} bigint")
+        self._bucket = F.pmod(F.hash(*cluster), BUCKETS).alias(_BUCKET) if cluster else None
 
     def has(self, revision: int) -> bool:
         """Whether this revision is committed."""
-        return files.exists(self._spark, files.child(self._path(revision), _MARKER))
+        return any(first <= revision <= last for first, last in self._state()[0])
+
+    def latest(self) -> int | None:
+        """The highest committed revision."""
+        return max((last for _, last in self._state()[0]), default=None)
 
     def commit(self, rows: DataFrame, revision: int) -> None:
-        """Write a revision, in place of whatever a stopped attempt left, unless it is committed already."""
-        if not self.has(revision):
-            rows.select(*self._schema.names[:-1]).write.mode("overwrite").parquet(self._path(revision))
-            files.write_json(self._spark, files.child(self._path(revision), _MARKER), revision)
-
-    def revisions(self) -> list[int]:
-        """The committed revisions, oldest first."""
-        markers = files.matching(self._spark, files.child(self._path("*"), _MARKER))
-        return sorted(int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
-
-    def history(self) -> DataFrame:
-        """All committed rows, replaced or not, with their REVISION. Filters on that prune folders."""
-        paths = list(map(self._path, self.revisions()))
-        if not paths:
-            return self._spark.createDataFrame([], self._schema)
-        return self._spark.read.schema(self._schema).option("basePath", self._folder).parquet(*paths)
+        """Write a revision, unless it is committed already. Its number must exceed all earlier ones."""
+        if self.has(revision):
+            return
+        self.compact()
+        spans, segments = self._state()
+        if spans and revision < spans[-1][1]:
+            raise ValueError(f"revision {spans[-1][1]} is committed, so this one needs a higher number than {revision}")
+        first = spans.pop()[0] if spans and revision == spans[-1][1] + 1 else revision
+        written = self._write(rows.withColumn(REVISION, F.lit(revision).cast("long")), revision, revision, 0)
+        self._switch([*spans, [first, revision]], [*segments, written])
+
+    def compact(self) -> None:
+        """Merge what is due, leaving out replaced rows. If it is stopped, the table stays as it was."""
+        spans, segments = self._state()
+        while len(due := segments[-FAN_IN:]) == FAN_IN and due[0].generation == due[-1].generation:
+            merged = self._write(self._current(self._scan(due)), due[0].first, due[-1].last, due[0].generation + 1)
+            segments = [*segments[:-FAN_IN], merged]
+            self._switch(spans, segments)
+
+    def revision(self, number: int) -> DataFrame:
+        """The rows that one revision brought, as far as they are kept."""
+        holding = [segment for segment in self._state()[1] if segment.first <= number <= segment.last]
+        return self._scan(holding).where(F.col(REVISION) == number)
+
+    def history(self, near: DataFrame | None = None) -> DataFrame:
+        """The kept rows, replaced or not, with their REVISION. With ``near``, only the buckets of those rows."""
+        buckets = None if near is None else {row[0] for row in near.select(self._bucket).distinct().collect()}
+        return self._scan(self._state()[1], buckets)
 
     def read(self) -> DataFrame:
         """The current rows: of each key, those of the latest revision that has it. Without a key, all rows."""
-        rows = self.history()
-        if self._key:
-            # Joining on a struct gives both sides a shuffle of their own, in which Spark can split a crowded key.
-            version = F.struct(*self._key, REVISION)
-            latest = rows.groupBy(*self._key).agg(F.max(REVISION).alias(REVISION)).select(version.alias("latest"))
-            rows = rows.join(latest, version == F.col("latest"), "left_semi")
-        return rows.select(*self._schema.names[:-1])
-
-    def _path(self, revision: int | str) -> str:
-        return files.child(self._folder, f"{REVISION}={revision}")
+        return self._current(self.history()).drop(REVISION)
+
+    def unused_folders(self) -> list[str]:
+        """What merges and stopped writes have left. It can be removed while the table is neither read nor written."""
+        used = {segment.name for segment in self._state()[1]}
+        found = files.matching(self._spark, files.child(self._folder, "revisions-*"))
+        return [path for path in found if path.rpartition("/")[2] not in used]
+
+    def _state(self) -> tuple[list[list[int]], list[_Segment]]:
+        """The runs of consecutive committed revisions, and the segments, oldest first."""
+        state = files.read_pointer(self._spark, self._folder) or {"revisions": [], "segments": []}
+        return state["revisions"], [_Segment(**segment) for segment in state["segments"]]
+
+    def _switch(self, spans: list[list[int]], segments: list[_Segment]) -> None:
+        files.switch_pointer(self._spark, self._folder, {"revisions": spans, "segments": list(map(asdict, segments))})
+
+    def _write(self, rows: DataFrame, first: int, last: int, generation: int) -> _Segment:
+        name = f"revisions-{first}-{last}-{uuid.uuid4().hex}"
+        path, rows = files.child(self._folder, name), rows.select(*self._schema.names)
+        if self._bucket is None:
+            rows.write.parquet(files.child(path, f"{_BUCKET}=0"))
+        else:
+            rows.select("*", self._bucket).hint("rebalance", _BUCKET).write.parquet(path, partitionBy=_BUCKET)
+        subfolders = files.matching(self._spark, files.child(path, f"{_BUCKET}=*"))
+        return _Segment(name, first, last, generation, [int(folder.rpartition("=")[2]) for folder in subfolders])
+
+    def _scan(self, segments: list[_Segment], buckets: Collection[int] | None = None) -> DataFrame:
+        paths = [
+            files.child(self._folder, segment.name, f"{_BUCKET}={bucket}")
+            for segment in segments
+            for bucket in segment.buckets
+            if buckets is None or bucket in buckets
+        ]
+        if not paths:
+            return small_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        if not self._key:
+            return rows
+        # Joining on a struct gives both sides a shuffle of their own, in which Spark can split a crowded key.
+        version = F.struct(*self._key, REVISION)
+        latest = rows.groupBy(*self._key).agg(F.max(REVISION).alias(REVISION)).select(version.alias("latest"))
+        return rows.join(latest, version == F.col("latest"), "left_semi")

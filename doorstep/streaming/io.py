@@ -6,8 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from doorstep.session import STREAM_DEFAULTS, with_defaults
 from doorstep.sources import files
+from doorstep.sources.revisions import RevisedTable
 from doorstep.sources.tables import table_path
+from doorstep.sources.workspace import scratch_scope
 
 
 def read_stream(spark: SparkSession, folder: str, layout: str, files_per_batch: int | None = None) -> DataFrame:
@@ -28,13 +31,33 @@ class Sink:
 
     def append(self, rows: DataFrame, table: str) -> StreamingQuery:
         """Append every row exactly once to a table that ``read_table`` can read."""
-        return self._writer(rows, table).format("parquet").start(table_path(self.folder, table))
+        with with_defaults(rows.sparkSession, STREAM_DEFAULTS):
+            return self._writer(rows, table).format("parquet").start(table_path(self.folder, table))
 
-    def for_each_batch(
-        self, rows: DataFrame, table: str, save: Callable[[DataFrame, int], None], mode: str = "append"
+    def revise(
+        self,
+        rows: DataFrame,
+        name: str,
+        table: RevisedTable,
+        changes: Callable[[DataFrame, int], DataFrame] = lambda batch, _number: batch,
+        mode: str = "append",
     ) -> StreamingQuery:
-        """Hand every batch and its number to ``save``, which must tolerate getting the last one again."""
-        return self._writer(rows, table).outputMode(mode).foreachBatch(save).start()
+        """Commit ``changes(batch, number)`` of every batch to ``table``, exactly once.
+
+        After a stop, ``changes`` may get the last batch again. Its scratch tables are removed with each batch.
+        """
+
+        def save(batch: DataFrame, number: int) -> None:
+            if table.has(number):
+                # A repeated batch is saved already, but Spark advances its state only if the rows are computed.
+                batch.write.format("noop").mode("append").save()
+                return
+            with scratch_scope():
+                table.commit(changes(batch, number), number)
+
+        # A stream takes a copy of the session's settings when it starts.
+        with with_defaults(rows.sparkSession, STREAM_DEFAULTS):
+            return self._writer(rows, name).outputMode(mode).foreachBatch(save).start()
 
     def _writer(self, rows: DataFrame, table: str) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", files.child(self.folder, f"{table}.checkpoint"))

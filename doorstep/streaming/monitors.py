@@ -32,24 +32,13 @@ def intake_table(spark: SparkSession, sink: Sink) -> RevisedTable:
     return RevisedTable(spark, files.child(sink.folder, INTAKE), layout, ["hour_start", "stype_cat"])
 
 
-def _keep_current(totals: DataFrame, sink: Sink, name: str, table: RevisedTable) -> StreamingQuery:
-    def save(changed: DataFrame, number: int) -> None:
-        if table.has(number):
-            # A repeated batch is saved already, but Spark advances its state only if the rows are computed.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.commit(changed, number)
-
-    return sink.for_each_batch(totals, name, save, mode="update")
-
-
 def stream_quality(
     labelled: dict[str, DataFrame], forests: StoredForests, sink: Sink, rules: FeatureRules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Track each forest's confusion counts and ``auc_hard`` over streams of labelled rows, given by table name."""
     features = add_labelled_features(prepare_labelled(stack_labelled(labelled)), rules)
     totals = confusion_counts(forests.score(features)).withColumn("auc_hard", auc_hard())
-    return _keep_current(totals, sink, QUALITY, quality_table(totals.sparkSession, sink))
+    return sink.revise(totals, QUALITY, quality_table(totals.sparkSession, sink), mode="update")
 
 
 def stream_intake(states: DataFrame, sink: Sink) -> StreamingQuery:
@@ -68,4 +57,4 @@ def stream_intake(states: DataFrame, sink: Sink) -> StreamingQuery:
         .groupBy("hour_start", "stype_cat")
         .agg(F.count_if(~first).alias("n_rows"), F.count_if(first).alias("n_measurements"))
     )
-    return _keep_current(totals, sink, INTAKE, intake_table(totals.sparkSession, sink))
+    return sink.revise(totals, INTAKE, intake_table(totals.sparkSession, sink), mode="update")

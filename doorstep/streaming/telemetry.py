@@ -2,7 +2,6 @@
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorstep.columns import MEASUREMENT_KEY
@@ -10,15 +9,14 @@ from doorstep.jobs.extraction import MEASUREMENTS
 from doorstep.jobs.scoring import PREDICTIONS, VERDICT
 from doorstep.ml.classifiers import score
 from doorstep.ml.forests import StoredForests
-from doorstep.operators.extraction import extract_measurements
+from doorstep.operators.extraction import complete_measurements, located_states
 from doorstep.operators.neighbours import add_neighbour_features
-from doorstep.operators.skew import join_by_file
-from doorstep.operators.slices import crowded_files
 from doorstep.rules import DEFAULT_RULES, FeatureRules
 from doorstep.sources import files, layouts
 from doorstep.sources.inputs import Telemetry
-from doorstep.sources.revisions import REVISION, RevisedTable
-from doorstep.sources.tables import save_table
+from doorstep.sources.revisions import RevisedTable
+from doorstep.sources.workspace import materialize
+from doorstep.streaming.arrivals import Arrivals, disturbed
 from doorstep.streaming.io import Sink
 
 LAGS = "lag_features"
@@ -29,12 +27,19 @@ _LAG_LAYOUT = """
 """
 
 
+def measurement_table(spark: SparkSession, sink: Sink) -> RevisedTable:
+    """The table that ``stream_measurements`` appends to."""
+    return RevisedTable(spark, files.child(sink.folder, MEASUREMENTS), layouts.MEASUREMENTS)
+
+
 def stream_measurements(raw: Telemetry, sink: Sink, rules: FeatureRules = DEFAULT_RULES) -> StreamingQuery:
-    """Append located measurements to the table MEASUREMENTS, from streams of ``states`` and ``state_gps``.
+    """Append located measurements to ``measurement_table``, from streams of ``states`` and ``state_gps``.
 
-    Spark keeps both sides in its state store, spread by measurement, so a row and its fix meet however late.
+    Spark keeps both sides in its state store, spread by measurement, so a row and its fix meet however late. Each batch
+    of pairs then takes from the other five tables only the rows that it needs.
     """
-    return sink.append(extract_measurements(raw, rules), MEASUREMENTS)
+    table, pairs = measurement_table(raw.states.sparkSession, sink), located_states(raw)
+    return sink.revise(pairs, MEASUREMENTS, table, lambda batch, _number: complete_measurements(batch, raw, rules))
 
 
 def stream_predictions(features: DataFrame, model: Model | StoredForests, sink: Sink) -> StreamingQuery:
@@ -48,40 +53,16 @@ def lag_table(spark: SparkSession, sink: Sink) -> RevisedTable:
     return RevisedTable(spark, files.child(sink.folder, LAGS), _LAG_LAYOUT, MEASUREMENT_KEY)
 
 
-def disturbed_stretches(arrived: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows whose predecessor ``new``, a part of ``arrived``, may have changed, and the measurement before them.
-
-    In each file that is the stretch from the measurement before ``first_new`` to the one after the last new one.
-    Only it has to be sorted again, so a huge file costs little while it arrives roughly in order.
-    """
-    id_state = F.col("id_state")
-    spans = new.groupBy("id_file").agg(F.min(id_state).alias("first_new"), F.max(id_state).alias("last_new"))
-    crowded = crowded_files({"arrived": arrived})
-    stretches = (
-        join_by_file(arrived.select(*MEASUREMENT_KEY), spans, crowded)
-        .groupBy(*spans.columns)
-        .agg(
-            F.coalesce(F.max(F.when(id_state < F.col("first_new"), id_state)), "first_new").alias("before"),
-            F.coalesce(F.min(F.when(id_state > F.col("last_new"), id_state)), "last_new").alias("after"),
-        )
-    )
-    return join_by_file(arrived, stretches, crowded).where(id_state.between(F.col("before"), F.col("after")))
-
-
 def stream_lags(measurements: DataFrame, sink: Sink, rules: FeatureRules = DEFAULT_RULES) -> StreamingQuery:
     """Keep the predecessor features of a stream of extracted measurements current, whatever order they come in.
 
-    A late row can fall anywhere in its file, so all arrived rows are kept. They go to a table rather than
-    into per-file state, where one huge file would be one huge value in one task.
+    A batch reads only the earlier rows around its own, and writes only its measurements and their direct successors.
     """
 
-    def update(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
-        arrivals = RevisedTable(spark, files.child(sink.folder, f"{LAGS}.arrivals"), layouts.MEASUREMENTS)
-        arrivals.commit(batch, number)
-        arrived = arrivals.history()
-        stretches = disturbed_stretches(arrived, arrived.where(F.col(REVISION) == number))
-        features = add_neighbour_features(save_table(stretches, sink.folder, f"{LAGS}.stretches"), rules)
-        lag_table(spark, sink).commit(features.where("id_state >= first_new"), number)
+    def changes(batch: DataFrame, number: int) -> DataFrame:
+        arrivals = Arrivals(batch.sparkSession, files.child(sink.folder, f"{LAGS}.arrivals"))
+        arrivals.add(batch, number)
+        around = materialize(arrivals.surroundings(number))
+        return add_neighbour_features(around, rules).join(disturbed(around, number), list(MEASUREMENT_KEY), "left_semi")
 
-    return sink.for_each_batch(measurements, LAGS, update)
+    return sink.revise(measurements, LAGS, lag_table(measurements.sparkSession, sink), changes)

@@ -7,7 +7,8 @@ import pytest
 from doorstep.operators.audits import funnel, sensor_key_health
 from doorstep.operators.extraction import extract_measurements, only_files
 from doorstep.rules import FeatureRules
-from tests.builders import table, telemetry
+from doorstep.sources.inputs import read_telemetry
+from tests.builders import physical_plan, table, telemetry
 from tests.compare import assert_same_rows
 
 
@@ -54,6 +55,14 @@ def test_narrowing_to_files_works_with_and_without_a_broadcast(spark, max_broadc
     assert_same_rows(extract_measurements(only_files(raw, wanted, max_broadcast)).select("id_file"), [(2,), (3,)])
 
 
+def test_too_many_files_to_broadcast_still_thin_every_table_at_its_scan(spark, small_dir, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", 5000)
+    raw = read_telemetry(spark, small_dir)
+    thinned = only_files(raw, raw.upload_files.orderBy("id_file").limit(6), max_broadcast=3)
+    assert thinned.upload_files.count() == 6 and 0 < thinned.state_sens.count() < raw.state_sens.count() / 2
+    assert "GreaterThanOrEqual(id_file" in physical_plan(thinned.state_sens)
+
+
 def test_key_health_tells_null_from_nan(spark):
     lights = [(1, math.nan), (1, math.nan), (2, None), (2, math.nan), (2, None), (9, 1.0)]
     raw = telemetry(

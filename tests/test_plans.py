@@ -42,6 +42,13 @@ def test_a_session_may_forbid_shared_partitions(spark, small_dir, set_conf):
     assert spark.conf.get(SHARED_PARTITIONS_SETTING) == "true"
 
 
+def test_extraction_leaves_the_settings_of_a_session_alone(spark, small_dir):
+    plain = spark.newSession()
+    before = plain.conf.getAll
+    assert_same_rows(telemetry.lag_features(plain, small_dir), telemetry.lag_features(spark, small_dir))
+    assert plain.conf.getAll == before
+
+
 @pytest.mark.parametrize(
     "query",
     [labelled.union_labelled, labelled.train_test_split, labelled.replicate_rows, forests.score_labelled],

@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 
 from doorstep.sources import files
 from doorstep.sources.inputs import read_tables, stack_labelled
-from doorstep.sources.revisions import RevisedTable
+from doorstep.sources.revisions import FAN_IN, RevisedTable
 from doorstep.sources.schemas import SchemaViolation, load_schema, require_schema, save_schema
 from doorstep.sources.tables import read_table, save_table, small_table
-from doorstep.sources.workspace import materialize, shared_root
+from doorstep.sources.workspace import materialize, materialize_result, shared_root
 from tests.builders import physical_plan
 from tests.compare import assert_same_rows
 
@@ -63,13 +63,51 @@ def test_a_revision_replaces_the_rows_of_its_keys_once_it_is_committed(spark, tm
     table = RevisedTable(spark, str(tmp_path), PAIRS, key=["name"])
     assert table.read().isEmpty()
     table.commit(small_table(spark, [("a", 1), ("a", 1), ("b", 2), ("b", 3)], PAIRS), 9)
-    small_table(spark, [("a", -1)], PAIRS).write.parquet(str(tmp_path / "revision=10"))
+    small_table(spark, [("a", -1)], PAIRS).write.parquet(str(tmp_path / "revisions-10-10-stopped" / "bucket=0"))
     assert_same_rows(table.read(), [("a", 1), ("a", 1), ("b", 2), ("b", 3)])
     for amount in (4, 5):
         table.commit(small_table(spark, [("b", amount)], PAIRS), 10)
         assert_same_rows(table.read(), [("a", 1), ("a", 1), ("b", 4)])
 
 
+def test_fifty_revisions_are_read_from_few_folders_despite_stopped_merges(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    table, current = RevisedTable(spark, str(tmp_path), PAIRS, key=["name"]), {}
+    for revision in range(50):
+        name = f"key {revision % 7 if revision % 5 else revision}"
+        current[name] = revision
+        table.commit(small_table(spark, [(name, revision)] * 2, PAIRS).coalesce(1), revision)
+        if revision in (FAN_IN - 1, 3 * FAN_IN - 1):
+            with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+                patched.setattr(files, "switch_pointer", stop)
+                table.compact()
+            assert_same_rows(table.read(), [*current.items()] * 2)
+    assert_same_rows(table.read(), [*current.items()] * 2)
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 50 // FAN_IN + 50 % FAN_IN
+    assert len(table.unused_folders()) == 50 - 50 % FAN_IN + 2
+    assert table.has(0) and table.latest() == 49
+
+
+def test_a_half_written_pointer_leaves_the_earlier_one(spark, tmp_path):
+    for content in ("first", "second", "third"):
+        files.switch_pointer(spark, str(tmp_path), content)
+    files.write_json(spark, str(tmp_path / files.POINTER_FILES[0]), None)
+    assert files.read_pointer(spark, str(tmp_path)) == "third"
+
+
+def test_scratch_tables_go_once_the_result_is_saved(spark):
+    steps = []
+
+    def compute():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].selectExpr("id + 1 AS id")
+
+    assert_same_rows(materialize_result(spark, compute), [(1,), (2,), (3,)])
+    assert not any(files.exists(spark, path) for path in steps[0].inputFiles())
+
+
 def test_a_half_written_marker_counts_as_absent(spark, tmp_path):
     (tmp_path / "marker.json").write_text('{"finished')
     assert files.read_marker(spark, str(tmp_path / "marker.json")) is None

@@ -6,18 +6,26 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from doorstep.jobs.extraction import MEASUREMENTS
 from doorstep.jobs.scoring import PREDICTIONS, VERDICT
 from doorstep.ml.classifiers import RANDOM_FOREST, fit_models, score
 from doorstep.operators.extraction import extract_measurements
 from doorstep.operators.neighbours import add_neighbour_features
 from doorstep.plans.common import labelled_features
-from doorstep.sources import layouts
+from doorstep.session import STREAM_DEFAULTS
+from doorstep.sources import files, layouts
 from doorstep.sources.revisions import RevisedTable
 from doorstep.sources.tables import read_table
+from doorstep.sources.workspace import application_folder
 from doorstep.streaming import monitors
+from doorstep.streaming.arrivals import BLOCK_BITS, Arrivals
 from doorstep.streaming.io import Sink, read_stream
-from doorstep.streaming.telemetry import lag_table, stream_lags, stream_measurements, stream_predictions
+from doorstep.streaming.telemetry import (
+    lag_table,
+    measurement_table,
+    stream_lags,
+    stream_measurements,
+    stream_predictions,
+)
 from tests.builders import measurement, stump, table, telemetry
 from tests.compare import assert_same_rows
 
@@ -72,7 +80,7 @@ def test_a_row_and_its_fix_meet_in_either_order(spark, tmp_path, sink, as_if_lar
         streams = {name: inbox.stream for name, inbox in inboxes.items()}
         stream_measurements(replace(raw, **streams), sink).awaitTermination()
     assert extract_measurements(raw).count() == 5
-    assert_same_rows(read_table(spark, sink.folder, MEASUREMENTS), extract_measurements(raw))
+    assert_same_rows(measurement_table(spark, sink).read(), extract_measurements(raw))
 
 
 def test_late_rows_correct_the_predecessor_features(spark, tmp_path, sink, crash_after_saving):
@@ -91,6 +99,37 @@ def test_late_rows_correct_the_predecessor_features(spark, tmp_path, sink, crash
         assert_same_rows(current, expected.select(*current.columns))
 
 
+def test_a_batch_reads_and_writes_only_around_its_rows(spark, tmp_path, sink):
+    step = 2**BLOCK_BITS // 8
+    rows = [measurement(1, step * number, number) for number in range(400) if not 200 <= number < 232]
+    rows += [measurement(10**6 * file, 1, 0) for file in range(1, 6)]
+    late_and_new = [measurement(1, step * number, number, speed=9) for number in (215, 400)]
+    inbox = Inbox(spark, tmp_path / "inbox", layouts.MEASUREMENTS)
+    scratch_before = files.matching(spark, files.child(application_folder(spark), "*"))
+    for batch in (rows, late_and_new):
+        inbox.deliver(batch)
+        stream_lags(inbox.stream, sink).awaitTermination()
+    assert files.matching(spark, files.child(application_folder(spark), "*")) == scratch_before
+
+    lags = lag_table(spark, sink)
+    assert sorted(row.stime_sec for row in lags.revision(1).collect()) == [215, 232, 400]
+    read = Arrivals(spark, files.child(sink.folder, "lag_features.arrivals")).surroundings(1).inputFiles()
+    # The buckets of the two new blocks and of the three next to them, out of more than fifty.
+    assert len({path.split("/")[-2] for path in read if ".arrivals/rows" in path}) == 5
+    expected = add_neighbour_features(table(spark, layouts.MEASUREMENTS, rows + late_and_new))
+    assert_same_rows(lags.read(), expected.select(*lags.read().columns))
+
+
+def test_state_stays_off_the_heap_in_any_session(spark, tmp_path, sink):
+    plain = spark.newSession()
+    inbox = Inbox(plain, tmp_path / "inbox", layouts.TELEMETRY["states"])
+    inbox.deliver([{"stime": 0}])
+    query = monitors.stream_intake(inbox.stream, sink)
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert [plain.conf.get(setting, None) for setting in STREAM_DEFAULTS] == [None] * len(STREAM_DEFAULTS)
+
+
 def test_a_trained_model_scores_rows_as_they_arrive(spark, small_dir, tmp_path, sink):
     model = fit_models(labelled_features(spark, small_dir), [RANDOM_FOREST])[RANDOM_FOREST]
     rows = [{}, {}, {"speed": 20, "light": 9000, "source": "GPS"}, {"wifi_connected_int": 1}]
