@@ -2,42 +2,71 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.columns import READINGS
 from doorstep.operators.cleaning import index_categories, melt_numbers
 from doorstep.operators.ordering import running_totals
 from doorstep.sources.tables import small_table
+from doorstep.sources.workspace import materialize
 
 _SIDES = ("train", "score")
+_BUCKETS_PER_OCTAVE = 64
+
+_TALLIES = {
+    "n_train": "in_train AND value IS NOT NULL",
+    "n_score": "NOT in_train AND value IS NOT NULL",
+    "missing_train": "in_train AND value IS NULL",
+    "missing_score": "NOT in_train AND value IS NULL",
+}
+
+
+def _bucket(value: Column) -> Column:
+    """A number that never falls as the value rises. There are fewer than 300,000 over the whole range of doubles."""
+    magnitude = F.floor(F.least(F.log2(F.abs(value)), F.lit(1024.0)) * _BUCKETS_PER_OCTAVE) + 1100 * _BUCKETS_PER_OCTAVE
+    return F.signum(value).cast("long") * magnitude
+
+
+def _gap(train_so_far: str, score_so_far: str) -> Column:
+    return F.expr(f"abs(try_divide({train_so_far}, train_total) - try_divide({score_so_far}, score_total))")
 
 
 def numeric_drift(train: DataFrame, score: DataFrame, columns: Sequence[str] = READINGS) -> DataFrame:
-    """Per column, each side's values and gaps and the exact two-sample Kolmogorov-Smirnov distance ``ks``."""
+    """Per column, each side's values and gaps and the exact two-sample Kolmogorov-Smirnov distance ``ks``.
+
+    Values are first counted in coarse buckets. That gives the distance at every bucket's end, and a bound on it inside.
+    Only the few buckets whose bound exceeds the largest of those distances are then put in order.
+    """
     train_rows, score_rows = (
         rows.selectExpr(*columns, f"{side == 'train'} AS in_train") for side, rows in zip(_SIDES, (train, score))
     )
-    in_train, missing = F.col("in_train"), F.col("value").isNull()
-    tallies = {
-        "n_train": in_train & ~missing,
-        "n_score": ~in_train & ~missing,
-        "missing_train": in_train & missing,
-        "missing_score": ~in_train & missing,
-    }
-    counts = (
-        melt_numbers(train_rows.unionByName(score_rows), columns, keep=["in_train"])
-        .groupBy("column_name", "value")
-        .agg(*(F.count_if(applies).alias(name) for name, applies in tallies.items()))
-    )
-    train_share, score_share = (F.try_divide(f"n_{side}_so_far", f"n_{side}_total") for side in _SIDES)
-    distances = (
-        running_totals(counts, ["column_name"], "value", ["n_train", "n_score"])
-        .groupBy("column_name")
-        .agg(*(F.sum(name).alias(name) for name in tallies), F.max(F.abs(train_share - score_share)).alias("ks"))
+    values = melt_numbers(materialize(train_rows.unionByName(score_rows)), columns, keep=["in_train"])
+    values = values.withColumn("bucket", _bucket(F.col("value")))
+    tallies = [F.expr(f"count_if({applies}) AS {name}") for name, applies in _TALLIES.items()]
+    buckets = materialize(
+        values.groupBy("column_name", "bucket")
+        .agg(*tallies, F.expr("min(value) < max(value) AS mixed"))
+        .selectExpr(
+            "*",
+            *(f"sum(n_{side}) OVER (PARTITION BY column_name ORDER BY bucket) AS {side}_end" for side in _SIDES),
+            *(f"sum(n_{side}) OVER (PARTITION BY column_name) AS {side}_total" for side in _SIDES),
+        )
+        .withColumn("ks", F.max(_gap("train_end", "score_end")).over(Window.partitionBy("column_name")))
     )
+
+    bound = F.greatest(_gap("train_end", "score_end - n_score"), _gap("train_end - n_train", "score_end"))
+    bucket = ["column_name", "bucket", "train_end", "score_end", "train_total", "score_total"]
+    promising = buckets.where(F.col("mixed") & (bound > F.col("ks"))).select(*bucket)
+    counts = values.join(F.broadcast(promising), bucket[:2]).groupBy(*bucket, "value").agg(*tallies[:2])
+    inside = _gap(*(f"{side}_end - n_{side}_total + n_{side}_so_far" for side in _SIDES))
+    ordered = running_totals(counts, bucket[:2], "value", ["n_train", "n_score"])
+    closer = ordered.select("column_name", inside.alias("ks"))
+
     names = small_table(train.sparkSession, zip(columns), "column_name string")
-    return names.join(distances, "column_name", "left").fillna(0, list(tallies))
+    found = buckets.unionByName(closer, allowMissingColumns=True).unionByName(names, allowMissingColumns=True)
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in _TALLIES)
+    return found.groupBy("column_name").agg(*totals, F.max("ks").alias("ks"))
 
 
 def index_drift(train: DataFrame, score: DataFrame) -> DataFrame:

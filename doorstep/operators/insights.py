@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from doorstep.columns import INDOOR, MEASUREMENT_KEY, OUTDOOR
 from doorstep.functions.categories import cleaned
 from doorstep.functions.geo import tile
-from doorstep.operators.ordering import running_totals
 
 _TIMES = ("stime_sec", "ltime_sec")
 _SPEEDS = ("speed", "lag_speed", "lead_speed")
@@ -90,5 +89,7 @@ def signal_spread(scored: DataFrame, percents: Sequence[int] = (10, 50, 90)) ->
         F.expr(f"min(level) FILTER (WHERE 100 * count_so_far >= {percent} * count_total) AS p{percent}")
         for percent in percents
     )
-    reached = running_totals(counts, groups, "level", ["count"])
+    levels = Window.partitionBy(*groups)
+    totals = {"count_so_far": F.sum("count").over(levels.orderBy("level")), "count_total": F.sum("count").over(levels)}
+    reached = counts.withColumns(totals)
     return reached.groupBy(*groups).agg(F.sum("count").alias("n_rows"), *percentiles)
