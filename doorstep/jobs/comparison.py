@@ -22,6 +22,7 @@ CLASS_REPORT = "comparison_class_report"
 ROC_POINTS = "comparison_roc_points"
 TOP_INPUTS = "comparison_top_inputs"
 SETTINGS = "comparison_settings"
+REPORTS = (COMPARISON, CLASS_REPORT, ROC_POINTS, TOP_INPUTS, SETTINGS)
 FOREST_RANKING = "forest_ranking"
 
 

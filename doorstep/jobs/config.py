@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from doorstep.concurrency import DEFAULT_PARALLELISM
 from doorstep.functions.draws import SEED
 from doorstep.ml.classifiers import GBT, require_settings
+from doorstep.ml.encoder import FEATURES
 from doorstep.ml.tuning import FOLDS, Grid, require_search
 from doorstep.operators.labelled import STRATUM_RATES
 from doorstep.operators.metrics import require_selection_metric
@@ -48,6 +49,9 @@ class JobConfig:
         copies: Extra copies of the training set, for load tests.
         seed: Seeds rebalancing, the split, the folds and the classifiers.
         rules: How features are derived.
+        score_with_medians: Whether scoring fills gaps with the training medians, or else with -1.
+        label_column: The class in a table of vectors that a classifier is fitted on.
+        vector_column: The vectors in such a table, and in those that the classifier scores.
     """
 
     input_dir: str = ""
@@ -68,6 +72,9 @@ class JobConfig:
     copies: int = 0
     seed: int = SEED
     rules: FeatureRules = DEFAULT_RULES
+    score_with_medians: bool = True
+    label_column: str = "y"
+    vector_column: str = FEATURES
 
     def __post_init__(self) -> None:
         missing = [name for name in FOLDERS if not getattr(self, name)]

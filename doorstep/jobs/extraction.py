@@ -20,6 +20,7 @@ TRAINING_SET = "training_set"
 TRAINING_EXPORT = "training_export"
 LABEL_REPORT = "training_export_labels"
 NULL_REPORT = "training_export_nulls"
+EXPORT_TABLES = (TRAINING_EXPORT, LABEL_REPORT, NULL_REPORT)
 
 
 def store_schemas(spark: SparkSession, config: JobConfig) -> None:

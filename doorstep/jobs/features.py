@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.columns import MEASUREMENT_KEY
 from doorstep.jobs.config import JobConfig
 from doorstep.jobs.extraction import MEASUREMENTS, TRAINING_SET
+from doorstep.ml.classifiers import in_fixed_order
 from doorstep.ml.encoder import FEATURES, InputEncoder, InputEncoderModel
 from doorstep.ml.store import load_model, save_model
 from doorstep.operators.features import add_labelled_features, add_measurement_features
@@ -36,6 +37,10 @@ def _featured_labelled(spark: SparkSession, config: JobConfig, labelled: DataFra
     return add_labelled_features(rows, config.rules)
 
 
+def _named_as_configured(encoded: DataFrame, config: JobConfig) -> DataFrame:
+    return encoded.withColumnsRenamed({"y": config.label_column, FEATURES: config.vector_column})
+
+
 def save_measurement_features(
     spark: SparkSession, config: JobConfig, measurements: DataFrame | Traces | None = None
 ) -> DataFrame:
@@ -48,7 +53,8 @@ def save_labelled_features(spark: SparkSession, config: JobConfig, labelled: Dat
     rows = _featured_labelled(spark, config, labelled)
     encoder = InputEncoder(rankError=0).fit(rows)
     save_model(spark, encoder, encoder_folder(config, LABELLED_FEATURES))
-    return save_table(encoder.encode(rows, LABELLED_IDENTITY), config.output_dir, LABELLED_FEATURES)
+    encoded = encoder.encode(rows, LABELLED_IDENTITY)
+    return save_table(_named_as_configured(encoded, config), config.output_dir, LABELLED_FEATURES)
 
 
 def save_scoring_features(
@@ -63,17 +69,24 @@ def save_scoring_features(
     """
     encoder = encoder or load_model(spark, encoder_folder(config, LABELLED_FEATURES))
     encoded = encoder.without_medians().encode(_featured(spark, config, measurements), MEASUREMENT_KEY)
-    return save_table(encoded, config.output_dir, SCORING_FEATURES)
+    return save_table(_named_as_configured(encoded, config), config.output_dir, SCORING_FEATURES)
 
 
-def save_training_features(spark: SparkSession, config: JobConfig, labelled: DataFrame | None = None) -> DataFrame:
-    """Split labelled rows, encode both sides with what the train side alone teaches, and save rows and encoder.
+def encode_training_set(spark: SparkSession, config: JobConfig, labelled: DataFrame | None = None) -> InputEncoderModel:
+    """Split labelled rows, encode both sides with what the train side alone teaches, save them and return the encoder.
 
-    The side is saved with each row, so every later task sees the same split. The inputs are saved as flat
-    columns, which the encoder's ``assemble`` turns into vectors faster than stored ones could be read.
+    The side is saved with each row, so every later task sees the same split. The rows are saved in the order that
+    fitting needs, and as flat columns, which the encoder turns into vectors faster than stored ones could be read.
     """
     rows = add_side(_featured_labelled(spark, config, labelled), seed=config.seed)
     encoder = InputEncoder().fit(train_side(rows))
     save_model(spark, encoder, encoder_folder(config, TRAINING_FEATURES))
     encoded = encoder.encode(rows, (*LABELLED_IDENTITY, "side")).drop(FEATURES)
-    return save_table(encoded, config.output_dir, TRAINING_FEATURES)
+    save_table(in_fixed_order(encoded), config.output_dir, TRAINING_FEATURES)
+    return encoder
+
+
+def save_training_features(spark: SparkSession, config: JobConfig, labelled: DataFrame | None = None) -> DataFrame:
+    """The table that ``encode_training_set`` saves."""
+    encode_training_set(spark, config, labelled)
+    return read_table(spark, config.output_dir, TRAINING_FEATURES)

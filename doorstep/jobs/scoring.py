@@ -1,6 +1,6 @@
 """Classify telemetry and save the predictions. Nothing is ever fitted on the rows being scored."""
 
-from pyspark.ml import Model
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,12 +9,14 @@ from doorstep.jobs.config import JobConfig
 from doorstep.jobs.extraction import checked_traces
 from doorstep.jobs.features import MEASUREMENT_FEATURES
 from doorstep.jobs.training import distinct_forest_folder
-from doorstep.ml.classifiers import score
+from doorstep.ml.classifiers import classifier_of, score
 from doorstep.ml.encoder import FEATURES
 from doorstep.ml.forests import StoredForests
+from doorstep.ml.inspection import encoder_of
 from doorstep.ml.store import load_model
 from doorstep.operators.features import add_measurement_features, featured_measurements
 from doorstep.operators.metrics import count_classes
+from doorstep.operators.stays import find_stays
 from doorstep.sources import layouts
 from doorstep.sources.inputs import read_telemetry
 from doorstep.sources.tables import read_table, save_table
@@ -22,11 +24,14 @@ from doorstep.sources.tables import read_table, save_table
 PREDICTIONS = "predictions"
 LEGACY_PREDICTIONS = "legacy_predictions"
 COMBINATION_CLASSES = "combination_classes"
+STAYS = "stays"
 
 VERDICT = layouts.column_names(layouts.VERDICTS)
 
 
 def _save_scores(model: Model, features: DataFrame, config: JobConfig) -> DataFrame:
+    if not config.score_with_medians:
+        model = PipelineModel([encoder_of(model).without_medians(), classifier_of(model)])
     # The vector would double the size of the table, and follows from the feature columns and the model.
     return save_table(score(model, features).drop(FEATURES), config.output_dir, PREDICTIONS)
 
@@ -50,6 +55,13 @@ def run_legacy_scoring(spark: SparkSession, config: JobConfig) -> DataFrame:
     return save_table(forest.score(features).select(*VERDICT), config.output_dir, LEGACY_PREDICTIONS)
 
 
+def save_stays(spark: SparkSession, config: JobConfig) -> DataFrame:
+    """Score the raw tables with the newest stored forest and save the uninterrupted indoor and outdoor stays."""
+    forest = StoredForests.read(spark, config.input_dir).newest()
+    features = add_measurement_features(checked_traces(spark, config).numbered(), config.rules)
+    return save_table(find_stays(forest.score(features), config.rules.max_stay_gap), config.output_dir, STAYS)
+
+
 def classify_combinations(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Count the classes that the distinct-row forest gives to the distinct input combinations of the saved features."""
     model = load_model(spark, distinct_forest_folder(config))

@@ -13,7 +13,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.jobs import comparison, extraction, features, scoring, training
+from doorstep.jobs import comparison, extraction, features, scoring, training, vectors
 from doorstep.jobs.config import RESUME, JobConfig, load_config
 from doorstep.ml.classifiers import GBT, RANDOM_FOREST
 from doorstep.ml.forests import FOREST_TABLE
@@ -34,7 +34,7 @@ class Task(NamedTuple):
 
     run: Callable[[SparkSession, JobConfig], Figures]
     reads: Sequence[str]
-    writes: Sequence[str] = ()
+    writes: Sequence[str]
     by_default: bool = True
 
 
@@ -59,41 +59,65 @@ def available_jobs(config: JobConfig) -> dict[str, dict[str, Task]]:
     training_set, encoded = saved(extraction.TRAINING_SET), saved(features.TRAINING_FEATURES)
     exported, forest = saved(extraction.TRAINING_EXPORT), training.distinct_forest_folder(config)
     candidates = list(map(config.candidate_model, config.candidates))
+    encoder = features.encoder_folder(config, features.TRAINING_FEATURES)
+
+    def making(job: Callable, inputs: list[str], *tables: str) -> Task:
+        return Task(_saving(job), inputs, list(map(saved, tables)))
 
     def extract(job: Callable, inputs: list[str], table: str) -> Task:
-        return Task(_saving(job), [*inputs, schema_path(config.schema_dir, table)], [saved(table)])
+        return making(job, [*inputs, schema_path(config.schema_dir, table)], table)
 
     def train_one(name: str) -> Task:
         fit = _fitting(partial(training.train_candidate, name=name))
-        return Task(fit, [encoded], [config.candidate_model(name)], by_default=False)
+        return Task(fit, [encoded, encoder], [config.candidate_model(name)], by_default=False)
 
     from_telemetry = {
         "extract": extract(extraction.save_measurements, raw, extraction.MEASUREMENTS),
         "transform": Task(_saving(features.save_measurement_features), [measurements], [featured]),
     }
     from_labels = {"extract": extract(extraction.save_training_set, labelled, extraction.TRAINING_SET)}
+    labelled_vectors, telemetry_vectors = saved(features.LABELLED_FEATURES), saved(features.SCORING_FEATURES)
+    classifier, forests = vectors.classifier_folder(config), given(FOREST_TABLE)
     return {
         "scoring": {
             **from_telemetry,
-            "predict": Task(_saving(scoring.save_predictions), [featured, config.published_model]),
+            "predict": making(scoring.save_predictions, [featured, config.published_model], scoring.PREDICTIONS),
         },
         "training": {
             **from_labels,
-            "transform": Task(_saving(features.save_training_features), [training_set], [encoded]),
-            "train": Task(_fitting(training.train_candidates), [encoded], candidates),
+            "transform": Task(_saving(features.save_training_features), [training_set], [encoded, encoder]),
+            "train": Task(_fitting(training.train_candidates), [encoded, encoder], candidates),
             "train_gbt": train_one(GBT),
             "train_random_forest": train_one(RANDOM_FOREST),
-            "evaluate": Task(_evaluate, [encoded, *candidates]),
+            "evaluate": Task(_evaluate, [encoded, *candidates], [config.published_model, saved(training.EVALUATION)]),
+        },
+        "vector_scoring": {
+            "encode_labelled": Task(_saving(vectors.encode_labelled), labelled, [labelled_vectors]),
+            "encode_telemetry": Task(_saving(vectors.encode_telemetry), [*raw, labelled_vectors], [telemetry_vectors]),
+            "train": Task(_fitting(vectors.train_on_vectors), [labelled_vectors], [classifier]),
+            "predict": making(vectors.score_vectors, [telemetry_vectors, classifier], vectors.VECTOR_PREDICTIONS),
         },
         "forest_training": {
             **from_labels,
-            "export": Task(_saving(extraction.export_training_table), [training_set], [exported]),
-            "train": Task(_saving(training.train_distinct_forest), [exported]),
+            "export": making(extraction.export_training_table, [training_set], *extraction.EXPORT_TABLES),
+            "train": Task(
+                _saving(training.train_distinct_forest), [exported], [forest, *map(saved, training.FOREST_REPORTS)]
+            ),
+        },
+        "forest_scoring": {
+            **from_telemetry,
+            "count": making(scoring.classify_combinations, [featured, forest], scoring.COMBINATION_CLASSES),
+        },
+        "legacy_scoring": {"predict": making(scoring.run_legacy_scoring, [*raw, forests], scoring.LEGACY_PREDICTIONS)},
+        "stays": {"summarise": making(scoring.save_stays, [*raw, forests], scoring.STAYS)},
+        "comparison": {"compare": making(comparison.compare_candidates, [*labelled, *candidates], *comparison.REPORTS)},
+        "forest_selection": {
+            "select": Task(
+                _saving(comparison.publish_best_forest),
+                [*labelled, forests],
+                [saved(comparison.FOREST_RANKING), comparison.best_forest_folder(config)],
+            )
         },
-        "forest_scoring": {**from_telemetry, "count": Task(_saving(scoring.classify_combinations), [featured, forest])},
-        "legacy_scoring": {"predict": Task(_saving(scoring.run_legacy_scoring), [*raw, given(FOREST_TABLE)])},
-        "comparison": {"compare": Task(_saving(comparison.compare_candidates), [*labelled, *candidates])},
-        "forest_selection": {"select": Task(_saving(comparison.publish_best_forest), [*labelled, given(FOREST_TABLE)])},
     }
 
 
@@ -128,7 +152,7 @@ class StagedRun:
             self._write(name, None)
             basis = self._basis(name)
             figures = self._tasks[name].run(self._spark, self._config)
-            self._write(name, {"finished_in": start, **figures, "basis": basis})
+            self._write(name, {"finished_in": start, **figures, "basis": basis, "outputs": self._outputs(name)})
         return self.progress()
 
     def progress(self) -> DataFrame:
@@ -148,10 +172,14 @@ class StagedRun:
         inputs = {path: files.version_of(self._spark, path) for path in self._tasks[name].reads}
         return {"settings": self._settings, "inputs": inputs}
 
+    def _outputs(self, name: str) -> Figures:
+        return {path: files.version_of(self._spark, path) for path in self._tasks[name].writes}
+
     def _finished(self, name: str) -> Figures | None:
-        """The task's record, unless the settings or something that it read have changed since."""
+        """The task's record, unless the settings, or something that it read or wrote, have changed since."""
         record = self._read(name)
-        return record if record and record["basis"] == self._basis(name) else None
+        intact = record and record["basis"] == self._basis(name) and record.get("outputs") == self._outputs(name)
+        return record if intact else None
 
     def _due(self, chosen: list[str]) -> list[str]:
         due = []

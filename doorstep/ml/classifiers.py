@@ -6,13 +6,13 @@ from typing import Any
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.concurrency import map_concurrently
 from doorstep.functions.draws import SEED
-from doorstep.ml.encoder import ENCODED_INPUTS, FEATURES, InputEncoder, InputEncoderModel
+from doorstep.ml.encoder import ENCODED_INPUTS, FEATURES, InputEncoder, InputEncoderModel, within_limits
 from doorstep.operators.metrics import predicted_class
 from doorstep.sources.workspace import materialize
 
@@ -56,17 +56,37 @@ def new_classifier(name: str, settings: Mapping[str, Any] | None = None, seed: i
     return _ESTIMATORS[name](labelCol="y", featuresCol=FEATURES, seed=seed, **params)
 
 
-def training_matrix(encoder: InputEncoderModel, encoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """``y``, the ``keep`` columns and FEATURES of encoded rows, from a saved table of even parts in a fixed order.
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """The rows in even parts and in an order that depends on their values alone, to be saved for fitting.
 
-    Fitting reads it several times, and samples it by position. A lost executor therefore costs one part to
-    be read again, and the recomputed sample is the same. Flat columns are saved, as vectors are slow to store.
+    Fitting reads them several times, and samples them by position. From such a table a lost executor costs one part to
+    be read again, and the recomputed sample is the same.
     """
-    hashed = encoded.selectExpr("y", *keep, *ENCODED_INPUTS).selectExpr("*", "xxhash64(*) AS _hash")
-    saved = materialize(hashed.hint("rebalance", "_hash").sortWithinPartitions("_hash").drop("_hash"))
-    if saved.isEmpty():
+    hashed = rows.selectExpr("*", "xxhash64(*) AS _hash")
+    return hashed.hint("rebalance", "_hash").sortWithinPartitions("_hash").drop("_hash")
+
+
+def _labelled(vectors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    if vectors.isEmpty():
         raise ValueError("there are no rows to train on")
-    return encoder.assemble(saved).select("y", *keep, FEATURES).withMetadata("y", _TWO_CLASSES)
+    return vectors.select(F.col("y").alias("y", metadata=_TWO_CLASSES), *keep, FEATURES)
+
+
+def saved_matrix(encoder: InputEncoderModel, saved: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``y``, the ``keep`` columns and FEATURES of encoded rows that were saved ``in_fixed_order``."""
+    return _labelled(encoder.assemble(saved), keep)
+
+
+def training_matrix(encoder: InputEncoderModel, encoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``saved_matrix`` of any encoded rows. Flat columns are saved, as vectors are slow to store."""
+    return saved_matrix(encoder, materialize(in_fixed_order(encoded.selectExpr("y", *keep, *ENCODED_INPUTS))), keep)
+
+
+def fit_on_vectors(classifier: Estimator, rows: DataFrame, label: str = "y", vector: str = FEATURES) -> Model:
+    """Fit a ``new_classifier`` on ready-made vectors. The model reads its input from a column of the same name."""
+    saved = materialize(in_fixed_order(rows.select(F.col(label).alias("y"), vector_to_array(vector).alias("slots"))))
+    finite = array_to_vector(F.expr(f"transform(slots, slot -> {within_limits('slot')})"))
+    return classifier.fit(_labelled(saved.withColumn(FEATURES, finite))).setFeaturesCol(vector)
 
 
 def fit_models(rows: DataFrame, names: Sequence[str], seed: int = SEED) -> dict[str, PipelineModel]:
@@ -82,11 +102,17 @@ def classifier_of(model: Model) -> Model:
     return model.stages[-1] if isinstance(model, PipelineModel) else model
 
 
-def score(model: Model, rows: DataFrame) -> DataFrame:
-    """Add ``probability``, the chance of outdoor, and the 0/1 ``prediction`` to a table or a stream."""
+def score(model: Model, rows: DataFrame, raw: bool = False) -> DataFrame:
+    """Add ``probability``, the chance of outdoor, and the 0/1 ``prediction`` to a table or a stream.
+
+    With ``raw``, ``raw_score`` comes before them: the weighted sum of boosted trees' outputs, or a forest's votes.
+    """
+    scored = model.transform(rows).drop("prediction")
+    if raw:
+        scored = scored.withColumnRenamed("rawPrediction", "raw_score")
+        scored = scored.withColumn("raw_score", vector_to_array("raw_score")[1])
     return (
-        model.transform(rows)
-        .drop("rawPrediction", "prediction")
+        scored.drop("rawPrediction")
         .withColumn("probability", vector_to_array("probability")[1])
         .withColumn("prediction", predicted_class(F.col("probability")))
     )

@@ -35,10 +35,14 @@ FEATURES = "features"
 # The filled numbers and the index of each category.
 ENCODED_INPUTS = (*NUMERIC_INPUTS, *(f"{name}_index" for name in CATEGORIES))
 
-# MLlib refuses infinite inputs when fitting. Trees only compare, so a huge finite number serves as well.
 _HUGE = 1e300
 
 
+def within_limits(number: str) -> str:
+    """MLlib refuses infinite inputs when fitting. Trees only compare, so a huge finite number serves as well."""
+    return f"greatest(least({number}, {_HUGE}), -{_HUGE})"
+
+
 class InputEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """Adds FEATURES to featured rows and leaves their other columns as they are.
 
@@ -104,7 +108,7 @@ class InputEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     def _vector(self, prefix: str = "", finite: bool = True) -> Column:
         slots = self._slots(prefix)
         if finite:
-            slots |= {name: f"greatest(least({slots[name]}, {_HUGE}), -{_HUGE})" for name in NUMERIC_INPUTS}
+            slots |= {name: within_limits(slots[name]) for name in NUMERIC_INPUTS}
         slots["weekend"] = in_own_stage(slots["weekend"])
         named = [{"idx": at, "name": name} for at, name in enumerate(slots)]
         attributes = {"ml_attr": {"attrs": {"numeric": named}, "num_attrs": len(named)}}

@@ -14,11 +14,13 @@ from doorstep.operators.features import add_labelled_features, add_measurement_f
 from doorstep.rules import DEFAULT_RULES, FeatureRules
 
 
-class _Stage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+class Stage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """A stage whose whole state is in its parameters."""
 
 
-class _RuledStage(_Stage):
+class RuledStage(Stage):
+    """A stage that follows FeatureRules."""
+
     rules = Param(Params._dummy(), "rules", "the fields of FeatureRules")
 
     def __init__(self, rules: FeatureRules = DEFAULT_RULES):
@@ -30,21 +32,21 @@ class _RuledStage(_Stage):
         return FeatureRules(**self.getOrDefault(self.rules))
 
 
-class MeasurementFeatures(_RuledStage):
+class MeasurementFeatures(RuledStage):
     """Derives the neighbour, distance, delay, calendar and signal features of extracted measurements."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return add_measurement_features(dataset, self.getRules())
 
 
-class LabelledFeatures(_RuledStage):
+class LabelledFeatures(RuledStage):
     """Derives the calendar and signal features of prepared labelled rows."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return add_labelled_features(dataset, self.getRules())
 
 
-class CategoryCleaner(_Stage):
+class CategoryCleaner(Stage):
     """Adds ``<category>_cat``, in which null and unlisted text are UNKNOWN."""
 
     vocabularies = Param(Params._dummy(), "vocabularies", "the listed values of each category")
@@ -57,7 +59,7 @@ class CategoryCleaner(_Stage):
         return add_clean_categories(dataset, self.getOrDefault(self.vocabularies))
 
 
-class GapFiller(_Stage):
+class GapFiller(Stage):
     """Makes numeric columns doubles and replaces their null and NaN by a constant."""
 
     fillValue = Param(Params._dummy(), "fillValue", "the constant", TypeConverters.toFloat)

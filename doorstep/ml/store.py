@@ -1,6 +1,11 @@
-"""Models in folders. The format is MLlib's own, plus a card that says where the model came from."""
+"""Models in folders, each with a card that says where it came from.
+
+Every save goes to a new subfolder in MLlib's own format, and only then is the folder's pointer switched to it. A crash
+while publishing thus leaves the earlier model in service, and a job that is loading it is not disturbed.
+"""
 
 import json
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
@@ -13,7 +18,7 @@ from doorstep.concurrency import map_concurrently
 from doorstep.ml.encoder import InputEncoderModel
 from doorstep.sources import files
 
-_CARD = "card.json"
+_VERSION_PREFIX = "version-"
 
 _KINDS = {
     kind.__name__: kind
@@ -28,21 +33,24 @@ _KINDS = {
 
 
 def save_model(spark: SparkSession, model: Model, folder: str, card: Mapping[str, Any] | None = None) -> None:
-    """Save a model, replacing an earlier one. The card is written last, so it marks the folder as complete."""
-    card_path = files.child(folder, _CARD)
-    if files.matching(spark, files.child(folder, "*")) and not files.exists(spark, files.child(folder, "metadata")):
+    """Save a model in place of an earlier one, whose files stay where they are."""
+    names = [path.rpartition("/")[2] for path in files.matching(spark, files.child(folder, "*"))]
+    if names and not any(name == "metadata" or name.startswith(_VERSION_PREFIX) for name in names):
         raise FileExistsError(f"{folder} holds something other than a model")
-    model.write().session(spark).overwrite().save(folder)
-    files.write_json(spark, card_path, dict(card or {}))
+    version = _VERSION_PREFIX + uuid.uuid4().hex
+    model.write().session(spark).save(files.child(folder, version))
+    files.switch_pointer(spark, folder, {"version": version, "card": dict(card or {})})
 
 
 def model_card(spark: SparkSession, folder: str) -> dict[str, Any] | None:
     """The card that a model was saved with, or None if no save has been completed there."""
-    return files.read_marker(spark, files.child(folder, _CARD))
+    return (files.read_pointer(spark, folder) or {}).get("card")
 
 
 def load_model(spark: SparkSession, folder: str) -> Model:
-    """Load whichever kind of model the folder holds. Of a cross-validator's result, that is the winner."""
+    """Load what ``save_model`` or MLlib saved in a folder. Of a cross-validator's result, that is the winner."""
+    if current := files.read_pointer(spark, folder):
+        folder = files.child(folder, current["version"])
     parts = files.matching(spark, files.child(folder, "metadata", "part-*"))
     if not parts:
         raise FileNotFoundError(f"there is no model in {folder}")

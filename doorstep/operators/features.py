@@ -7,7 +7,7 @@ from doorstep.functions import times
 from doorstep.functions.geo import haversine_metres
 from doorstep.functions.readings import dbm_to_mw
 from doorstep.operators.extraction import extract_traces
-from doorstep.operators.neighbours import add_neighbour_features
+from doorstep.operators.neighbours import LEAD_FEATURES, add_neighbour_features
 from doorstep.operators.slices import Traces
 from doorstep.rules import DEFAULT_RULES, FeatureRules
 from doorstep.sources import layouts
@@ -33,7 +33,10 @@ def _row_features(rules: FeatureRules) -> dict[str, Column]:
 
 
 def add_measurement_features(measurements: DataFrame | Traces, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
-    """Add the neighbour, distance, delay, calendar and signal features to extracted measurements."""
+    """Add the neighbour, distance, delay, calendar and signal features to extracted measurements.
+
+    Any further columns of the caller follow the declared ones.
+    """
     positions = [F.col(name) for name in ("lat", "lon", "lag_lat", "lag_lon")]
     derived = {
         "distance": haversine_metres(*positions, nearest=rules.nearest_metre),
@@ -41,7 +44,9 @@ def add_measurement_features(measurements: DataFrame | Traces, rules: FeatureRul
         **_row_features(rules),
     }
     featured = add_neighbour_features(measurements, rules).withColumns(derived)
-    return featured.selectExpr(*layouts.column_names(layouts.MEASUREMENT_FEATURES))
+    declared = layouts.column_names(layouts.MEASUREMENT_FEATURES)
+    others = [f"`{name}`" for name in featured.columns if name not in (*declared, *derived, *LEAD_FEATURES)]
+    return featured.selectExpr(*declared, *others)
 
 
 def featured_measurements(raw: Telemetry, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:

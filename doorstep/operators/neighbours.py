@@ -1,9 +1,11 @@
 """Features that a measurement takes from the rows directly before and after it in its file."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.operators.ordering import NEXT, PREVIOUS
+from doorstep.operators.ordering import NEXT, PLACE, PREVIOUS
 from doorstep.operators.slices import Traces
 from doorstep.rules import DEFAULT_RULES, FeatureRules
 from doorstep.sources import layouts
@@ -16,7 +18,12 @@ _LEADING_ORDER = ("id_state", "stime", "ltime")
 _SETTLED = {"id_file", *_LEADING_ORDER, "stime_sec", "ltime_sec"}
 TRACE_ORDER = (*_LEADING_ORDER, *sorted({*layouts.column_names(layouts.MEASUREMENTS)} - _SETTLED))
 
-_LENT_COLUMNS = ("stime_sec", "ltime_sec", "speed", "lat", "lon", "activity_state")
+# A neighbour lends a value if its fix is usable, the later value minus the earlier on the same condition, or a value
+# if it is recent enough for its activity to count.
+GUARDS = FIX, FIX_CHANGE, ACTIVITY = "fix", "fix_change", "activity"
+
+_FEATURE_SOURCES = (("ltime_sec", FIX_CHANGE), ("speed", FIX), ("lat", FIX), ("lon", FIX), ("activity_state", ACTIVITY))
+_LENT_COLUMNS = ("stime_sec", *(name for name, _ in _FEATURE_SOURCES))
 
 
 def _with_neighbours(measurements: DataFrame | Traces) -> DataFrame:
@@ -35,15 +42,20 @@ def _is_fresh(row: Column, rules: FeatureRules) -> Column:
     return (row["stime_sec"] - row["ltime_sec"]).between(0, rules.max_fix_age)
 
 
-def _borrowed(neighbour: Column, earlier: Column, later: Column, max_gap: int, rules: FeatureRules) -> list[Column]:
-    """Fix interval, speed, position and activity from a neighbour, which is either ``earlier`` or ``later``."""
-    gap = _gap(earlier, later)
+def _borrowed(side: str, rules: FeatureRules, columns: Sequence[tuple[str, str]]) -> list[Column]:
+    """What the neighbour on one ``side`` lends of each column, under the guard that is paired with it."""
+    neighbour, own = F.col(side), _own_times()
+    earlier, later = (neighbour, own) if side == PREVIOUS else (own, neighbour)
+    gap, max_gap = _gap(earlier, later), rules.max_lag_gap if side == PREVIOUS else rules.max_lead_gap
     usable_fix = gap.between(0, max_gap) & _is_fresh(earlier, rules) & _is_fresh(later, rules)
-    return [
-        F.when(usable_fix, later["ltime_sec"] - earlier["ltime_sec"]),
-        *(F.when(usable_fix, neighbour[name]) for name in ("speed", "lat", "lon")),
-        F.when(gap < rules.activity_gap, neighbour["activity_state"]),
-    ]
+
+    def lent(name: str, guard: str) -> Column:
+        if guard == FIX_CHANGE:
+            change = F.col(name) - neighbour[name] if side == PREVIOUS else neighbour[name] - F.col(name)
+            return F.when(usable_fix, change)
+        return F.when(usable_fix if guard == FIX else gap < rules.activity_gap, neighbour[name])
+
+    return [lent(name, guard) for name, guard in columns]
 
 
 def add_neighbour_features(measurements: DataFrame | Traces, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
@@ -52,13 +64,29 @@ def add_neighbour_features(measurements: DataFrame | Traces, rules: FeatureRules
     Only the adjacent row counts. It lends its fix if both rows are fresh and close enough in time, and
     its activity if the gap is small or negative. Otherwise, and where a time is null, the feature is null.
     """
-    previous, own, following = F.col(PREVIOUS), _own_times(), F.col(NEXT)
-    lags = _borrowed(previous, previous, own, rules.max_lag_gap, rules)
-    leads = _borrowed(following, own, following, rules.max_lead_gap, rules)
-    features = dict(zip(LAG_FEATURES + LEAD_FEATURES, lags + leads, strict=True))
+    columns = _borrowed(PREVIOUS, rules, _FEATURE_SOURCES) + _borrowed(NEXT, rules, _FEATURE_SOURCES)
+    features = dict(zip(LAG_FEATURES + LEAD_FEATURES, columns, strict=True))
     return _with_neighbours(measurements).withColumns(features).drop(PREVIOUS, NEXT)
 
 
+def borrow_columns(
+    measurements: DataFrame, side: str, sources: Mapping[str, str], guard: str, rules: FeatureRules = DEFAULT_RULES
+) -> DataFrame:
+    """Add each key of ``sources`` as what the neighbour on one ``side`` lends of the column that it maps to.
+
+    The rows also get their PLACE, unless they have one. By it, later calls order copies of a row the same way.
+    """
+    traces = Traces.of(measurements)
+    if PLACE in measurements.columns:
+        order = ["id_state", PLACE]
+    else:
+        order = [name for name in dict.fromkeys([*TRACE_ORDER, *sources.values()]) if name in measurements.columns]
+        traces = traces.numbered()
+    adjacent = traces.with_adjacent_rows(order, list(dict.fromkeys(["stime_sec", "ltime_sec", *sources.values()])))
+    columns = _borrowed(side, rules, [(source, guard) for source in sources.values()])
+    return adjacent.withColumns(dict(zip(sources, columns, strict=True))).drop(PREVIOUS, NEXT)
+
+
 def guard_coverage(measurements: DataFrame | Traces, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """Per file, how many rows can use the previous fix, and the first reason that rules out each of the others."""
     previous, own = F.col(PREVIOUS), _own_times()

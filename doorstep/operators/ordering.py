@@ -13,6 +13,9 @@ from doorstep.sources.workspace import materialize
 
 PREVIOUS, NEXT = "previous", "next"
 
+# A struct of ``part`` and ``row_no`` that sorts as the rows of a group stood when they saw their neighbours.
+PLACE = "trace_place"
+
 # A struct of the group's columns and the range's number, so that joins on it match null groups too.
 _RANGE = "_range"
 _NUMBER = "_number"
@@ -52,14 +55,24 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: Column | str,
     return ranged.join(offsets, _RANGE).withColumns(so_far).drop(_RANGE)
 
 
-def adjacent_columns(partition: Sequence[str], order: Sequence[str], carried: Sequence[str]) -> dict[str, Column]:
-    """The structs PREVIOUS and NEXT, with the ``carried`` columns of the adjacent rows. Each is null at its end."""
+def adjacent_columns(
+    partition: Sequence[str], order: Sequence[str], carried: Sequence[str], part: Column | None = None
+) -> dict[str, Column]:
+    """The structs PREVIOUS and NEXT, with the ``carried`` columns of the adjacent rows. Each is null at its end.
+
+    Given the number of the partition within its group as ``part``, they are followed by PLACE.
+    """
     window = Window.partitionBy(*partition).orderBy(*order)
     payload = F.struct(*carried)
-    return {PREVIOUS: F.lag(payload).over(window), NEXT: F.lead(payload).over(window)}
+    columns = {PREVIOUS: F.lag(payload).over(window), NEXT: F.lead(payload).over(window)}
+    if part is not None:
+        columns[PLACE] = F.struct(part.alias("part"), F.row_number().over(window).alias("row_no"))
+    return columns
 
 
-def with_adjacent_rows(rows: DataFrame, group: str, order: Sequence[str], carried: Sequence[str]) -> DataFrame:
+def with_adjacent_rows(
+    rows: DataFrame, group: str, order: Sequence[str], carried: Sequence[str], with_places: bool = False
+) -> DataFrame:
     """Add the ``adjacent_columns`` of each group, even of one that consists of copies of a single row."""
     # A position lets a cut fall between copies of one row. Sorting first makes a retried task number them alike.
     numbered = rows.sortWithinPartitions(group, *order).withColumn("_position", F.monotonically_increasing_id())
@@ -73,7 +86,8 @@ def with_adjacent_rows(rows: DataFrame, group: str, order: Sequence[str], carrie
         .select(_RANGE, F.lag("last").over(across).alias("_before"), F.lead("first").over(across).alias("_after"))
     )
     return (
-        ranged.withColumns(adjacent_columns([_RANGE], order, carried))
+        ranged.withColumns(adjacent_columns([_RANGE], order, carried, F.col(_RANGE)[_NUMBER] if with_places else None))
         .join(seams, _RANGE)
-        .select(*rows.columns, F.coalesce(PREVIOUS, "_before").alias(PREVIOUS), F.coalesce(NEXT, "_after").alias(NEXT))
+        .withColumns({PREVIOUS: F.coalesce(PREVIOUS, "_before"), NEXT: F.coalesce(NEXT, "_after")})
+        .drop(_RANGE, "_before", "_after")
     )

@@ -6,7 +6,7 @@ The cuts come from a sample. Only the balance of the work depends on that sample
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from itertools import groupby, pairwise
 from operator import and_, attrgetter
@@ -182,6 +182,7 @@ class Traces:
     slices: Slices
     dealt: DataFrame
     lumpy: DataFrame | None = None
+    with_places: bool = False
 
     @classmethod
     def of(cls, measurements: "DataFrame | Traces") -> "Traces":
@@ -191,6 +192,10 @@ class Traces:
         slices = plan_slices({"measurements": measurements}, ["measurements"])
         return cls(slices, slices.deal(measurements), slices.of_lumpy_files(measurements) if slices.lumpy else None)
 
+    def numbered(self) -> "Traces":
+        """Have each row's PLACE recorded with its neighbours. Nothing else tells copies of a row apart afterwards."""
+        return replace(self, with_places=True)
+
     def rows(self) -> DataFrame:
         """The measurements as a plain table."""
         own = _own_rows(self.dealt)
@@ -198,8 +203,11 @@ class Traces:
 
     def with_adjacent_rows(self, order: Sequence[str], carried: Sequence[str]) -> DataFrame:
         """The measurements with the ``adjacent_columns`` of their file. ``order`` must begin with ``id_state``."""
-        own = _own_rows(self.dealt.withColumns(adjacent_columns(self.slices.key, order, carried)))
-        return own if self.lumpy is None else own.unionByName(with_adjacent_rows(self.lumpy, "id_file", order, carried))
+        part = (F.col(SLICE) if self.slices.cuts else F.lit(0)) if self.with_places else None
+        own = _own_rows(self.dealt.withColumns(adjacent_columns(self.slices.key, order, carried, part)))
+        if self.lumpy is None:
+            return own
+        return own.unionByName(with_adjacent_rows(self.lumpy, "id_file", order, carried, self.with_places))
 
 
 def _own_rows(dealt: DataFrame) -> DataFrame:

@@ -39,6 +39,14 @@ def rounded_seconds(millis: str) -> str:
     return f"(sign({millis}) * ((abs({millis}::HUGEINT) + 500) // 1000))::BIGINT"
 
 
+def metres(one: str, other: str) -> str:
+    """The distance between the positions whose ``lat`` and ``lon`` have these prefixes."""
+    chord = f"""pow(sin(radians({other}lat - {one}lat) / 2), 2)
+        + cos(radians({one}lat)) * cos(radians({other}lat)) * pow(sin(radians({other}lon - {one}lon) / 2), 2)"""
+    return f"""CASE WHEN {one}lat + {other}lat IS NOT NULL
+                    THEN trunc(round(2 * 6371 * asin(sqrt(least({chord}, 1))), 3) * 1000)::INT END"""
+
+
 def time_of_day(hour: str) -> str:
     """The part of the day that an hour falls in."""
     return f"""CASE WHEN {hour} BETWEEN 6 AND 11 THEN 'MORNING' WHEN {hour} BETWEEN 12 AND 17 THEN 'AFTERNOON'

@@ -1,18 +1,26 @@
 """Cleaning, filling and encoding of the model inputs."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.columns import CATEGORIES, DELIVERED_CATEGORIES, IMPUTED_INPUTS, MEASUREMENT_KEY, READINGS
+from doorstep.jobs.config import JobConfig
 from doorstep.jobs.extraction import checked_traces, save_measurements
 from doorstep.jobs.features import save_labelled_features, save_scoring_features
+from doorstep.ml import column_stages as stages
 from doorstep.ml.dummies import to_dummies
 from doorstep.ml.encoder import FEATURES, InputEncoder, InputEncoderModel, learn_categories, nonzero_slots
 from doorstep.ml.stages import feature_chain
 from doorstep.ml.store import load_model, save_model
 from doorstep.operators import cleaning, medians
+from doorstep.operators.ordering import PLACE
+from doorstep.operators.skew import join_by_file
+from doorstep.operators.slices import crowded_files
 from doorstep.plans.common import labelled_features, labelled_rows, new_run, telemetry_features
 from doorstep.sources import files
 from doorstep.sources.inputs import read_labelled
+from doorstep.sources.tables import read_table
+from doorstep.sources.workspace import materialize
 
 _ROW = ("origin", *MEASUREMENT_KEY)
 
@@ -56,10 +64,18 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_labelled_features(spark, new_run(spark, data_dir), labelled_rows(spark, data_dir)).drop(FEATURES)
 
 
+def _labelled_categories(spark: SparkSession, config: JobConfig) -> dict[str, list[str]]:
+    """The category indexes of all labelled rows, learned once for as long as those stay the same."""
+    path = files.child(config.model_dir, "categories.json")
+    if files.read_marker(spark, path) is None:
+        files.write_json(spark, path, learn_categories(labelled_features(spark, config.input_dir)))
+    return files.read_marker(spark, path)
+
+
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 26 inputs of each located measurement, indexed as in the labelled data and saved with their vectors."""
-    config = new_run(spark, data_dir)
-    encoder = InputEncoderModel(categories=learn_categories(labelled_features(spark, data_dir)))
+    config = new_run(spark, data_dir, models="indexes")
+    encoder = InputEncoderModel(categories=_labelled_categories(spark, config))
     return save_scoring_features(spark, config, checked_traces(spark, config), encoder).drop(FEATURES)
 
 
@@ -76,3 +92,33 @@ def feature_stages_reload(spark: SparkSession, data_dir: str, fill_value: float
     features = load_model(spark, folder).transform(save_measurements(spark, config))
     numbers = ("lag_speed", "lead_speed", "distance", "gps_delay", "weekend", "level_mw")
     return features.select(*MEASUREMENT_KEY, *numbers, "type_cat", "lag_activity_cat", "time_day_cat")
+
+
+def _upload_feature_chain() -> PipelineModel:
+    return PipelineModel(
+        [
+            stages.Lag(["lat", "lon"], ["lag_lat", "lag_lon"]),
+            stages.Lead(["lat", "lon"], ["lead_lat", "lead_lon"]),
+            stages.Distance(["lat", "lon", "lead_lat", "lead_lon"], "lead_distance"),
+            stages.Distance(["lag_lat", "lag_lon", "lead_lat", "lead_lon"], "span_distance"),
+            stages.Delay(["uploaded_sec", "stime_sec"], "upload_delay"),
+            stages.Weekend(["uploaded_sec"], "upload_weekend"),
+            stages.TimeOfDay(["uploaded_sec"], "upload_time_day"),
+            stages.LinearLevel(["qual"], "qual_ratio"),
+            stages.CategoryList(["type"], "type_cat", ["LTE", "NR"]),
+            stages.Fill(["span_distance", "qual_ratio"]),
+        ]
+    )
+
+
+def column_feature_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of each measurement's route and upload, from single stages that were chained, saved and loaded again."""
+    config = new_run(spark, data_dir)
+    folder = files.child(config.model_dir, "upload_features")
+    save_model(spark, _upload_feature_chain(), folder)
+    measurements = save_measurements(spark, config)
+    register = read_table(spark, data_dir, "upload_files")
+    uploads = register.selectExpr("id_file", "unix_seconds(uploaded_at) AS uploaded_sec")
+    rows = materialize(join_by_file(measurements, uploads, crowded_files({"measurements": measurements})))
+    features = load_model(spark, folder).transform(rows)
+    return features.select(*MEASUREMENT_KEY, *features.drop(*measurements.columns, PLACE).columns)

@@ -1,8 +1,8 @@
 """The results of ``plans.encoding`` in DuckDB's SQL. Estimates have no statement."""
 
-from doorstep.plans.common_sql import LISTED, NUMBERS, TEXTS, cleaned, each, known
+from doorstep.plans.common_sql import CALENDAR, LISTED, NUMBERS, TEXTS, cleaned, each, known, metres
 from doorstep.plans.labelled_sql import DELIVERED_ROWS, LABELLED_FEATURES
-from doorstep.plans.telemetry_sql import MEASUREMENT_FEATURES
+from doorstep.plans.telemetry_sql import MEASUREMENT_FEATURES, NEIGHBOURS
 
 _IMPUTED = "level_mw qual gps_delay speed distance light magnet_x magnet_y magnet_z proximity".split()
 _NUMERIC_INPUTS = sorted([*NUMBERS[1:], "level_mw", "weekend", "wifi_connected_int"])
@@ -100,3 +100,16 @@ SELECT id_file, id_state,
        {", ".join(f"{cleaned(name)} AS {name}_cat" for name in ("type", "lag_activity", "time_day"))}
 FROM ({MEASUREMENT_FEATURES})
 """
+
+UPLOAD_FEATURES = f"""
+WITH uploads AS (
+    SELECT id_file, stime_sec AS uploaded_sec, {CALENDAR}
+    FROM (SELECT id_file, floor(epoch_us(uploaded_at) / 1e6)::BIGINT AS stime_sec FROM upload_files))
+SELECT id_file, id_state, uploaded_sec, lag_lat, lag_lon, lead_lat, lead_lon,
+       {metres("", "lead_")} AS lead_distance, coalesce({metres("lag_", "lead_")}, -1) AS span_distance,
+       CASE WHEN abs(uploaded_sec - stime_sec) > 32000 THEN -32000 ELSE uploaded_sec - stime_sec END AS upload_delay,
+       weekend AS upload_weekend, time_day AS upload_time_day,
+       coalesce(pow(10::DOUBLE, {known("qual")} / 10), -1) AS qual_ratio,
+       CASE WHEN type IN ('LTE', 'NR') THEN type ELSE 'UNKNOWN' END AS type_cat
+FROM ({NEIGHBOURS}) JOIN uploads USING (id_file)
+"""

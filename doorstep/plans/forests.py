@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.columns import READINGS
 from doorstep.jobs.comparison import publish_best_forest
 from doorstep.jobs.features import LABELLED_IDENTITY
-from doorstep.jobs.scoring import run_legacy_scoring
+from doorstep.jobs.scoring import run_legacy_scoring, save_stays
 from doorstep.ml.forests import StoredForests
 from doorstep.operators import insights, metrics, roc
 from doorstep.plans.common import labelled_features, labelled_rows, new_run, telemetry_features
+from doorstep.rules import DEFAULT_RULES, FeatureRules
 
 
 def _scored_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +25,11 @@ def legacy_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_legacy_scoring(spark, new_run(spark, data_dir))
 
 
+def indoor_outdoor_stays(spark: SparkSession, data_dir: str, max_gap: int = DEFAULT_RULES.max_stay_gap) -> DataFrame:
+    """The saved stretches that phones spent indoors or outdoors without a break, with their length and signal."""
+    return save_stays(spark, new_run(spark, data_dir, rules=FeatureRules(max_stay_gap=max_gap)))
+
+
 def prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements per class that the newest stored forest predicts, rarest first."""
     return insights.class_shares(_scored_telemetry(spark, data_dir))

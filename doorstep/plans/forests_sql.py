@@ -4,7 +4,7 @@ from doorstep.plans.audits_sql import MELTED_NUMBERS
 from doorstep.plans.common_sql import NUMBERS, cleaned, each, known
 from doorstep.plans.encoding_sql import dummies
 from doorstep.plans.labelled_sql import LABELLED_FEATURES, LABELLED_ROWS
-from doorstep.plans.telemetry_sql import MEASUREMENT_FEATURES
+from doorstep.plans.telemetry_sql import PLACED_FEATURES
 
 
 def _scored(features: str, models: str = "true") -> str:
@@ -39,11 +39,24 @@ def _pair_share(rows: str, group: str, score: str) -> str:
     GROUP BY {group}"""
 
 
-_SCORED_TELEMETRY = _scored(MEASUREMENT_FEATURES, "model = (SELECT max(model) FROM legacy_trees WHERE node = 1)")
+_SCORED_TELEMETRY = _scored(PLACED_FEATURES, "model = (SELECT max(model) FROM legacy_trees WHERE node = 1)")
 _SCORED_LABELLED = _scored(LABELLED_FEATURES)
 
 VERDICTS = f"SELECT id_file, id_state, probability, prediction FROM ({_SCORED_TELEMETRY})"
 
+STAYS = f"""
+WITH marked AS (
+    SELECT *, coalesce(prediction = lag(prediction) OVER trace
+                       AND stime_sec - lag(stime_sec) OVER trace BETWEEN 0 AND 900, false) AS continues
+    FROM ({_SCORED_TELEMETRY}) WHERE stime_sec IS NOT NULL WINDOW trace AS (PARTITION BY id_file ORDER BY trace_place)),
+numbered AS (SELECT *, count(*) FILTER (NOT continues) OVER (PARTITION BY id_file ORDER BY trace_place) AS stay_no
+             FROM marked)
+SELECT id_file, stay_no, prediction, min(id_state) AS first_state, max(id_state) AS last_state,
+       min(stime_sec) AS start_sec, max(stime_sec) AS end_sec, end_sec - start_sec AS duration_sec,
+       count(*) AS n_rows, avg(level) AS mean_level
+FROM numbered GROUP BY id_file, stay_no, prediction
+"""
+
 CLASS_SHARES = f"""
 SELECT prediction, row_number() OVER (ORDER BY count(*), prediction)::INT AS place, count(*) AS n_rows,
        count(DISTINCT (id_file, id_state)) AS n_measurements, count(*) / sum(count(*)) OVER () AS share

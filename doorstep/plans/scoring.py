@@ -11,7 +11,9 @@ from doorstep.jobs.features import save_measurement_features
 from doorstep.jobs.scoring import PREDICTIONS, VERDICT, agreement, classify_combinations, run_scoring
 from doorstep.jobs.staged import run_config_file
 from doorstep.jobs.training import distinct_forest_folder
-from doorstep.ml.external import Predictor, score_externally, wifi_rule
+from doorstep.jobs.vectors import run_vector_scoring
+from doorstep.ml.encoder import FEATURES
+from doorstep.ml.external import Predictor, score_by_wifi, score_externally
 from doorstep.ml.forests import StoredForests
 from doorstep.ml.store import load_model, model_card
 from doorstep.plans.common import new_run, telemetry_features
@@ -42,6 +44,11 @@ def staged_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, config.output_dir, PREDICTIONS).select(*VERDICT)
 
 
+def encoded_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees fitted on the saved labelled vectors, and their saved scores for the telemetry's vectors."""
+    return run_vector_scoring(spark, new_run(spark, data_dir)).drop(FEATURES)
+
+
 def forest_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes that the distinct-row forest gives to the distinct feature combinations of the telemetry."""
     config = new_run(spark, data_dir, DISTINCT_ROWS)
@@ -59,5 +66,6 @@ def new_vs_legacy_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def external_model_score(spark: SparkSession, data_dir: str, load: Callable[[], Predictor] | None = None) -> DataFrame:
     """The prediction of a Python model on every located measurement; by default that of the Wi-Fi rule."""
-    scored = score_externally(telemetry_features(spark, data_dir), load or wifi_rule())
+    features = telemetry_features(spark, data_dir)
+    scored = score_externally(features, load) if load else score_by_wifi(features)
     return scored.select(*MEASUREMENT_KEY, "prediction")

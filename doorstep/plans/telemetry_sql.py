@@ -1,6 +1,15 @@
 """The results of ``plans.telemetry`` in DuckDB's SQL."""
 
-from doorstep.plans.common_sql import BERLIN_TIME, CALENDAR, LEVEL_MW, UTC_TIME, each, rounded_seconds, time_of_day
+from doorstep.plans.common_sql import (
+    BERLIN_TIME,
+    CALENDAR,
+    LEVEL_MW,
+    UTC_TIME,
+    each,
+    metres,
+    rounded_seconds,
+    time_of_day,
+)
 
 MEASUREMENTS = f"""
 SELECT s.id_file, s.id AS id_state, day, month, year, stime, {rounded_seconds("stime")} AS stime_sec,
@@ -24,12 +33,13 @@ _TIE_BREAKERS = (
 _LENT = ["stime_sec", "ltime_sec", "speed", "lat", "lon", "activity_state", "fresh"]
 
 TRACES = f"""
-SELECT *, {each("lag(#) OVER trace AS previous_#, lead(#) OVER trace AS next_#", _LENT)}
+SELECT *, {each("lag(#) OVER trace AS previous_#, lead(#) OVER trace AS next_#", _LENT)},
+       row_number() OVER trace AS trace_place
 FROM (SELECT *, coalesce(stime_sec - ltime_sec BETWEEN 0 AND 180, false) AS fresh FROM ({MEASUREMENTS}))
 WINDOW trace AS (PARTITION BY id_file ORDER BY id_state, {each("# NULLS FIRST", _TIE_BREAKERS)})
 """
 
-_NEIGHBOURS = f"""
+NEIGHBOURS = f"""
 SELECT *,
        CASE WHEN lag_usable THEN ltime_sec - previous_ltime_sec END AS lag_ltime,
        {each("CASE WHEN lag_usable THEN previous_# END AS lag_#", ["speed", "lat", "lon"])},
@@ -43,26 +53,24 @@ FROM (SELECT *,
       FROM ({TRACES}))
 """
 
-_CHORD = """pow(sin(radians(lag_lat - lat) / 2), 2)
-    + cos(radians(lat)) * cos(radians(lag_lat)) * pow(sin(radians(lag_lon - lon) / 2), 2)"""
-
-MEASUREMENT_FEATURES = f"""
+PLACED_FEATURES = f"""
 SELECT * EXCLUDE ({each("previous_#, next_#", _LENT)}, fresh, lag_usable, lead_usable, lead_lat, lead_lon),
-       CASE WHEN lag_lat IS NOT NULL
-            THEN trunc(round(2 * 6371 * asin(sqrt(least({_CHORD}, 1))), 3) * 1000)::INT END AS distance,
+       {metres("", "lag_")} AS distance,
        CASE WHEN abs(stime_sec - ltime_sec) > 32000 THEN -32000 ELSE stime_sec - ltime_sec END AS gps_delay,
        {CALENDAR}, {LEVEL_MW}
-FROM ({_NEIGHBOURS})
+FROM ({NEIGHBOURS})
 """
 
+MEASUREMENT_FEATURES = f"SELECT * EXCLUDE (trace_place) FROM ({PLACED_FEATURES})"
+
 LAG_FEATURES = f"""
 SELECT id_file, id_state, stime_sec, ltime_sec, lag_ltime, lag_speed, lag_lat, lag_lon, lag_activity
-FROM ({_NEIGHBOURS})
+FROM ({NEIGHBOURS})
 """
 
 LEAD_FEATURES = f"""
 SELECT id_file, id_state, stime_sec, ltime_sec, lead_ltime, lead_speed, lead_lat, lead_lon, lead_activity
-FROM ({_NEIGHBOURS})
+FROM ({NEIGHBOURS})
 """
 
 DISTANCES = f"SELECT id_file, id_state, lat, lon, lag_lat, lag_lon, distance FROM ({MEASUREMENT_FEATURES})"

@@ -9,6 +9,7 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.columns import MODEL_INPUTS
 from doorstep.jobs.comparison import compare_candidates
 from doorstep.jobs.config import JobConfig, save_config
 from doorstep.jobs.extraction import export_training_table, save_training_set
@@ -22,15 +23,19 @@ from doorstep.ml.tuning import FOLDS, Grid
 from doorstep.operators.sampling import add_side, train_side
 from doorstep.plans.common import labelled_features, new_run
 from doorstep.sources import files
+from doorstep.sources.workspace import materialize
 
 BOTH = (GBT, RANDOM_FOREST)
 
 # The model folders that queries share.
 PRODUCTION, ALL_LABELLED, DISTINCT_ROWS = "production", "all_labelled", "distinct_rows"
+CONTEST, TUNED_FOREST = "contest", "tuned_forest"
 
 
 def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return add_side(labelled_features(spark, data_dir))
+    """The inputs and the side of every labelled row, derived once for all the passes of fitting and scoring."""
+    rows = add_side(labelled_features(spark, data_dir))
+    return materialize(rows.selectExpr(*LABELLED_IDENTITY, "side", *MODEL_INPUTS))
 
 
 def _fit_and_save(rows: DataFrame, config: JobConfig, names: Sequence[str]) -> dict[str, Model]:
@@ -58,9 +63,9 @@ def _train_and_score(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return score(model, rows).select(*LABELLED_IDENTITY, "side", "probability", "prediction")
 
 
-def _tune(spark: SparkSession, data_dir: str, name: str, grid: Grid | None, folds: int) -> DataFrame:
+def _tune(spark: SparkSession, data_dir: str, name: str, models: str, grid: Grid | None, folds: int) -> DataFrame:
     grids = {name: grid} if grid else {}
-    config = new_run(spark, data_dir, f"tuned_{name}", candidates=[name], tune=True, grids=grids, folds=folds)
+    config = new_run(spark, data_dir, models, candidates=[name], tune=True, grids=grids, folds=folds)
     run_training(spark, config)
     return search_report(spark, config.published_model)
 
@@ -116,19 +121,19 @@ def training_job_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_job_multi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train boosted trees and a forest, compare them on one holdout and publish the better."""
-    return run_training(spark, new_run(spark, data_dir, "contest", candidates=BOTH))
+    return run_training(spark, new_run(spark, data_dir, CONTEST, candidates=BOTH))
 
 
 def training_job_gbt_tuned(
     spark: SparkSession, data_dir: str, grid: Grid | None = None, folds: int = FOLDS
 ) -> DataFrame:
-    """Tune boosted trees by grid search, publish the winner and report every grid point."""
-    return _tune(spark, data_dir, GBT, grid, folds)
+    """Tune boosted trees by grid search, publish the winner for scoring and report every grid point."""
+    return _tune(spark, data_dir, GBT, PRODUCTION, grid, folds)
 
 
 def tune_random_forest(spark: SparkSession, data_dir: str, grid: Grid | None = None, folds: int = FOLDS) -> DataFrame:
     """Tune a random forest by grid search, publish the winner and report every grid point."""
-    return _tune(spark, data_dir, RANDOM_FOREST, grid, folds)
+    return _tune(spark, data_dir, RANDOM_FOREST, TUNED_FOREST, grid, folds)
 
 
 def forest_training_job(spark: SparkSession, data_dir: str) -> DataFrame:

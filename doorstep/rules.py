@@ -12,6 +12,7 @@ class FeatureRules:
         max_lag_gap: The previous row lends its fix if it was sampled at most this long before.
         max_lead_gap: The next row lends its fix if it was sampled at most this long after.
         activity_gap: A neighbour lends its activity if the gap is below this.
+        max_stay_gap: A longer gap between two rows ends an indoor or outdoor stay.
         zone: The time zone of hours and weekdays.
         fixed_utc_offset: Replays earlier runs: hour and weekday stay in UTC, and this many hours
             are added for the time of day alone, whatever the date.
@@ -24,6 +25,7 @@ class FeatureRules:
     max_lag_gap: int = 900
     max_lead_gap: int = 960
     activity_gap: int = 900
+    max_stay_gap: int = 900
     zone: str = "Europe/Berlin"
     fixed_utc_offset: int | None = None
     copy_magnet_x: bool = False

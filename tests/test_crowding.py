@@ -10,16 +10,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.ml.forests import FOREST_TABLE
 from doorstep.operators.extraction import extract_traces
 from doorstep.operators.features import add_measurement_features
 from doorstep.operators.ordering import running_totals, with_adjacent_rows
 from doorstep.operators.skew import join_by_file
 from doorstep.operators.slices import BORROWED, MAX_SLICES, SLICE, Slices, Traces, crowded_files
-from doorstep.plans import telemetry_sql
+from doorstep.operators.stays import find_stays
+from doorstep.plans import forests_sql, telemetry_sql
 from doorstep.sources.inputs import Telemetry
 from doorstep.sources.tables import save_tables, small_table
 from doorstep.sources.workspace import materialize
-from tests.builders import measurement, physical_plan, telemetry
+from tests.builders import measurement, physical_plan, stump, telemetry
 from tests.compare import assert_matches_sql, assert_same_rows
 
 CROWDED = 1
@@ -132,6 +134,19 @@ def test_a_crowded_file_with_a_long_stretch_without_fixes_is_not_cut(spark, as_i
     assert_matches_sql(add_measurement_features(traces), telemetry_sql.MEASUREMENT_FEATURES, tmp_path)
 
 
+@pytest.mark.parametrize("copies", [0, 3000], ids=["sliced", "lumpy"])
+def test_stays_continue_across_the_cuts_of_a_crowded_file(spark, as_if_large, set_conf, tmp_path, copies):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    tables, heaped = random_tables(random.Random(4)), measurement(CROWDED, 1501, 15_010, id=1501)
+    tables["states"] += [heaped] * copies
+    tables["state_gps"].append(heaped)
+    traces, forest = extract_traces(saved(spark, tables, tmp_path)), stump(spark, "lag_speed", 0.9)
+    assert CROWDED in (traces.slices.lumpy if copies else traces.slices.cuts)
+    save_tables({FOREST_TABLE: forest.nodes}, str(tmp_path))
+    stays = find_stays(forest.score(add_measurement_features(traces.numbered())))
+    assert_matches_sql(stays, forests_sql.STAYS, tmp_path)
+
+
 def test_ranges_can_end_between_copies_and_survive_failed_tasks(spark, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
 

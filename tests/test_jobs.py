@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doorstep.columns import MEASUREMENT_KEY, MODEL_INPUTS
+from doorstep.columns import IMPUTED_INPUTS, MEASUREMENT_KEY, MODEL_INPUTS
 from doorstep.jobs import comparison, extraction, features
-from doorstep.jobs.training import evaluate_and_publish, run_training
-from doorstep.ml.classifiers import GBT, RANDOM_FOREST
+from doorstep.jobs.scoring import VERDICT, run_scoring
+from doorstep.jobs.training import FOREST_REPORTS, evaluate_and_publish, run_training, train_distinct_forest
+from doorstep.ml.classifiers import GBT, RANDOM_FOREST, score
 from doorstep.ml.encoder import FEATURES, slot_names
 from doorstep.ml.forests import StoredForests
 from doorstep.ml.inspection import settings_of
@@ -19,7 +20,7 @@ from doorstep.ml.store import load_model, model_card
 from doorstep.operators.labelled import export_form, rebalance
 from doorstep.operators.sampling import add_side
 from doorstep.plans import encoding_sql, forests, scoring, training
-from doorstep.plans.common import labelled_rows, telemetry_features
+from doorstep.plans.common import labelled_rows, new_run, telemetry_features
 from doorstep.sources.schemas import SchemaViolation, save_schema
 from doorstep.sources.tables import read_table
 from tests.builders import job_config
@@ -67,6 +68,21 @@ def test_the_better_of_two_candidates_is_published(spark, awkward_dir):
     assert [row for row in report if row.published] == [max(report, key=lambda row: row.auc_hard)]
 
 
+def test_the_published_candidate_is_the_one_reported_and_beats_the_wifi_rule(spark, medium_dir, training_set):
+    (best,) = training.training_job_multi(spark, medium_dir).where("published").collect()
+    config = new_run(spark, medium_dir, training.CONTEST)
+    assert load_model(spark, config.published_model).uid == load_model(spark, config.candidate_model(best.model)).uid
+    assert best.auc_hard > wifi_rule_score(training_set)
+
+
+def test_scoring_can_fill_gaps_with_minus_one(spark, medium_dir, verdicts):
+    config = new_run(spark, medium_dir, training.PRODUCTION, score_with_medians=False)
+    filled = telemetry_features(spark, medium_dir).fillna(-1, list(IMPUTED_INPUTS))
+    expected = score(load_model(spark, config.published_model), filled).select(*VERDICT).collect()
+    assert set(expected) != set(verdicts)
+    assert_same_rows(run_scoring(spark, config).select(*VERDICT), expected)
+
+
 def test_every_located_measurement_gets_a_verdict(spark, medium_dir, verdicts):
     assert_same_rows([row[:2] for row in verdicts], telemetry_features(spark, medium_dir).select(*MEASUREMENT_KEY))
     assert all(0 <= row.probability <= 1 and row.prediction == (row.probability > 0.5) for row in verdicts)
@@ -122,6 +138,11 @@ def test_the_export_follows_the_configured_rates_and_copies(spark, small_dir, tm
     nulls = read_table(spark, config.output_dir, extraction.NULL_REPORT).first()
     assert (nulls.n_rows, nulls.qual) == (len(exported), sum(row.qual is None for row in exported))
 
+    report = train_distinct_forest(spark, config).first()
+    _, classes, inputs = (read_table(spark, config.output_dir, name).collect() for name in FOREST_REPORTS)
+    assert {row.support for row in classes} == {report.tn + report.fp, report.fn + report.tp, report.n_test}
+    assert sorted(row.place for row in inputs) == list(range(1, 11))
+
 
 def test_scoring_features_come_from_saved_tables_in_the_layout_of_training(spark, small_dir, tmp_path):
     config = job_config(spark, small_dir, tmp_path)

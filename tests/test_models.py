@@ -9,11 +9,14 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Binarizer
 from pyspark.ml.tuning import CrossValidator
 
+from doorstep.jobs import comparison
 from doorstep.ml import inspection
 from doorstep.ml.classifiers import GBT, RANDOM_FOREST, classifier_of, fit_models, new_classifier, score
-from doorstep.ml.store import load_model, save_model
+from doorstep.ml.store import load_model, model_card, save_model
 from doorstep.plans import training
-from doorstep.plans.common import labelled_features, labelled_rows
+from doorstep.plans.common import labelled_features, labelled_rows, new_run
+from doorstep.sources import files
+from doorstep.sources.inputs import read_tables
 from tests.compare import assert_same_rows
 from tests.quality import mean_recall, wifi_rule_score
 
@@ -68,6 +71,19 @@ def test_the_comparison_agrees_with_the_scores_and_the_importances(spark, medium
         assert list(top.values()) == sorted(top.values(), reverse=True) and 0.5 < sum(top.values()) <= 1
 
 
+def test_the_comparison_saves_its_side_reports(spark, medium_dir, scores):
+    config = new_run(spark, medium_dir, training.ALL_LABELLED, candidates=list(scores))
+    summary = comparison.compare_candidates(spark, config).collect()
+    saved = {name: rows.collect() for name, rows in read_tables(spark, config.output_dir, comparison.REPORTS).items()}
+    for line in summary:
+        own = {name: [row for row in rows if row.model == line.model] for name, rows in saved.items()}
+        assert line.tp / (line.tp + line.fn) in [pytest.approx(row.recall) for row in own[comparison.CLASS_REPORT]]
+        curve = sorted({(0, 0), *((row.fpr, row.tpr) for row in own[comparison.ROC_POINTS])})
+        assert sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip(curve, curve[1:])) == pytest.approx(line.auc)
+        assert min(own[comparison.TOP_INPUTS], key=lambda row: row.place).slot_name == line.top_input
+        assert ("max_depth", "5") in [row[1:] for row in own[comparison.SETTINGS]]
+
+
 def test_loaded_models_score_like_the_fitted_ones(spark, awkward_dir, few_rows):
     rows = training.model_save_load(spark, awkward_dir).collect()
     assert Counter(row.model for row in rows) == dict.fromkeys((GBT, RANDOM_FOREST), few_rows.count())
@@ -102,6 +118,24 @@ def test_any_kind_of_model_replaces_and_loads_from_a_folder(spark, few_rows, for
     assert sum(inspection.importances(tuned, inspection.encoder_of(forest).slot_names).values()) == pytest.approx(1)
 
 
+def test_a_crash_while_publishing_leaves_the_earlier_model(spark, forest, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def crash_while_saving(model) -> None:
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(files, "switch_pointer", stop)
+            save_model(spark, model, str(tmp_path), {"model": "unfinished"})
+
+    crash_while_saving(forest)
+    with pytest.raises(FileNotFoundError, match="no model"):
+        load_model(spark, str(tmp_path))
+    save_model(spark, forest, str(tmp_path), {"model": "earlier"})
+    crash_while_saving(classifier_of(forest))
+    assert load_model(spark, str(tmp_path)).uid == forest.uid
+    assert model_card(spark, str(tmp_path)) == {"model": "earlier"}
+
+
 def test_a_folder_without_a_model_is_neither_loaded_nor_replaced(spark, forest, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileNotFoundError, match="no model"):

@@ -1,6 +1,7 @@
 """Configuration files, resumable runs and the command line."""
 
 import json
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -114,6 +115,15 @@ def test_tasks_are_repeated_on_request_and_when_settings_or_inputs_change(spark,
     assert finished_in(spark, replace(config, seed=1), stop_after="extract") == [4, None]
 
 
+def test_a_changed_or_absent_output_is_made_again(spark, config, tmp_path):
+    assert finished_in(spark, config) == [1, 1]
+    save_table(spark.range(0), config.output_dir, extraction.TRAINING_EXPORT)
+    assert finished_in(spark, config) == [1, 2]
+    assert not read_table(spark, config.output_dir, extraction.TRAINING_EXPORT).isEmpty()
+    shutil.rmtree(tmp_path / "output" / f"{extraction.NULL_REPORT}.parquet")
+    assert finished_in(spark, config) == [1, 3]
+
+
 def test_the_command_line(spark, small_dir, tmp_path, capsys):
     path = tmp_path / "job.json"
     folders = {name: str(tmp_path / name) for name in FOLDERS}

@@ -60,7 +60,9 @@ STATEMENTS = {
     encoding.scoring_features: encoding_sql.SCORING_INPUTS,
     encoding.fixed_vocab_dummies: encoding_sql.FIXED_DUMMIES,
     encoding.feature_stages_reload: encoding_sql.CHAINED_FEATURES,
+    encoding.column_feature_stages: encoding_sql.UPLOAD_FEATURES,
     forests.legacy_scoring_job: forests_sql.VERDICTS,
+    forests.indoor_outdoor_stays: forests_sql.STAYS,
     forests.prediction_counts: forests_sql.CLASS_SHARES,
     forests.indoor_coverage_grid: forests_sql.COVERAGE_GRID,
     forests.indoor_signal_quantiles: forests_sql.LEVEL_PERCENTILES,
@@ -80,9 +82,23 @@ STATEMENTS = {
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all tables that a query saves on its way, which the plan of its result no longer shows."""
+    plans, frame = [], type(spark.range(0))
+    writer_of = frame.write.fget
+
+    def record(rows):
+        plans.append(physical_plan(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame, "write", property(record))
+    return plans
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_gives_the_rows_of_its_statement(spark, awkward_dir, query):
+def test_query_gives_the_rows_of_its_statement(spark, awkward_dir, written_plans, query):
     result = query(spark, awkward_dir)
-    plan = physical_plan(result)
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    plans = " ".join([*written_plans, physical_plan(result)])
+    assert not [operator for operator in SLOW_OPERATORS if operator in plans]
     assert_matches_sql(result, STATEMENTS[query], awkward_dir)
