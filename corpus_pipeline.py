@@ -22,7 +22,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     deduplicated = line_dedup.dedup_lines(docs)
     changed = F.size("removed_lines") > 0
     kept = deduplicated.where(~changed | F.col("text").rlike(r"\S"))
-    return kept.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).drop("removed_lines")
+    n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
+    return kept.withColumn("n_chars", n_chars).drop("removed_lines")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
