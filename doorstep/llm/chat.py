@@ -102,7 +102,7 @@ def format_chats(
     turns_per_part: int = TURNS_PER_PART,
     learn_closing: bool = False,
 ) -> DataFrame:
-    """Fold a log as ``fold_events`` does and render it: ``conv_id``, ``part``, ``n_turns``, ``formatted``, ``loss_spans``.
+    """Render what ``fold_events`` gives: ``conv_id``, ``part``, ``n_turns``, ``formatted``, ``loss_spans``.
 
     A conversation is its parts in order, the null part last; most have only part 0. Messages are ordered by turn and
     then by id. ``loss_spans`` holds the ``start`` and exclusive ``end``, in code points of ``formatted``, of each text
@@ -137,8 +137,8 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
     """
     text = F.col("formatted")
     turns = F.transform(template.parse(text), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    masked = F.transform("loss_spans", lambda span: template.unescape(text.substr(span.start + 1, span.end - span.start)))
-    parts = formatted.select("conv_id", "part", "formatted", turns.alias("turns"), F.array_join(masked, "").alias("loss"))
+    masked = F.transform("loss_spans", lambda span: text.substr(span.start + 1, span.end - span.start))
+    parts = formatted.withColumns({"turns": turns, "loss": template.unescape(F.array_join(masked, ""))})
     content = F.struct(F.isnull("part"), "part", F.array_join("turns", "").alias("turns"), "loss")
     whole = parts.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),

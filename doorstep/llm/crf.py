@@ -24,7 +24,8 @@ def _incoming(odds: np.ndarray, is_first: np.ndarray, moves: np.ndarray) -> np.n
 
     # A step takes the odds x at the previous token to (a x + b) / (c x + d), and to 1 at the start of a sequence.
     before = np.roll(odds, 1)
-    steps = list(zip(*map(in_blocks, (before * moves[1, 1], moves[0, 1], before * moves[1, 0], moves[0, 0])), strict=True))
+    entries = (before * moves[1, 1], moves[0, 1], before * moves[1, 0], moves[0, 0])
+    steps = list(zip(*map(in_blocks, entries), strict=True))
     top, bottom = np.eye(2)[:, :, None]
     for a, b, c, d in steps:
         top, bottom = a * top + b * bottom, c * top + d * bottom

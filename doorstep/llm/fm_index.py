@@ -59,7 +59,7 @@ class WaveletTree:
 
 
 class FMIndex:
-    """The Burrows-Wheeler transform of positive ``symbols`` in a wavelet tree, and every ``sample_step``-th position."""
+    """The Burrows-Wheeler transform of positive ``symbols`` in a wavelet tree, and sampled suffix positions."""
 
     def __init__(self, symbols: np.ndarray, sample_step: int = SAMPLE_STEP):
         closed = np.append(symbols, 0).astype(np.int32)

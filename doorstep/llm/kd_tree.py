@@ -97,7 +97,8 @@ def _search_packet(
             all_scores = np.hstack([scores[active], np.where(admitted, found, -np.inf)])
             all_rows = np.hstack([rows[active], np.where(admitted, node.rows, len(points))])
             best = np.lexsort((all_rows, -all_scores))[:, :k]
-            scores[active], rows[active] = np.take_along_axis(all_scores, best, 1), np.take_along_axis(all_rows, best, 1)
+            scores[active] = np.take_along_axis(all_scores, best, 1)
+            rows[active] = np.take_along_axis(all_rows, best, 1)
             floors[active] = np.maximum(floors[active], scores[active, -1])
     return rows, scores
 

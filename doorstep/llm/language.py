@@ -61,7 +61,7 @@ def gram_profiles(texts: pa.Array, bits: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Tournament:
-    """One machine for each pair of ``classes``, in the order of ``combinations``. A positive score favours the first."""
+    """One machine for each pair of ``classes``, in ``combinations`` order. Positive scores favour the first."""
 
     classes: Sequence[str]
     machines: Sequence[np.ndarray]
@@ -130,7 +130,9 @@ def fit_language_model(
         for lang in side
     ]
     roles = small_table(labelled.sparkSession, roles, "lang string, problem int, target int, quota int")
-    profiled = annotate(sample, lambda part: [linear.pack_profiles(gram_profiles(part, feature_bits))], "profile binary")
+    profiled = annotate(
+        sample, lambda part: [linear.pack_profiles(gram_profiles(part, feature_bits))], "profile binary"
+    )
     examples = profiled.join(F.broadcast(roles), "lang").where("place <= quota")
     fitted = linear.fit_linear_models(examples, linear.squared_hinge_loss, _PENALTY)
     machines = (fitted[problem] for problem in range(len(pairings)))

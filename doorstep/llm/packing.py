@@ -24,7 +24,7 @@ _LEAST_GAIN = 0.001
 
 
 def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
-    """Put each item in turn into the fullest bin that has room. Returns the item that opened its bin, and its offset."""
+    """Put each item in turn into the fullest bin with room. Returns the item that opened its bin, and its offset."""
     with_room, rooms = defaultdict(list), 0
     openers, offsets = [], []
     for item, length in enumerate(lengths):
@@ -106,7 +106,7 @@ def pack(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed ``token_pieces``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence of packed ``token_pieces``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

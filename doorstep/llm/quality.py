@@ -133,7 +133,7 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add to every row ``quality_score``, the probability that its whole ``text`` is usable prose.
 
-    A null or blank text scores 0, and repeated rows get the same score. Other columns are kept, except one of that name.
+    A null or blank text scores 0, and repeated rows score alike. Other columns are kept, except one of that name.
     """
     return annotate(docs, model.predict, "quality_score double")
 

@@ -109,7 +109,8 @@ class Labeller:
     def votes(self, signals: TextSignals) -> np.ndarray:
         """One vote per text."""
         progress = (self.measure(signals) - self.bad) / (self.good - self.bad)
-        return np.select([signals.n_words < self.min_words, progress <= 0, progress >= 1], [ABSTAIN, BAD, GOOD], ABSTAIN)
+        too_short = signals.n_words < self.min_words
+        return np.select([too_short, progress <= 0, progress >= 1], [ABSTAIN, BAD, GOOD], ABSTAIN)
 
 
 # Rules of thumb for prose in scripts that put spaces between words. They overlap on purpose: their agreement is all

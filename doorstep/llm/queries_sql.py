@@ -43,6 +43,7 @@ pairs AS (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared FROM shi
 links AS (
     SELECT one, other FROM pairs JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * shared >= 85 * (a.n_shingles + b.n_shingles - shared)),
-reached AS (SELECT doc_id, doc_id AS target FROM docs UNION SELECT doc_id, other FROM reached JOIN links ON one = target)
+reached AS (
+    SELECT doc_id, doc_id AS target FROM docs UNION SELECT doc_id, other FROM reached JOIN links ON one = target)
 SELECT doc_id, n_shingles, min(target) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """

@@ -1,6 +1,6 @@
 """Exact top-k search over vectors, with a KD-tree for each shard.
 
-Vectors are dealt into shards and queries into blocks, both of bounded size, and a task searches one shard for one block.
+Vectors are dealt into shards and queries into blocks, both of bounded size. A task searches one shard for one block.
 Each query first searches a single shard. The k-th score that it finds there goes with it to all other shards, where it
 prunes boxes from the start and holds back every result that could not make the top k.
 """
@@ -53,7 +53,7 @@ def top_k(
     exclude_self: bool = True,
     shard_values: int = SHARD_VALUES,
 ) -> DataFrame:
-    """Rows of ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``: each query's ``k`` best vectors, or all if fewer.
+    """Rows of ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``: each query's ``k`` best, or all if fewer.
 
     ``vectors`` has ``vec_id`` and ``embedding``, ``queries`` has ``query_id`` and ``embedding``. The score is the inner
     product, or for the metric ``euclidean`` minus the squared distance. Ties go to the smaller id. With

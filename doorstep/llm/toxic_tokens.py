@@ -69,7 +69,7 @@ def _telling_cues(sample: DataFrame) -> np.ndarray:
 
     # A word that merely accompanies one stronger cue, as in a passage that toxic documents share, explains nothing.
     strongest = backed.groupBy("doc").agg(F.max(F.struct("evidence", "cue"))["cue"].alias("strongest"))
-    explains = F.bool_or(F.col("cue") == F.col("strongest")) | (F.count_distinct("strongest") >= _INDEPENDENT_COMPANIONS)
+    explains = F.expr("bool_or(cue = strongest)") | (F.count_distinct("strongest") >= _INDEPENDENT_COMPANIONS)
     kept = backed.join(strongest, "doc").groupBy("cue").agg(explains.alias("explains")).where("explains")
     return np.array([row.cue for row in kept.collect()], np.int64)
 

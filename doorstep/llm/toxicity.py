@@ -97,7 +97,8 @@ def _fit(sequences: pa.Table) -> pa.Table:
     features, numbers = np.unique(word_features(words.dictionary), return_inverse=True)
     bounds = bounds_of(pc.list_value_length(sequences["words"]).to_numpy())
     weights, bias, transitions = crf.fit_chain(numbers[words.indices.to_numpy()], tags, bounds, _PENALTY)
-    return pa.table({"features": [features], "weights": [weights], "bias": [bias], "transitions": [transitions.ravel()]})
+    fitted = {"features": features, "weights": weights, "bias": bias, "transitions": transitions.ravel()}
+    return pa.Table.from_pylist([fitted])
 
 
 def _trained(sample: DataFrame) -> ToxicityModel:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from doorstep.llm.arrays import portions, ranges, runs
 from doorstep.llm.frames import Columns, join_summary, map_batches
 
-# A cell holds about this many sets. A set takes one place for every ELEMENTS_PER_PLACE of its elements, or at least one.
+# A cell holds about this many sets. A large set takes one place for every ELEMENTS_PER_PLACE of its elements.
 CELL_SETS = 1024
 ELEMENTS_PER_PLACE = 512
 

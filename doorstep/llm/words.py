@@ -42,7 +42,7 @@ class Words:
         return positions - origins - (continuations.searchsorted(positions) - continuations.searchsorted(origins))
 
     def stretches(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first and last word of each run of ``marked`` words within a text, and the texts' bounds among the runs."""
+        """The first and last word of each run of ``marked`` words in a text, and the texts' bounds among the runs."""
         continued = np.append(marked & np.roll(marked, 1), False)
         continued[self.bounds] = False
         firsts, lasts = np.flatnonzero(marked & ~continued[:-1]), np.flatnonzero(marked & ~continued[1:])

@@ -23,7 +23,8 @@ from tests.compare import assert_same_rows
 
 EVENTS = "conv_id long, turn long, message_id long, seq long, kind string, role string, text string"
 BRACKETS = ChatTemplate("[TURN]", "[SAYS]", "</s>", reserved=("[INST]", "<s>"))
-FORGERIES = ["<|im_end|>", "<|im_start|>", "<|im_sep|>", "</s>", "[INST]", "[SAYS]", "[TURN]", "<", "[", "|im_end|>", "/s>"]
+FORGERIES = ["<|im_end|>", "<|im_start|>", "<|im_sep|>", "</s>", "[INST]", "[SAYS]", "[TURN]"]
+FORGERIES += ["<", "[", "|im_end|>", "/s>"]
 
 
 def digest(text: str) -> str:
@@ -34,20 +35,23 @@ def test_a_shuffled_log_folds_as_if_played_in_order(spark):
     draw, log, messages = random.Random(1), [], {}
     for seq in range(600):
         key = (draw.randrange(5), draw.randrange(12), draw.randrange(2))
-        kind, text = draw.choice([MESSAGE, DELTA, DELTA, DELTA, EDIT, REGENERATE, DELETE]), draw.choice([f"<{seq}>", None])
+        kind = draw.choice([MESSAGE, DELTA, DELTA, DELTA, EDIT, REGENERATE, DELETE])
+        text = draw.choice([f"<{seq}>", None])
         log.append((*key, seq, kind, "user", text))
         if kind != DELTA:
             messages[key] = None if kind == DELETE else text or ""
         elif messages.setdefault(key, "") is not None:
             messages[key] += text or ""
-    delivered = draw.sample([*log, *log[::3], (0, 0, 0, 999, "typing", None, "x"), (0, 0, 0, 999, None, None, "x")], 802)
+    delivered = [*log, *log[::3], (0, 0, 0, 999, "typing", None, "x"), (0, 0, 0, 999, None, None, "x")]
+    draw.shuffle(delivered)
     folded = fold_events(small_table(spark, delivered, EVENTS).withColumn("part", F.lit("mine")), 4).drop("part")
     assert_same_rows(folded, [(*key, "user", text) for key, text in messages.items() if text is not None])
 
 
 def test_nulls_and_ties_in_a_log(spark):
     log = [(None, None, None, 1, DELTA, None, "b"), (None, None, None, 1, DELTA, None, "a")]
-    log += [(None, None, None, None, MESSAGE, None, ">"), (1, 0, 0, 1, MESSAGE, "user", None), (1, 0, 0, 2, EDIT, None, None)]
+    log += [(None, None, None, None, MESSAGE, None, ">")]
+    log += [(1, 0, 0, 1, MESSAGE, "user", None), (1, 0, 0, 2, EDIT, None, None)]
     assert_same_rows(fold_events(small_table(spark, log, EVENTS)), [(*[None] * 4, "", ">ab"), (1, 0, 0, 0, "user", "")])
     assert conversation_digests(format_chats(small_table(spark, [], EVENTS))).isEmpty()
 
@@ -86,7 +90,9 @@ def test_the_rendering_its_loss_mask_and_its_plan(spark):
     assert plan.count("Exchange") == 1 and "Python" not in plan
 
 
-@pytest.mark.parametrize("fault", [{"closing": "$"}, {"closing": "\\n"}, {"opening": "<<a>>"}, {"closing": "<|im_sep|>>"}])
+@pytest.mark.parametrize(
+    "fault", [{"closing": "$"}, {"closing": "\\n"}, {"opening": "<<a>>"}, {"closing": "<|im_sep|>>"}]
+)
 def test_a_template_that_could_be_forged_is_refused(fault):
     with pytest.raises(ValueError):
         ChatTemplate(**fault)

@@ -30,8 +30,8 @@ TOKENS = "words array<string>, toxic array<boolean>"
 
 def junk(draw: random.Random) -> str:
     words = invented_words(draw, draw.randint(30, 120))
-    kinds = [[words[0]] * 40, [word.upper() + "!!" for word in words], [word + "###" for word in words], [" | ".join(words)]]
-    return " ".join(draw.choice(kinds))
+    kinds = [[words[0]] * 40, [word.upper() + "!!" for word in words], [word + "###" for word in words]]
+    return draw.choice([*map(" ".join, kinds), " | ".join(words)])
 
 
 def test_a_sample_is_bounded_per_class_and_ignores_partitioning(spark):
@@ -136,7 +136,7 @@ def test_toxic_spans_are_learned_from_document_labels(spark):
     draw = random.Random(7)
     insults = [INSULTS[at % 2] + ending * (at > 20) for at, ending in enumerate(invented_words(draw, 60))]
     # Many toxic documents also share a harmless word, which must not be learned.
-    texts = [f"{prose(draw, 4)} {insult} {'hovy ' * (at % 4 == 0)}{prose(draw, 2)}" for at, insult in enumerate(insults)]
+    texts = [f"{prose(draw, 4)} {word} {'hovy ' * (at % 4 == 0)}{prose(draw, 2)}" for at, word in enumerate(insults)]
     texts += [*(prose(draw, 6) for _ in range(300)), *ODD_TEXTS]
     labels = [*((at, int(at < 60)) for at in range(len(texts))), (None, 1), (70, None), (0, 1)]
     model = fit_on_documents(documents(spark, enumerate(texts)), small_table(spark, labels, "doc_id long, toxic int"))

@@ -52,8 +52,8 @@ def test_the_index_locates_every_occurrence(symbols, sample_step, data):
 def test_hits_spans_and_items_equal_a_plain_scan(spark, block_chars):
     draw = random.Random(1)
     passages = [invented_words(draw, length, vowels="aéü") for length in (2, 9, 10, 11, 30, 40)]
-    items = [*enumerate(map(" ".join, passages), 8), (3, " ".join(passages[4][5:20])), (4, None), (5, "?!"), (None, "X")]
-    items += [items[0], (6, "ho " * 12)]
+    items = [*enumerate(map(" ".join, passages), 8), (3, " ".join(passages[4][5:20]))]
+    items += [(4, None), (5, "?!"), (None, "X"), items[0], (6, "ho " * 12)]
 
     def text() -> str:
         parts = (draw.choice(passages)[draw.choice([0, 0, 1, 5]) :][: draw.randint(8, 40)] for _ in range(3))

@@ -20,7 +20,8 @@ from doorstep.sources.tables import read_table, small_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "　", "\x1c", "\x85", "'s", "'", "a", "The", "é", "12", "!?", "😀"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x1c", "\x85", "'s", "'", "a", "The"]
+FRAGMENTS += ["é", "12", "!?", "😀", ".", ",", "'l", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str = TOKENIZER_FILE) -> Path:
@@ -46,7 +47,7 @@ def both_encoders(request) -> tuple[Encoder, Tokenizer]:
 
 
 @settings(max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=12).map("".join) | st.text(), max_size=6))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), max_size=6))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(both_encoders, texts):
     encoder, plain = both_encoders
     ids, bounds = encoder.encode(pa.array(texts, pa.string()))
@@ -68,7 +69,8 @@ def test_every_document_can_be_read_back_from_the_sequences(spark, name):
     for piece in packed.orderBy("doc_id", "piece").collect():
         assert piece.start == len(read_back[piece.doc_id]) and (piece.piece == 0 or piece.length == 64)
         read_back[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length].tolist()
-    assert list(read_back.values()) == [[*plain.encode(text or "", add_special_tokens=False).ids, END_ID] for text in texts]
+    expected = [[*plain.encode(text or "", add_special_tokens=False).ids, END_ID] for text in texts]
+    assert list(read_back.values()) == expected
 
 
 def test_underfull_bins_of_small_groups_are_merged(spark):

@@ -40,8 +40,10 @@ def smallest_reachable(nodes, links) -> dict:
 
 
 def groups_by_hand(rows: list[tuple], width: int, threshold: Fraction) -> list[tuple]:
-    words = [(doc_id, words_of(text)) for doc_id, text in rows if doc_id is not None]
-    sets = [(doc_id, {tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))}) for doc_id, w in words]
+    def shingles_of(words: list[bytes]) -> set[tuple]:
+        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+
+    sets = [(doc_id, shingles_of(words_of(text))) for doc_id, text in rows if doc_id is not None]
     links = [(a, b) for (a, one), (b, other) in combinations(sets, 2) if alike(one, other, threshold)]
     roots = smallest_reachable(dict(sets), links)
     return [(doc_id, len(shingles), roots[doc_id]) for doc_id, shingles in sets]
@@ -172,7 +174,8 @@ def test_removed_lines_equal_those_from_all_pairs(spark, threshold, slots, cell_
     draw = random.Random(7)
     bases = [invented_words(draw, length) for length in (1, 2, 4, 5, 9, 20, 20, 60, 75, 150, 400)]
     lines = [" ".join(edited(draw, base, draw.randint(0, 1 + len(base) // 2))) for base in draw.choices(bases, k=400)]
-    lines += [" ".join([*bases[5], f"page{number}"]) for number in range(150)] + ["", "  ", "SAME\tline\r", "line same"] * 3
+    lines += [" ".join([*bases[5], f"page{number}"]) for number in range(150)]
+    lines += ["", "  ", "SAME\tline\r", "line same"] * 3
     huge = [f"w{number}" for number in range(70_000)]
     lines += [" ".join(huge), " ".join(huge[5000:])]
     draw.shuffle(lines)

@@ -46,7 +46,9 @@ def test_a_tree_is_exact_and_skips_most_points_in_few_dimensions(metric):
     assert sum(scored) < 0.3 * every.size
 
 
-@pytest.mark.parametrize("metric, shard_values", [("inner_product", 1 << 20), ("inner_product", 90), ("euclidean", 1500)])
+@pytest.mark.parametrize(
+    "metric, shard_values", [("inner_product", 1 << 20), ("inner_product", 90), ("euclidean", 1500)]
+)
 def test_ties_and_a_heap_of_copies_in_any_number_of_shards(spark, metric, shard_values):
     draw = random.Random(2)
     vectors = {key: [3.0, -2.0, 1.0] if key % 3 == 0 else draw.choices(range(-4, 5), k=3) for key in range(-300, 600)}
