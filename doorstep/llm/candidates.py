@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from doorstep.llm.arrays import as_binary, bounds_of, mix, ranges, raw_bytes, row_sums, runs
 from doorstep.llm.frames import Columns, join_summary
+from doorstep.operators.skew import shuffle_partitions
 from doorstep.sources.workspace import materialize
 
-PARCEL_LAYOUT = "form int, bucket long, records binary"
+PARCEL_LAYOUT = "form int, bucket int, records binary"
 BUCKET_RECORDS = 1_000_000
 
 
@@ -56,8 +57,9 @@ class Sets:
 
 
 def bucket_count(spark: SparkSession, records: float) -> int:
-    """Enough buckets to keep every task busy and every bucket small."""
-    return max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(records / BUCKET_RECORDS))
+    """The same number of buckets for every task, and enough to keep each bucket small."""
+    tasks = shuffle_partitions(spark)
+    return tasks * max(1, math.ceil(records / BUCKET_RECORDS / tasks))
 
 
 def parcels(records: np.ndarray, keys: np.ndarray, buckets: int, crowd: int, form: int = 0) -> Columns:
@@ -80,6 +82,15 @@ def parcels(records: np.ndarray, keys: np.ndarray, buckets: int, crowd: int, for
     return np.full(len(starts), form), homes[by_home[starts]], as_binary(dealt, bounds_of(sizes))
 
 
+def _merge_nested(near: DataFrame) -> DataFrame:
+    """Move each neighbourhood into another that has most of its members, so near copies are compared just once."""
+    homes = near.groupBy("member").agg(F.min("leader").alias("home"))
+    votes = near.join(homes, "member").groupBy("leader", "home").count()
+    target = F.expr("if(2 * max(count) > sum(count), max_by(home, count), leader) AS target")
+    targets = votes.groupBy("leader").agg(target)
+    return join_summary(near, targets, "leader").select(F.col("target").alias("leader"), "member").distinct()
+
+
 def neighbourhoods(
     sent: DataFrame,
     record_type: Callable[[int], np.dtype],
@@ -105,9 +116,10 @@ def neighbourhoods(
             }
         )
 
-    screened = sent.groupBy("form", "bucket").applyInArrow(screen_bucket, "crowded boolean, name long, member long")
+    dealt = sent.repartitionById(shuffle_partitions(sent.sparkSession), "bucket")
+    screened = dealt.groupBy("form", "bucket").applyInArrow(screen_bucket, "crowded boolean, name long, member long")
     found = materialize(screened.distinct())
     crowds = found.where("crowded")
     crowd_leaders = crowds.groupBy("name").agg(F.min("member").alias("leader"))
     quiet = found.where("NOT crowded").select(F.col("name").alias("leader"), "member")
-    return quiet.union(join_summary(crowds, crowd_leaders, "name").select("leader", "member")).distinct()
+    return _merge_nested(quiet.union(join_summary(crowds, crowd_leaders, "name").select("leader", "member")).distinct())
