@@ -26,10 +26,11 @@ _WORDS_PER_CALL = 256
 
 # The bytes with which the UTF-8 of a white space character can begin.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def _encodes_words_alone(spec: dict) -> bool:
-    """Whether this is a plain byte-level BPE, in which no token reaches across the space before a word."""
+    """Whether this is a plain byte-level BPE, in which no token reaches across any of the ``_safe_cuts``."""
     splitter, model = spec.get("pre_tokenizer") or {}, spec["model"]
     return (
         spec.get("normalizer") is None
@@ -38,10 +39,22 @@ def _encodes_words_alone(spec: dict) -> bool:
         and not splitter["add_prefix_space"]
         and model.get("type") == "BPE"
         and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and not any(one["lstrip"] or one["rstrip"] or " " in one["content"] for one in spec.get("added_tokens", []))
+        and not any(token[name] for token in spec["added_tokens"] for name in ("lstrip", "rstrip", "single_word"))
+        and not any(set(" .,") & set(token["content"]) for token in spec["added_tokens"])
     )
 
 
+def _safe_cuts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Where a token always ends: before the space that precedes a word, and between a letter and a stop or comma."""
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]] = True
+    is_cut[stops[_IS_LETTER[data[stops - 1]]]] = True
+    is_cut[text_starts] = True
+    return np.flatnonzero(is_cut)
+
+
 class Encoder:
     """Gives exactly the tokenizer's ids. Where the tokenizer allows it, each distinct word is encoded only once."""
 
@@ -61,17 +74,14 @@ class Encoder:
         if not self._by_word:
             return self._whole(texts.fill_null("").to_pylist())
         data, text_starts = raw_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]] = is_cut[text_starts] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _safe_cuts(data, text_starts)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
         ids, bounds = raw_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), bounds[cuts.searchsorted(text_starts)] // ID_TYPE.itemsize
 
     def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(np.fromiter(map(len, ids), np.int64))
 
     def _look_up(self, vocabulary: pa.Array) -> pa.Array:
@@ -84,10 +94,11 @@ class Encoder:
         return pa.array(found, pa.large_binary())
 
     def _each(self, words: pa.Array) -> pa.Array:
-        """The ids of each word. Words that begin at a safe cut are strung together, which saves calls."""
+        """The ids of each word. Those that begin with a lone space are strung together, which saves calls."""
         data, bounds = raw_bytes(words)
         starts = bounds[:-1]
-        safe = (np.diff(bounds) > 1) & (data[starts] == ord(" ")) & ~_MAY_BEGIN_SPACE[data.take(starts + 1, mode="clip")]
+        safe = (np.diff(bounds) > 1) & (data[starts] == ord(" "))
+        safe &= ~_MAY_BEGIN_SPACE[data.take(starts + 1, mode="clip")]
         safe[::_WORDS_PER_CALL] = False
         ids, _ = self._whole([string.tobytes().decode() for string in np.split(data, starts[~safe][1:])])
         return as_binary(ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds))
