@@ -25,6 +25,7 @@ from doorstep.ml.classifiers import (
     RANDOM_FOREST,
     new_classifier,
     require_settings,
+    score,
     training_matrix,
 )
 from doorstep.ml.encoder import InputEncoderModel
@@ -71,15 +72,9 @@ class Fold:
         """A classifier fitted on the fitting rows."""
         return new_classifier(name, settings, self.seed).fit(self.fitting)
 
-    def validate(self, *classifiers: Model) -> list[float | None]:
-        """Their scores on the validation rows, from one pass. All are None if those rows lack a class."""
-        rows, names = self.validation, [f"prediction_{number}" for number in range(len(classifiers))]
-        for name, classifier in zip(names, classifiers, strict=True):
-            rows = classifier.transform(rows).selectExpr("* EXCEPT (rawPrediction, probability)")
-            rows = rows.withColumnRenamed("prediction", name)
-        predictions = rows.selectExpr("y", f"posexplode(array({', '.join(names)})) AS (point, prediction)")
-        scores = dict(confusion_counts(predictions, ["point"]).select("point", auc_hard()).collect())
-        return [scores.get(number) for number in range(len(classifiers))]
+    def validate(self, classifier: Model) -> float | None:
+        """Its score on the validation rows, or None if they lack a class."""
+        return confusion_counts(score(classifier, self.validation), by=()).select(auc_hard()).first()[0]
 
 
 def require_search(name: str, grid: Grid, folds: int) -> None:
@@ -108,7 +103,7 @@ def boosted_scores(fold: Fold, family: Sequence[Settings]) -> list[float | None]
     for minimum in minimums:
         if minimum > smallest_leaf:
             boosted = fold.fit(GBT, {**family[0], "min_leaf_rows": minimum})
-            (latest,) = fold.validate(boosted)
+            latest = fold.validate(boosted)
             if minimum < minimums[-1]:
                 sizes = _leaves(boosted, fold.fitting).select(F.posexplode("leaves")).groupBy("pos", "col").count()
                 smallest_leaf = sizes.agg(F.min("count")).first()[0]
@@ -117,8 +112,20 @@ def boosted_scores(fold: Fold, family: Sequence[Settings]) -> list[float | None]
 
 
 def forest_scores(fold: Fold, family: Sequence[Settings]) -> list[float | None]:
-    """Scores of forests. Their random draws depend on every setting, so each has a fit of its own."""
-    return fold.validate(*(fold.fit(RANDOM_FOREST, point) for point in family))
+    """Scores of forests that differ in ``max_depth`` and ``num_trees``: a fit for each, and one pass to validate all.
+
+    The forests stay in the JVM. Mirroring one in Python takes hundreds of calls, and more time than a small fit.
+    """
+    classifier = new_classifier(RANDOM_FOREST, family[0], fold.seed)
+    estimator = classifier._to_java().setRawPredictionCol("").setProbabilityCol("")
+    rows, names = fold.validation._jdf, [f"prediction_{at}" for at in range(len(family))]
+    for name, point in zip(names, family, strict=True):
+        estimator.setMaxDepth(point["max_depth"]).setNumTrees(point["num_trees"]).setPredictionCol(name)
+        rows = estimator.fit(fold.fitting._jdf).transform(rows)
+    scored = DataFrame(rows, fold.validation.sparkSession)
+    predictions = scored.selectExpr("y", f"posexplode(array({', '.join(names)})) AS (point, prediction)")
+    scores = dict(confusion_counts(predictions, ["point"]).select("point", auc_hard()).collect())
+    return [scores.get(at) for at in range(len(family))]
 
 
 # Classifier -> the settings that may vary within a family, and how a family is scored on a fold.
