@@ -122,4 +122,5 @@ def neighbourhoods(
     crowds = found.where("crowded")
     crowd_leaders = crowds.groupBy("name").agg(F.min("member").alias("leader"))
     quiet = found.where("NOT crowded").select(F.col("name").alias("leader"), "member")
-    return _merge_nested(quiet.union(join_summary(crowds, crowd_leaders, "name").select("leader", "member")).distinct())
+    near = quiet.union(join_summary(crowds, crowd_leaders, "name").select("leader", "member")).distinct()
+    return _merge_nested(materialize(near))

@@ -82,6 +82,11 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """The rows, saved first if they come out of a shuffle. A repeated task then meets them in the same order."""
+    return materialize(rows) if "Exchange" in rows._jdf.queryExecution().executedPlan().toString() else rows
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to an aggregate by ``keys``, one of which may hold most of the rows.
 

@@ -18,7 +18,7 @@ from doorstep.llm import verification
 from doorstep.llm.arrays import as_binary, bounds_of, mix, owners_of, ranges, row_sums, runs, unite
 from doorstep.llm.candidates import PARCEL_LAYOUT, Sets, bucket_count, neighbourhoods, parcels
 from doorstep.llm.components import connected_components
-from doorstep.llm.frames import Columns, identified, join_summary, map_texts, possibly_among
+from doorstep.llm.frames import Columns, identified, join_summary, map_texts, possibly_among, rereadable
 from doorstep.llm.words import hash_strings, split_words
 from doorstep.sources.workspace import materialize, materialize_result
 
@@ -166,6 +166,7 @@ def _outsiders(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _groups(docs: DataFrame, width: int, threshold: Fraction, cell_sets: int) -> DataFrame:
+    docs = rereadable(identified(docs))
     prints = materialize(_fingerprints(docs, width))
     filled, same_set = prints.where("size > 0"), ("member", "checksum", "size")
     originals = filled.groupBy(*same_set).agg(F.min("doc_id").alias("original"))
@@ -203,7 +204,7 @@ def near_duplicate_groups(
     if shingle_words < 1:
         raise ValueError(f"a shingle needs at least one word, not {shingle_words}")
     fraction = verification.exact_fraction(threshold)
-    return materialize_result(docs.sparkSession, lambda: _groups(identified(docs), shingle_words, fraction, cell_sets))
+    return materialize_result(docs.sparkSession, lambda: _groups(docs, shingle_words, fraction, cell_sets))
 
 
 def drop_near_duplicates(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from doorstep.llm import verification
 from doorstep.llm.arrays import as_binary, bounds_of, owners_of, ranges, runs
 from doorstep.llm.candidates import PARCEL_LAYOUT, Sets, bucket_count, neighbourhoods
-from doorstep.llm.frames import Columns, identified, join_summary, map_batches, map_texts, possibly_among
+from doorstep.llm.frames import Columns, identified, join_summary, map_batches, map_texts, possibly_among, rereadable
 from doorstep.llm.prefix_filter import prefix_parcels, record_type, screen
 from doorstep.llm.words import hash_strings, split_words
 from doorstep.sources.workspace import materialize, materialize_result
@@ -127,11 +127,11 @@ def _near_matches(docs: DataFrame, members: DataFrame, threshold: Fraction, cell
 
 def _repeated_lines(docs: DataFrame, threshold: Fraction, counter_slots: int, cell_sets: int) -> DataFrame:
     """For each document that loses lines: ``doc_id``, ``text_hash`` and the sorted ``removed_lines``."""
-    docs = identified(docs).withColumn("text_hash", F.xxhash64("text"))
+    docs = rereadable(identified(docs)).withColumn("text_hash", F.xxhash64("text"))
     stock = _take_stock(docs, counter_slots)
     lines = stock.where("page IS NULL").drop("page", "counts")
     counts = _token_counts(stock.where("page IS NOT NULL").select("page", "counts"), counter_slots)
-    near = _neighbourhoods(docs, counts, threshold)
+    near = materialize(_neighbourhoods(docs, counts, threshold))
 
     mentions = lines.select("member").union(near.select("member")).groupBy("member").count()
     involved = materialize(join_summary(lines, mentions.where("count > 1").drop("count"), "member"))
