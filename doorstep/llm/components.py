@@ -12,6 +12,8 @@ from doorstep.llm.arrays import unite
 from doorstep.llm.frames import Columns, join_summary, map_batches
 from doorstep.sources.workspace import materialize
 
+LINKS_PER_TASK = 500_000
+
 _BATCHES_AT_ONCE = 100
 
 
@@ -44,16 +46,17 @@ def _small_star(links: DataFrame) -> DataFrame:
     return join_summary(links, lowest, "node").select(moved.alias("node"), F.col("lowest").alias("parent"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For the links in a table of two id columns, each ``node`` and the smallest id that it reaches, its ``root``.
 
     Roots themselves get no row. Links with a null end and loops are ignored. Every pass is saved to shared storage,
     and the number of passes grows with the logarithm of the longest path.
     """
-    ends = links.toDF("one", "other").where("one != other")
-    links = ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent"))
+    links = links.toDF("node", "parent").where("node != parent")
     while True:
-        links = materialize(map_batches(links.distinct(), _local_stars, "node long, parent long"))
+        links = materialize(links)
+        gathered = links.coalesce(links.count() // links_per_task + 1)
+        links = materialize(map_batches(gathered, _local_stars, "node long, parent long"))
         if _are_stars(links):
             return links.withColumnRenamed("parent", "root")
         links = _small_star(_large_star(links))

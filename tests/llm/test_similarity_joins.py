@@ -130,7 +130,7 @@ def test_components_of_long_paths_and_a_hub(spark, set_conf):
     nodes = random.Random(5).sample(range(-500, 500), 400)
     links = [pair for at, pair in enumerate(zip(nodes[:300], nodes[1:300])) if at % 120]
     links += [(nodes[300], node) for node in nodes[300:]]
-    found = connected_components(small_table(spark, [*links, *links[:9], (None, 3)], "a long, b long"))
+    found = connected_components(small_table(spark, [*links, *links[:9], (None, 3)], "a long, b long"), 20)
     assert_same_rows(found, [pair for pair in smallest_reachable(nodes, links).items() if pair[0] != pair[1]])
 
 
