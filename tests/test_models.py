@@ -77,7 +77,7 @@ def test_the_comparison_saves_its_side_reports(spark, medium_dir, scores):
     saved = {name: rows.collect() for name, rows in read_tables(spark, config.output_dir, comparison.REPORTS).items()}
     for line in summary:
         own = {name: [row for row in rows if row.model == line.model] for name, rows in saved.items()}
-        assert line.tp / (line.tp + line.fn) in [pytest.approx(row.recall) for row in own[comparison.CLASS_REPORT]]
+        assert line.tp / (line.tp + line.fn) in [pytest.approx(row.recall_score) for row in own[comparison.CLASS_REPORT]]
         curve = sorted({(0, 0), *((row.fpr, row.tpr) for row in own[comparison.ROC_POINTS])})
         assert sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip(curve, curve[1:])) == pytest.approx(line.auc)
         assert min(own[comparison.TOP_INPUTS], key=lambda row: row.place).slot_name == line.top_input
