@@ -30,6 +30,10 @@ _GROUPS_PER_DIFFERENCE = 0.55
 _CROWD = 4
 _RECORD = np.dtype([("key", "u8"), ("member", "i8"), ("crowded", "?")])
 
+# Sets that agree in these columns are equal.
+_SAME_SET = ("member", "checksum", "size")
+_REPORTED = ("doc_id", "size AS n_shingles", "component_id")
+
 
 def shingle_sets(texts: pa.Array, width: int) -> Sets:
     """Each text's distinct runs of ``width`` words as sorted hashes. A shorter text is one shingle."""
@@ -140,15 +144,20 @@ def _neighbourhoods(docs: DataFrame, width: int, threshold: Fraction, shingles:
     return neighbourhoods(sent, lambda _form: _RECORD, _sharing_a_signature)
 
 
-def _links(docs: DataFrame, cells: DataFrame, members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """A spanning forest of the similar pairs in each cell."""
+def _shingles_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """The ``elements`` of the ``wanted`` documents and of a few more."""
 
     def load(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in slices:
             sets = shingle_sets(rows["text"], width)
             yield rows["doc_id"], sets.members(), as_binary(sets.elements, sets.bounds)
 
-    sets = map_texts(possibly_among(docs, members), load, "doc_id long, member long, elements binary")
+    return map_texts(possibly_among(docs, wanted), load, "doc_id long, member long, elements binary")
+
+
+def _links(docs: DataFrame, cells: DataFrame, members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """A spanning forest of the similar pairs in each cell."""
+    sets = _shingles_of(docs, members, width)
     return verification.find_partners(cells, sets, ["doc_id"], threshold, _smallest_reachable)
 
 
@@ -166,11 +175,11 @@ def _outsiders(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _groups(docs: DataFrame, width: int, threshold: Fraction, cell_sets: int) -> DataFrame:
-    docs = rereadable(identified(docs))
+    """The fingerprint and the ``component_id`` of every row."""
     prints = materialize(_fingerprints(docs, width))
-    filled, same_set = prints.where("size > 0"), ("member", "checksum", "size")
-    originals = filled.groupBy(*same_set).agg(F.min("doc_id").alias("original"))
-    copies = join_summary(filled, originals, *same_set).select("doc_id", "original")
+    filled = prints.where("size > 0")
+    originals = filled.groupBy(*_SAME_SET).agg(F.min("doc_id").alias("original"))
+    copies = join_summary(filled, originals, *_SAME_SET).select("doc_id", "original")
 
     near = _neighbourhoods(docs, width, threshold, prints.agg(F.sum("size")).first()[0] or 0)
     members = near.join(originals, "member").select("leader", "member", "size", F.col("original").alias("doc_id"))
@@ -182,7 +191,20 @@ def _groups(docs: DataFrame, width: int, threshold: Fraction, cell_sets: int) ->
     if not cut.isEmpty():
         cells = materialize(verification.closing_cells(cut, _outsiders(cut, components), cell_sets))
         components = connected_components(components.union(_links(docs, cells, cells, width, threshold)))
-    return _with_component(prints.select("doc_id", F.col("size").alias("n_shingles")), components)
+    return _with_component(prints, components)
+
+
+def _with_link_counts(docs: DataFrame, groups: DataFrame, width: int, threshold: Fraction, cell_sets: int) -> DataFrame:
+    """Add ``n_links`` to ``_groups``. Links stay within a component, where copies are one set with a weight."""
+    by_set = groups.where("size > 0").groupBy(F.col("component_id").alias("leader"), *_SAME_SET)
+    distinct = materialize(by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+    varied = join_summary(distinct, distinct.groupBy("leader").count().where("count > 1").drop("count"), "leader")
+    members = materialize(verification.with_parts(varied, cell_sets))
+    key = ["doc_id", "member"]
+    filled = members.join(_shingles_of(docs, members, width).dropDuplicates(key), key)
+    counted = distinct.join(verification.count_partners(filled, _SAME_SET, threshold), list(_SAME_SET), "left")
+    per_set = counted.select(*_SAME_SET, (F.coalesce("partners", "copies") - 1).alias("n_links"))
+    return join_summary(groups, per_set, *_SAME_SET, how="left").fillna(0, ["n_links"])
 
 
 def near_duplicate_groups(
@@ -190,6 +212,7 @@ def near_duplicate_groups(
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
     cell_sets: int = verification.CELL_SETS,
+    count_links: bool = False,
 ) -> DataFrame:
     """Per document ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -197,14 +220,25 @@ def near_duplicate_groups(
     of their sets of shingles is ``threshold`` or more; shingles are compared by 64-bit hashes. ``cell_sets`` bounds how
     many documents a task compares at once and does not affect the result.
 
+    ``count_links`` adds ``n_links``, the number of other rows that a row links with. Equal sets are compared once,
+    but the time grows with the square of the number of different sets in a component, which grouping alone avoids.
+
     A text with fewer than ``shingle_words`` words is one shingle. A null or blank text has none and links with nothing.
     Long texts count in full. Rows that share an id each get a row and are in one component. Rows with a null id are
     left out, other columns are ignored, and an empty table gives an empty result.
     """
     if shingle_words < 1:
         raise ValueError(f"a shingle needs at least one word, not {shingle_words}")
-    fraction = verification.exact_fraction(threshold)
-    return materialize_result(docs.sparkSession, lambda: _groups(docs, shingle_words, fraction, cell_sets))
+    settings = shingle_words, verification.exact_fraction(threshold), cell_sets
+
+    def join() -> DataFrame:
+        texts = rereadable(identified(docs))
+        groups = _groups(texts, *settings)
+        if not count_links:
+            return groups.selectExpr(*_REPORTED)
+        return _with_link_counts(texts, materialize(groups), *settings).selectExpr(*_REPORTED, "n_links")
+
+    return materialize_result(docs.sparkSession, join)
 
 
 def drop_near_duplicates(

@@ -132,3 +132,22 @@ def find_partners(
     filled = cells.select("cell", *key).join(sets.dropDuplicates(key), key).select("cell", *key, "elements")
     layout = ", ".join(f"{name} long" for name in [*identity, "partner"])
     return map_batches(filled.repartition("cell").sortWithinPartitions("cell"), compare, layout)
+
+
+def count_partners(members: DataFrame, identity: Sequence[str], threshold: Fraction) -> DataFrame:
+    """For each ``identity``, the ``copies`` of all similar sets with its ``leader``, itself included, as ``partners``.
+
+    ``members`` has ``elements`` and ``parts``. Any two parts meet in exactly one cell, so no pair counts twice, and
+    only sums leave a cell.
+    """
+
+    def count_in_cell(cell: pa.Table) -> pa.Table:
+        links = similar([np.frombuffer(one, np.uint64) for one in cell["elements"].to_pylist()], threshold)
+        links &= cell["other"].to_numpy()[:, None] == cell["part"].to_numpy()
+        return cell.select(identity).append_column("partners", pa.array(links @ cell["copies"].to_numpy()))
+
+    placed = members.select("*", _part("parts", 0).alias("part"), F.expr("explode(sequence(0L, parts - 1)) AS other"))
+    cells = placed.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    layout = ", ".join(f"{name} long" for name in [*identity, "partners"])
+    counted = cells.groupBy("leader", "low", "high").applyInArrow(count_in_cell, layout)
+    return counted.groupBy(*identity).agg(F.sum("partners").alias("partners"))
