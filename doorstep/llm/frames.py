@@ -77,6 +77,14 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The name, with as many underscores added as it takes to differ from every column in either case."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, of the documents that have an id."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")

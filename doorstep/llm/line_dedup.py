@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 from doorstep.llm import verification
 from doorstep.llm.arrays import as_binary, bounds_of, owners_of, ranges, runs
 from doorstep.llm.candidates import PARCEL_LAYOUT, Sets, bucket_count, neighbourhoods
-from doorstep.llm.frames import Columns, identified, join_summary, map_batches, map_texts, possibly_among, rereadable
+from doorstep.llm.frames import (
+    Columns,
+    column_named,
+    identified,
+    join_summary,
+    map_batches,
+    map_texts,
+    possibly_among,
+    rereadable,
+    unused_name,
+)
 from doorstep.llm.prefix_filter import prefix_parcels, record_type, screen
 from doorstep.llm.words import hash_strings, split_words
 from doorstep.sources.workspace import materialize, materialize_result
@@ -150,8 +160,9 @@ def dedup_lines(
     threshold: float = THRESHOLD,
     counter_slots: int = COUNTER_SLOTS,
     cell_sets: int = verification.CELL_SETS,
+    numbers_column: str = "removed_lines",
 ) -> DataFrame:
-    """Every row with its ``text`` rid of repeated lines, and their numbers from 0 in ``removed_lines``.
+    """Every row with its ``text`` rid of repeated lines, and their numbers from 0 in ``numbers_column``.
 
     Lines end at line feeds. Their tokens are separated by ASCII white space, with A to Z in lower case, and are
     compared by 64-bit hashes. A line goes if its token set has a Jaccard similarity of ``threshold`` (0.5 at least) or
@@ -161,14 +172,14 @@ def dedup_lines(
     Blank lines stay, a null text stays null, and a text that loses all lines becomes empty. Long texts and lines count
     in full. Rows equal in id and text are one document and get the same result; other rows that share an id are ordered
     by a hash of their text. Rows with a null id take no part and stay as they are. Other columns are kept, except one
-    named ``removed_lines``, and an empty table gives an empty result.
+    named like the new one, and an empty table gives an empty result.
     """
     if threshold < 0.5:
         raise ValueError(f"lines that share less than half of their tokens are no duplicates; got {threshold}")
     fraction = verification.exact_fraction(threshold)
     repeated = materialize_result(docs.sparkSession, lambda: _repeated_lines(docs, fraction, counter_slots, cell_sets))
     text = F.col("text").cast("string")
-    docs = docs.drop("removed_lines")
+    docs = docs.drop(numbers_column)
     wrapped = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.struct("*").alias("row"))
     joined = wrapped.join(repeated, ["doc_id", "text_hash"], "left")
     changed = F.col("removed_lines").isNotNull()
@@ -179,4 +190,18 @@ def dedup_lines(
         F.col("row").withField("text", F.when(changed, rest).otherwise(F.col("row.text"))).alias("row"),
         F.coalesce("removed_lines", F.array()).alias("removed_lines"),
     )
-    return rewritten.select("row.*", "removed_lines")
+    return rewritten.select("row.*", F.col("removed_lines").alias(numbers_column))
+
+
+def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, length_column: str = "n_chars") -> DataFrame:
+    """Apply ``dedup_lines``, and drop the rows of which it leaves no word. The columns stay those of ``docs``.
+
+    If there is a ``length_column``, it gets the new length of every changed text. Texts that were null or blank stay.
+    """
+    numbers = unused_name(docs, "removed_lines")
+    changed = F.size(numbers) > 0
+    kept = dedup_lines(docs, threshold, numbers_column=numbers).where(~changed | F.col("text").rlike(r"\S"))
+    if length_column in docs.columns:
+        length = F.length("text").cast(docs.schema[length_column].dataType)
+        kept = kept.withColumn(length_column, F.when(changed, length).otherwise(column_named(length_column)))
+    return kept.drop(numbers)
