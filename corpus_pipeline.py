@@ -2,42 +2,58 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. Its result is saved as
 Parquet in ``spark.checkpoint.dir`` and read again by the next, so a lost executor never repeats an earlier stage.
+
+Every stage reads whole texts, however long, and turns an empty table into an empty one. Only ``doc_id`` and ``text``
+decide anything. All stages but the last pass the other columns on, whatever their names and whether null or not.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from doorstep.llm import decontamination, jaccard_join, line_dedup, quality, queries
 from doorstep.sources.tables import read_table
-from doorstep.sources.workspace import materialize
+from doorstep.sources.workspace import materialize_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a weakly supervised classifier, learned from these documents, takes for junk."""
+    """Drop the documents that a weakly supervised classifier, learned from these documents, takes for junk.
+
+    Null and blank texts go. Ids play no part, repeated rows share their fate, and a score of exactly 0.5 stays.
+    """
     return quality.keep_good(docs, quality.fit_quality_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat an earlier one, and the documents of which that leaves no word."""
-    deduplicated = line_dedup.dedup_lines(docs)
-    changed = F.size("removed_lines") > 0
-    kept = deduplicated.where(~changed | F.col("text").rlike(r"\S"))
-    n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
-    return kept.withColumn("n_chars", n_chars).drop("removed_lines")
+    """Remove the lines that repeat an earlier one, and the documents of which that leaves no word.
+
+    The smallest id keeps a line, and ``n_chars`` follows a changed text. Rows equal in id and text count as one
+    document. Null and blank texts, and rows with a null id, stay as they are.
+    """
+    return line_dedup.drop_repeated_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group with a Jaccard similarity of 0.8 or more on five-word shingles."""
+    """Keep the first document of each group with a Jaccard similarity of 0.8 or more on five-word shingles.
+
+    The first is the one with the smallest id, and all rows of that id stay. So do null and blank texts and null ids.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item, or hold a whole shorter item.
+
+    Null and blank texts stay. Ids play no part, and repeated rows share their fate.
+    """
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence of 1,024 tokens."""
+    """Tokenize the documents and give each piece its place in a sequence of 1,024 tokens.
+
+    A null or empty text is just the end token. Every row is packed, even with a null or repeated id.
+    """
     return queries.packing_manifest(docs)
 
 
@@ -51,8 +67,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` and return the packed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the table ``documents`` and return the packed pieces.
+
+    A stage's working tables are removed when it ends, and the copies of the corpus between the stages at the very end.
+    """
+    *filters, last = (stage for _, stage in STAGES)
+
+    def apply_stages() -> DataFrame:
+        docs = read_table(spark, sf_dir, "documents")
+        for stage in filters:
+            docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
+
+    return materialize_result(spark, apply_stages)
