@@ -1,12 +1,16 @@
 """The corpus pipeline on planted cases. All texts are made up for the test."""
 
 import random
+from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from doorstep.sources.tables import save_table, small_table
-from doorstep.sources.workspace import materialize
+from doorstep.sources.workspace import application_folder, materialize
 from tests.llm.corpus import documents, keeps_other_columns, prose
 
 
@@ -35,7 +39,55 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()} == remaining
 
 
-def test_an_empty_corpus(spark, tmp_path):
+NULL, EMPTY, BLANK, LONG, REPEATED, TIED = range(100, 106)
+
+
+@pytest.fixture(scope="module")
+def odd_docs(spark):
+    draw = random.Random(2)
+    rows = [(number, "\n".join(prose(draw, 4) for _ in range(4))) for number in (*range(60), None, REPEATED)]
+    rows += [rows[-1], (TIED, rows[0][1]), (NULL, None), (EMPTY, ""), (BLANK, " \n\t")]
+    rows += [(LONG, "\n".join(prose(draw, 20) for _ in range(3000)))]
+    own_names = dict.fromkeys(["removed_lines", "Removed_Lines_", "quality_score", "n_hit", "length"], F.lit("mine"))
+    nulls = {"n_chars": F.lit(None).cast("int"), "lang": F.lit(None).cast("string")}
+    return materialize(documents(spark, rows).withColumns(own_names | nulls))
+
+
+@pytest.mark.parametrize(
+    ("stage", "leaving"),
+    [
+        (corpus_pipeline.filter_quality, {NULL, EMPTY, BLANK}),
+        (corpus_pipeline.remove_repeated_lines, {TIED}),
+        (corpus_pipeline.drop_near_duplicates, {TIED}),
+        (corpus_pipeline.drop_contaminated, set()),
+    ],
+)
+def test_a_filter_passes_on_the_odd_rows_that_it_keeps_unchanged(spark, tmp_path, odd_docs, stage, leaving):
+    items = small_table(spark, [(1, None), (2, ""), (None, "what is asked")], "item_id long, text string")
+    save_table(items, str(tmp_path), "benchmark")
+    kept = materialize(stage(spark, odd_docs, str(tmp_path)))
+    expected = [row for row in odd_docs.collect() if row.doc_id not in leaving]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(row.doc_id for row in expected)
+    assert kept.dtypes == odd_docs.dtypes and set(kept.collect()) == set(expected)
+
+
+def test_every_odd_row_is_packed(spark, tmp_path, odd_docs):
+    pieces = corpus_pipeline.pack_sequences(spark, odd_docs, str(tmp_path)).collect()
+    assert Counter(row.doc_id for row in pieces if row.piece == 0) == Counter(row.doc_id for row in odd_docs.collect())
+    assert [row.length for row in pieces if row.doc_id in (NULL, EMPTY)] == [1, 1]
+    assert {(row.doc_id, row.length) for row in pieces if row.piece > 0} == {(LONG, 1024)}
+
+
+def test_lines_are_removed_from_a_table_without_lengths(spark, tmp_path):
+    docs = small_table(spark, [(1, "one two\nthree"), (2, "four\nTwo one")], "doc_id long, text string")
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    assert sorted(kept.collect()) == [(1, "one two\nthree"), (2, "four")]
+
+
+def test_an_empty_corpus_leaves_only_its_empty_result_behind(spark, tmp_path):
     save_table(small_table(spark, [], "doc_id long, text string, n_chars long"), str(tmp_path), "documents")
     save_table(small_table(spark, [], "item_id long, text string"), str(tmp_path), "benchmark")
+    scratch = Path(urlparse(application_folder(spark)).path)
+    before = set(scratch.glob("*"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert len(set(scratch.glob("*")) - before) == 1
