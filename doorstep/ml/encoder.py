@@ -7,7 +7,6 @@ value and a value that it has not seen.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -25,10 +24,10 @@ from doorstep.columns import (
     UNKNOWN,
     VOCABULARIES,
 )
-from doorstep.concurrency import map_concurrently
+from doorstep.functions.categories import cleaned
 from doorstep.functions.wide import in_own_stage
 from doorstep.operators.cleaning import index_categories
-from doorstep.operators.medians import RANK_ERROR, estimate_medians, exact_medians
+from doorstep.operators.medians import RANK_ERROR, medians_and_counts
 
 FEATURES = "features"
 
@@ -125,17 +124,13 @@ class InputEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
         self._set(rankError=rankError)
 
     def _fit(self, dataset: DataFrame) -> InputEncoderModel:
-        passes = [partial(learn_medians, rank_error=self.getOrDefault(self.rankError)), learn_categories]
-        return InputEncoderModel(*map_concurrently(dataset.sparkSession, lambda learn: learn(dataset), passes))
-
-
-def learn_medians(rows: DataFrame, rank_error: float = RANK_ERROR) -> dict[str, float]:
-    """The median of each imputed input that has any value; exact if ``rank_error`` is 0."""
-    if rank_error:
-        found = dict(estimate_medians(rows, IMPUTED_INPUTS, rank_error).select("column_name", "median").collect())
-    else:
-        found = exact_medians(rows, IMPUTED_INPUTS)
-    return {name: median for name, median in found.items() if median is not None}
+        clean = dataset.select(*IMPUTED_INPUTS, *(cleaned(name).alias(name) for name in CATEGORIES))
+        values = [(name, value) for name in CATEGORIES for value in sorted({*VOCABULARIES[name], UNKNOWN})]
+        conditions = [f"{name} = '{value}'" for name, value in values]
+        medians, counts = medians_and_counts(clean, IMPUTED_INPUTS, conditions, self.getOrDefault(self.rankError))
+        ranked = sorted((-count, *value) for value, count in zip(values, counts, strict=True) if count)
+        categories = {name: [value for _, category, value in ranked if category == name] for name in CATEGORIES}
+        return InputEncoderModel(medians, categories)
 
 
 def learn_categories(rows: DataFrame) -> dict[str, list[str]]:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from doorstep.functions.readings import known
@@ -17,27 +17,36 @@ RANK_ERROR = 0.001
 SKETCHES_PER_MERGE = 512
 
 _SUMMARY_LAYOUT = "column_name string, n_values bigint, n_missing bigint, spaced array<double>"
+_CONDITION = "condition "
 
 
-def _sketch(rows: DataFrame, columns: Sequence[str], shares: list[float], rank_error: float) -> DataFrame:
+def _sketch(
+    rows: DataFrame, columns: Sequence[str], shares: list[float], rank_error: float, conditions: Sequence[str] = ()
+) -> DataFrame:
     """One row per column with its counts and estimated ``quantiles``, from a single pass that keeps the scan's tasks.
 
     Sketches are merged in groups, and each group is reduced to evenly spaced quantiles. Weighted by the values that
     they stand for, those of all groups give the result. Half of the rank error goes to that spacing, and a quarter to
     the sketches, which leaves room for what merging adds.
+
+    Each of the ``conditions`` gets a row too, named by its place among them, whose ``n_values`` rows meet it.
     """
     steps = 2 * math.ceil(1 / rank_error)
     spaced = f"CAST(split('{' '.join(str(step / steps) for step in range(1, steps + 1))}', ' ') AS ARRAY<DOUBLE>)"
-    summaries = ", ".join(
+    summaries = [
         f"""struct('{name}' AS column_name, count(`{name}`) AS n_values, count(*) - count(`{name}`) AS n_missing,
             percentile_approx(`{name}`, {spaced}, {2 * steps}) AS spaced)"""
         for name in columns
-    )
-    group = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("_group")
+    ] + [
+        f"""struct('{_CONDITION}{place}' AS column_name, count_if({condition}) AS n_values, 0L AS n_missing,
+            CAST(NULL AS ARRAY<DOUBLE>) AS spaced)"""
+        for place, condition in enumerate(conditions)
+    ]
+    group = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
     points = (
-        rows.select(group, *(known(F.col(name)).alias(name) for name in columns))
+        rows.withColumns({"_group": group, **{name: known(F.col(name)) for name in columns}})
         .groupBy("_group")
-        .agg(F.expr(f"array({summaries}) AS summaries"))
+        .agg(F.expr(f"array({', '.join(summaries)}) AS summaries"))
         .selectExpr("inline(summaries)")
         .union(small_table(rows.sparkSession, ((name, 0, 0, None) for name in columns), _SUMMARY_LAYOUT))
         .selectExpr("* EXCEPT (spaced)", "posexplode_outer(spaced) AS (step, value)")
@@ -75,6 +84,14 @@ def _values_in_brackets(rows: DataFrame, brackets: Mapping[str, tuple[int, float
     return dict(found.select("column_name", "value").collect())
 
 
+def _settled(rows: DataFrame, sketches: Sequence[Row]) -> dict[str, float]:
+    """The exact median of each sketched column, whose two ``quantiles`` are likely to bracket it."""
+    brackets = {sketch.column_name: ((sketch.n_values + 1) // 2, *sketch.quantiles) for sketch in sketches}
+    found = _values_in_brackets(rows, brackets)
+    missed = {name: (place, -math.inf, math.inf) for name, (place, _, _) in brackets.items() if name not in found}
+    return found | _values_in_brackets(rows, missed)
+
+
 def exact_medians(rows: DataFrame, columns: Sequence[str], margin: float = RANK_ERROR) -> dict[str, float | None]:
     """Each column's value at place ceil(n/2), or None if it has no value.
 
@@ -83,7 +100,19 @@ def exact_medians(rows: DataFrame, columns: Sequence[str], margin: float = RANK_
     bracket, and orders only the sliver inside it. Should a bracket miss, the whole column is ordered.
     """
     sketches = _sketch(rows, columns, [0.5 - margin, 0.5 + margin], RANK_ERROR).where("n_values > 0").collect()
-    brackets = {sketch.column_name: ((sketch.n_values + 1) // 2, *sketch.quantiles) for sketch in sketches}
-    found = _values_in_brackets(rows, brackets)
-    missed = {name: (place, -math.inf, math.inf) for name, (place, _, _) in brackets.items() if name not in found}
-    return dict.fromkeys(columns) | found | _values_in_brackets(rows, missed)
+    return dict.fromkeys(columns) | _settled(rows, sketches)
+
+
+def medians_and_counts(
+    rows: DataFrame, columns: Sequence[str], conditions: Sequence[str], rank_error: float = RANK_ERROR
+) -> tuple[dict[str, float], list[int]]:
+    """The median of each column that has a value, and how many rows meet each SQL condition, counted on the same pass.
+
+    The medians are those of ``estimate_medians``, or of ``exact_medians`` if ``rank_error`` is 0.
+    """
+    shares = [0.5] if rank_error else [0.5 - RANK_ERROR, 0.5 + RANK_ERROR]
+    sketches = _sketch(rows, columns, shares, rank_error or RANK_ERROR, conditions).where("n_values > 0").collect()
+    sizes = {sketch.column_name: sketch.n_values for sketch in sketches}
+    numeric = [sketch for sketch in sketches if sketch.column_name in columns]
+    medians = {sketch.column_name: sketch.quantiles[0] for sketch in numeric} if rank_error else _settled(rows, numeric)
+    return medians, [sizes.get(f"{_CONDITION}{place}", 0) for place in range(len(conditions))]
