@@ -78,8 +78,10 @@ def _as_measurements(joined: DataFrame, rules: FeatureRules) -> DataFrame:
     return joined.withColumns(derived).selectExpr(*layouts.column_names(layouts.MEASUREMENTS), *placement)
 
 
-def _traces(tables: Mapping[str, DataFrame], register: DataFrame, rules: FeatureRules) -> Traces:
-    slices = plan_slices(tables, [name for name in REQUIRED_TABLES if name in tables])
+def _traces(
+    tables: Mapping[str, DataFrame], register: DataFrame, rules: FeatureRules, unfiltered: Sequence[DataFrame] = ()
+) -> Traces:
+    slices = plan_slices(tables, [name for name in REQUIRED_TABLES if name in tables], unfiltered)
     dealt = _as_measurements(_join_in_slices(tables, register, slices), rules)
     lumpy = _as_measurements(_join_lumpy_files(tables, register, slices), rules) if slices.lumpy else None
     return Traces(slices, dealt, lumpy)
@@ -90,7 +92,8 @@ def extract_traces(raw: Telemetry, rules: FeatureRules = DEFAULT_RULES) -> Trace
 
     In a session from ``build_session`` each table is shuffled once, and neighbour features need no further shuffle.
     """
-    return _traces(_joinable_tables(raw), raw.upload_files, rules)
+    tables = _joinable_tables(raw)
+    return _traces(tables, raw.upload_files, rules, [getattr(raw, name) for name in tables])
 
 
 def extract_measurements(raw: Telemetry, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:

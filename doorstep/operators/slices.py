@@ -115,12 +115,11 @@ def _quoted(rows: DataFrame) -> list[str]:
     return [f"`{name}`" for name in rows.columns]
 
 
-def _stretches(keys: DataFrame, required: Sequence[str], slices: int) -> list[Row]:
-    """One row for each slice's worth of a file after its first, so about ``slices`` rows at most.
+def _stretches(keys: DataFrame, required: Sequence[str], rows_per_slice: float) -> list[Row]:
+    """One row for each slice's worth of a file after its first, so about MAX_SLICES rows at most.
 
     A stretch has its ``number`` in the file, its first possible ``cut``, and the ``heap`` that fills it alone, if any.
     """
-    rows_per_slice = max(1.0, keys.count() / slices)
     fraction = min(1.0, _SAMPLED_PER_SLICE / rows_per_slice)
     full_weight = rows_per_slice * fraction
     # Drawing by row shows where the rows are. Drawing by key finds the same measurements in every table.
@@ -146,17 +145,23 @@ def _stretches(keys: DataFrame, required: Sequence[str], slices: int) -> list[Ro
     )
 
 
-def plan_slices(tables: Mapping[str, DataFrame], required: Sequence[str]) -> Slices:
-    """Choose the cuts for tables with measurement keys. A measurement exists if all ``required`` tables have it."""
+def plan_slices(tables: Mapping[str, DataFrame], required: Sequence[str], unfiltered: Sequence[DataFrame] = ()) -> Slices:
+    """Choose the cuts for tables with measurement keys. A measurement exists if all ``required`` tables have it.
+
+    If the tables are filtered, give the ``unfiltered`` ones too. Slices are then sized by the counts in their Parquet
+    footers, without a pass over the rows.
+    """
     spark = next(iter(tables.values())).sparkSession
     min_bytes = int(spark.conf.get(MIN_SLICE_BYTES_SETTING, str(DEFAULT_MIN_SLICE_BYTES)))
     affordable = sum(map(estimated_bytes, tables.values())) // min_bytes
     if affordable < SLICES_PER_TASK:
         return Slices()
     slices = min(affordable, SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
+    total = reduce(DataFrame.union, (rows.selectExpr("1") for rows in unfiltered or tables.values())).count()
+    sampled = _stretches(stacked_keys(tables), required, max(1.0, total / slices))
 
     cuts, lumpy, owners = {}, [], {}
-    in_order = sorted(_stretches(stacked_keys(tables), required, slices), key=attrgetter("id_file", "number"))
+    in_order = sorted(sampled, key=attrgetter("id_file", "number"))
     for file, of_file in groupby(in_order, key=attrgetter("id_file")):
         stretches = list(of_file)
         with_cut = [stretch for stretch in stretches if stretch.cut]
