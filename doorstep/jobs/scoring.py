@@ -4,7 +4,7 @@ from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doorstep.columns import MODEL_INPUTS
+from doorstep.columns import MEASUREMENT_KEY, MODEL_INPUTS
 from doorstep.jobs.config import JobConfig
 from doorstep.jobs.extraction import checked_traces
 from doorstep.jobs.features import MEASUREMENT_FEATURES
@@ -13,6 +13,7 @@ from doorstep.ml.classifiers import classifier_of, score
 from doorstep.ml.encoder import FEATURES
 from doorstep.ml.forests import StoredForests
 from doorstep.ml.inspection import encoder_of
+from doorstep.ml.networks import StoredNetwork
 from doorstep.ml.store import load_model
 from doorstep.operators.features import add_measurement_features, featured_measurements
 from doorstep.operators.metrics import count_classes
@@ -23,6 +24,7 @@ from doorstep.sources.tables import read_table, save_table
 
 PREDICTIONS = "predictions"
 LEGACY_PREDICTIONS = "legacy_predictions"
+NETWORK_PREDICTIONS = "network_predictions"
 COMBINATION_CLASSES = "combination_classes"
 STAYS = "stays"
 
@@ -55,6 +57,14 @@ def run_legacy_scoring(spark: SparkSession, config: JobConfig) -> DataFrame:
     return save_table(forest.score(features).select(*VERDICT), config.output_dir, LEGACY_PREDICTIONS)
 
 
+def run_network_scoring(spark: SparkSession, config: JobConfig) -> DataFrame:
+    """Score the raw tables with the stored neural network and save its raw scores and predictions."""
+    network = StoredNetwork.read(spark, config.input_dir)
+    features = featured_measurements(read_telemetry(spark, config.input_dir), config.rules)
+    scored = network.score(features).select(*MEASUREMENT_KEY, "raw_score", "prediction")
+    return save_table(scored, config.output_dir, NETWORK_PREDICTIONS)
+
+
 def save_stays(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Score the raw tables with the newest stored forest and save the uninterrupted indoor and outdoor stays."""
     forest = StoredForests.read(spark, config.input_dir).newest()

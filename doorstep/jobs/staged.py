@@ -17,6 +17,7 @@ from doorstep.jobs import comparison, extraction, features, scoring, training, v
 from doorstep.jobs.config import RESUME, JobConfig, load_config
 from doorstep.ml.classifiers import GBT, RANDOM_FOREST
 from doorstep.ml.forests import FOREST_TABLE
+from doorstep.ml.networks import NETWORK_TABLE
 from doorstep.sources import files, layouts
 from doorstep.sources.schemas import schema_path
 from doorstep.sources.tables import small_table, table_path
@@ -109,6 +110,9 @@ def available_jobs(config: JobConfig) -> dict[str, dict[str, Task]]:
             "count": making(scoring.classify_combinations, [featured, forest], scoring.COMBINATION_CLASSES),
         },
         "legacy_scoring": {"predict": making(scoring.run_legacy_scoring, [*raw, forests], scoring.LEGACY_PREDICTIONS)},
+        "network_scoring": {
+            "predict": making(scoring.run_network_scoring, [*raw, given(NETWORK_TABLE)], scoring.NETWORK_PREDICTIONS)
+        },
         "stays": {"summarise": making(scoring.save_stays, [*raw, forests], scoring.STAYS)},
         "comparison": {"compare": making(comparison.compare_candidates, [*labelled, *candidates], *comparison.REPORTS)},
         "forest_selection": {

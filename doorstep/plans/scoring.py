@@ -8,15 +8,24 @@ from doorstep.columns import MEASUREMENT_KEY
 from doorstep.jobs.config import JobConfig, save_config
 from doorstep.jobs.extraction import checked_traces
 from doorstep.jobs.features import save_measurement_features
-from doorstep.jobs.scoring import PREDICTIONS, VERDICT, agreement, classify_combinations, run_scoring
+from doorstep.jobs.scoring import (
+    PREDICTIONS,
+    VERDICT,
+    agreement,
+    classify_combinations,
+    run_network_scoring,
+    run_scoring,
+)
 from doorstep.jobs.staged import run_config_file
 from doorstep.jobs.training import distinct_forest_folder
 from doorstep.jobs.vectors import run_vector_scoring
 from doorstep.ml.encoder import FEATURES
 from doorstep.ml.external import Predictor, score_by_wifi, score_externally
 from doorstep.ml.forests import StoredForests
+from doorstep.ml.networks import StoredNetwork
 from doorstep.ml.store import load_model, model_card
-from doorstep.plans.common import new_run, telemetry_features
+from doorstep.operators import metrics
+from doorstep.plans.common import labelled_features, new_run, telemetry_features
 from doorstep.plans.training import DISTINCT_ROWS, PRODUCTION, forest_training_job, training_job_gbt
 from doorstep.sources import files
 from doorstep.sources.tables import read_table
@@ -69,3 +78,14 @@ def external_model_score(spark: SparkSession, data_dir: str, load: Callable[[],
     features = telemetry_features(spark, data_dir)
     scored = score_externally(features, load) if load else score_by_wifi(features)
     return scored.select(*MEASUREMENT_KEY, "prediction")
+
+
+def network_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved raw score and prediction of the stored neural network for every located measurement."""
+    return run_network_scoring(spark, new_run(spark, data_dir))
+
+
+def network_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored network's confusion counts and accuracy on each labelled table, to check before relying on it."""
+    scored = StoredNetwork.read(spark, data_dir).score(labelled_features(spark, data_dir))
+    return metrics.confusion_counts(scored, ["origin"]).withColumn("accuracy", metrics.accuracy())

@@ -1,5 +1,37 @@
 """The results of ``plans.scoring`` in DuckDB's SQL. Learned models have no statement."""
 
-from doorstep.plans.telemetry_sql import MEASUREMENTS
+from doorstep.plans.encoding_sql import dummies
+from doorstep.plans.labelled_sql import LABELLED_FEATURES
+from doorstep.plans.telemetry_sql import MEASUREMENT_FEATURES, MEASUREMENTS
+
+
+def _layer(number: int, activation: str) -> str:
+    return f"""layer_{number} AS (
+        SELECT row_no, w.unit, {activation} AS value
+        FROM (FROM layer_{number - 1} UNION ALL SELECT row_no, 0, 1 FROM finite) earlier
+        JOIN external_net w ON w.layer = {number} AND w.from_unit = earlier.unit GROUP BY row_no, w.unit)"""
+
+
+def _network_scored(features: str) -> str:
+    """Featured rows with the raw score and prediction of a network of three layers."""
+    inputs = ", ".join(f"({expression})::DOUBLE" for _, expression in sorted(dummies().items()))
+    total = "sum(earlier.value * weight)"
+    return f"""
+    WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS row_no, *, [{inputs}] AS inputs FROM ({features})),
+    finite AS (SELECT row_no, inputs FROM numbered WHERE isfinite(list_min(inputs)) AND isfinite(list_max(inputs))),
+    layer_0 AS (SELECT row_no, generate_subscripts(inputs, 1) AS unit, unnest(inputs) AS value FROM finite),
+    {_layer(1, f"greatest({total}, 0)")}, {_layer(2, f"greatest({total}, 0)")}, {_layer(3, total)}
+    SELECT numbered.*, value AS raw_score, (value > 0)::INT AS prediction
+    FROM numbered LEFT JOIN layer_3 USING (row_no)"""
+
 
 WIFI_RULE_PREDICTIONS = f"SELECT id_file, id_state, 1 - wifi_connected_int AS prediction FROM ({MEASUREMENTS})"
+
+NETWORK_SCORES = f"SELECT id_file, id_state, raw_score, prediction FROM ({_network_scored(MEASUREMENT_FEATURES)})"
+
+NETWORK_QUALITY = f"""
+SELECT origin, count(*) FILTER (y = 0 AND prediction = 0) AS tn, count(*) FILTER (y = 0 AND prediction = 1) AS fp,
+       count(*) FILTER (y = 1 AND prediction = 0) AS fn, count(*) FILTER (y = 1 AND prediction = 1) AS tp,
+       coalesce((tn + tp) / nullif(tn + fp + fn + tp, 0), 0) AS accuracy
+FROM ({_network_scored(LABELLED_FEATURES)}) GROUP BY origin
+"""

@@ -28,6 +28,7 @@ LABELLED_TABLES = ("env_indoor", "env_outdoor", "geo_labeled", "man_labeled")
 LABELLED = f"{_KEY}, env_label string, stime string, wifi_connected boolean, {_READINGS_AND_CATEGORIES}"
 
 FOREST_NODES = "model string, tree int, node bigint, feature string, threshold double, outdoor_permille int"
+NETWORK_WEIGHTS = "layer bigint, unit bigint, from_unit bigint, weight double"
 
 MEASUREMENTS = """
     id_file bigint, id_state bigint, day int, month int, year int, stime bigint, stime_sec bigint,

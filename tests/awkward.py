@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from doorstep.ml.forests import FOREST_TABLE
+from doorstep.ml.networks import NETWORK_TABLE
 from doorstep.sources import layouts
 
 _IDS = ("id", "id_file", "id_state")
@@ -42,10 +43,10 @@ def _with_broken_nodes(table: pa.Table, draw: random.Random) -> pa.Table:
 def write_awkward_copy(source: Path, target: Path) -> None:
     """Write every input table of ``source`` to ``target``, the same way on every run."""
     draw = random.Random(7)
-    for name in (*layouts.TELEMETRY, *layouts.LABELLED_TABLES, FOREST_TABLE):
+    for name in (*layouts.TELEMETRY, *layouts.LABELLED_TABLES, FOREST_TABLE, NETWORK_TABLE):
         table = pq.read_table(source / f"{name}.parquet")
         if name == FOREST_TABLE:
             table = _with_broken_nodes(table, draw)
-        elif name != "upload_files":
+        elif name not in ("upload_files", NETWORK_TABLE):
             table = _with_awkward_rows(table, draw)
         pq.write_table(table, target / f"{name}.parquet")

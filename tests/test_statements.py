@@ -77,6 +77,8 @@ STATEMENTS = {
     forests.feature_auc: forests_sql.READING_AREAS,
     forests.select_best_model: forests_sql.RANKING,
     scoring.external_model_score: scoring_sql.WIFI_RULE_PREDICTIONS,
+    scoring.network_scoring_job: scoring_sql.NETWORK_SCORES,
+    scoring.network_quality: scoring_sql.NETWORK_QUALITY,
 }
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
