@@ -12,7 +12,7 @@ from doorstep.functions.readings import without_spikes
 from doorstep.functions.times import round_to_seconds
 from doorstep.operators import narrowing
 from doorstep.operators.skew import SALT, Salting
-from doorstep.operators.slices import BORROWED, SLICE, Slices, Traces, plan_slices
+from doorstep.operators.slices import BORROWED, PLACEMENT, Slices, Traces, plan_slices
 from doorstep.rules import DEFAULT_RULES, FeatureRules
 from doorstep.sources import layouts
 from doorstep.sources.inputs import Telemetry
@@ -74,7 +74,7 @@ def _as_measurements(joined: DataFrame, rules: FeatureRules) -> DataFrame:
         "wifi_connected_int": F.zeroifnull("wifi_connected_int"),
         **{axis: without_spikes(F.col("magnet_x" if rules.copy_magnet_x else axis)) for axis in MAGNET_AXES},
     }
-    placement = [name for name in (SLICE, BORROWED) if name in joined.columns]
+    placement = [name for name in PLACEMENT if name in joined.columns]
     return joined.withColumns(derived).selectExpr(*layouts.column_names(layouts.MEASUREMENTS), *placement)
 
 

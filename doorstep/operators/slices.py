@@ -2,6 +2,7 @@
 
 An ordinary file goes to one task. A crowded file is cut by ``id_state`` into slices that overlap: each borrows
 rows from either side, up to a measurement that is known to exist, so all its own rows find their neighbours in it.
+The slices of a file go to the tasks in turn, so no task gets two of them before every task has one.
 The cuts come from a sample. Only the balance of the work depends on that sample; the results never do.
 """
 
@@ -24,17 +25,21 @@ from doorstep.sources.tables import estimated_bytes, small_table
 MIN_SLICE_BYTES_SETTING = "spark.doorstep.minSliceBytes"
 DEFAULT_MIN_SLICE_BYTES = 256 * 1024
 
-# Slices reach their tasks by hash, so they even out only if each task gets many.
+# Files smaller than a slice reach their tasks by hash, so they even out best if each task gets many.
 SLICES_PER_TASK = 64
 
 # This bounds the sample, and the cuts that are fetched and broadcast, whatever the size of the tables.
 MAX_SLICES = 50_000
 _SAMPLED_PER_SLICE = 200
 
-# A file is lumpy if a stretch of more than this many slices offers no place for a cut.
-_LARGEST_LUMP = 8
+# A file is lumpy if a stretch of more than this many slices offers no place for a cut. Where MAX_SLICES makes the
+# slices larger, fewer are tolerated, down to the least that a sample can tell from chance.
+_LARGEST_LUMP, _SMALLEST_LUMP = 8, 2
 
-SLICE, BORROWED = "_slice", "_borrowed"
+SLICE, TASK, BORROWED = "_slice", "_task", "_borrowed"
+
+# The columns that dealing adds.
+PLACEMENT = (SLICE, TASK, BORROWED)
 
 
 def stacked_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -59,39 +64,46 @@ class Slices:
 
     @property
     def key(self) -> list[str]:
-        """The columns that dealt rows are partitioned by."""
-        return ["id_file", SLICE] if self.cuts else ["id_file"]
+        """The columns by which dealt rows can be joined or grouped without another shuffle."""
+        return ["id_file", SLICE, TASK] if self.cuts else ["id_file"]
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Partition the rows of all but the lumpy files. Those in an overlap come once more, marked as BORROWED."""
         if self.lumpy:
             rows = rows.where(~F.col("id_file").isin(*self.lumpy))
         if not self.cuts:
-            return rows.selectExpr("*", f"false AS {BORROWED}").repartition(*self.key)
+            return self._to_tasks(rows.selectExpr("*", f"false AS {BORROWED}"))
         search = _count_cuts_below(max(map(len, self.cuts.values())))
         first = "if(id_state <= get(_reaches, _below_0 - 1), _below_0 - 1, _below_0)"
         last = "if(id_state = get(_ends, _below_0), _below_0 + 1, _below_0)"
         outside = f"(id_state <= get(_ends, {SLICE} - 1) OR id_state > get(_ends, {SLICE})) IS TRUE"
         # No search column may pass the explode: a filter on one would be pushed down and triple in size at each step.
-        return (
+        return self._to_tasks(
             self._with_cuts(rows)
             .selectExpr("*", *search)
             .selectExpr(*_quoted(rows), "_ends", f"explode(sequence({first}, {last})) AS {SLICE}")
             .selectExpr(*_quoted(rows), SLICE, f"{outside} AS {BORROWED}")
-            .repartition(*self.key)
         )
 
     def deal_files(self, files: DataFrame) -> DataFrame:
         """The ``key`` of every slice of these files, once each, partitioned like dealt rows."""
+        files = files.select("id_file")
         if self.cuts:
             every_slice = f"explode(sequence(0, zeroifnull(array_size(_ends)))) AS {SLICE}"
             files = self._with_cuts(files).selectExpr("id_file", every_slice)
-        return files.select(*self.key).repartition(*self.key).distinct()
+        return self._to_tasks(files).distinct()
 
     def of_lumpy_files(self, rows: DataFrame) -> DataFrame:
         """The rows that ``deal`` leaves out."""
         return rows.where(F.col("id_file").isin(*self.lumpy))
 
+    def _to_tasks(self, rows: DataFrame) -> DataFrame:
+        if not self.cuts:
+            return rows.repartition("id_file")
+        tasks = shuffle_partitions(rows.sparkSession)
+        in_turn = F.expr(f"int(pmod(bigint(hash(id_file)) + {SLICE}, {tasks}))")
+        return rows.withColumn(TASK, in_turn).repartitionById(tasks, TASK)
+
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
         per_file = ((file, *zip(*cuts, strict=True)) for file, cuts in self.cuts.items())
         layout = "id_file bigint, _ends array<bigint>, _reaches array<bigint>"
@@ -145,7 +157,9 @@ def _stretches(keys: DataFrame, required: Sequence[str], rows_per_slice: float)
     )
 
 
-def plan_slices(tables: Mapping[str, DataFrame], required: Sequence[str], unfiltered: Sequence[DataFrame] = ()) -> Slices:
+def plan_slices(
+    tables: Mapping[str, DataFrame], required: Sequence[str], unfiltered: Sequence[DataFrame] = ()
+) -> Slices:
     """Choose the cuts for tables with measurement keys. A measurement exists if all ``required`` tables have it.
 
     If the tables are filtered, give the ``unfiltered`` ones too. Slices are then sized by the counts in their Parquet
@@ -156,7 +170,9 @@ def plan_slices(tables: Mapping[str, DataFrame], required: Sequence[str], unfilt
     affordable = sum(map(estimated_bytes, tables.values())) // min_bytes
     if affordable < SLICES_PER_TASK:
         return Slices()
-    slices = min(affordable, SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
+    wanted = min(affordable, SLICES_PER_TASK * shuffle_partitions(spark))
+    slices = min(wanted, MAX_SLICES)
+    tolerated_lump = max(_SMALLEST_LUMP, _LARGEST_LUMP * slices // wanted)
     total = reduce(DataFrame.union, (rows.selectExpr("1") for rows in unfiltered or tables.values())).count()
     sampled = _stretches(stacked_keys(tables), required, max(1.0, total / slices))
 
@@ -166,7 +182,7 @@ def plan_slices(tables: Mapping[str, DataFrame], required: Sequence[str], unfilt
         stretches = list(of_file)
         with_cut = [stretch for stretch in stretches if stretch.cut]
         bounds = [0, *(stretch.number for stretch in with_cut), stretches[-1].number + 1]
-        if max(upper - lower for lower, upper in pairwise(bounds)) > _LARGEST_LUMP:
+        if max(upper - lower for lower, upper in pairwise(bounds)) > tolerated_lump:
             lumpy.append(file)
             owners |= {(file, stretch.heap.id_state): stretch.heap.owner for stretch in stretches if stretch.heap}
         elif with_cut:
@@ -216,4 +232,4 @@ class Traces:
 
 
 def _own_rows(dealt: DataFrame) -> DataFrame:
-    return dealt.where(f"NOT {BORROWED}").drop(SLICE, BORROWED)
+    return dealt.where(f"NOT {BORROWED}").drop(*PLACEMENT)

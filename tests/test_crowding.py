@@ -92,6 +92,24 @@ def test_the_largest_number_of_cuts_can_be_searched(spark):
     assert dealt.where(f"NOT {BORROWED} AND {SLICE} = id_state div 4").count() == 4 * MAX_SLICES
 
 
+def test_no_task_gets_two_slices_of_a_file_before_each_has_one(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 50)
+    slices = Slices(cuts={CROWDED: [(end, end + 1) for end in range(9, 490, 10)]})
+    dealt = slices.deal(spark.range(500).selectExpr(f"{CROWDED}L AS id_file", "id AS id_state"))
+    assert largest_share(dealt.where(f"NOT {BORROWED}")) == 1 / 50
+
+
+@pytest.mark.parametrize(("heap_every", "lumpy"), [(12, [CROWDED]), (500, [])])
+def test_capped_slices_tolerate_no_heap_of_several_task_shares(
+    spark, as_if_large, set_conf, monkeypatch, heap_every, lumpy
+):
+    set_conf("spark.sql.shuffle.partitions", 24)
+    monkeypatch.setattr("doorstep.operators.slices.MAX_SLICES", 60)
+    heaped = f"id % {heap_every} = 0"
+    keys = [f"if(id % 3 = 0 OR {heaped}, {CROWDED}, 2 + id) AS id_file", f"if({heaped}, 30000, id) AS id_state"]
+    assert Traces.of(materialize(spark.range(60_000).selectExpr(*keys))).slices.lumpy == lumpy
+
+
 def test_a_sample_cuts_unevenly_spaced_ids_evenly(spark, as_if_large):
     keys = [f"if(id % 3 = 0, {CROWDED}, 2 + id div 50) AS id_file", "id * id * id AS id_state"]
     rows = spark.range(300_000).selectExpr(*keys)
@@ -106,7 +124,7 @@ def test_a_crowded_file_needs_no_further_shuffle(spark, as_if_large, tmp_path):
     traces = extract_traces(saved(spark, random_tables(random.Random(1)), tmp_path))
     assert len(traces.slices.cuts[CROWDED]) > 30 and not traces.slices.lumpy
     features = add_measurement_features(traces)
-    assert physical_plan(features).count("Exchange hashpartitioning") == 7
+    assert physical_plan(features).count(" Exchange ") == 7
     assert_matches_sql(features, telemetry_sql.MEASUREMENT_FEATURES, tmp_path)
 
 
