@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm import verification
@@ -155,6 +155,16 @@ def _repeated_lines(docs: DataFrame, threshold: Fraction, counter_slots: int, ce
     return removed.groupBy("doc_id", "text_hash").agg(numbers.alias("removed_lines"))
 
 
+def _without_lines(text: Column, numbers: Column) -> Column:
+    """The text without the lines of these ``numbers``. Binding the lines to a lambda variable splits it just once."""
+
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    return F.transform(F.array(F.split(text, "\n")), rest)[0]
+
+
 def dedup_lines(
     docs: DataFrame,
     threshold: float = THRESHOLD,
@@ -182,15 +192,12 @@ def dedup_lines(
     docs = docs.drop(numbers_column)
     wrapped = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.struct("*").alias("row"))
     joined = wrapped.join(repeated, ["doc_id", "text_hash"], "left")
-    changed = F.col("removed_lines").isNotNull()
-    split = joined.withColumn("lines", F.when(changed, F.split("row.text", "\n")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
-    rest = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
-    rewritten = split.select(
-        F.col("row").withField("text", F.when(changed, rest).otherwise(F.col("row.text"))).alias("row"),
-        F.coalesce("removed_lines", F.array()).alias("removed_lines"),
-    )
-    return rewritten.select("row.*", F.col("removed_lines").alias(numbers_column))
+    old, numbers = F.col("row.text"), F.col("removed_lines")
+    new = F.when(numbers.isNotNull(), _without_lines(old, numbers)).otherwise(old)
+    # A generator keeps the optimizer from rewriting the text again for a filter on it.
+    rewritten = joined.select("row", numbers, F.explode(F.array(new)).alias("text"))
+    rewritten = rewritten.withColumn("row", F.col("row").withField("text", F.col("text")))
+    return rewritten.select("row.*", F.coalesce(numbers, F.array()).alias(numbers_column))
 
 
 def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, length_column: str = "n_chars") -> DataFrame:

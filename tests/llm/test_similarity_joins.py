@@ -16,6 +16,7 @@ from doorstep.llm.arrays import bounds_of, mix, raw_bytes
 from doorstep.llm.candidates import Sets, parcels
 from doorstep.llm.components import connected_components
 from doorstep.sources.tables import read_table, small_table
+from tests.builders import physical_plan
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, invented_words, keeps_other_columns
 
@@ -192,6 +193,13 @@ def test_rows_that_share_an_id_keep_one_copy_of_their_common_line(spark):
     assert sorted(line for row in found.collect() for line in row.text.split("\n")) == ["common line", "other", "own"]
 
 
+def test_a_text_of_very_many_lines_is_split_once_even_under_a_filter(spark):
+    lines = [f"a{number} b{number}" for number in range(100_000)]
+    kept = line_dedup.drop_repeated_lines(documents(spark, [(1, "\n".join(lines + lines[::2])), (2, lines[7])]))
+    assert physical_plan(kept).count("split(") == 1
+    assert_same_rows(kept.select("doc_id", "text"), [(1, "\n".join(lines))])
+
+
 def test_tokens_are_ordered_by_rarity():
     texts = pa.array(["often seldom sometimes", "often sometimes\noften"])
     counts = np.bincount((line_dedup.token_sets(texts)[0].elements % np.uint64(999)).astype(int), minlength=999)
