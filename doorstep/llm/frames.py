@@ -104,14 +104,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "in
     return rows.join(keyed, F.struct(*keys) == F.col("summary_key"), how).drop("summary_key")
 
 
-def possibly_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All documents whose ``doc_id`` is in ``wanted`` and a few more, found without shuffling them.
+def possibly_among(rows: DataFrame, wanted: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """All rows whose id is in ``wanted`` and a few more, found without shuffling them.
 
     What is broadcast is a set of at most ID_FILTER_SLOTS hash slots. The more ids are wanted, the more others pass.
     """
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_FILTER_SLOTS))
+    slot = F.pmod(F.xxhash64(id_column), F.lit(ID_FILTER_SLOTS))
     slots = wanted.select(slot.alias("wanted_slot")).distinct()
-    return docs.join(F.broadcast(slots), slot == slots["wanted_slot"], "left_semi")
+    return rows.join(F.broadcast(slots), slot == slots["wanted_slot"], "left_semi")
 
 
 def bounded_sample(rows: DataFrame, limit: int, stratum: Column | None = None) -> DataFrame:

@@ -122,17 +122,19 @@ def _near_matches(docs: DataFrame, members: DataFrame, threshold: Fraction, cell
         for places, sets in map(_placed_sets, slices):
             yield *places, sets.members(), as_binary(sets.elements, sets.bounds)
 
-    def matched(cells: DataFrame, wanted: DataFrame) -> DataFrame:
-        sets = map_texts(possibly_among(docs, wanted), load, f"{_PLACE_LAYOUT}, member long, elements binary")
+    def matched(cells: DataFrame, sets: DataFrame) -> DataFrame:
         return verification.find_partners(cells, sets, _PLACE, threshold, partial(np.argmax, axis=1)).select(*_PLACE)
 
-    settled = matched(verification.overlapping_cells(members), members)
+    lines = map_texts(possibly_among(docs, members), load, f"{_PLACE_LAYOUT}, member long, elements binary")
+    candidates = materialize(possibly_among(lines, members, "member"))
+    settled = matched(verification.overlapping_cells(members), candidates)
     cut = members.where("parts > 1")
     if cut.isEmpty():
         return settled
     settled = materialize(settled)
     still_open = materialize(cut.join(settled, list(_PLACE), "left_anti"))
-    return settled.union(matched(verification.closing_cells(cut, still_open, cell_sets), cut))
+    closing = verification.closing_cells(cut, still_open, cell_sets)
+    return settled.union(matched(closing, possibly_among(candidates, cut, "member")))
 
 
 def _repeated_lines(docs: DataFrame, threshold: Fraction, counter_slots: int, cell_sets: int) -> DataFrame:
@@ -145,7 +147,7 @@ def _repeated_lines(docs: DataFrame, threshold: Fraction, counter_slots: int, ce
 
     mentions = lines.select("member").union(near.select("member")).groupBy("member").count()
     involved = materialize(join_summary(lines, mentions.where("count > 1").drop("count"), "member"))
-    firsts = involved.groupBy("member", "checksum", "size").agg(F.min(F.struct(*_PLACE)).alias("first"))
+    firsts = materialize(involved.groupBy("member", "checksum", "size").agg(F.min(F.struct(*_PLACE)).alias("first")))
     copies = join_summary(involved, firsts, "member", "checksum", "size").where(F.struct(*_PLACE) != F.col("first"))
 
     members = near.join(firsts, "member").select("leader", "member", "size", "first.*")

@@ -18,6 +18,9 @@ def _byte_class(pattern: bytes) -> bytes:
 NON_SPACE = _byte_class(rb"[^\x20\x09-\x0d]")
 ALPHANUMERIC = _byte_class(rb"[0-9A-Za-z\x80-\xff]")
 
+# Pairs of position and byte are scrambled by a table up to this position, which nearly all words stay below.
+_TABLED_POSITIONS = 64
+
 
 @dataclass(frozen=True)
 class Words:
@@ -72,4 +75,7 @@ def split_words(texts: pa.Array, word_bytes: bytes = NON_SPACE, lower: bool = Tr
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each string, the same in every process."""
     data, bounds = raw_bytes(strings)
-    return mix(row_sums(mix(ranges(0, np.diff(bounds)) << 8 | data), bounds))
+    pairs, table = ranges(0, np.diff(bounds)) << 8 | data, mix(np.arange(_TABLED_POSITIONS << 8))
+    scrambled, beyond = table.take(pairs, mode="clip"), np.flatnonzero(pairs >= len(table))
+    scrambled[beyond] = mix(pairs[beyond])
+    return mix(row_sums(scrambled, bounds))

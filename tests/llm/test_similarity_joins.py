@@ -15,6 +15,7 @@ from doorstep.llm import jaccard_join, line_dedup, prefix_filter, queries, queri
 from doorstep.llm.arrays import bounds_of, mix, raw_bytes
 from doorstep.llm.candidates import Sets, parcels
 from doorstep.llm.components import connected_components
+from doorstep.llm.words import hash_strings
 from doorstep.sources.tables import read_table, small_table
 from tests.builders import physical_plan
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -200,6 +201,12 @@ def test_a_text_of_very_many_lines_is_split_once_even_under_a_filter(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(1, "\n".join(lines))])
 
 
+def test_every_byte_of_a_long_word_enters_its_hash():
+    words = [b"", *(b"a" * length + bytes([last]) for length in (0, 62, 63, 64, 500) for last in (0, 127))]
+    sums = [mix(np.arange(len(word)) << 8 | np.frombuffer(word, np.uint8)).sum() for word in words]
+    assert hash_strings(pa.array(words, pa.string())).tolist() == mix(np.array(sums)).tolist()
+
+
 def test_tokens_are_ordered_by_rarity():
     texts = pa.array(["often seldom sometimes", "often sometimes\noften"])
     counts = np.bincount((line_dedup.token_sets(texts)[0].elements % np.uint64(999)).astype(int), minlength=999)
