@@ -35,6 +35,27 @@ def test_boosted_models_that_share_a_fit(halves):
     assert tuning.boosted_scores(fold, family) == expected
 
 
+def test_boosted_models_of_any_settings_equal_separate_fits(halves):
+    fold = tuning.Fold(halves[0].repartition(3), halves[1])
+    settings = [(6, 1, 0.2, 1), (6, 3, 0.2, 3), (6, 3, 0.05, 3), (4, 5, 0.5, 20), (2, 0, 0.1, 1)]
+    family = [dict(zip(DEFAULT_SETTINGS[GBT], values, strict=True)) for values in settings]
+    assert tuning.boosted_scores(fold, family) == [fold.validate(fold.fit(GBT, point)) for point in family]
+
+
+def test_more_boosted_models_take_no_more_passes(spark, halves):
+    def jobs(minimums: list[int]) -> int:
+        context, group = spark.sparkContext, f"boosting {minimums}"
+        base = DEFAULT_SETTINGS[GBT] | {"iterations": 2, "max_depth": 2}
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            tuning.boosted_scores(tuning.Fold(*halves), [base | {"min_leaf_rows": rows} for rows in minimums])
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs([1, 300, 600, 900]) == jobs([1])
+
+
 def test_every_forest_is_scored_by_its_own_fits(spark, medium_dir):
     rows = labelled_features(spark, medium_dir)
     encoder = InputEncoder().fit(rows)
