@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from math import ceil
 from typing import Any
 
 from pyspark.ml import Estimator, Model, PipelineModel
@@ -35,6 +36,10 @@ MLLIB_PARAMS = {
     "impurity": "impurity",
 }
 
+# While it fits, MLlib holds many times the bytes that a row takes in Parquet. So its tasks are sized by rows.
+ROWS_PER_TASK_SETTING = "spark.doorstep.fittingRowsPerTask"
+DEFAULT_ROWS_PER_TASK = 100_000
+
 # Declaring both classes saves MLlib a pass, and keeps two probabilities even if the rows lack a class.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -66,6 +71,23 @@ def in_fixed_order(rows: DataFrame) -> DataFrame:
     return hashed.hint("rebalance", "_hash").sortWithinPartitions("_hash").drop("_hash")
 
 
+def in_bounded_parts(saved: DataFrame) -> DataFrame:
+    """All rows of a saved table, dealt out again if a task would read more of them than ROWS_PER_TASK_SETTING allows.
+
+    The new parts fill all cores evenly. Rows are dealt by their position, which spreads copies too and is the same when
+    a task reads its files again.
+    """
+    spark = saved.sparkSession
+    limit = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    sizes = [size for _, size in saved.groupBy(F.spark_partition_id()).count().collect()]
+    if max(sizes, default=0) <= limit:
+        return saved
+    cores = spark.sparkContext.defaultParallelism
+    parts = cores * ceil(sum(sizes) / (cores * limit))
+    numbered = saved.withColumn("_position", F.monotonically_increasing_id())
+    return numbered.repartition(parts, "_position").sortWithinPartitions("_position").drop("_position")
+
+
 def _labelled(vectors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     if vectors.isEmpty():
         raise ValueError("there are no rows to train on")
@@ -74,7 +96,7 @@ def _labelled(vectors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def saved_matrix(encoder: InputEncoderModel, saved: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``y``, the ``keep`` columns and FEATURES of encoded rows that were saved ``in_fixed_order``."""
-    return _labelled(encoder.assemble(saved), keep)
+    return _labelled(encoder.assemble(in_bounded_parts(saved)), keep)
 
 
 def training_matrix(encoder: InputEncoderModel, encoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -22,6 +22,7 @@ from doorstep.ml.classifiers import (
     DEFAULT_SETTINGS,
     GBT,
     RANDOM_FOREST,
+    in_bounded_parts,
     new_classifier,
     require_settings,
     score,
@@ -158,7 +159,7 @@ def search(
 
     # Hundreds of fits read these rows, so the vectors are built once and kept in memory.
     folded = encoded.withColumn("fold", fold_number(folds, seed=seed))
-    matrix = materialize(training_matrix(encoder, folded, ["fold"])).persist()
+    matrix = in_bounded_parts(materialize(training_matrix(encoder, folded, ["fold"]))).persist()
     splits = [Fold(matrix.where(f"fold != {no}"), matrix.where(f"fold = {no}"), seed) for no in range(folds)]
 
     def run(task: tuple[list[int], Fold]) -> dict[int, float | None]:
