@@ -108,7 +108,7 @@ def fit_on_vectors(classifier: Estimator, rows: DataFrame, label: str = "y", vec
     """Fit a ``new_classifier`` on ready-made vectors. The model reads its input from a column of the same name."""
     saved = materialize(in_fixed_order(rows.select(F.col(label).alias("y"), vector_to_array(vector).alias("slots"))))
     finite = array_to_vector(F.expr(f"transform(slots, slot -> {within_limits('slot')})"))
-    return classifier.fit(_labelled(saved.withColumn(FEATURES, finite))).setFeaturesCol(vector)
+    return classifier.fit(_labelled(in_bounded_parts(saved).withColumn(FEATURES, finite))).setFeaturesCol(vector)
 
 
 def fit_models(rows: DataFrame, names: Sequence[str], seed: int = SEED) -> dict[str, PipelineModel]:

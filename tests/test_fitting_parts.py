@@ -26,3 +26,11 @@ def test_a_matrix_of_copies_is_spread_and_keeps_its_order(copies):
     matrix = classifiers.training_matrix(InputEncoderModel(), copies)
     assert_whole_and_bounded(matrix)
     assert matrix.select("y").collect() == matrix.select("y").collect()
+
+
+def test_ready_made_vectors_are_spread_too(copies, monkeypatch):
+    classifier, given = classifiers.new_classifier(classifiers.GBT, {"iterations": 1, "max_depth": 1}), []
+    fit = classifier.fit
+    monkeypatch.setattr(classifier, "fit", lambda rows: given.append(rows) or fit(rows))
+    classifiers.fit_on_vectors(classifier, InputEncoderModel().assemble(copies))
+    assert_whole_and_bounded(*given)
