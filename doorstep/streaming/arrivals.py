@@ -5,11 +5,14 @@ where one huge file would be one huge value in one task. Each file is cut into b
 the blocks that exist. A row's neighbours lie in its own block or in the nearest ones to either side.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorstep.columns import MEASUREMENT_KEY
 from doorstep.operators.narrowing import neighbouring_files
+from doorstep.operators.neighbours import TRACE_ORDER
 from doorstep.operators.ordering import NEXT, PREVIOUS
 from doorstep.operators.slices import Traces
 from doorstep.sources import files, layouts
@@ -18,6 +21,8 @@ from doorstep.sources.workspace import materialize
 
 BLOCK_BITS = 14
 
+DISTURBED = "disturbed"
+
 
 def _block() -> Column:
     return F.shiftright("id_state", BLOCK_BITS)
@@ -54,6 +59,22 @@ class Arrivals:
         return rows.join(wanted.drop("id_state"), ["id_file", "block"], "left_semi").drop("block")
 
 
-def disturbed(surroundings: DataFrame, number: int) -> DataFrame:
-    """The keys of the measurements whose predecessor a batch may have changed: its own, and their direct successors."""
-    return _with_adjacent_news(surroundings, number).where(f"new OR {PREVIOUS}.new").select(*MEASUREMENT_KEY)
+def disturbed(surroundings: DataFrame, number: int) -> Traces:
+    """Mark as DISTURBED the measurements whose predecessor a batch may have changed: its own, and their successors.
+
+    The marks come from the shuffle and the sort that the neighbour features need anyway. Only lumpy files need a join.
+    """
+    traces = Traces.of(surroundings)
+    trace = Window.partitionBy(*traces.slices.key).orderBy("id_state")
+    latest_new = F.max(F.when(F.col(REVISION) == number, F.col("_rank"))).over(trace)
+    dealt = (
+        traces.dealt.sortWithinPartitions(*traces.slices.key, *TRACE_ORDER)
+        .withColumn("_rank", F.dense_rank().over(trace))
+        .withColumn(DISTURBED, F.col("_rank") - latest_new <= 1)
+        .drop("_rank")
+    )
+    if traces.lumpy is None:
+        return replace(traces, dealt=dealt)
+    keys = _with_adjacent_news(traces.lumpy, number)
+    marks = keys.selectExpr(*MEASUREMENT_KEY, f"new OR {PREVIOUS}.new AS {DISTURBED}")
+    return replace(traces, dealt=dealt, lumpy=traces.lumpy.join(marks, list(MEASUREMENT_KEY)))

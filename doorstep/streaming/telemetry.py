@@ -16,7 +16,7 @@ from doorstep.sources import files, layouts
 from doorstep.sources.inputs import Telemetry
 from doorstep.sources.revisions import RevisedTable
 from doorstep.sources.workspace import materialize
-from doorstep.streaming.arrivals import Arrivals, disturbed
+from doorstep.streaming.arrivals import DISTURBED, Arrivals, disturbed
 from doorstep.streaming.io import Sink
 
 LAGS = "lag_features"
@@ -63,6 +63,6 @@ def stream_lags(measurements: DataFrame, sink: Sink, rules: FeatureRules = DEFAU
         arrivals = Arrivals(batch.sparkSession, files.child(sink.folder, f"{LAGS}.arrivals"))
         arrivals.add(batch, number)
         around = materialize(arrivals.surroundings(number))
-        return add_neighbour_features(around, rules).join(disturbed(around, number), list(MEASUREMENT_KEY), "left_semi")
+        return add_neighbour_features(disturbed(around, number), rules).where(DISTURBED)
 
     return sink.revise(measurements, LAGS, lag_table(measurements.sparkSession, sink), changes)

@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,7 @@ from doorstep.sources.revisions import RevisedTable
 from doorstep.sources.tables import read_table
 from doorstep.sources.workspace import application_folder
 from doorstep.streaming import monitors
-from doorstep.streaming.arrivals import BLOCK_BITS, Arrivals
+from doorstep.streaming.arrivals import BLOCK_BITS, DISTURBED, Arrivals, disturbed
 from doorstep.streaming.io import Sink, read_stream
 from doorstep.streaming.telemetry import (
     lag_table,
@@ -120,6 +121,25 @@ def test_a_batch_reads_and_writes_only_around_its_rows(spark, tmp_path, sink):
     assert_same_rows(lags.read(), expected.select(*lags.read().columns))
 
 
+def test_disturbed_rows_are_found_in_the_shuffle_of_their_features(spark):
+    rows = [measurement(1, number, number, revision=batch) for number, batch in ((1, 0), (2, 1), (3, 0), (4, 0))]
+    marked = add_neighbour_features(disturbed(table(spark, f"{layouts.MEASUREMENTS}, revision bigint", rows), 1))
+    assert marked._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert_same_rows(marked.where(DISTURBED).select("id_state"), [(2,), (3,)])
+
+
+def test_disturbed_rows_of_cut_and_lumpy_files(spark, sink, as_if_large):
+    draw = random.Random(5)
+    keys = [(1, draw.randrange(300)) for _ in range(600)] + [(2, 5)] * 300 + [(2, number) for number in range(9)]
+    rows = [measurement(*key, 0, revision=int(draw.random() < 0.1)) for key in keys]
+    traces = disturbed(table(spark, f"{layouts.MEASUREMENTS}, revision bigint", rows), 1)
+    assert list(traces.slices.cuts) == [1] and traces.slices.lumpy == [2]
+    new = {key for key, row in zip(keys, rows, strict=True) if row["revision"]}
+    after_new = {later for key, later in pairwise(sorted(set(keys))) if key in new and key[0] == later[0]}
+    found = add_neighbour_features(traces).where(DISTURBED).select("id_file", "id_state")
+    assert_same_rows(found, [key for key in keys if key in new | after_new])
+
+
 def test_state_stays_off_the_heap_in_any_session(spark, tmp_path, sink):
     plain = spark.newSession()
     inbox = Inbox(plain, tmp_path / "inbox", layouts.TELEMETRY["states"])
