@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 # Unless this is false, Spark shuffles both sides of a join again although they are partitioned by part of its key.
 SHARED_PARTITIONS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
+JOIN_DEFAULTS = {SHARED_PARTITIONS_SETTING: "false"}
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -16,8 +17,9 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# The streams drop no late rows, so their state outgrows the heap.
 STREAM_DEFAULTS = {
+    **JOIN_DEFAULTS,
+    # The streams drop no late rows, so their state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -84,6 +84,21 @@ def test_a_row_and_its_fix_meet_in_either_order(spark, tmp_path, sink, as_if_lar
     assert_same_rows(measurement_table(spark, sink).read(), extract_measurements(raw))
 
 
+def test_pairs_need_no_state_store_and_survive_a_stop(spark, tmp_path, sink, crash_after_saving):
+    arrival = {"states": [{"id": 1}], "state_gps": [{"lat": 1, "lon": 2}]}
+    raw = telemetry(spark, **{name: rows * 2 for name, rows in arrival.items()})
+    inboxes = {name: Inbox(spark, tmp_path / name, layouts.TELEMETRY[name]) for name in arrival}
+    streams = replace(raw, **{name: inbox.stream for name, inbox in inboxes.items()})
+    for _ in range(2):
+        for name, rows in arrival.items():
+            inboxes[name].deliver(rows)
+        crash_after_saving(lambda: stream_measurements(streams, sink))
+        query = stream_measurements(streams, sink)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    assert_same_rows(measurement_table(spark, sink).read().select("id_state", "lat"), [(1, 1.0)] * 4)
+
+
 def test_late_rows_correct_the_predecessor_features(spark, tmp_path, sink, crash_after_saving):
     draw = random.Random(4)
     numbers = draw.choices(range(12), k=90)
