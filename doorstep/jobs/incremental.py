@@ -10,6 +10,7 @@ from doorstep.operators.extraction import only_files
 from doorstep.operators.features import featured_measurements
 from doorstep.operators.narrowing import neighbouring_files
 from doorstep.rules import DEFAULT_RULES, FeatureRules
+from doorstep.session import JOIN_DEFAULTS, with_defaults
 from doorstep.sources import files, layouts
 from doorstep.sources.inputs import Telemetry
 from doorstep.sources.revisions import RevisedTable
@@ -41,7 +42,7 @@ def merge_delivery(
         raise ValueError(f"the merge of delivery {delivered.latest()} was stopped; run it again first")
     delivered.commit(raw.states, delivery)
     new = delivered.revision(delivery)
-    with scratch_scope():
+    with scratch_scope(), with_defaults(spark, JOIN_DEFAULTS):
         touched = only_files(replace(raw, states=delivered.history(near=new)), new)
         rescored = forest.score(featured_measurements(touched, rules))
         predictions.commit(rescored.withColumn("delivery", F.lit(delivery).cast("int")), delivery)

@@ -6,6 +6,7 @@ import pytest
 
 from doorstep.jobs.incremental import merge_delivery, merged_predictions
 from doorstep.ml.forests import StoredForests
+from doorstep.session import SHARED_PARTITIONS_SETTING
 from doorstep.sources import layouts
 from tests.builders import measurement, stump, table, telemetry
 from tests.compare import assert_same_rows
@@ -49,3 +50,19 @@ def test_a_stopped_merge_can_be_run_again(merge, monkeypatch):
     with pytest.raises(ValueError, match="delivery 2 was stopped"):
         merge([], 3)
     assert_same_rows(merge(SECOND, 2), MERGED)
+
+
+def test_joined_rows_are_not_shuffled_again_in_any_session(spark, tmp_path, monkeypatch):
+    score, shuffles = StoredForests.score, []
+
+    def watched(forest, features):
+        shuffles.append(features._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return score(forest, features)
+
+    monkeypatch.setattr(StoredForests, "score", watched)
+    plain = spark.newSession()
+    for name, session in (("prepared", spark), ("plain", plain)):
+        raw = telemetry(session, states=[{"id": 1}], state_gps=[{"lat": 1, "lon": 2}])
+        merge_delivery(raw, 1, stump(session, "lag_speed", 0), str(tmp_path / name))
+    assert shuffles[0] == shuffles[1]
+    assert plain.conf.get(SHARED_PARTITIONS_SETTING, None) is None
