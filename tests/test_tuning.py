@@ -3,12 +3,13 @@
 from itertools import product
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 
-from doorstep.columns import MEASUREMENT_KEY
+from doorstep.columns import MEASUREMENT_KEY, VOCABULARIES
 from doorstep.functions.draws import fold_number
 from doorstep.ml import tuning
 from doorstep.ml.classifiers import DEFAULT_SETTINGS, GBT, RANDOM_FOREST, new_classifier, score, training_matrix
-from doorstep.ml.encoder import InputEncoder
+from doorstep.ml.encoder import ENCODED_INPUTS, InputEncoder, InputEncoderModel, slot_names
 from doorstep.ml.inspection import settings_of
 from doorstep.ml.store import load_model
 from doorstep.operators.labelled import rebalance
@@ -73,6 +74,21 @@ def test_every_forest_is_scored_by_its_own_fits(spark, medium_dir):
     assert found.scores == pytest.approx([(alone(point, 0) + alone(point, 1)) / 2 for point in found.points], abs=1e-12)
 
 
+def test_a_search_fits_on_all_rows_without_storing_their_zeros(spark, monkeypatch):
+    encoder = InputEncoderModel(categories={name: list(values) for name, values in VOCABULARIES.items()})
+    inputs = (f"double(id % 2) AS {name}" for name in ENCODED_INPUTS)
+    encoded = spark.range(60).selectExpr("int(id % 2) AS y", "id AS id_file", "id AS id_state", *inputs)
+    fold, given = tuning.Fold, []
+    monkeypatch.setattr(tuning, "Fold", lambda fitting, *rest: given.append(fitting) or fold(fitting, *rest))
+    assert tuning.search(RANDOM_FOREST, encoder, encoded, {"max_depth": [1]}, folds=2).scores == [1.0]
+
+    stored = [row.features for fitting in given for row in fitting.collect()]
+    expected = [row.features for row in encoder.assemble(encoded).collect()]
+    assert all(isinstance(vector, SparseVector) and vector.values.all() for vector in stored)
+    assert sorted(tuple(vector.toArray()) for vector in stored) == sorted(map(tuple, expected))
+    assert slot_names(given[0]) == encoder.slot_names
+
+
 def test_boosted_ties_go_to_the_smallest_values_and_forest_ties_to_the_first():
     points = [{"min_leaf_rows": rows, "max_depth": depth} for rows, depth in ((3, 5), (3, 1), (2, 1), (1, 5), (1, 1))]
     scores = [0.9, 0.9, 0.9, 0.9, None]
